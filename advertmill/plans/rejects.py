@@ -1,0 +1,27 @@
+"""Keeping the input that a job could not use, so that it can be counted, fixed and replayed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from advertmill.operators.merge import union_batches
+from advertmill.sources.files import no_rows
+from advertmill.sources.tables import Table
+
+
+def record_rejects(rejects: Table, job: str, *parsed: DataFrame) -> None:
+    """Store the rows that have a `problem`, each once however often the job runs.
+
+    A row is located by whichever it has of `url` or `file_path`, `seq`, `pos` and `record`.
+    """
+    names = {"url": "source", "file_path": "source", "problem": "reason"}
+    found = [rows.where("problem IS NOT NULL").withColumnsRenamed(names) for rows in parsed]
+    located = [rows.select(*(c for c in rows.columns if c in rejects.schema.names)) for rows in found]
+    batch = union_batches(no_rows(rejects.spark, rejects.schema), *located)
+    rejects.insert_new(batch.withColumn("job", F.lit(job)).distinct())
+
+
+def reject_adverts_without_id(rejects: Table, job: str, raw_adverts: DataFrame) -> None:
+    """Store the raw adverts that have no id, whole, as JSON."""
+    unidentified = raw_adverts.where("job_id IS NULL")
+    rows = unidentified.selectExpr("seq", "'no_id' AS problem", "to_json(struct(*)) AS record")
+    record_rejects(rejects, job, rows)
