@@ -185,6 +185,8 @@ BASIC = PayRules(
     annual_amount="_typical",
 )
 
+RULE_SETS = {"standard": STANDARD, "corrected": CORRECTED, "basic": BASIC}
+
 
 def canonicalize_salary_text(
     adverts: DataFrame, rules: PayRules = STANDARD, text: str = "job_salary"

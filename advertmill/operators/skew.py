@@ -27,7 +27,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequenc
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALT_VALUES)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    joined = salted.join(copies, [key, "_salt"], "left")
+    return joined.select(*rows.columns, *lookup.drop(key).columns)
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -107,6 +107,14 @@ class Store:
         """Input that a job could not use, with the reason."""
         return self._table("rejects", ["job", "source", "seq", "pos"], schemas.REJECTS)
 
+    def import_tables(self, data_dir: str) -> None:
+        """Copy in those tables of a data folder that the store does not have yet."""
+        based = Store(self.spark, self.root, base_dir=data_dir)
+        for name in ("jobs", "descriptions", "trends", "raw_adverts", "seen_index", "trend_counts"):
+            own, source = getattr(self, name), getattr(based, name)
+            if source.base and not own.exists():
+                own.replace(source.read())
+
     def _by_job_id(self, name: str, schema: StructType | None = None, **options) -> Table:
         return self._table(name, ["job_id"], schema, nullable_keys=False, **options)
 
