@@ -48,6 +48,7 @@ class Table:
         base: str | None = None,
     ):
         self.spark = spark
+        self.path = str(path)
         self.keys = list(keys)
         self.schema = schema
         self.nullable_keys = nullable_keys
@@ -132,7 +133,7 @@ class Table:
         if self.schema is not None:
             return self.schema
         if not paths:
-            raise FileNotFoundError(f"there is no table at {self._folder.path}")
+            raise FileNotFoundError(f"there is no table at {self.path}")
         return self.file_format.reader(self.spark, None).load(paths[-1]).schema
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:

@@ -3,18 +3,21 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from advertmill import schemas
 from advertmill.sources.files import input_path
+from advertmill.sources.tables import Table
 
 NOON = datetime(2024, 6, 3, 12)
 
@@ -45,6 +48,31 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[dict | t
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def evaluate(spark: SparkSession, function: Callable[[str], Column], texts: Iterable) -> list:
+    """The value of a column function for each text, in order."""
+    rows = frame(spark, "place int, text string", enumerate(texts))
+    return [value for _, value in sorted(rows.select("place", function("text")).collect())]
+
+
+def files_under(folder) -> list[str]:
+    """The relative paths of all files below a folder, without checksum files."""
+    files = (path for path in Path(folder).rglob("[!.]*") if path.is_file())
+    return sorted(str(path.relative_to(folder)) for path in files)
+
+
+def stop_before_write():
+    """A context in which the first write to each table raises, as if the job had been stopped."""
+    write, tried = Table._write, set()
+
+    def write_or_stop(table, rows, kind):
+        if table.path not in tried:
+            tried.add(table.path)
+            raise InterruptedError(f"stopped before writing {table.path}")
+        return write(table, rows, kind)
+
+    return mock.patch.object(Table, "_write", write_or_stop)
+
+
 def response(seq: int, kind: str, body, **fields) -> dict:
     """A landed response with status 200; a body that is a dict or list is written as JSON."""
     text = json.dumps(body) if isinstance(body, dict | list) else body
