@@ -23,6 +23,11 @@ def text_words(text: str) -> Column:
     return F.array_remove(F.split(normalize_text(F.coalesce(text, F.lit(""))), " "), "")
 
 
+def word_pairs(words: str) -> Column:
+    """Each two neighbouring words of an array column, joined by a space."""
+    return F.expr(f"transform(slice({words}, 2, size({words})), (w, i) -> concat({words}[i], ' ', w))")
+
+
 def namespaced(name: str, values: Column) -> Column:
     """Values as 'name=value', so that a word means one thing in a title and another elsewhere."""
     return F.transform(values, lambda value: F.concat(F.lit(f"{name}="), value))

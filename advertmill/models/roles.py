@@ -4,7 +4,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.models.features import data_split, hash_features, namespaced, text_words
+from advertmill.models.features import data_split, hash_features, namespaced, text_words, word_pairs
 from advertmill.scratch import checkpoint
 
 # The model holds one weight per role and bucket, so these two bound its size at 32 MB.
@@ -16,11 +16,14 @@ FEATURE_BUCKETS = 2**14
 def predict_search_term(described: DataFrame) -> DataFrame:
     """Every described advert's `known_term`, if it has one, and a `predicted_term`.
 
-    A naive Bayes model learns the role from the words of the title and the description of the
-    'train' rows; the 'test' rows are held out to measure it. It chooses among the `ROLE_LIMIT`
-    commonest roles. Without 'train' rows the predictions are null.
+    The model learns from the words of the description and the words and word pairs of the title in
+    the 'train' rows; the 'test' rows are held out to measure it. A few roles hold most adverts and
+    would swamp plain naive Bayes, so it is the complement form (Rennie et al., 2003). It chooses
+    among the `ROLE_LIMIT` commonest roles. Without 'train' rows the predictions are null.
     """
-    terms = F.concat(namespaced("title", text_words("job_title")), text_words("job_description"))
+    title_terms = F.concat("title_words", word_pairs("title_words"))
+    terms = F.concat(namespaced("title", title_terms), text_words("job_description"))
+    described = described.withColumn("title_words", text_words("job_title"))
     labelled = described.withColumn("known_term", F.lower("search_keywords")).select(
         "job_id",
         data_split("known_term", "unlabelled").alias("data_split"),
@@ -38,6 +41,6 @@ def predict_search_term(described: DataFrame) -> DataFrame:
     examples = checkpoint(hash_features(labelled, buckets))
     label = F.array_position(roles, F.col("known_term")) - 1
     train = examples.where(is_train).withColumn("label", label).where("label >= 0")
-    model = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(train)
+    model = NaiveBayes(modelType="complement", smoothing=0.1).fit(train)
     predicted = F.get(roles, F.col("prediction").cast("int")).alias("predicted_term")
     return model.transform(examples).select(*results, predicted)
