@@ -9,10 +9,12 @@ a stack, so `select_records` runs in Python on Arrow batches. Scripts cannot nes
 
 import re
 import sys
-from collections.abc import Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from html.entities import html5
-from itertools import islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +35,6 @@ _VOID_TAGS = frozenset(
 
 # These patterns mean the same to Python and Java. None backtracks, so time is linear in the page.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_ATTRIBUTE = r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
 _SCRIPT_TEXT = r"(?:[^<]++|<(?!/(?i:script)[\s/>]))*+"
 _STYLE_TEXT = r"(?:[^<]++|<(?!/(?i:style)[\s/>]))*+"
 _SKIPPED = "|".join(
@@ -44,9 +45,14 @@ _SKIPPED = "|".join(
         rf"(?i:style)(?=[\s/>]){_ATTRIBUTES}>?{_STYLE_TEXT}",
     ]
 )
-_TAG = re.compile(rf"<(?:{_SKIPPED}|(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES}>?))", re.ASCII)
-_SELF_CLOSED = re.compile(r"""(?:\A|[\s"'])/>\Z""")
+
+_TAG = re.compile(rf"<(?:{_SKIPPED}|(/?[a-zA-Z][^\s/>]*+{_ATTRIBUTES}>?))", re.ASCII)
+_TAG_PARTS = re.compile(r"(/?)([^\s/>]+)(.*)", re.ASCII | re.DOTALL)
+_ATTRIBUTE = re.compile(
+    r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""", re.ASCII
+)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
+_REMEMBERED_TAGS = 50_000
 
 
 class Selector(NamedTuple):
@@ -56,6 +62,14 @@ class Selector(NamedTuple):
     attribute: str | None = None
     value: str | None = None
 
+    def matches(self, tag: str, attributes: str) -> bool:
+        """Whether a start tag with this name and this unparsed attribute text is selected."""
+        if self.attribute and self.value not in attributes and "&" not in attributes:
+            return False
+        return self.tag in (None, tag) and (
+            not self.attribute or _attribute_value(attributes, self.attribute) == self.value
+        )
+
 
 class Field(NamedTuple):
     """The text of the first element that matches, or that element's attribute named `read`."""
@@ -64,13 +78,14 @@ class Field(NamedTuple):
     read: str | None = None
 
 
+@dataclass(slots=True)
 class _Element:
     """A matching element; `start` and `end` are places in the page's list of text pieces."""
 
-    __slots__ = ("selector", "attributes", "start", "end")
-
-    def __init__(self, selector: Selector, attributes: dict[str, str], start: int, end: int):
-        self.selector, self.attributes, self.start, self.end = selector, attributes, start, end
+    selector: Selector
+    tag: str
+    start: int
+    end: int
 
 
 def select_records(
@@ -89,9 +104,9 @@ def select_records(
     arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
     def html_records(pages: pa.Array) -> pa.Array:
+        reader = _RecordReader(fields.values(), item, within)
         raw_pages = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        texts = (raw.decode(errors="ignore") for raw in raw_pages)
-        return pa.array([_records(text, fields, item, within) for text in texts], arrow_type)
+        return pa.array([reader.read(raw.decode(errors="ignore")) for raw in raw_pages], arrow_type)
 
     return F.arrow_udf(html_records, from_arrow_type(arrow_type))(html)
 
@@ -108,7 +123,9 @@ def script_texts(html: ColumnOrName, attribute: str, value: str) -> Column:
     wanted = rf"""(?i:\Q{attribute}\E)\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
     other = rf"""(?!{wanted})[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
     opening = rf"(?i:script)(?=[\s/])(?:[\s/]++|{other})*+{wanted}{_ATTRIBUTES}>"
-    passed_over = rf"[^<]++|<(?!{opening})(?:{_SKIPPED}|/?[a-zA-Z]{_ATTRIBUTES}>?)?+"
+    # A tidy tag with the text after it is tried first only because that is faster.
+    tidy_tag = r"""<(?![sS][cCtT])/?[a-z][^>=]*+(?:="[^"]*+"[^>=]*+)*+>[^<]*+"""
+    passed_over = rf"{tidy_tag}|[^<]++|<(?!{opening})(?:{_SKIPPED}|/?[a-zA-Z]{_ATTRIBUTES}>?)?+"
     return F.regexp_extract_all(html, F.lit(rf"\G(?:{passed_over})*+<{opening}({_SCRIPT_TEXT})"))
 
 
@@ -117,69 +134,73 @@ def _decode_entity(match: re.Match) -> str:
     return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
-def _parse_attributes(source: str) -> dict[str, str]:
-    return {
-        name.lower(): _ENTITY_IN_ATTRIBUTE.sub(_decode_entity, double or single or bare)
-        for name, double, single, bare in re.findall(_ATTRIBUTE, source, re.ASCII)
-    }
-
-
-def _scan(page: str, selectors: set[Selector]) -> tuple[list[str], list[_Element]]:
-    """The pieces of text between a page's tags, and its matching elements in page order."""
-    parts = _TAG.split(page)
-    pieces, found = parts[::3], []
-    open_tags, open_matches = [], []
-    for place, (tag, source) in enumerate(zip(parts[1::3], parts[2::3]), start=1):
-        if tag is None or not source.endswith(">"):
-            continue
-        tag = tag.lower()
-        if tag[0] != "/":
-            likely = [
-                s
-                for s in selectors
-                if (s.value is None or s.value in source or "&" in source) and s.tag in (None, tag)
-            ]
-            attributes = _parse_attributes(source) if likely else None
-            matches = [
-                _Element(s, attributes, place, len(pieces))
-                for s in likely
-                if attributes.get(s.attribute) == s.value
-            ]
-            found += matches
-            open_tags.append(tag)
-            open_matches.append(matches)
-            if tag not in _VOID_TAGS and not (source[-2:] == "/>" and _SELF_CLOSED.search(source)):
+def _attribute_value(source: str, wanted: str) -> str | None:
+    for name, double, single, bare in _ATTRIBUTE.findall(source):
+        if name.lower() == wanted:
+            value = double or single or bare
+            return _ENTITY_IN_ATTRIBUTE.sub(_decode_entity, value) if "&" in value else value
+    return None
+
+
+class _RecordReader:
+    """Reads the records that `select_records` describes from one page after another."""
+
+    def __init__(self, fields: Iterable[Field], item: Selector | None, within: Selector | None):
+        self.fields, self.item, self.within = list(fields), item, within
+        self.selectors = {item, within, *(field.selector for field in self.fields)} - {None}
+        # The pages of one site repeat the same few tags, so most are interpreted only once.
+        self.interpret = lru_cache(maxsize=_REMEMBERED_TAGS)(self._interpret)
+
+    def read(self, page: str) -> list[tuple]:
+        pieces, elements = self._scan(page)
+        if self.within:
+            elements = next(_subtrees(elements, self.within), [])
+        items = _subtrees(elements, self.item) if self.item else [elements]
+        return [tuple(_field_value(f, among, pieces) for f in self.fields) for among in items]
+
+    def _interpret(self, tag: str) -> tuple[str, bool, bool, list[Selector]]:
+        """A tag's name, whether it opens and closes an element, and the selectors it matches."""
+        slash, name, source = _TAG_PARTS.match(tag).groups()
+        name = name.lower()
+        if slash or not source.endswith(">"):
+            return name, False, source.endswith(">"), []
+        matches = [selector for selector in self.selectors if selector.matches(name, source)]
+        self_closed = source.endswith("/>") and source[-3:-2] in " \t\r\n\"'"
+        return name, True, name in _VOID_TAGS or self_closed, matches
+
+    def _scan(self, page: str) -> tuple[list[str], list[_Element]]:
+        """The pieces of text between a page's tags, and its matching elements in page order."""
+        parts = _TAG.split(page)
+        pieces, found = parts[::2], []
+        open_names, open_matches = [], []
+        for place, tag in enumerate(parts[1::2], start=1):
+            if tag is None:
                 continue
-        elif (tag := tag[1:]) not in open_tags:
-            continue
-        while True:
-            for element in open_matches.pop():
-                element.end = place
-            if open_tags.pop() == tag:
-                break
-    return pieces, found
-
-
-def _records(
-    page: str, fields: dict[str, Field], item: Selector | None, within: Selector | None
-) -> list[tuple]:
-    selectors = {field.selector for field in fields.values()} | {item, within} - {None}
-    pieces, elements = _scan(page, selectors)
-
-    def subtrees(among: list[_Element], selector: Selector):
-        for index, root in enumerate(among):
-            if root.selector == selector:
-                yield list(takewhile(lambda e: e.start <= root.end, islice(among, index, None)))
-
-    def value(among: list[_Element], field: Field) -> str | None:
-        for element in among:
-            if element.selector == field.selector:
-                if field.read:
-                    return element.attributes.get(field.read)
-                return "".join(map(unescape, pieces[element.start : element.end]))
-        return None
-
-    if within:
-        elements = next(subtrees(elements, within), [])
-    items = subtrees(elements, item) if item else [elements]
-    return [tuple(value(among, field) for field in fields.values()) for among in items]
+            name, opens, closes, selectors = self.interpret(tag)
+            if opens:
+                matches = selectors and [_Element(s, tag, place, len(pieces)) for s in selectors]
+                found += matches
+                open_names.append(name)
+                open_matches.append(matches)
+            while closes and name in open_names:
+                for element in open_matches.pop():
+                    element.end = place
+                closes = open_names.pop() != name
+        return pieces, found
+
+
+def _subtrees(elements: list[_Element], selector: Selector) -> Iterator[list[_Element]]:
+    """Each element that matched the selector, followed by the elements inside it."""
+    starts = [element.start for element in elements]
+    for root in elements:
+        if root.selector == selector:
+            yield elements[bisect_left(starts, root.start) : bisect_right(starts, root.end)]
+
+
+def _field_value(field: Field, elements: list[_Element], pieces: list[str]) -> str | None:
+    for element in elements:
+        if element.selector == field.selector:
+            if field.read:
+                return _attribute_value(_TAG_PARTS.match(element.tag)[3], field.read)
+            return "".join(map(unescape, pieces[element.start : element.end]))
+    return None
