@@ -1,4 +1,4 @@
-"""The command line. Each function in `COMMANDS` is a command, and its parameters are its options."""
+"""The command line. Each function in `COMMANDS` is a command; its parameters are its options."""
 
 import argparse
 import inspect
@@ -23,7 +23,6 @@ from advertmill.reports import dashboards
 from advertmill.reports.selection import ALL, Selection
 from advertmill.session import build_session
 from advertmill.sources.dictionaries import read_dictionary_folder
-from advertmill.sources.exports import read_export_folder
 from advertmill.sources.files import CSV, FORMATS, PARQUET, write_file
 from advertmill.sources.store import Store
 from advertmill.sources.tables import Table
@@ -58,7 +57,6 @@ OPENERS = {
     "raw_adverts": lambda spark, path: PARQUET.reader(spark, schemas.RAW_ADVERTS).load(path),
     "dictionaries": lambda spark, path: Dictionaries(read_dictionary_folder(spark, path)),
     "rules": lambda spark, name: RULE_SETS[name],
-    "exports": read_export_folder,
     "store": Store,
 }
 
@@ -242,7 +240,7 @@ COMMANDS = (
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of `COMMANDS`."""
-    parser = argparse.ArgumentParser(prog="advertmill", description="Job-market analytics on Spark.")
+    parser = argparse.ArgumentParser("advertmill", description="Job-market analytics on Spark.")
     parser.add_argument("--output", help="write a command's rows to this new .parquet or .csv path")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -252,7 +250,8 @@ def build_parser() -> argparse.ArgumentParser:
             if name != "spark":
                 required = parameter.default is parameter.empty
                 presence = {"required": True} if required else {"default": parameter.default}
-                options.add_argument(f"--{name.replace('_', '-')}", **presence, **OPTIONS.get(name, {}))
+                flag = "--" + name.replace("_", "-")
+                options.add_argument(flag, **presence, **OPTIONS.get(name, {}))
     return parser
 
 

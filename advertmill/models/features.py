@@ -25,7 +25,8 @@ def text_words(text: str) -> Column:
 
 def word_pairs(words: str) -> Column:
     """Each two neighbouring words of an array column, joined by a space."""
-    return F.expr(f"transform(slice({words}, 2, size({words})), (w, i) -> concat({words}[i], ' ', w))")
+    followers = F.slice(words, 2, F.array_size(words))
+    return F.transform(followers, lambda word, before: F.concat_ws(" ", F.get(words, before), word))
 
 
 def namespaced(name: str, values: Column) -> Column:

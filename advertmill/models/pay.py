@@ -44,5 +44,6 @@ def estimate_missing_salaries(processed: DataFrame, band: PayBand = VALID_PAY) -
     regression = LinearRegression(
         solver="normal", standardization=False, regParam=PRIOR_ADVERTS * spread / size
     )
-    estimate = f"least(greatest(round(exp(prediction)), {band.low}D), {band.high}D) AS estimated_pay"
-    return regression.fit(train).transform(examples).selectExpr(*results, estimate)
+    estimate = f"least(greatest(round(exp(prediction)), {band.low}D), {band.high}D)"
+    predicted = regression.fit(train).transform(examples)
+    return predicted.selectExpr(*results, f"{estimate} AS estimated_pay")

@@ -97,11 +97,11 @@ def search_worklist(
     )
     pages = F.explode(F.expr("sequence(1L, greatest(total_pages, 1L))")).alias("page_number")
     query = F.expr("if(page_number > 1, concat('?page=', page_number), '')")
-    url = F.format_string("%s/%s-jobs/in-%s%s", F.lit(site_url), slug("title"), slug("place"), query)
+    path = F.format_string("/%s-jobs/in-%s", slug("title"), slug("place"))
     return (
         searches.join(keep_last(announced, ["title", "place"], ["seq"]), ["title", "place"], "left")
         .select("family", "title", "place", pages)
-        .withColumn("request_url", url)
+        .withColumn("request_url", F.concat(F.lit(site_url), path, query))
     )
 
 

@@ -8,6 +8,7 @@ from advertmill.functions.text import label_search_term, normalize_work_type, or
 from advertmill.operators.columns import coerce_dates, key_first
 from advertmill.operators.merge import keep_first, union_batches
 from advertmill.operators.salary import BASIC, PAY_COLUMNS, STANDARD, PayRules, normalize_salaries
+from advertmill.operators.sizing import narrow_to_keys, spread_if_small
 from advertmill.operators.tagging import Dictionaries, tag_all_dictionaries
 
 
@@ -16,6 +17,11 @@ def join_descriptions(jobs: DataFrame, descriptions: DataFrame) -> DataFrame:
     return jobs.join(descriptions, "job_id")
 
 
+def fetch_descriptions(few_jobs: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """`join_descriptions` for a small part of the adverts, without shuffling the other texts."""
+    return join_descriptions(few_jobs, narrow_to_keys(descriptions, few_jobs, ["job_id"]))
+
+
 def first_sightings(raw_adverts: DataFrame) -> DataFrame:
     """Each advert as it was first saved. Rows without an id are left out."""
     return keep_first(raw_adverts.where("job_id IS NOT NULL"), ["job_id"], ["seq"]).drop("seq")
@@ -34,7 +40,7 @@ def clean_labels(adverts: DataFrame) -> DataFrame:
 
 def replace_description_by_tags(rows: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Add one tag column per dictionary and drop the description."""
-    return tag_all_dictionaries(rows, dictionaries).drop("job_description")
+    return tag_all_dictionaries(spread_if_small(rows), dictionaries).drop("job_description")
 
 
 def resolve_posted_dates(adverts: DataFrame, anchor: str = "search_date") -> DataFrame:
@@ -44,9 +50,8 @@ def resolve_posted_dates(adverts: DataFrame, anchor: str = "search_date") -> Dat
 
 def add_date_keys(adverts: DataFrame) -> DataFrame:
     """Add `posted_date` as text keys: `posted_day` (yyyy-MM-dd) and `posted_month` (yyyy-MM)."""
-    return adverts.withColumns(
-        {"posted_day": F.col("posted_date").cast("string"), "posted_month": month_key("posted_date")}
-    )
+    day = F.col("posted_date")
+    return adverts.withColumns({"posted_day": day.cast("string"), "posted_month": month_key(day)})
 
 
 def prepare_jobs(
@@ -86,9 +91,9 @@ def prepare_snapshot_adverts(adverts: DataFrame, dictionaries: Dictionaries) ->
 
 def changed_tags(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The rows of a current tag table that are new or differ, with the stored row as `previous`."""
-    tag_columns = F.struct(*current.drop("job_id").columns)
-    previous = union_batches(stored, current.limit(0)).select("job_id", tag_columns.alias("previous"))
-    return current.join(previous, "job_id", "left").where(~tag_columns.eqNullSafe(F.col("previous")))
+    tags = F.struct(*current.drop("job_id").columns)
+    previous = union_batches(stored, current.limit(0)).select("job_id", tags.alias("previous"))
+    return current.join(previous, "job_id", "left").where(~tags.eqNullSafe(F.col("previous")))
 
 
 def list_tag_changes(changed: DataFrame, dictionaries: Dictionaries) -> DataFrame:

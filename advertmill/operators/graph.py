@@ -1,5 +1,8 @@
 """Families of search terms, as the connected components of the board's suggestions."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from advertmill.scratch import checkpoint_as_table
 
 
 def related_search_groups(responses: DataFrame) -> DataFrame:
-    """Each lower-cased term with its family: the smallest term it is chained to, and their count."""
+    """Each lower-cased term with the smallest term of its family, and the family's size."""
     links = (
         parse_related_items(responses)
         .where("problem IS NULL AND searched IS NOT NULL AND keywords IS NOT NULL")
@@ -24,20 +27,41 @@ def related_search_groups(responses: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` of the undirected (source, target) links with `root`, its component's smallest.
 
-    Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014). That takes a number of passes that is
+    Tasks first reduce their links to stars, which is all that a dense family needs. Large-star and
+    small-star steps then alternate until every component is one star (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014). That takes a number of passes that is
     polylogarithmic in the length of the longest chain, and no step adds edges.
     """
-    ordered = links.selectExpr("greatest(source, target) AS node", "least(source, target) AS other")
-    all_edges = checkpoint_as_table(ordered.distinct())
+    all_edges = checkpoint_as_table(_local_stars(links.select("source", "target").distinct()))
     edges = all_edges.where("node != other")
     while not _are_stars(edges):
-        edges = checkpoint_as_table(_small_star(_large_star(edges)))
-    # A node that points at no other is its own root, and the smaller end of some first edge.
-    candidates = edges.union(all_edges.selectExpr("other AS node", "other"))
+        edges = checkpoint_as_table(_small_star(checkpoint_as_table(_large_star(edges))))
+    # Every local centre has an edge to itself, which loses to any edge it has gained since.
+    candidates = edges.union(all_edges.where("node = other"))
     return candidates.groupBy("node").agg(F.min("other").alias("root"))
 
 
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Within each Arrow batch, point every `node` at the smallest `other` it is chained to."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root_of(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for link in zip(*batch.to_pydict().values()):
+                smaller, larger = sorted(map(root_of, link))
+                parents[larger] = smaller
+            yield pa.record_batch([list(parents), list(map(root_of, parents))], schema=batch.schema)
+
+    return links.mapInArrow(to_stars, links.schema).toDF("node", "other")
+
+
 def _with_smallest_neighbour(edges: DataFrame, among: DataFrame) -> DataFrame:
     """Add to each edge the smallest of its `node` and that node's neighbours in `among`."""
     smallest = among.groupBy("node").agg(F.min(F.least("node", "other")).alias("smallest"))
@@ -54,11 +78,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = _with_smallest_neighbour(edges, among=edges)
-    return moved.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()
+    larger_end = "if(other = smallest, node, other) AS node"
+    return moved.selectExpr(larger_end, "smallest AS other").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points AND degree > 1").isEmpty()
+    degrees = ends.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(points) AS leaf"))
+    return degrees.where("leaf AND degree > 1").isEmpty()

@@ -49,10 +49,20 @@ def absent_from(
 
     Keys that are never null allow a plain join, which reuses an existing partitioning by them.
     """
-    equals = "<=>" if nullable_keys else "="
+    return _match_keys(rows, stored, keys, "<=>" if nullable_keys else "=", "left_anti")
+
+
+def present_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `stored` has."""
+    return _match_keys(rows, stored, keys, "<=>", "left_semi")
+
+
+def _match_keys(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], equals: str, join_type: str
+) -> DataFrame:
     stored_keys = stored.selectExpr(*(f"`{key}` AS `_stored_{key}`" for key in keys))
     same_key = " AND ".join(f"`{key}` {equals} `_stored_{key}`" for key in keys)
-    return rows.join(stored_keys, F.expr(same_key), "left_anti")
+    return rows.join(stored_keys, F.expr(same_key), join_type)
 
 
 def upsert(

@@ -38,6 +38,7 @@ from advertmill.operators.responses import (
     state_lines,
     with_documents,
 )
+from advertmill.operators.sizing import spread_if_small
 
 
 def _named(name: str, tag: str | None = None) -> Selector:
@@ -56,9 +57,8 @@ CARD_FIELDS = {
 }
 TITLE_LINK = _named("jobTitle", "a")
 HIT_COUNT = _named("totalJobsCount", "span")
-DESCRIPTION = _named("jobAdDetails")
 DESCRIPTION_BLOCK = _named("jobAdDetails", "div")
-WORK_TYPE = _named("job-detail-work-type")
+DETAILS = {"job_description": _named("jobAdDetails"), "work_type": _named("job-detail-work-type")}
 
 # The advert columns that are copied from a detail page's state, and their keys in it.
 STATE_ATTRIBUTES = {
@@ -95,7 +95,7 @@ def extract_embedded_state(responses: DataFrame) -> DataFrame:
     """The JSON object that each page assigns to each of its state variables, as text."""
     markers = F.explode(F.lit([PAGE_STATE, RESULTS_STATE])).alias("marker")
     states = (
-        responses.where(f"{IS_PAGE} AND {IS_OK}")
+        spread_if_small(responses.where(f"{IS_PAGE} AND {IS_OK}"))
         .withColumn("_lines", state_lines())
         .select("seq", markers, "kind", "_lines")
         .withColumn("state_json", state_json("_lines", F.col("marker")))
@@ -117,7 +117,7 @@ def parse_job_cards(responses: DataFrame) -> DataFrame:
     listed = (
         of_kind(responses, SEARCH_PAGE)
         .withColumn("problem", fetch_problem())
-        .select("seq", "url", "problem", *_SEARCH, F.posexplode_outer(cards).alias("_index", "card"))
+        .select("*", F.posexplode_outer(cards).alias("_index", "card"))
         .where("_index IS NOT NULL OR problem IS NOT NULL")
         .selectExpr("*", "_index + 1 AS pos", "card.*")
         .withColumns({name: or_unknown(name) for name in CARD_FIELDS if name != "job_link"})
@@ -196,7 +196,7 @@ def extract_result_counts(responses: DataFrame) -> DataFrame:
 
 
 def _with_details(pages: DataFrame) -> DataFrame:
-    found = extract_elements(pages, {"job_description": DESCRIPTION, "work_type": WORK_TYPE}, "body")
+    found = extract_elements(pages, DETAILS, html="body")
     return found.withColumn("job_description", normalize_text("job_description"))
 
 
@@ -236,11 +236,11 @@ def parse_job_records(responses: DataFrame) -> DataFrame:
     }
     records = (
         _with_details(pages)
-        .withColumns({**attributes, "job_id": digits_as_long(read_as("_page", "string", "$.jobId"))})
+        .withColumns({**attributes, "job_id": digits_as_long("_state.jobId")})
         .withColumnsRenamed({"fetched_at": "search_date", "work_type": "job_work_type"})
     )
     problem = F.coalesce(
-        "problem", problem_if_null("_page", "no_state"), problem_if_null("job_id", "no_id")
+        "problem", problem_if_null("_state", "no_state"), problem_if_null("job_id", "no_id")
     )
     return records.select(*schemas.RAW_ADVERTS.names, "url", problem.alias("problem"))
 

@@ -12,6 +12,7 @@ from advertmill.functions import ColumnOrName
 from advertmill.functions.documents import opening_character, parse_document
 from advertmill.functions.markup import script_texts
 from advertmill.operators.columns import compute_once
+from advertmill.operators.sizing import spread_if_small
 
 SEARCH_API = "search_api"
 RELATED_API = "related_api"
@@ -20,6 +21,8 @@ CAMPAIGNS_API = "campaigns_api"
 SEARCH_PAGE = "search_page"
 JOB_PAGE = "job_page"
 
+_LARGE_BODIES = (SEARCH_API, SEARCH_PAGE, JOB_PAGE)
+
 IS_OK = "status = 200"
 IS_API = "endswith(kind, '_api')"
 IS_PAGE = f"kind IN ('{SEARCH_PAGE}', '{JOB_PAGE}')"
@@ -33,7 +36,8 @@ RESULTS_STATE = "REDUX_DATA"
 
 def of_kind(responses: DataFrame, kind: str) -> DataFrame:
     """The responses of one kind, failed ones included."""
-    return responses.where(F.col("kind") == kind)
+    chosen = responses.where(F.col("kind") == kind)
+    return spread_if_small(chosen) if kind in _LARGE_BODIES else chosen
 
 
 def ok_responses(responses: DataFrame, kind: str) -> DataFrame:
@@ -86,7 +90,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     The verdict is the first that fits of 'no_answer', 'bad_status', 'empty_body', 'bad_json' (API
     answers), 'no_state' (pages) and 'ok'.
     """
-    landed = responses.withColumn("_lines", F.when(F.expr(IS_PAGE), state_lines()))
+    landed = spread_if_small(responses).withColumn("_lines", F.when(F.expr(IS_PAGE), state_lines()))
     landed = landed.withColumn("_state_json", state_json("_lines", PAGE_STATE))
     landed = with_documents(landed, "{", _state="_state_json")
     landed = with_documents(landed, _document=F.expr(f"if({IS_API}, body, NULL)"))

@@ -12,10 +12,10 @@ repaired. A `PayRules` value says what each stage does:
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.functions.text import SPACES, UNKNOWN, or_unknown
@@ -37,7 +37,8 @@ FORTNIGHTLY = (
 WEEKLY = "per week|perweek|p. wk.|p.wk.|p/wk|a week|a w.|a wk".split("|")
 ANNUAL = "per annum|perannum|p. yr.|p.yr.|p/yr|per year|peryear|p.a.|pa|p.a".split("|")
 
-Rewrite = Callable[[Column], Column]
+# A rewrite wraps one SQL expression for the text in another.
+Rewrite = Callable[[str], str]
 
 
 class Period(NamedTuple):
@@ -71,20 +72,21 @@ class PayRules:
     annual_amount: str
 
 
-def _respell(spellings: list[str], standard: str) -> Rewrite:
-    def rewrite(text: Column) -> Column:
-        replacement = F.lit(standard)
-        return reduce(lambda done, old: F.replace(done, F.lit(old), replacement), spellings, text)
-
-    return rewrite
+def _respell(spellings: list[str], new: str) -> Rewrite:
+    return partial(reduce, lambda text, old: f"replace({text}, '{old}', '{new}')", spellings)
 
 
 def _substitute(pattern: str, replacement: str) -> Rewrite:
-    return lambda text: F.regexp_replace(text, pattern, replacement)
+    return lambda text: f"regexp_replace({text}, r'{pattern}', '{replacement}')"
+
+
+def _lower_case(text: str) -> str:
+    return f"lower({text})"
 
 
 def _stated(name: str, multiplier: int, marker: str, below: int) -> Period:
-    return Period(name, multiplier, f"contains(salary_formatted, '{marker}') AND _typical < {below}")
+    condition = f"contains(salary_formatted, '{marker}') AND _typical < {below}"
+    return Period(name, multiplier, condition)
 
 
 def _floor(amount: str) -> str:
@@ -103,7 +105,7 @@ _YEAR = Period("year", 1, "true")
 STANDARD = PayRules(
     rewrites=(
         _respell(["to"], "-"),
-        F.lower,
+        _lower_case,
         _respell([","], ""),
         _substitute(f"([0-9])[{SPACES}]++([0-9])", "$1$2"),
         _respell(HOURLY, "per hr"),
@@ -166,7 +168,7 @@ CORRECTED = replace(
 BASIC = PayRules(
     rewrites=(
         _respell(["to"], "-"),
-        F.lower,
+        _lower_case,
         _respell(["k"], "000"),
         _respell([","], ""),
         _respell(HOURLY[:4], "per hr"),
@@ -195,9 +197,9 @@ def canonicalize_salary_text(
 
     Replacements apply inside words too. Null and 'Unknown' give 'Unknown'.
     """
-    known = F.nullif(text, F.lit(UNKNOWN))
+    known = f"nullif(`{text}`, '{UNKNOWN}')"
     rewritten = reduce(lambda done, rewrite: rewrite(done), rules.rewrites, known)
-    return adverts.withColumn("salary_formatted", or_unknown(rewritten))
+    return adverts.withColumn("salary_formatted", or_unknown(F.expr(rewritten)))
 
 
 def extract_salary_bounds(adverts: DataFrame, rules: PayRules = STANDARD) -> DataFrame:

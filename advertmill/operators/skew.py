@@ -8,25 +8,32 @@ from pyspark.sql import functions as F
 from advertmill.functions import ColumnOrName
 from advertmill.scratch import checkpoint
 
-SALT_VALUES = 1024
-BROADCAST_KEY_LIMIT = 500_000
+ROWS_PER_SALT = 1_000
+SALT_LIMIT = 8_192
+HOT_KEY_LIMIT = 10_000
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a table of short keys is small enough to send to every executor. Counts it."""
-    return keys.count() <= BROADCAST_KEY_LIMIT
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Left join `lookup`, which has few rows per key, to `rows`, which may have very many.
 
-    The rows of a key are salted by `spread_by`, columns that tell them apart. A lookup row is
-    copied only for the salts that its key really has, so rare keys cost nothing extra. Adaptive
-    execution cannot do this for us, as it leaves joins with an aggregated side unsplit. `rows` is
-    read twice; checkpoint it first if it is costly.
+    The rows of the hottest keys are salted by `spread_by`, columns that tell them apart, and their
+    lookup rows are copied once per salt. The list of these keys is bounded and broadcast; any key
+    beyond it holds a negligible share and joins unsalted. Adaptive execution cannot do this for
+    us, as it does not split a join with an aggregated side. The keys of `rows` are read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALT_VALUES)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    salts = F.expr(f"int(least(ceil(count / {ROWS_PER_SALT}), {SALT_LIMIT})) AS _salts")
+    counts = rows.groupBy(key).count().where(f"count > {ROWS_PER_SALT}")
+    hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(HOT_KEY_LIMIT).select(key, salts))
+    # Null keys match nothing, so they may take any salt.
+    own_salts = F.expr(f"if(`{key}` IS NULL, {SALT_LIMIT}, coalesce(_salts, 1))")
+    salted = rows.join(hot, key, "left").select(
+        *rows.columns, F.pmod(F.hash(*spread_by), own_salts).alias("_salt")
+    )
+    copies = lookup.join(hot, key, "left").select(
+        *lookup.columns, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
+    )
     joined = salted.join(copies, [key, "_salt"], "left")
     return joined.select(*rows.columns, *lookup.drop(key).columns)
 

@@ -5,14 +5,13 @@ when it is repeated, so the route is restarted by running it again.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from advertmill.functions.text import job_id_in_link
 from advertmill.operators.api import parse_related_items, parse_search_items
 from advertmill.operators.crawl import description_backlog, sample_backlog
 from advertmill.operators.merge import keep_last
 from advertmill.operators.pages import parse_raw_descriptions
-from advertmill.operators.skew import fits_broadcast
+from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import Dictionaries
 from advertmill.plans.processing import process_full
 from advertmill.plans.rejects import record_rejects
@@ -54,13 +53,11 @@ def catch_up_descriptions(
     backlog = description_backlog(store.jobs.read(), store.descriptions.read())
     if batch_size is not None:
         backlog = sample_backlog(backlog, batch_size, seed).select("job_id")
-    with cached(backlog):
-        if fits_broadcast(backlog):
-            # The address tells a page's advert, so only the wanted pages need to be parsed.
-            pages = responses.withColumn("job_id", job_id_in_link("url"))
-            responses = pages.join(F.broadcast(backlog), "job_id", "left_semi")
-        latest = keep_last(parse_raw_descriptions(responses), ["job_id"], ["seq"])
-        added = store.descriptions.append(latest.join(backlog, "job_id", "left_semi"))
+    # The address tells a page's advert, so only the wanted pages need to be parsed.
+    addressed = responses.withColumn("job_id", job_id_in_link("url"))
+    pages = narrow_to_keys(addressed, backlog, ["job_id"])
+    latest = keep_last(parse_raw_descriptions(pages), ["job_id"], ["seq"])
+    added = store.descriptions.append(latest.join(backlog, "job_id", "left_semi"))
     if reprocess_with is not None and not added.isEmpty():
         process_store(store, reprocess_with)
     return added

@@ -28,7 +28,9 @@ def ingest_job_cards(responses: DataFrame, store: Store) -> DataFrame:
     return key_first(added).fillna("")
 
 
-def export_tagged_cards(responses: DataFrame, dictionaries: Dictionaries, target: Table) -> DataFrame:
+def export_tagged_cards(
+    responses: DataFrame, dictionaries: Dictionaries, target: Table
+) -> DataFrame:
     """Replace `target` by every result card with the keywords of its detail page; return these."""
     tagged = checkpoint(tag_job_cards(responses, dictionaries))
     target.replace(tagged)

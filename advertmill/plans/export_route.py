@@ -1,4 +1,4 @@
-"""Jobs that load the CSV exports of older collectors. Input is a table of whole files."""
+"""Jobs that load the CSV exports of older collectors: the '.csv' files below a root and prefix."""
 
 from pyspark.sql import DataFrame
 
@@ -8,46 +8,44 @@ from advertmill.functions.text import digits_as_long, label_search_term
 from advertmill.operators.enrich import replace_description_by_tags
 from advertmill.operators.tagging import Dictionaries
 from advertmill.plans.rejects import record_rejects
-from advertmill.scratch import cached
-from advertmill.sources.exports import parse_exports
+from advertmill.sources.exports import read_exports
 from advertmill.sources.tables import Table
 
 
-def backfill_from_csv(files: DataFrame, target: Table, rejects: Table) -> DataFrame:
+def backfill_from_csv(root: str, target: Table, rejects: Table, prefix: str = "") -> DataFrame:
     """Replace `target` by the typed vacancy counts of trend exports, and return it.
 
     Repeated records all stay. A bad date or number becomes null; a record with too few or too
     many fields is rejected.
     """
-    with cached(parse_exports(files, schemas.TRENDS.names)) as records:
-        counts = records.where("problem IS NULL").select(
-            "keywords",
-            "search_location",
-            leading_iso_date("search_date").alias("search_date"),
-            digits_as_long("total_jobs").alias("total_jobs"),
-            "file_path",
-        )
-        loaded = target.replace(counts)
-        record_rejects(rejects, "backfill_from_csv", records)
-    return loaded
+    records = read_exports(target.spark, root, schemas.TRENDS.names, prefix)
+    record_rejects(rejects, "backfill_from_csv", records)
+    counts = records.where("problem IS NULL").select(
+        "keywords",
+        "search_location",
+        leading_iso_date("search_date").alias("search_date"),
+        digits_as_long("total_jobs").alias("total_jobs"),
+        "file_path",
+    )
+    return target.replace(counts)
 
 
 def process_card_files(
-    files: DataFrame, dictionaries: Dictionaries, target: Table, rejects: Table
+    root: str, dictionaries: Dictionaries, target: Table, rejects: Table, prefix: str = ""
 ) -> DataFrame:
     """Replace `target` by the tagged cards of card exports, id first, and return it."""
-    with cached(parse_exports(files, schemas.CARDS.names)) as records:
-        cards = records.where("problem IS NULL").select(
-            digits_as_long("job_id").alias("job_id"),
-            label_search_term("search_term").alias("search_term"),
-            "job_title",
-            "company",
-            "job_location",
-            "job_classification",
-            "work_type",
-            day_first_date("scraped_at").alias("scrape_date"),
-            "job_description",
-        )
-        processed = target.replace(replace_description_by_tags(cards, dictionaries))
-        record_rejects(rejects, "process_card_files", records)
+    records = read_exports(target.spark, root, schemas.CARDS.names, prefix)
+    record_rejects(rejects, "process_card_files", records)
+    cards = records.where("problem IS NULL").select(
+        digits_as_long("job_id").alias("job_id"),
+        label_search_term("search_term").alias("search_term"),
+        "job_title",
+        "company",
+        "job_location",
+        "job_classification",
+        "work_type",
+        day_first_date("scraped_at").alias("scrape_date"),
+        "job_description",
+    )
+    processed = target.replace(replace_description_by_tags(cards, dictionaries))
     return processed.fillna("", list(dictionaries.columns.values()))

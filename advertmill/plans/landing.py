@@ -19,4 +19,4 @@ def screen_responses(responses: DataFrame, rejects: Table) -> DataFrame:
 
 def archive_responses(responses: DataFrame, archive: Table) -> DataFrame:
     """Keep every response once, byte for byte, to be parsed again later; return the new ones."""
-    return archive.insert_new(responses.distinct())
+    return archive.insert_new(responses.dropDuplicates(["seq"]))

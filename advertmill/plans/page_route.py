@@ -13,6 +13,7 @@ from advertmill.operators import enrich
 from advertmill.operators.crawl import first_seen
 from advertmill.operators.merge import keep_first
 from advertmill.operators.pages import parse_job_records, parse_result_counts, parse_search_hits
+from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import Dictionaries
 from advertmill.plans.rejects import record_rejects, reject_adverts_without_id
 from advertmill.scratch import cached, checkpoint
@@ -22,19 +23,21 @@ from advertmill.sources.tables import Table
 _SEARCH = ("search_keywords", "search_location")
 
 
-def update_seen_index(sightings: DataFrame, seen_index: Table, at: str = "search_date") -> DataFrame:
+def update_seen_index(
+    sightings: DataFrame, seen_index: Table, at: str = "search_date"
+) -> DataFrame:
     """Record when each new id was first sighted; stored entries never change. Return the new."""
     return seen_index.insert_new(first_seen(sightings, at))
 
 
 def append_trend_snapshots(counts: DataFrame, trend_counts: Table) -> DataFrame:
-    """Append the first landed count of each new search and day, keyed by `pk_hash`; return these."""
+    """Append the first landed count of each new search and day with its `pk_hash`; return them."""
     first = keep_first(counts, COUNT_KEY, ["seq"])
     return trend_counts.insert_new(first.withColumn("pk_hash", surrogate_key(*COUNT_KEY)))
 
 
 def ingest_result_counts(responses: DataFrame, trend_counts: Table, rejects: Table) -> DataFrame:
-    """Append the hit count that results pages show, once per search and day; return the new rows."""
+    """Append the hit count that results pages show, once per search and day; return the new."""
     with cached(parse_result_counts(responses)) as counts:
         added = append_trend_snapshots(counts.where("problem IS NULL"), trend_counts)
         record_rejects(rejects, "ingest_result_counts", counts)
@@ -47,23 +50,26 @@ def split_job_tables(adverts: DataFrame, jobs: Table, descriptions: Table) -> No
     jobs.insert_new(adverts.drop("job_description"))
 
 
+def unseen_adverts(hits: DataFrame, pages: DataFrame, seen_index: Table) -> DataFrame:
+    """The first usable detail page of each listed, unseen id, under the search that found it."""
+    usable_hits = hits.where("problem IS NULL").select("job_id", "seq", *_SEARCH)
+    candidates = seen_index.lacking(keep_first(usable_hits, ["job_id"], ["seq"])).drop("seq")
+    records = keep_first(pages.where("problem IS NULL").drop(*_SEARCH), ["job_id"], ["seq"])
+    return candidates.join(records, "job_id").select(*schemas.PAGE_ADVERTS.names, "job_description")
+
+
 def ingest_html_jobs(responses: DataFrame, store: Store) -> DataFrame:
     """Store the unseen adverts that results pages list and whose detail page has landed.
 
     Returns one row per id that entered the seen index. `added` is false for those that the page
     collector had saved already. An id without a usable page stays unseen and is tried again.
     """
-    with cached(parse_search_hits(responses)) as hits, cached(parse_job_records(responses)) as pages:
-        usable_hits = hits.where("problem IS NULL").select("job_id", "seq", *_SEARCH)
-        candidates = store.seen_index.lacking(keep_first(usable_hits, ["job_id"], ["seq"]))
-        records = keep_first(pages.where("problem IS NULL").drop(*_SEARCH), ["job_id"], ["seq"])
-        saved = store.raw_adverts.read().selectExpr("job_id", "true AS saved").distinct()
-        found = checkpoint(
-            candidates.drop("seq")
-            .join(records, "job_id")
-            .join(saved, "job_id", "left")
-            .select(*schemas.PAGE_ADVERTS.names, "job_description", F.isnull("saved").alias("added"))
-        )
+    hits, pages = parse_search_hits(responses), parse_job_records(responses)
+    with cached(hits), cached(pages):
+        adverts = unseen_adverts(hits, pages, store.seen_index)
+        saved = narrow_to_keys(store.raw_adverts.read().select("job_id"), adverts, ["job_id"])
+        flagged = adverts.join(saved.distinct().withColumn("added", F.lit(False)), "job_id", "left")
+        found = checkpoint(flagged.fillna(True, ["added"]))
         record_rejects(store.rejects, "ingest_html_jobs", hits, pages)
     split_job_tables(found.where("added"), store.page_adverts, store.page_descriptions)
     update_seen_index(found, store.seen_index)
@@ -74,7 +80,7 @@ def process_stored_pages(store: Store, dictionaries: Dictionaries) -> DataFrame:
     """Enrich and append the saved and the extracted adverts that are not processed yet."""
     raw_adverts, processed = store.raw_adverts.read(), store.page_processed
     reject_adverts_without_id(store.rejects, "process_page_adverts", raw_adverts)
-    extracted = enrich.join_descriptions(
+    extracted = enrich.fetch_descriptions(
         processed.lacking(store.page_adverts.read()), store.page_descriptions.read()
     )
     saved = processed.lacking(store.page_adverts.lacking(enrich.first_sightings(raw_adverts)))

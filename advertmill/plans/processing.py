@@ -37,7 +37,7 @@ def process_incremental(
 
     With `load_run`, the rows record that number of the run that added them.
     """
-    pending = enrich.join_descriptions(processed.lacking(jobs), descriptions)
+    pending = enrich.fetch_descriptions(processed.lacking(jobs), descriptions)
     prepared = enrich.prepare_jobs(pending, dictionaries, rules)
     if load_run is not None:
         prepared = prepared.withColumn("load_run", F.lit(load_run))

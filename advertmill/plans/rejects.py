@@ -14,8 +14,9 @@ def record_rejects(rejects: Table, job: str, *parsed: DataFrame) -> None:
     A row is located by whichever it has of `url` or `file_path`, `seq`, `pos` and `record`.
     """
     names = {"url": "source", "file_path": "source", "problem": "reason"}
-    found = [rows.where("problem IS NOT NULL").withColumnsRenamed(names) for rows in parsed]
-    located = [rows.select(*(c for c in rows.columns if c in rejects.schema.names)) for rows in found]
+    kept = set(rejects.schema.names)
+    found = (rows.where("problem IS NOT NULL").withColumnsRenamed(names) for rows in parsed)
+    located = (rows.select([name for name in rows.columns if name in kept]) for rows in found)
     batch = union_batches(no_rows(rejects.spark, rejects.schema), *located)
     rejects.insert_new(batch.withColumn("job", F.lit(job)).distinct())
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from advertmill.functions import text
 from advertmill.operators import enrich, salary, tagging
 from advertmill.operators.cards import TOKEN_COLUMNS
+from advertmill.operators.sizing import spread_if_small
 from advertmill.queries.inputs import read_dictionaries
 from advertmill.sources.files import read_input
 
@@ -14,12 +15,13 @@ def _pay_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pay_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary.extract_salary_bounds(salary.canonicalize_salary_text(_pay_texts(spark, data_dir)))
+    rewritten = salary.canonicalize_salary_text(_pay_texts(spark, data_dir))
+    return salary.extract_salary_bounds(rewritten)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description as lower-case words parted by single spaces."""
-    descriptions = read_input(spark, data_dir, "jobs_descriptions")
+    descriptions = spread_if_small(read_input(spark, data_dir, "jobs_descriptions"))
     return descriptions.select("job_id", text.normalize_text("job_description").alias("normalized"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertmill.functions.markup import Selector
 from advertmill.operators import api, cards, pages, payloads
+from advertmill.operators.sizing import spread_if_small
 from advertmill.queries.inputs import SITE_URL, read_responses
 from advertmill.sources.files import read_input
 
@@ -18,7 +19,8 @@ PAGE_PARTS = {
 
 def extract_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, heading, article, advertisement and footer of every web page."""
-    return pages.extract_elements(read_input(spark, data_dir, "pages").drop("url"), PAGE_PARTS)
+    web_pages = spread_if_small(read_input(spark, data_dir, "pages")).drop("url")
+    return pages.extract_elements(web_pages, PAGE_PARTS)
 
 
 def extract_job_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def extract_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result card with the description and work type of its advert's first detail page."""
     responses = read_responses(spark, data_dir)
-    details = cards.first_details(pages.parse_job_details(responses), "job_description", "work_type")
+    landed_details = pages.parse_job_details(responses)
+    details = cards.first_details(landed_details, "job_description", "work_type")
     return cards.attach_details(pages.extract_job_cards(responses), details)
 
 

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmill import schemas
-from advertmill.plans import (
-    api_route,
-    card_route,
-    export_route,
-    landing,
-    page_route,
-    processing,
-    snapshot_route,
-)
+from advertmill.plans import api_route, card_route, landing, page_route, processing, snapshot_route
 from advertmill.queries.inputs import new_store, read_dictionaries, read_responses
 from advertmill.scratch import new_work_folder
 from advertmill.sources import snapshots
@@ -31,10 +23,6 @@ def _flag_added(before: DataFrame, added: DataFrame) -> DataFrame:
     return before.selectExpr("*", "false AS added").union(added.selectExpr("*", "true"))
 
 
-def _exports_under(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return read_input(spark, data_dir, "csv_files").where(F.col("file_path").startswith(folder))
-
-
 def ingest_api_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert table after the landed search answers are upserted into it."""
     store = new_store(spark, data_dir)
@@ -117,22 +105,6 @@ def tag_job_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_route.export_tagged_cards(responses, dictionaries, target)
 
 
-def backfill_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of the vacancy counts in the old trend exports."""
-    target, rejects = Table(spark, new_work_folder(spark)), new_store(spark, data_dir).rejects
-    return export_route.backfill_from_csv(_exports_under(spark, data_dir, "trends/"), target, rejects)
-
-
-def process_card_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged cards of the old card exports, as written to CSV."""
-    return export_route.process_card_files(
-        _exports_under(spark, data_dir, "cards/"),
-        read_dictionaries(spark, data_dir),
-        Table(spark, new_work_folder(spark), file_format=CSV),
-        new_store(spark, data_dir).rejects,
-    )
-
-
 def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw adverts, stored as daily snapshots and merged again into one row per advert."""
     root = new_work_folder(spark)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertmill.models import pay, roles
 from advertmill.operators.enrich import join_descriptions
+from advertmill.operators.sizing import spread_if_small
 from advertmill.queries.inputs import processed_adverts
 from advertmill.sources.files import read_input
 
@@ -15,6 +16,6 @@ def estimate_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_search_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested role for every described advert, learnt from titles and descriptions."""
-    descriptions = read_input(spark, data_dir, "jobs_descriptions")
+    descriptions = spread_if_small(read_input(spark, data_dir, "jobs_descriptions"))
     described = join_descriptions(read_input(spark, data_dir, "jobs"), descriptions)
     return roles.predict_search_term(described)

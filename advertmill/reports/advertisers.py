@@ -1,6 +1,6 @@
 """Profiles of advertisers. One agency may place a large share of all adverts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.functions.text import split_tags
@@ -8,6 +8,8 @@ from advertmill.operators.skew import running_total
 from advertmill.reports.selection import VALID_PAY
 from advertmill.scratch import checkpoint
 
+_FACTS = ("title", "pay", "label")
+
 
 def advertiser_profiles(adverts: DataFrame) -> DataFrame:
     """Per advertiser: adverts, different titles, adverts with valid pay, its median, top skill."""
@@ -34,15 +36,16 @@ def _count_facts(adverts: DataFrame) -> DataFrame:
 
     A row sets at most one of the three. The name is wrapped in a struct so that null joins null.
     """
-    facts = """concat(
-        array(named_struct('title', job_title, 'pay', double(NULL), 'label', string(NULL))),
-        transform(pays, p -> named_struct('title', string(NULL), 'pay', p, 'label', string(NULL))),
-        transform(skills, s -> named_struct('title', string(NULL), 'pay', double(NULL), 'label', s)))"""
-    pays = F.array_compact(F.array(F.when(VALID_PAY.holds(), F.col("per_annum"))))
+
+    def fact(**known: Column) -> Column:
+        return F.struct(*(known.get(name, F.lit(None)).alias(name) for name in _FACTS))
+
+    valid_pay = F.array_compact(F.array(F.when(VALID_PAY.holds(), fact(pay=F.col("per_annum")))))
+    skills = F.transform(split_tags("skill"), lambda label: fact(label=label))
+    facts = F.concat(F.array(fact(title=F.col("job_title"))), valid_pay, skills)
     return (
-        adverts.withColumns({"pays": pays, "skills": split_tags("skill")})
-        .selectExpr("struct(advertiser_name) AS advertiser", f"inline({facts})")
-        .groupBy("advertiser", "title", "pay", "label")
+        adverts.select(F.struct("advertiser_name").alias("advertiser"), F.inline(facts))
+        .groupBy("advertiser", *_FACTS)
         .agg(F.count("*").alias("n"))
     )
 

@@ -52,7 +52,7 @@ def frequent_skill_sets(
     baskets = checkpoint(adverts.select(_qualified_tags()))
     total = baskets.count()
     needed = max(min_adverts, math.ceil(min_share * total))
-    # The miner rounds its share up to a count; half an advert less is safe from rounding errors.
+    # The miner takes the ceiling of share times total; half an advert less makes that exact.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     model = FPGrowth(itemsCol="tags", minSupport=support).fit(baskets)
     return model.freqItemsets.where(F.col("freq") >= needed).select(

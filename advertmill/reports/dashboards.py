@@ -48,9 +48,10 @@ def salary_dashboard(processed: DataFrame, dictionaries: Dictionaries) -> DataFr
 
     `based_on` is the number of adverts with valid pay.
     """
+    as_label = {"job_title": "label"}
     panels = {
-        "common_title": pay.common_title_salaries(processed).withColumnRenamed("job_title", "label"),
-        "rare_title": pay.rare_high_salaries(processed).withColumnRenamed("job_title", "label"),
+        "common_title": pay.common_title_salaries(processed).withColumnsRenamed(as_label),
+        "rare_title": pay.rare_high_salaries(processed).withColumnsRenamed(as_label),
         "skill": pay.salary_by_skill(processed, dictionaries),
         "language": pay.salary_by_language(processed, dictionaries),
     }

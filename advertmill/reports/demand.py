@@ -110,7 +110,8 @@ def monthly_skill_trend(adverts: DataFrame, tags: str = "skill") -> DataFrame:
     monthly = dated.withColumn("month", F.trunc("job_posted_time", "month"))
     counts = checkpoint(_label_counts(monthly, tags, ["month"]))
     # The calendar bounds the list of months.
-    months = counts.where("label IS NULL").agg(F.expr("collect_list(struct(month, adverts AS total))"))
+    month_list = F.expr("collect_list(struct(month, adverts AS total))")
+    months = counts.where("label IS NULL").agg(month_list)
     labels = counts.where("label IS NOT NULL").select("label").distinct()
     grid = labels.withColumn("months", months.scalar()).select("label", F.inline("months"))
     in_order = Window.partitionBy("label").orderBy("month")

@@ -89,10 +89,10 @@ def approx_distinct_adverts(responses: DataFrame) -> DataFrame:
     """
     sightings = advert_sightings(responses, "search_keywords", "search_date")
     term = F.expr("coalesce(lower(search_keywords), 'unknown') AS term")
-    merged = F.theta_union_agg("ids", SKETCH_LOG_SIZE)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("ids", SKETCH_LOG_SIZE))
     return (
         sightings.groupBy(term, week_start("search_date").alias("week_start"))
         .agg(F.count("*").alias("n"), F.theta_sketch_agg("job_id", SKETCH_LOG_SIZE).alias("ids"))
         .cube("term", "week_start")
-        .agg(F.sum("n").alias("sightings"), F.theta_sketch_estimate(merged).alias("distinct_adverts"))
+        .agg(F.sum("n").alias("sightings"), estimate.alias("distinct_adverts"))
     )

@@ -68,7 +68,8 @@ def rare_high_salaries(
     title_length: int = 30,
 ) -> DataFrame:
     """The best-paid matching titles that are rarely advertised; titles are cut only for display."""
-    rare = title_pay(adverts, pattern).where(f"adverts < {fewer_than:d} AND mean_pay > {pay_above:d}")
+    titles = title_pay(adverts, pattern)
+    rare = titles.where(f"adverts < {fewer_than:d} AND mean_pay > {pay_above:d}")
     shown_title = F.substring("job_title", 1, title_length).alias("job_title")
     best = top_ascending(rare, "mean_pay", "job_title", limit)
     return best.select("list_no", shown_title, "adverts", "mean_pay")

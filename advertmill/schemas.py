@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 _TEXT = StringType()
 _INT = IntegerType()
 _LONG = LongType()
+_AMOUNT = DoubleType()
 _DATE = DateType()
 _TIME = TimestampNTZType()
 
@@ -97,7 +99,27 @@ TREND_COUNTS = _schema(
     scrape_date=_DATE,
 )
 
+_ENRICHMENT = _schema(
+    skill=_TEXT,
+    programming=_TEXT,
+    qualification=_TEXT,
+    pay_min=_AMOUNT,
+    pay_max=_AMOUNT,
+    per_annum=_AMOUNT,
+    per_hour=_AMOUNT,
+    per_day=_AMOUNT,
+    salary_formatted=_TEXT,
+)
+
+
+def _processed(adverts: StructType) -> StructType:
+    types = {field.name: field.dataType for field in (*adverts, *_ENRICHMENT)}
+    return _schema(**types | {"search_date": _DATE, "job_posted_time": _DATE})
+
+
 PAGE_ADVERTS = without(RAW_ADVERTS, "seq", "job_description")
+PROCESSED_JOBS = _processed(JOBS)
+PROCESSED_PAGE_ADVERTS = _processed(PAGE_ADVERTS)
 DESCRIPTIONS = _schema(job_id=_LONG, job_description=_TEXT)
 SEEN_INDEX = _schema(job_id=_LONG, scrape_date=_TIME)
 NEW_IDS = _schema(job_id=_LONG, seq=_LONG)

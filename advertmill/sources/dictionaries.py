@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmill.functions.text import capitalize
+from advertmill.sources.files import source_file
 from advertmill.sources.folders import Folder
 
 NAME_SUFFIX = "_keywords"
@@ -18,7 +19,7 @@ def read_dictionary_folder(spark: SparkSession, path: str) -> DataFrame:
     as it would otherwise silently untag every advert.
     """
     files = spark.read.option("pathGlobFilter", "*.json").text(str(path), wholetext=True)
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    file_name = F.substring_index(source_file(), "/", -1)
     name = capitalize(F.replace(F.substring_index(file_name, ".", 1), F.lit(NAME_SUFFIX)))
     entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
     return (

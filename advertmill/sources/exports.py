@@ -1,49 +1,46 @@
-"""Headed CSV exports that other tools wrote, with their malformed records.
-
-Exports are handled as a table of whole files, (file_path, file_text), which may come from a folder
-or from an archive table. Spark's multi-line CSV source cannot split a file either, and it guesses
-one line end per file and rewrites those inside quoted values, so records are cut out first and
-then parsed one by one.
-"""
+"""Headed CSV exports that other tools wrote, with their malformed records."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from advertmill.operators.columns import compute_once
-
-# A quote opens a quoted value only at the start of a field. Empty lines match no record.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_RECORD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
-
+from advertmill.operators.sizing import fits_broadcast
+from advertmill.scratch import checkpoint
+from advertmill.sources.files import CSV, read_tree
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every '.csv' file at any depth below a folder, with its full address as `file_path`."""
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
-    files = reader.text(str(path), wholetext=True)
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS file_text")
+# Left to guess the line end, the reader would also rewrite those inside quoted values. It is told
+# LF instead, so the CR of a CRLF file, its empty lines and then its header are removed afterwards.
+_EVERY_LINE = CSV.with_options(header="false", columnNameOfCorruptRecord="record")
 
 
-def parse_exports(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record after the header of each '.csv' file, with the declared text `columns`.
+def read_exports(
+    spark: SparkSession, root: str, columns: Sequence[str], prefix: str = ""
+) -> DataFrame:
+    """The records of every '.csv' file whose path below `root` starts with `prefix`.
 
-    Fields are untrimmed and null when empty. Each row also has `file_path`, its place `pos`, the
-    unparsed `record`, and a `problem` if it does not have exactly one field per column.
+    The declared `columns` are untrimmed text, null when empty. Each row also has its `file_path`
+    and its place `pos` there. One without exactly one field per column has a `problem`, and its
+    text as `record`. The files are read once, however often the result is used.
     """
-    records = (
-        files.where("endswith(file_path, '.csv')")
-        .select("file_path", F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD))))
-        .where("pos > 0")
-        .withColumnRenamed("col", "record")
+    schema = StructType([StructField(name, StringType()) for name in (*columns, "record")])
+    lines = read_tree(spark, root, schema, prefix, _EVERY_LINE)
+    first, last = F.col(columns[0]), F.col(columns[-1])
+    records = checkpoint(
+        lines.where(F.isnull("record") | ~first.eqNullSafe("\r"))
+        .withColumn(columns[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+        .withColumn("_number", F.monotonically_increasing_id())
     )
-    schema = ", ".join(f"`{name}` string" for name in (*columns, "_malformed"))
-    parsed = compute_once(records, _fields=F.from_csv("record", schema, _RECORD_OPTIONS))
-    return parsed.selectExpr(
-        *(f"nullif(_fields.`{name}`, '') AS `{name}`" for name in columns),
-        "file_path",
-        "pos",
-        "record",
-        "if(_fields._malformed IS NULL, NULL, 'wrong_field_count') AS problem",
+    headers = records.groupBy("file_path").agg(F.min("_number").alias("_header"))
+    return (
+        records.join(F.broadcast(headers) if fits_broadcast(headers) else headers, "file_path")
+        .where("_number > _header")
+        .selectExpr(
+            *columns,
+            "file_path",
+            "int(_number - _header) AS pos",
+            "record",
+            "if(record IS NULL, NULL, 'wrong_field_count') AS problem",
+        )
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,6 @@ CSV = FileFormat(
         "maxRecordsPerFile": "500000",
     },
 )
-SEMICOLON_CSV = CSV.with_options(sep=";")
 
 FORMATS = {"parquet": PARQUET, "csv": CSV}
 
@@ -95,23 +94,28 @@ def read_tree(
     schema: StructType,
     prefix: str = "",
     file_format: FileFormat = PARQUET,
-    path_column: str = "file_path",
 ) -> DataFrame:
     """Read every file of a format whose path below `root` starts with `prefix`, at any depth.
 
-    `path_column` names each row's file. Other extensions are skipped; no match gives no rows.
+    `file_path` is that path. Files with other extensions are skipped; no match gives no rows.
     """
     folder = Folder(spark, root)
-    if not folder.names(f"{prefix}*"):
-        return no_rows(spark, schema).withColumn(path_column, F.lit(""))
+    start = folder / f"{prefix}*" if prefix and not prefix.endswith("/") else folder / prefix
+    if not Folder(spark, start).exists():
+        return no_rows(spark, schema).withColumn("file_path", F.lit(""))
     return (
         file_format.reader(spark, schema)
         .options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format.name}")
-        .load(folder / f"{prefix}*" if prefix else folder.path)
-        .withColumn(path_column, F.col("_metadata.file_path"))
+        .load(start)
+        .withColumn("file_path", F.substr(source_file(), F.lit(len(folder.address()) + 2)))
     )
 
 
+def source_file() -> Column:
+    """The full address of the file that a row was read from, without percent escapes."""
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

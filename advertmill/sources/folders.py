@@ -16,6 +16,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def address(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
+    def exists(self) -> bool:
+        """Whether anything is at this path, which may be a glob."""
+        return bool(self._files.globStatus(self._new_path(self.path)))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob relative to this folder."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from advertmill import schemas
 from advertmill.functions.text import slug
 from advertmill.operators.merge import keep_first
-from advertmill.operators.skew import fits_broadcast
+from advertmill.operators.sizing import fits_broadcast
 from advertmill.scratch import cached, checkpoint
 from advertmill.sources.files import format_named, read_tree
 from advertmill.sources.folders import SUCCESS_MARKER, Folder
@@ -64,7 +64,7 @@ def write_snapshots(adverts: DataFrame, root: str, file_format: str = "parquet")
             "run": F.lit(run),
         }
     )
-    # Ranges keep a small snapshot in one file and spread a large one over as many tasks as it needs.
+    # Ranges keep a small snapshot in one file and spread a large one over many tasks.
     with cached(placed.repartitionByRange(*SNAPSHOT_KEY, "job_id")) as rows:
         for part, columns in (("adverts", schemas.RAW_ADVERTS.names), ("index", ["job_id"])):
             writer = writer_of(rows.select(*columns, *_FOLDER_LEVELS))
@@ -84,11 +84,10 @@ def read_snapshots(
         schemas.RAW_ADVERTS,
         prefix=f"term={readable}" if readable else "",
         file_format=format_named(file_format),
-        path_column="_file",
     )
     rows = slugify_searches(files.fillna("", ["search_keywords", "search_location"]))
     rows = rows.where(F.startswith("term_slug", F.lit(slug_prefix))).withColumn(
-        "_run", F.expr("substring_index(substring_index(_file, '/', -2), '/', 1)")
+        "_run", F.expr("substring_index(substring_index(file_path, '/', -2), '/', 1)")
     )
     runs = Folder(spark, f"{root}/runs")
     finished = runs.completed_names()
@@ -105,7 +104,9 @@ def describe_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot: the first word of its term, its size and the `seq` range it holds."""
     term_head = F.substring_index("term_slug", "-", 1).alias("term_head")
     return snapshots.groupBy(*SNAPSHOT_KEY, term_head).agg(
-        F.count("*").alias("adverts"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+        F.count("*").alias("adverts"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )
 
 

@@ -38,7 +38,7 @@ class Store:
     @property
     def processed(self) -> Table:
         """The described adverts of `jobs` with tags and annual pay."""
-        return self._by_job_id("jobs_processed")
+        return self._by_job_id("jobs_processed", schemas.PROCESSED_JOBS, widens=True)
 
     @property
     def tags(self) -> Table:
@@ -68,7 +68,7 @@ class Store:
     @property
     def page_processed(self) -> Table:
         """The adverts of `raw_adverts` and `page_adverts` with tags, annual pay and dates."""
-        return self._by_job_id("page_adverts_processed")
+        return self._by_job_id("page_processed", schemas.PROCESSED_PAGE_ADVERTS, widens=True)
 
     @property
     def seen_index(self) -> Table:
@@ -119,6 +119,7 @@ class Store:
         return self._table(name, ["job_id"], schema, nullable_keys=False, **options)
 
     def _table(self, name: str, keys, schema: StructType | None, **options) -> Table:
-        based = self.base_dir and Folder(self.spark, self.base_dir).names(f"{name}.parquet")
-        base = input_path(self.base_dir, name) if based else None
+        base = input_path(self.base_dir, name) if self.base_dir else None
+        if base and not Folder(self.spark, base).exists():
+            base = None
         return Table(self.spark, f"{self.root}/{name}", keys, schema, base=base, **options)

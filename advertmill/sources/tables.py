@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from advertmill.operators import merge
+from advertmill.operators.sizing import narrow_to_keys
 from advertmill.sources.files import PARQUET, FileFormat, no_rows
 from advertmill.sources.folders import Folder
 
@@ -31,9 +32,9 @@ _NUMBER_WIDTH = 8
 class Table:
     """A table under `path` whose rows are told apart by `keys`.
 
-    A declared `schema` fixes the columns, and lets a missing table read as empty. Without one the
-    table gains every column that a batch brings. `base` is an existing data set that the table
-    starts from; it is neither copied nor changed, so name it whenever the table is opened.
+    A declared `schema` lets a missing table read as empty, and fixes the columns unless the table
+    `widens`. Otherwise it gains every column that a batch brings. `base` is an existing data set
+    that the table starts from; it is neither copied nor changed, so name it at every opening.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class Table:
         keys: Sequence[str] = (),
         schema: StructType | None = None,
         *,
+        widens: bool = False,
         nullable_keys: bool = True,
         file_format: FileFormat = PARQUET,
         base: str | None = None,
@@ -51,6 +53,7 @@ class Table:
         self.path = str(path)
         self.keys = list(keys)
         self.schema = schema
+        self.widens = widens or schema is None
         self.nullable_keys = nullable_keys
         self.file_format = file_format
         self.base = base
@@ -75,11 +78,12 @@ class Table:
         return merge.upsert(rows, changes, self.keys, self.nullable_keys)
 
     def lacking(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold."""
+        """The rows whose key the table does not hold. Their keys may be computed twice."""
         paths = self._live_paths()
         if not paths:
             return rows
         stored = self._scan(paths, self.schema or rows.select(*self.keys).schema)
+        stored = narrow_to_keys(stored.select(*self.keys), rows, self.keys)
         return merge.absent_from(rows, stored, self.keys, self.nullable_keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -130,11 +134,11 @@ class Table:
         return paths
 
     def _schema_at(self, paths: list[str]) -> StructType:
-        if self.schema is not None:
-            return self.schema
-        if not paths:
+        if self.widens and paths:
+            return self.file_format.reader(self.spark, None).load(paths[-1]).schema
+        if self.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.file_format.reader(self.spark, None).load(paths[-1]).schema
+        return self.schema
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
@@ -143,12 +147,12 @@ class Table:
 
     def _widened(self, rows: DataFrame) -> DataFrame:
         """`rows` with every column of the table, so that the newest write has the whole schema."""
-        if self.schema is not None or not (paths := self._live_paths()):
+        if not self.widens or not (paths := self._live_paths()):
             return rows
         return merge.union_batches(no_rows(self.spark, self._schema_at(paths)), rows)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        if self.schema is not None:
+        if not self.widens:
             rows = rows.select(*self.schema.names).to(self.schema)
         last_number = max((int(name[:_NUMBER_WIDTH]) for name in self._numbered()), default=0)
         name = f"{last_number + 1:0{_NUMBER_WIDTH}d}{kind}"

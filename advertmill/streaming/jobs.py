@@ -15,6 +15,7 @@ from advertmill.operators.crawl import first_hits
 from advertmill.operators.tagging import SKILL, Dictionaries, explode_labels
 from advertmill.plans.api_route import ingest_api_jobs
 from advertmill.plans.processing import process_page_adverts
+from advertmill.scratch import checkpoint
 from advertmill.sources.tables import Table
 from advertmill.streaming.feeds import Feed
 
@@ -29,7 +30,7 @@ def stream_new_ids(feed: Feed, seen_index: Table, new_ids: Table) -> StreamingQu
     """
 
     def commit(responses: DataFrame) -> None:
-        new_ids.insert_new(seen_index.lacking(first_hits(responses)))
+        new_ids.insert_new(seen_index.lacking(checkpoint(first_hits(responses))))
 
     return feed.follow(feed.read(schemas.RESPONSES), commit)
 

@@ -171,8 +171,8 @@ class BruteForce:
     def attach_details(self):
         details = first_per("job_id", list(self.extract_job_details()))
         for card in self.extract_job_cards():
-            found = details.get(card["job_id"], {})
-            yield card | {name: found.get(name, "Unknown") for name in ("job_description", "work_type")}
+            found = details.get(card["job_id"], defaultdict(lambda: "Unknown"))
+            yield card | {name: found[name] for name in ("job_description", "work_type")}
 
     def tag_job_cards(self):
         copied = "seq pos job_title company job_location job_classification job_link".split()
@@ -290,7 +290,8 @@ class BruteForce:
         saved = {row["job_id"] for row in self._rows("raw_adverts")}
         for job_id, record in first_per("job_id", list(self.extract_job_records())).items():
             if job_id in hits and job_id not in self._seen:
-                search = {name: hits[job_id][name] for name in ("search_keywords", "search_location")}
+                hit = hits[job_id]
+                search = {name: hit[name] for name in ("search_keywords", "search_location")}
                 del record["seq"]
                 yield record | search | {"added": job_id not in saved}
 
@@ -311,5 +312,6 @@ class BruteForce:
     def refresh_from_pages(self):
         added = {row["job_id"]: row for row in self.ingest_html_jobs() if row["added"]}
         appended = [row | {"seq": -1 - job_id} for job_id, row in added.items()]
-        processed = self._sql("process_page_adverts", raw_adverts=self._rows("raw_adverts") + appended)
+        raw_adverts = self._rows("raw_adverts") + appended
+        processed = self._sql("process_page_adverts", raw_adverts=raw_adverts)
         return [row | {"added": row["job_id"] in added} for row in processed]

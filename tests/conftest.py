@@ -17,10 +17,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Hundreds of plans run in this one session, and their history would fill the heap.
-        "spark.sql.ui.retainedExecutions": "20",
-        "spark.ui.retainedJobs": "50",
-        "spark.ui.retainedStages": "50",
+        "spark.driver.memory": "4g",
     }
     return build_session("advertmill-tests", "local[*]", settings)
 

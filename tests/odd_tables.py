@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All of it, the damaged text too, is made up for tests."""
+"""A small data folder of awkward rows. All of it, the damaged text too, is made up for tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -33,19 +33,21 @@ DICTIONARY_ENTRIES = [
 ]
 
 PAY_TEXTS = [
-    *(None, "", " ", "Unknown", "unknown", "-", "---", "$", "Competitive package", "面議", "Base 55k"),
+    *(None, "", " ", "Unknown", "unknown", "-", "---", "$", "Competitive package", "面議"),
+    *("Base 55k", "$120 p.a.", "$\u0663\u0660\u0660"),
     *("$120,000 - $140,000", "$100k to $120k + super", "$130\u00a0000", "1 2 3 4 5", "$ 95000"),
     *("$80 - $100 per hour", "$45.50 p/h", "$900 p.d.", "$3,000 per fortnight", "$1,500 per week"),
     *("$400", "$399", "$4000", "$50,000", "$500,000", "$49,999", "$500,001", "$600,000", "$54,500"),
     *("$120 - $140k", "$130k - 150", "$120,000k", "$1,000,000", "$900 - $1,000,000", "$20 - 20"),
     *("$90k - $100k - $110k", "$20 - $21 - $41 - $42", "$100 - $200 - $400", "Up to $150k"),
-    *("$140,000 - $120,000", "$92.5k", "$1.25k - $1.125k", "$1.2345k", "$120 p.a.", "$\u0663\u0660\u0660"),
+    *("$140,000 - $120,000", "$92.5k", "$1.25k - $1.125k", "$1.2345k"),
     *("$2,000,000 - 30", "$" + "9" * 25, "$350k", "$310k TO $330k", "$70k\n-\n$80k", "$0 - $0"),
 ]
 DESCRIPTIONS = [
     *(None, "", " \n", "Adder, TQL and Gridwise.", "Adder/TQL", "K++ / K# developer", "ké k\u0301"),
-    *("MOKASCRIPT\u00a0indexarium\tØRSUND", "Cinder cinder CINDER lumen_bi", "Bachelor's or diploma"),
-    *("degree; licence", "grid\u200bsheet 🚀moka🚀 indexa\r\nlicence", "x " * 5000 + "gridwise"),
+    *("MOKASCRIPT\u00a0indexarium\tØRSUND", "Cinder cinder CINDER lumen_bi"),
+    *("Bachelor's or diploma", "degree; licence"),
+    *("grid\u200bsheet 🚀moka🚀 indexa\r\nlicence", "x " * 5000 + "gridwise"),
 ]
 POSTING_TEXTS = [
     *(None, "", "Unknown", "30h ago", "5m ago", "12d ago", "3 D AGO", "Posted 2d ago", "30+d ago"),
@@ -53,10 +55,10 @@ POSTING_TEXTS = [
     *("01 FEB 2024", "30 Feb 2024", "1 March 2024", " 1 Feb 2024", "1 Feb 2024\n", "1 Feb 0000"),
 ]
 TITLES = [
-    *(None, "", "Data Engineer", "Data Engineer", "Data Engineer ", "DATA ENGINEER", "Head of Data"),
+    *(None, "", "Data Engineer", "Data Engineer", "Data Engineer ", "DATA ENGINEER", "Data Head"),
     *("🚀 Principal Data Engineer, Customer Insight", "🚀 Principal Data Engineer, Customer Care"),
 ]
-TERMS = ["data-engineer", "Data Engineer", "data-engineer", "KPI-Officer", "ingénieur/bi", "", "007"]
+TERMS = ["data-engineer", "Data Engineer", "data-engineer", "KPI-Officer", "économe/bi", "", "007"]
 PLACES = ["Port Averly", "port-averly", "Saint Ébrine", "a=b%20*? ", "x" * 300]
 FREE_TEXTS = [None, "", " padded ", 'say "hi"', "back\\slash\\", "a,b;c", "two\r\nlines\n", "#é\r"]
 
@@ -150,7 +152,7 @@ def _api_responses() -> list[dict]:
         response(16, "other", "text", url=f"https://a.example/?x=1&variables={variables}#top"),
         response(17, "other", None, url="https://a.example/?variables=%zz&extensions={%22a%22:1}"),
         response(18, "other", "", url='https://a.example/?variables={"a":"%FF"}&extensions=[1]'),
-        response(19, "other", "", url='https://a.example/?myvariables={"a":1}&variables=&variables={"a":1}'),
+        response(19, "other", "", url='/?myvariables={"a":1}&variables=&variables={"a":1}'),
         *(response(20 + n, "search_api", body, **search) for n, body in enumerate(broken)),
     ]
 
@@ -160,9 +162,11 @@ def _page_responses() -> list[dict]:
         <SPAN DATA-AUTOMATION='totalJobsCount'> 1,<b>234</b>&nbsp;</SPAN>
         <a data-automation=jobTitle href="https://other.example/job/77?x=/job/78">Side</a>
         <div data-automation="searchResults"><section></p>
-          <article data-automation="premiumJob"><a data-automation="jobTitle" href="/job/5">P</a></article>
+          <article data-automation="premiumJob"><a data-automation="jobTitle" href="/job/5">P</a>
+          </article>
           <article data-automation="normalJob"><a title="a > b" data-automation="jobTitle"
-            href="/job/1002?a=1&amp;b=2">R&amp;D <i>lead</a><span data-automation="jobLocation"></span></article>
+            href="/job/1002?a=1&amp;b=2">R&amp;D <i>lead</a>
+            <span data-automation="jobLocation"></span></article>
           <article data-automation="normalJob"><a data-automation="jobTitle">No link</a></article>
           <article data-automation="normalJob"><a data-automation="jobTitle" href="/job/12x">Cut
         </section><span data-automation="jobCompany">Outside</span></div>
@@ -206,7 +210,8 @@ def _exports() -> list[tuple]:
     )
     cards = (
         "Search Term,Job ID,Job Title,Company,Location,Job Classification,Job Description,"
-        'Work Type,Scrape Date\nKPI-Officer,12,"Lead\r\n""K""", Co ,,X,"Adder, TQL",,03/04/2024 10:00:00\n'
+        "Work Type,Scrape Date\n"
+        'KPI-Officer,12,"Lead\r\n""K""", Co ,,X,"Adder, TQL",,03/04/2024 10:00:00\n'
         ",1x,T\\,C,L,X,,Casual,31/04/2024 10:00:00\na,1,T,C,L,X,k,W,3/4/2024 10:00:00\n"
         "a,1,T,C,L,X,k,W,03/04/2024 24:00:00\na,1,T,C,L,X,k,W\n"
     )

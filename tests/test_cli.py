@@ -12,10 +12,10 @@ from tests.support import assert_same_rows
 def test_from_landed_responses_to_a_dashboard(spark, tmp_path, odd_folder, store, dictionaries):
     keywords, output = str(tmp_path / "keywords"), str(tmp_path / "panels.parquet")
     write_dictionary_folder(dictionaries.entries, keywords)
-    landed = input_path(odd_folder, "responses")
+    inputs = ["--responses", input_path(odd_folder, "responses"), "--dictionaries", keywords]
 
     main(["import-tables", "--store", store.root, "--data", odd_folder])
-    main(["refresh-from-api", "--store", store.root, "--responses", landed, "--dictionaries", keywords])
+    main(["refresh-from-api", "--store", store.root, *inputs])
     main(["--output", output, "skills-dashboard", "--store", store.root, "--limit", "1"])
 
     assert_same_rows(store.processed.read(), loads.refresh_from_api(spark, odd_folder))

@@ -24,7 +24,7 @@ from tests.support import evaluate, frame
         (text.normalize_work_type, {"Full Time ": "full time ", "A, B": "Mixed", None: None}),
         (text.slug, {" Saint Ébrine": "-saint-ébrine"}),
         (text.digits_as_long, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "7\n": None}),
-        (text.displayed_count, {" 1,234 ": 1234, "1 234": None, "-1": None, "": None}),
+        (text.displayed_count, {" 1,234\u00a0": 1234, "1 234": None, "-1": None, "": None}),
         (text.job_id_in_link, {"/job/12?x=/job/3": 12, "/job/a/job/3": None, "/job/12#a": None}),
         (text.split_tags, {" A :B b::A": ["A", "B b"], "": [], " : ": [], None: []}),
         (dates.leading_iso_date, {"2024-02-29T10": date(2024, 2, 29), "2023-02-29": None}),
@@ -36,7 +36,7 @@ def test_examples(spark, function, cases):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.text("aZ_9 \t\n,-/'éİß²デ🚀 ́​\x1c\x85"), min_size=30, max_size=60))
+@given(st.lists(st.text("aZ_9 \t\n,-/'éİß²デ🚀\u00a0\u0301\u200b\x1c\x85"), min_size=30, max_size=60))
 def test_words_follow_unicode_rules(spark, texts):
     normalized = evaluate(spark, text.normalize_text, texts)
     assert normalized == [re.sub(r"\W+", " ", t).lower() for t in texts]
@@ -89,13 +89,14 @@ def test_url_parameters_are_decoded_once(spark):
     cases = {
         "/?v=a+b%2520&v=second": "a+b%20",
         "/?av=1&v=%C3%A9#v=2": "é",
-        "/?v=%EF%BF%BD": "�",
+        "/?v=%EF%BF%BD": "\ufffd",
         "/?v=%C3": None,
         "/?v=%": None,
         "/?v&v=1": "",
         "/#?v=1": "",
     }
-    assert evaluate(spark, lambda c: documents.json_url_parameter(c, "v"), cases) == [*cases.values()]
+    decoded = evaluate(spark, lambda url: documents.json_url_parameter(url, "v"), cases)
+    assert decoded == list(cases.values())
 
 
 def test_leaves_at_any_depth(spark):

@@ -1,18 +1,20 @@
 """Whole jobs: what they write, what they reject, and that they can be stopped and run again."""
 
+from pathlib import Path
+
 import pytest
 
-from advertmill.operators import skew
+from advertmill.operators import sizing
 from advertmill.operators.enrich import prepare_api_jobs, replace_description_by_tags
 from advertmill.operators.tagging import Dictionaries
 from advertmill.plans import api_route, card_route, export_route, landing, page_route, processing
 from advertmill.plans.publishing import publish_salary_phrases
 from advertmill.plans.snapshot_route import write_daily_snapshots
-from advertmill.sources.exports import read_export_folder
 from advertmill.sources.files import CSV, read_input
 from advertmill.sources.store import Store
 from advertmill.sources.tables import Table
-from tests.support import assert_same_rows, files_under, frame, stop_before_write
+from tests.brute_force import BruteForce
+from tests.support import assert_same_rows, files_under, frame, stop_before_write, stored_rows
 
 TABLES = [name for name, member in vars(Store).items() if isinstance(member, property)]
 
@@ -29,7 +31,8 @@ def store(spark, tmp_path, odd_folder):
 
 def contents(store: Store) -> dict[str, list]:
     tables = {name: getattr(store, name) for name in TABLES}
-    return {n: sorted(map(repr, table.read().collect())) for n, table in tables.items() if table.exists()}
+    written = {name: table.read().collect() for name, table in tables.items() if table.exists()}
+    return {name: sorted(map(repr, rows)) for name, rows in written.items()}
 
 
 def rejected(store: Store) -> set[tuple]:
@@ -85,15 +88,16 @@ def test_page_ingest_writes_the_same_new_ids_to_both_tables(landed, store):
     )
     for table in (store.page_adverts, store.page_descriptions):
         assert_same_rows(table.read().select("job_id"), [(2,), (1002,), (1005,)])
-    assert {(103, None, "bad_status"), (119, None, "no_id"), (121, None, "no_state")} < rejected(store)
+    failures = {(103, None, "bad_status"), (119, None, "no_id"), (121, None, "no_state")}
+    assert failures < rejected(store)
     assert page_route.ingest_html_jobs(landed, store).isEmpty()
 
 
 def test_card_store_is_a_card_export(spark, tmp_path, landed, store, dictionaries):
     added = card_route.ingest_job_cards(landed, store)
     assert {(104, 2, "no_id"), (104, 3, "no_id")} < rejected(store)
-    exports = read_export_folder(spark, f"{store.root}/cards")
-    assert "03/06/2024 12:00:00" in exports.first().file_text
+    exports = store.cards.path
+    assert "03/06/2024 12:00:00" in next(Path(exports).rglob("*.csv")).read_text("utf-8")
     target = Table(spark, tmp_path / "processed", file_format=CSV)
     processed = export_route.process_card_files(exports, dictionaries, target, store.rejects)
     assert_same_rows(
@@ -109,9 +113,16 @@ def test_catch_up_in_batches_and_with_reprocessing(landed, store, dictionaries):
     assert store.processed.read().where("job_id = 2").first().skill == "Gridwise"
 
 
-def test_catch_up_with_a_backlog_too_large_to_broadcast(landed, store, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_KEY_LIMIT", 0)
-    assert [row.job_id for row in api_route.catch_up_descriptions(landed, store).collect()] == [2]
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_routes_give_the_same_rows_when_tables_count_as_large(
+    landed, store, dictionaries, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", broadcast_limit)
+    for route in (api_route.refresh_from_api, page_route.refresh_from_pages):
+        expected = getattr(BruteForce(store.base_dir), route.__name__)()
+        processed = route(landed, store, dictionaries)
+        assert_same_rows(processed, ([row[n] for n in row if n != "added"] for row in expected))
 
 
 def test_processing_in_pieces_equals_processing_at_once(store, dictionaries):
@@ -149,12 +160,16 @@ def test_archive_and_screening_double_nothing(landed, store):
     )
 
 
-def test_backfill_replaces_its_target_and_keeps_malformed_records(spark, tmp_path, odd_folder, store):
-    files = read_input(spark, odd_folder, "csv_files").where("file_path LIKE 'trends/%'")
+def test_backfill_replaces_its_target_and_keeps_malformed_records(spark, tmp_path, store):
+    for file in stored_rows(store.base_dir, "csv_files"):
+        path = tmp_path / "exports" / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_text"].encode())
     target = Table(spark, tmp_path / "target")
-    first = export_route.backfill_from_csv(files, target, store.rejects)
-    export_route.backfill_from_csv(files, target, store.rejects)
-    assert_same_rows(target.read(), first)
+    for _ in range(2):
+        export_route.backfill_from_csv(str(tmp_path / "exports"), target, store.rejects, "trends/")
+    loaded = BruteForce(store.base_dir).backfill_from_csv()
+    assert_same_rows(target.read(), map(dict.values, loaded))
     expected = [("trends/2024-01/a b.csv", record) for record in ("short,row", "a,b,c,d,e", " ")]
     assert_same_rows(store.rejects.read().select("source", "record"), expected)
 

@@ -17,7 +17,8 @@ SCRAPS = [
     *('<script>"</div><p id=item>"</script>', '<SCRIPT type=x id="state">a<b</SCRIPT>'),
     *("<b title='<script id=\"state\">'>", "<script alt=' id=\"state\"'>no</script>"),
 ]
-PAGES = st.lists(st.lists(st.sampled_from(SCRAPS), min_size=5, max_size=40).map("".join), min_size=40)
+PAGE = st.lists(st.sampled_from(SCRAPS), min_size=5, max_size=40).map("".join)
+PAGES = st.lists(PAGE, min_size=40)
 LIST, ITEM, NAME = (Selector(attribute="id", value=value) for value in ("list", "item", "name"))
 
 

@@ -26,13 +26,14 @@ def test_held_out_pay_affects_no_estimate(spark, odd_folder):
     altered = adverts.withColumn("per_annum", F.expr("if(job_id % 5 = 0, 499999D, per_annum)"))
     first, second = (estimate_missing_salaries(rows) for rows in (adverts, altered))
     assert first.where("estimated_pay BETWEEN 50000 AND 500000").count() == adverts.count()
-    assert_same_rows(first.select("job_id", "estimated_pay"), second.select("job_id", "estimated_pay"))
+    assert_same_rows(*(rows.select("job_id", "estimated_pay") for rows in (first, second)))
 
 
 @pytest.mark.parametrize(("only_pay", "estimate"), [(0.0, None), (80_000.0, 80_000.0)])
 def test_pay_model_with_at_most_one_example(spark, odd_folder, only_pay, estimate):
     pay = F.expr(f"if(job_id = 11, {only_pay}D, 0)")
-    estimates = estimate_missing_salaries(processed_adverts(spark, odd_folder).withColumn("per_annum", pay))
+    adverts = processed_adverts(spark, odd_folder).withColumn("per_annum", pay)
+    estimates = estimate_missing_salaries(adverts)
     assert {row.estimated_pay for row in estimates.collect()} == {estimate}
 
 
@@ -44,7 +45,7 @@ def test_role_model_is_right_for_most_held_out_adverts(spark):
     assert {row.predicted_term for row in rows} <= learnt
 
 
-@pytest.mark.parametrize(("only_term", "prediction"), [(None, None), ("Data-Analyst", "data-analyst")])
+@pytest.mark.parametrize(("only_term", "prediction"), [(None, None), ("BI-Lead", "bi-lead")])
 def test_role_model_with_at_most_one_example(spark, only_term, prediction):
     schema = "job_id long, search_keywords string, job_title string, job_description string"
     rows = [(1, only_term, None, None), (5, "held-out", "Title", "Text"), (6, None, "", "Été")]

@@ -54,7 +54,8 @@ def test_excluded_phrases_still_take_a_place(spark):
 
 
 def test_title_patterns_ignore_case_in_any_script(spark):
-    rows = adverts(spark, *({"job_title": t, "per_annum": 5e4} for t in ("INGÉNIEUR", "Chef", None)))
+    titles = ("INGÉNIEUR", "Chef", None)
+    rows = adverts(spark, *({"job_title": title, "per_annum": 5e4} for title in titles))
     assert filter_adverts(rows, Selection(), title_pattern="ingé|dev").count() == 1
     assert filter_adverts(rows, Selection()).count() == 3
 

@@ -49,7 +49,8 @@ def pay_texts(spark, texts):
 
 
 def figures(spark, texts, rules):
-    return {row.job_salary: row for row in normalize_salaries(pay_texts(spark, texts), rules).collect()}
+    rows = normalize_salaries(pay_texts(spark, texts), rules).collect()
+    return {row.job_salary: row for row in rows}
 
 
 def test_standard_and_basic_rules(spark):

@@ -1,7 +1,7 @@
 """Operators that must stay exact when a hot key is spread over many tasks."""
 
 import random
-from collections import Counter
+from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate, groupby
 from statistics import median
@@ -20,17 +20,18 @@ pytestmark = pytest.mark.usefixtures("as_on_large_data")
 
 
 def test_lookup_join_spreads_a_hot_key(spark):
-    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    rows = spark.range(300_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key")
     lookup = spark.range(3000).selectExpr("id AS key", "id * 2 AS value")
     joined = lookup_join(rows, lookup, "key", spread_by=["id"])
-    assert_same_rows(joined, rows.join(lookup, "key", "left").select("id", "key", "value"))
-    per_task = Counter(task for task, _ in joined.select(F.spark_partition_id(), "value").collect())
-    assert max(per_task.values()) < 6000 / 6
+    plain = rows.join(lookup, "key", "left").select("id", "key", "value")
+    assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("value"))
+    assert max(row.n for row in per_task.collect()) < rows.count() / 6
 
 
 def test_running_total_continues_across_slices(spark):
     groups = {"a": list(range(5)), "hot": list(range(900)), "z": [7]}
-    rows = frame(spark, "g string, n long", [(g, n) for g, values in groups.items() for n in values])
+    rows = frame(spark, "g string, n long", [(g, n) for g in groups for n in groups[g]])
     expected = [
         (group, n, so_far, sum(values))
         for group, values in groups.items()
@@ -40,7 +41,8 @@ def test_running_total_continues_across_slices(spark):
 
 
 def test_backlog_is_numbered_without_gaps(spark):
-    backlog = missing_descriptions(spark.range(2000).toDF("job_id"), spark.range(500).toDF("job_id"))
+    jobs, described = (spark.range(size).toDF("job_id") for size in (2000, 500))
+    backlog = missing_descriptions(jobs, described)
     assert_same_rows(backlog, [(job_id, 2000 - job_id) for job_id in range(500, 2000)])
 
 
@@ -67,21 +69,21 @@ def test_worklist_budget_counts_the_hits_of_seen_pages_too(spark):
 
 def test_pay_history_of_promoted_adverts(spark):
     pick = random.Random(3)
-    seen = [
-        (job_id, (NOON + timedelta(days=seq % 3)), seq, pick.choice(texts))
-        for seq in range(200)
-        for job_id, texts in ((1, ["a"] * 12 + ["", None]), (2, [None]), (seq + 3, ["b"]))
-    ]
-    pages = [
-        response(seq, "search_api", {"data": [{"id": s[0], "salary": s[3]} for s in run]}, fetched_at=at)
-        for (at, seq), run in groupby(seen, key=lambda sighting: sighting[1:3])
-    ]
+    pages, seen = [], defaultdict(list)
+    for seq in range(200):
+        fetched_at = NOON + timedelta(days=seq % 3)
+        texts = {1: pick.choice(["a"] * 12 + ["", None]), 2: None, seq + 3: "b"}
+        items = [{"id": job_id, "salary": text} for job_id, text in texts.items()]
+        pages.append(response(seq, "search_api", {"data": items}, fetched_at=fetched_at))
+        for job_id, text in texts.items():
+            seen[job_id].append((fetched_at.date(), seq, text))
     expected = []
-    for job_id, sightings in groupby(sorted(seen), key=lambda sighting: sighting[0]):
-        runs = [list(run) for _, run in groupby(sightings, key=lambda sighting: sighting[3])]
+    for job_id, sightings in seen.items():
+        by_text = groupby(sorted(sightings), key=lambda sighting: sighting[-1])
+        runs = [(text, [day for day, _, _ in run]) for text, run in by_text]
         expected += [
-            (job_id, no, run[0][3], run[0][1].date(), run[-1][1].date(), len(run), no == len(runs))
-            for no, run in enumerate(runs, start=1)
+            (job_id, number, text, days[0], days[-1], len(days), number == len(runs))
+            for number, (text, days) in enumerate(runs, start=1)
         ]
     assert_same_rows(advert_pay_history(responses(spark, *pages, *pages[:50])), expected)
 

@@ -1,5 +1,6 @@
 """Round trips through files, snapshots, dictionary folders and a SQL database."""
 
+import csv
 import random
 from datetime import date, datetime, timedelta
 
@@ -8,13 +9,15 @@ import pytest
 from advertmill import schemas
 from advertmill.sources.database import Database
 from advertmill.sources.dictionaries import read_dictionary_folder, write_dictionary_folder
-from advertmill.sources.exports import parse_exports, read_export_folder
+from advertmill.sources.exports import read_exports
 from advertmill.sources.files import read_file, read_tree, write_file
 from advertmill.sources.snapshots import read_snapshots, write_snapshots
 from tests.support import NOON, assert_same_rows, files_under, frame
 
 
-@pytest.mark.parametrize(("name", "separator"), [("a.parquet", ","), ("a.csv", ","), ("a.CSV", ";")])
+@pytest.mark.parametrize(
+    ("name", "separator"), [("a.parquet", ","), ("a.csv", ","), ("a.CSV", ";")]
+)
 def test_any_text_survives_a_file(spark, tmp_path, name, separator):
     pick = random.Random(1)
     texts = ["".join(pick.choices('a ,;"\\\r\n\t#é🚀\'', k=pick.randint(0, 6))) for _ in range(2000)]
@@ -73,13 +76,16 @@ def test_a_rerun_replaces_only_its_snapshots(spark, tmp_path, file_format):
         (5, 13, "édition", "a/b", NOON),
     )
     write_snapshots(first, root, file_format)
-    write_snapshots(raw_adverts(spark, (6, 14, "Data engineer", "Ébrine", tomorrow)), root, file_format)
+    rerun = raw_adverts(spark, (6, 14, "Data engineer", "Ébrine", tomorrow))
+    write_snapshots(rerun, root, file_format)
 
     def stored(prefix=""):
         return sorted(row.seq for row in read_snapshots(spark, root, prefix, file_format).collect())
 
-    assert (stored(), stored("Data E"), stored("é"), stored("è")) == ([1, 4, 5, 6], [1, 4, 6], [5], [])
-    assert len(list(tmp_path.glob(f"index/term=data-engineer/*/day=2024-06-03/*/*.{file_format}"))) == 1
+    assert stored() == [1, 4, 5, 6]
+    assert (stored("Data E"), stored("é"), stored("è")) == ([1, 4, 6], [5], [])
+    index_files = tmp_path.glob(f"index/term=data-engineer/*/day=2024-06-03/*/*.{file_format}")
+    assert len(list(index_files)) == 1
 
 
 def test_an_unfinished_run_replaces_nothing(spark, tmp_path):
@@ -105,13 +111,30 @@ def test_dictionary_files(spark, tmp_path):
 
 def test_exports_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "2024").mkdir()
-    (tmp_path / "2024" / "a.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\r\n\r\n2,\n3\n4,5,6')
+    (tmp_path / "2024" / "a.csv").write_bytes(b'\r\na,b\r\n1,"x\r\ny"\r\n\r\n2,\n3\n4,5,6')
     (tmp_path / "2024" / "a.csv.bak").write_text("a,b\n9,9\n")
-    records = parse_exports(read_export_folder(spark, str(tmp_path)), ["a", "b"])
+    records = read_exports(spark, str(tmp_path), ["a", "b"])
     accepted = records.where("problem IS NULL").select("a", "b")
     assert_same_rows(accepted, [("1", "x\r\ny"), ("2", None)])
-    rejected = records.where("problem IS NOT NULL").select("pos", "record")
-    assert_same_rows(rejected, [(3, "3"), (4, "4,5,6")])
+    rejected = records.where("problem IS NOT NULL").select("file_path", "pos", "record")
+    assert_same_rows(rejected, [("2024/a.csv", 3, "3"), ("2024/a.csv", 4, "4,5,6")])
+    assert read_exports(spark, str(tmp_path), ["a", "b"], prefix="2025/").isEmpty()
+
+
+def test_exports_with_any_line_ends_agree_with_the_standard_library(spark, tmp_path):
+    pick, expected = random.Random(1), []
+
+    def value():
+        return "".join(pick.choices([*'a ,"\\#é\t\n', "\r\n"], k=pick.randint(0, 4)))
+
+    for number in range(20):
+        records = [[value() for _ in range(pick.choice([0, 2, 3, 3, 4]))] for _ in range(50)]
+        expected += [[field or None for field in record] for record in records if len(record) == 3]
+        with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            for record in (["a", "b", "c"], *records):
+                csv.writer(file, lineterminator=pick.choice(["\n", "\r\n"])).writerow(record)
+    accepted = read_exports(spark, str(tmp_path), ["a", "b", "c"]).where("problem IS NULL")
+    assert_same_rows(accepted.select("a", "b", "c"), expected)
 
 
 @pytest.fixture

@@ -83,7 +83,8 @@ def test_processing(spark, odd_folder, feed, store, dictionaries):
 
 def related(spark, seq, total, days_later=0):
     body = {"relatedSearches": [{"keywords": "new", "totalJobs": total}]}
-    return responses(spark, response(seq, "related_api", body, fetched_at=NOON + timedelta(days_later)))
+    fetched_at = NOON + timedelta(days_later)
+    return responses(spark, response(seq, "related_api", body, fetched_at=fetched_at))
 
 
 def test_a_late_older_count_does_not_win(spark, odd_folder, feed, store, landed):
@@ -93,15 +94,16 @@ def test_a_late_older_count_does_not_win(spark, odd_folder, feed, store, landed)
         related(spark, 901, None),
         related(spark, 900, 5).union(landed),
     )
-    expected = [*loads.ingest_api_trends(spark, odd_folder).collect(), ("new", None, NOON.date(), None)]
-    assert_same_rows(store.trends.read(), expected)
+    in_batch = loads.ingest_api_trends(spark, odd_folder).collect()
+    assert_same_rows(store.trends.read(), [*in_batch, ("new", None, NOON.date(), None)])
 
 
 def test_allowed_lateness_ignores_only_what_is_later(spark, feed, store):
     for seq, day in enumerate([30, 25, 0]):
         land(feed, related(spark, seq, day, days_later=day))
         jobs.stream_trend_snapshots(feed, store.trends, "7 days").awaitTermination()
-    assert_same_rows(store.trends.read().where("keywords = 'new'").select("total_jobs"), [(30,), (25,)])
+    totals = store.trends.read().where("keywords = 'new'").select("total_jobs")
+    assert_same_rows(totals, [(30,), (25,)])
 
 
 def test_weekly_demand_counts_each_advert_once_a_week(spark, feed, store, dictionaries):
@@ -131,5 +133,6 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     for seq in range(3):
         land(feed, related(spark, seq, 1))
     sizes = []
-    feed.follow(feed.read(schemas.RESPONSES), lambda batch: sizes.append(batch.count())).awaitTermination()
+    running = feed.follow(feed.read(schemas.RESPONSES), lambda batch: sizes.append(batch.count()))
+    running.awaitTermination()
     assert sizes == [1, 1, 1]

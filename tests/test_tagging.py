@@ -30,7 +30,7 @@ def test_whole_words_match_once_punctuation_is_deleted(spark, dictionaries_of):
         ("Adder/TQL", "", "", ""),
         ("K++ developer", "", "K", ""),
         ("ké", "", "", ""),
-        ("cinder Ørsund indexa", "Cinder:Indexa:Ørsund", "AdderCinder", ""),
+        ("cinder\u00a0Ørsund indexa", "Cinder:Indexa:Ørsund", "AdderCinder", ""),
         ("Bachelor's or diploma", "", "", "Certificate"),
         (None, "", "", ""),
         (None, "", "", ""),
@@ -52,7 +52,8 @@ def test_every_further_dictionary_gets_a_column(spark, dictionaries_of):
 
 
 def test_tokens_instead_of_labels(spark, dictionaries_of):
-    rows, dictionaries = texts(spark, "gridwise tql gridsheet tql "), dictionaries_of(DICTIONARY_ENTRIES)
+    rows = texts(spark, "gridwise tql gridsheet tql ")
+    dictionaries = dictionaries_of(DICTIONARY_ENTRIES)
     matched = match_keyword_tokens(rows, dictionaries, {SKILL: "a", PROGRAMMING: "b"})
     assert_same_rows(matched.select("a", "b"), [("gridsheet gridwise", "tql")])
 
@@ -64,4 +65,5 @@ def test_labels_as_rows(spark, dictionaries_of):
 
 
 def test_no_dictionaries_give_no_tags(spark, dictionaries_of):
-    assert_same_rows(tag_all_dictionaries(texts(spark, "a"), dictionaries_of([])), [("a", "", "", "")])
+    tagged = tag_all_dictionaries(texts(spark, "a"), dictionaries_of([]))
+    assert_same_rows(tagged, [("a", "", "", "")])
