@@ -36,12 +36,17 @@ def read_as(document: ColumnOrName, schema: str, path: str = "$") -> Column:
     return F.try_variant_get(document, path, schema)
 
 
+def scalar_text(value: ColumnOrName) -> Column:
+    """A variant's value as text; null for an object or an array."""
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), read_as(value, "string"))
+
+
 def whole_number(value: ColumnOrName, data_type: str = "bigint") -> Column:
     """A variant's value if it is a whole JSON number; null for strings, fractions and the rest."""
     return F.when(F.schema_of_variant(value) == "BIGINT", read_as(value, data_type))
 
 
-def json_url_parameter(url: ColumnOrName, name: str) -> Column:
+def url_parameter(url: ColumnOrName, name: str) -> Column:
     """The first query parameter of that name, with percent escapes decoded once as UTF-8.
 
     A '+' stays a plus. A missing parameter gives '', and one that cannot be decoded null.

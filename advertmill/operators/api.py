@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from advertmill import schemas
 from advertmill.functions.dates import leading_iso_date
-from advertmill.functions.documents import read_as, whole_number
+from advertmill.functions.documents import read_as, scalar_text, whole_number
 from advertmill.functions.text import digits_as_long
 from advertmill.operators.columns import compute_once, leaf_columns
 from advertmill.operators.responses import (
@@ -34,8 +34,8 @@ SEARCH_ITEM = """struct<
 SEARCH_METADATA = """struct<
     totalCount: variant, totalPages: variant, data: array<struct<id: string>>,
     solMetadata: struct<pageNumber: variant, totalJobCount: variant>>"""
-RELATED_ITEM = "struct<keywords: string, totalJobs: variant>"
-REVIEW = "struct<node: struct<text: struct<full: string>, rating: variant>>"
+RELATED_ITEM = "struct<keywords: variant, totalJobs: variant>"
+REVIEW = "struct<node: struct<text: struct<full: variant>, rating: variant>>"
 CAMPAIGN = """struct<
     id: bigint, title: string, employer: struct<name: string, office: struct<city: string>>,
     dates: struct<opens: string, closes: string>, disciplines: array<string>, remote: boolean>"""
@@ -111,7 +111,7 @@ def parse_related_items(responses: DataFrame) -> DataFrame:
         "seq",
         "pos",
         F.col("search_keywords").alias("searched"),
-        "item.keywords",
+        scalar_text("item.keywords").alias("keywords"),
         "search_location",
         F.to_date("fetched_at").alias("search_date"),
         whole_number("item.totalJobs").alias("total_jobs"),
@@ -157,7 +157,7 @@ def flatten_reviews(responses: DataFrame) -> DataFrame:
         .select(
             "seq",
             "pos",
-            F.col("item.node.text.full").alias("review_text"),
+            scalar_text("item.node.text.full").alias("review_text"),
             whole_number("item.node.rating", "int").alias("rating"),
             F.col("item_count").alias("review_count"),
         )

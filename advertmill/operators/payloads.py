@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.functions.documents import json_url_parameter, opening_character
+from advertmill.functions.documents import opening_character, url_parameter
 from advertmill.functions.leaves import leaf_counts, leaf_values
 from advertmill.operators.columns import compute_once
 from advertmill.operators.responses import IS_API, IS_OK
@@ -38,7 +38,7 @@ def decode_url_parameters(
     responses: DataFrame, names: Sequence[str] = ("variables", "extensions")
 ) -> DataFrame:
     """One row per leaf of the JSON objects that requests carry in the named query parameters."""
-    values = F.array(*(json_url_parameter("url", name) for name in names))
+    values = F.array(*(url_parameter("url", name) for name in names))
     named_values = F.map_from_arrays(F.lit(list(names)), values)
     parameters = (
         responses.select("seq", F.explode(named_values).alias("parameter_name", "text"))

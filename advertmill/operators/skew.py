@@ -12,6 +12,9 @@ ROWS_PER_SALT = 1_000
 SALT_LIMIT = 8_192
 HOT_KEY_LIMIT = 10_000
 
+# A slice holds at most 2^12 rows.
+SLICE_BITS = 12
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
@@ -39,12 +42,12 @@ def lookup_join(
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `_slice`, which cuts the sorted rows into consecutive runs of about one task's size.
+    """Add `_slice`, ascending numbers that cut the sorted rows into runs of bounded length.
 
-    The cuts come from a sample, so the result is checkpointed to give all readers the same ones.
+    The cuts depend on a sample, so the result is checkpointed to give all readers the same ones.
     """
-    ranged = rows.repartitionByRange(*order)
-    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    position = F.monotonically_increasing_id()
+    return checkpoint(rows.orderBy(*order).withColumn("_slice", F.shiftright(position, SLICE_BITS)))
 
 
 def running_total(

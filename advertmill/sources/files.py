@@ -40,6 +40,7 @@ CSV = FileFormat(
     {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -1,5 +1,7 @@
 """The tables that the jobs keep, under one root path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -82,8 +84,8 @@ class Store:
 
     @property
     def trend_counts(self) -> Table:
-        """Daily hit counts from results pages."""
-        return self._table("trend_counts", COUNT_KEY, schemas.TREND_COUNTS)
+        """Daily hit counts from results pages. Older collectors stored some days twice."""
+        return self._table("trend_counts", COUNT_KEY, schemas.TREND_COUNTS, repeated_keys=True)
 
     @property
     def cards(self) -> Table:
@@ -118,7 +120,7 @@ class Store:
     def _by_job_id(self, name: str, schema: StructType | None = None, **options) -> Table:
         return self._table(name, ["job_id"], schema, nullable_keys=False, **options)
 
-    def _table(self, name: str, keys, schema: StructType | None, **options) -> Table:
+    def _table(self, name: str, keys: Sequence[str], schema: StructType | None, **options) -> Table:
         base = input_path(self.base_dir, name) if self.base_dir else None
         if base and not Folder(self.spark, base).exists():
             base = None

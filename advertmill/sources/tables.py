@@ -35,6 +35,7 @@ class Table:
     A declared `schema` lets a missing table read as empty, and fixes the columns unless the table
     `widens`. Otherwise it gains every column that a batch brings. `base` is an existing data set
     that the table starts from; it is neither copied nor changed, so name it at every opening.
+    `nullable_keys` and `repeated_keys` say what the stored keys can be, and shape joins with them.
     """
 
     def __init__(
@@ -46,6 +47,7 @@ class Table:
         *,
         widens: bool = False,
         nullable_keys: bool = True,
+        repeated_keys: bool = False,
         file_format: FileFormat = PARQUET,
         base: str | None = None,
     ):
@@ -55,6 +57,7 @@ class Table:
         self.schema = schema
         self.widens = widens or schema is None
         self.nullable_keys = nullable_keys
+        self.repeated_keys = repeated_keys
         self.file_format = file_format
         self.base = base
         self._folder = Folder(spark, path)
@@ -84,6 +87,8 @@ class Table:
             return rows
         stored = self._scan(paths, self.schema or rows.select(*self.keys).schema)
         stored = narrow_to_keys(stored.select(*self.keys), rows, self.keys)
+        if self.repeated_keys:
+            stored = stored.distinct()
         return merge.absent_from(rows, stored, self.keys, self.nullable_keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from advertmill.session import temporary_settings
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -15,6 +19,7 @@ class Feed:
     A job saves its progress and state under `progress_path` and resumes from there, so each job
     needs its own. With an `interval` such as '5 minutes' it keeps running; without one it works
     off what has landed and stops. A batch holds at most `batch_bytes`, however large the backlog.
+    The first start fixes the number of `state_partitions`, by default the session's shuffle width.
     """
 
     spark: SparkSession
@@ -22,6 +27,7 @@ class Feed:
     progress_path: str
     interval: str | None = None
     batch_bytes: int = 64 * 2**30
+    state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows."""
@@ -37,10 +43,12 @@ class Feed:
         def commit_batch(batch: DataFrame, _batch_id: int) -> None:
             commit(batch)
 
-        return (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.progress_path)
             .trigger(**trigger)
             .foreachBatch(commit_batch)
-            .start()
         )
+        width = self.state_partitions or self.spark.conf.get(_SHUFFLE_WIDTH)
+        with temporary_settings(self.spark, {_SHUFFLE_WIDTH: str(width)}):
+            return writer.start()

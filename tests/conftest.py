@@ -1,10 +1,8 @@
-from contextlib import contextmanager
-
 import pytest
 
 from advertmill import schemas
 from advertmill.operators.tagging import Dictionaries
-from advertmill.session import build_session
+from advertmill.session import build_session, temporary_settings
 from advertmill.sources.store import Store
 from tests.odd_tables import DICTIONARY_ENTRIES, write_odd_tables
 from tests.support import frame
@@ -38,30 +36,11 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def session_settings(spark):
-    """A context manager that changes SQL settings of the shared session for a while."""
-
-    @contextmanager
-    def changed(settings: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_on_large_data(session_settings):
+def as_on_large_data(spark):
     """Keep shuffles at full width and joins unbroadcast, as they would be on large tables."""
-    with session_settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    ):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
         yield

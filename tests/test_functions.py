@@ -95,7 +95,7 @@ def test_url_parameters_are_decoded_once(spark):
         "/?v&v=1": "",
         "/#?v=1": "",
     }
-    decoded = evaluate(spark, lambda url: documents.json_url_parameter(url, "v"), cases)
+    decoded = evaluate(spark, lambda url: documents.url_parameter(url, "v"), cases)
     assert decoded == list(cases.values())
 
 

@@ -20,7 +20,8 @@ from tests.support import NOON, assert_same_rows, files_under, frame
 )
 def test_any_text_survives_a_file(spark, tmp_path, name, separator):
     pick = random.Random(1)
-    texts = ["".join(pick.choices('a ,;"\\\r\n\t#é🚀\'', k=pick.randint(0, 6))) for _ in range(2000)]
+    characters = "a ,;\"'\\\r\n\t\0\x1a#é🚀"
+    texts = ["".join(pick.choices(characters, k=pick.randint(0, 6))) for _ in range(2000)]
     times = [None, datetime(2024, 3, 31, 2, 30, 0, 1)]
     expected = [(a, pick.choice(times), b) for a, b in zip(texts, reversed(texts))]
     rows = frame(spark, "a string, at timestamp_ntz, b string", expected)
