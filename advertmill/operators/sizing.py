@@ -11,6 +11,8 @@ from advertmill.scratch import checkpoint
 BROADCAST_BYTE_LIMIT = 64 * 2**20
 LARGE_TABLE_BYTES = 2**30
 
+_FILE_BYTES = 256 * 2**20
+
 # Spark gives a task at least this much of a file, which is seconds of work once it is decompressed
 # and parsed; a sixteenth of it is still worth a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -34,12 +36,24 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
 
 
+def writing_tasks(rows: DataFrame) -> int:
+    """How many tasks should write a table: one per core, or more to keep files moderate."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _FILE_BYTES)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table of plain values is small enough to send to every executor."""
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 8 * len(rows.columns)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTE_LIMIT
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it fits; otherwise the join shuffles as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Before joining a large table to a small batch, drop its other rows where they are read.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from advertmill.operators.sizing import fits_broadcast
+from advertmill.operators.sizing import broadcast_if_small
 from advertmill.scratch import checkpoint
 from advertmill.sources.files import CSV, read_tree
 
@@ -34,7 +34,7 @@ def read_exports(
     )
     headers = records.groupBy("file_path").agg(F.min("_number").alias("_header"))
     return (
-        records.join(F.broadcast(headers) if fits_broadcast(headers) else headers, "file_path")
+        records.join(broadcast_if_small(headers), "file_path")
         .where("_number > _header")
         .selectExpr(
             *columns,

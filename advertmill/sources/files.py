@@ -23,8 +23,9 @@ class FileFormat:
         return replace(self, options={**self.options, **options})
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of `rows` in this format."""
-        return rows.write.format(self.name).options(**self.options)
+        """A writer of `rows` in this format, which marks its folder once all files are in."""
+        writer = rows.write.format(self.name).options(**self.options)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def reader(self, spark: SparkSession, schema: StructType | None) -> DataFrameReader:
         """A reader of this format. Only Parquet may go without a declared schema."""

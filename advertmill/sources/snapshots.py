@@ -1,8 +1,7 @@
 """Collected adverts as one snapshot per search term, place and day.
 
-    <root>/adverts/term=<slug>/place=<slug>/day=<date>/run=<number>/    the snapshot's adverts
-    <root>/index/term=<slug>/place=<slug>/day=<date>/run=<number>/      their ids
-    <root>/runs/run=<number>/                                           marks a finished run
+    <root>/adverts/term=<slug>/place=<slug>/day=<date>/run=<number>/    one snapshot's adverts
+    <root>/index/run=<number>/    the ids in each snapshot of a run; written last, it ends the run
 
 A snapshot is what the newest finished run wrote to its folder. A rerun thus replaces only the
 snapshots it holds, all at once when it finishes, and no run deletes the files of another.
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from advertmill import schemas
 from advertmill.functions.text import slug
 from advertmill.operators.merge import keep_first
-from advertmill.operators.sizing import fits_broadcast
-from advertmill.scratch import cached, checkpoint
-from advertmill.sources.files import format_named, read_tree
-from advertmill.sources.folders import SUCCESS_MARKER, Folder
+from advertmill.operators.sizing import broadcast_if_small, writing_tasks
+from advertmill.scratch import checkpoint
+from advertmill.sources.files import FileFormat, format_named, read_tree
+from advertmill.sources.folders import Folder
 
 SNAPSHOT_KEY = ("term_slug", "place_slug", "snapshot_day")
 
@@ -47,29 +46,29 @@ def _folder_name(slug_column: str) -> Column:
     return F.when(plain, readable).otherwise(F.concat_ws("_", readable, digest))
 
 
+def _snapshot_ids(adverts: DataFrame) -> DataFrame:
+    return slugify_searches(adverts).select(*SNAPSHOT_KEY, "job_id").distinct()
+
+
 def write_snapshots(adverts: DataFrame, root: str, file_format: str = "parquet") -> None:
     """Write raw adverts that have an id; each snapshot keeps an advert's lowest `seq`."""
     writer_of = format_named(file_format).writer
-    spark = adverts.sparkSession
-    runs = Folder(spark, f"{root}/runs")
-    run = f"{max((int(name.removeprefix('run=')) for name in runs.names()), default=0) + 1:08d}"
-    runs.touch(f"run={run}/_STARTED")
+    index = Folder(adverts.sparkSession, f"{root}/index")
+    last_run = max((int(name.removeprefix("run=")) for name in index.names("run=*")), default=0)
+    run = f"{last_run + 1:08d}"
+    index.touch(f"run={run}/_STARTED")
 
     kept = keep_first(slugify_searches(adverts), [*SNAPSHOT_KEY, "job_id"], ["seq"])
-    placed = kept.withColumns(
-        {
-            "term": _folder_name("term_slug"),
-            "place": _folder_name("place_slug"),
-            "day": F.col("snapshot_day"),
-            "run": F.lit(run),
-        }
-    )
     # Ranges keep a small snapshot in one file and spread a large one over many tasks.
-    with cached(placed.repartitionByRange(*SNAPSHOT_KEY, "job_id")) as rows:
-        for part, columns in (("adverts", schemas.RAW_ADVERTS.names), ("index", ["job_id"])):
-            writer = writer_of(rows.select(*columns, *_FOLDER_LEVELS))
-            writer.mode("append").partitionBy(*_FOLDER_LEVELS).save(f"{root}/{part}")
-    runs.touch(f"run={run}/{SUCCESS_MARKER}")
+    placed = kept.repartitionByRange(writing_tasks(adverts), *SNAPSHOT_KEY, "job_id").select(
+        *schemas.RAW_ADVERTS.names,
+        _folder_name("term_slug").alias("term"),
+        _folder_name("place_slug").alias("place"),
+        F.col("snapshot_day").alias("day"),
+        F.lit(run).alias("run"),
+    )
+    writer_of(placed).mode("append").partitionBy(*_FOLDER_LEVELS).save(f"{root}/adverts")
+    writer_of(_snapshot_ids(adverts)).mode("append").save(index / f"run={run}")
 
 
 def read_snapshots(
@@ -78,26 +77,27 @@ def read_snapshots(
     """The adverts of all snapshots whose term starts with `term_prefix`, with `SNAPSHOT_KEY`."""
     slug_prefix = term_prefix.lower().replace(" ", "-")
     readable = re.sub(_UNSAFE_IN_PATH, "_", slug_prefix[:_READABLE_LENGTH])
-    files = read_tree(
-        spark,
-        f"{root}/adverts",
-        schemas.RAW_ADVERTS,
-        prefix=f"term={readable}" if readable else "",
-        file_format=format_named(file_format),
-    )
+    folder_prefix = f"term={readable}" if readable else ""
+    stored_as = format_named(file_format)
+    files = read_tree(spark, f"{root}/adverts", schemas.RAW_ADVERTS, folder_prefix, stored_as)
+    # CSV reads an empty term or place as null.
     rows = slugify_searches(files.fillna("", ["search_keywords", "search_location"]))
-    rows = rows.where(F.startswith("term_slug", F.lit(slug_prefix))).withColumn(
-        "_run", F.expr("substring_index(substring_index(file_path, '/', -2), '/', 1)")
-    )
-    runs = Folder(spark, f"{root}/runs")
-    finished = runs.completed_names()
-    if unfinished := sorted(set(runs.names()) - set(finished)):
-        rows = rows.where(~F.col("_run").isin(unfinished))
-    if len(finished) > 1:
-        newest = checkpoint(rows.groupBy(*SNAPSHOT_KEY).agg(F.max("_run").alias("_run")))
-        newest = F.broadcast(newest) if fits_broadcast(newest) else newest
-        rows = rows.join(newest, [*SNAPSHOT_KEY, "_run"], "left_semi")
-    return rows.select(*schemas.RAW_ADVERTS.names, *SNAPSHOT_KEY)
+    rows = rows.where(F.startswith("term_slug", F.lit(slug_prefix)))
+    current = _of_newest_runs(rows, Folder(spark, f"{root}/index"), stored_as)
+    return current.select(*schemas.RAW_ADVERTS.names, *SNAPSHOT_KEY)
+
+
+def _of_newest_runs(rows: DataFrame, index: Folder, stored_as: FileFormat) -> DataFrame:
+    """Leave out what unfinished runs wrote, and what a later run has replaced."""
+    run_folder = F.expr("substring_index(substring_index(file_path, '/', -2), '/', 1)")
+    finished = index.completed_names()
+    has_finished = ~run_folder.isin(sorted(set(index.names("run=*")) - set(finished)))
+    if len(finished) <= 1:
+        return rows.where(has_finished)
+    ids = read_tree(rows.sparkSession, index.path, _snapshot_ids(rows).schema, "", stored_as)
+    newest = ids.where(has_finished).groupBy(*SNAPSHOT_KEY).agg(F.max(run_folder).alias("run"))
+    newest = broadcast_if_small(checkpoint(newest.fillna("")))
+    return rows.withColumn("run", run_folder).join(newest, [*SNAPSHOT_KEY, "run"], "left_semi")
 
 
 def describe_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -161,9 +161,7 @@ class Table:
             rows = rows.select(*self.schema.names).to(self.schema)
         last_number = max((int(name[:_NUMBER_WIDTH]) for name in self._numbered()), default=0)
         name = f"{last_number + 1:0{_NUMBER_WIDTH}d}{kind}"
-        writer = self.file_format.writer(rows).mode("errorifexists")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder / name)
+        self.file_format.writer(rows).mode("errorifexists").save(self._folder / name)
         written = self._scan([self._folder / name], rows.schema)
         if kind != _FULL and written.isEmpty():
             self._folder.discard(name)

@@ -85,15 +85,19 @@ def test_a_rerun_replaces_only_its_snapshots(spark, tmp_path, file_format):
 
     assert stored() == [1, 4, 5, 6]
     assert (stored("Data E"), stored("é"), stored("è")) == ([1, 4, 6], [5], [])
-    index_files = tmp_path.glob(f"index/term=data-engineer/*/day=2024-06-03/*/*.{file_format}")
-    assert len(list(index_files)) == 1
+    files = tmp_path.glob(f"adverts/term=data-engineer/*/day=2024-06-03/*/*.{file_format}")
+    assert len(list(files)) == 1
+    index = spark.read.load(f"{root}/index/run=00000002", file_format, header=True)
+    assert_same_rows(index.selectExpr("place_slug", "int(job_id)"), [("ébrine", 14)])
 
 
 def test_an_unfinished_run_replaces_nothing(spark, tmp_path):
     for seq in (1, 2):
         write_snapshots(raw_adverts(spark, (seq, seq, "term", "place", NOON)), str(tmp_path))
-    (tmp_path / "runs" / "run=00000002" / "_SUCCESS").unlink()
+    (tmp_path / "index" / "run=00000002" / "_SUCCESS").unlink()
     assert [row.seq for row in read_snapshots(spark, str(tmp_path)).collect()] == [1]
+    write_snapshots(raw_adverts(spark, (3, 3, "other", "place", NOON)), str(tmp_path))
+    assert {row.seq for row in read_snapshots(spark, str(tmp_path)).collect()} == {1, 3}
 
 
 def test_dictionary_files(spark, tmp_path):
