@@ -16,12 +16,14 @@ from advertmill.plans import (
     landing,
     page_route,
     processing,
+    publishing,
     snapshot_route,
 )
 from advertmill.queries.registry import named_queries
 from advertmill.reports import dashboards
 from advertmill.reports.selection import ALL, Selection
 from advertmill.session import build_session
+from advertmill.sources.database import Database
 from advertmill.sources.dictionaries import read_dictionary_folder
 from advertmill.sources.files import CSV, FORMATS, PARQUET, write_file
 from advertmill.sources.store import Store
@@ -48,6 +50,10 @@ OPTIONS = {
     "file_format": {"choices": list(FORMATS)},
     "term_prefix": {"help": "only the search terms that start with this"},
     "name": {"help": "one of %(choices)s", "choices": list(named_queries()), "metavar": "NAME"},
+    "table": {"help": "one of %(choices)s", "choices": Store.table_names(), "metavar": "TABLE"},
+    "url": {"help": "JDBC address of the database"},
+    "mode": {"choices": ["replace", "append"]},
+    "search_url": {"help": "address to which each phrase is appended as its link"},
     "data": {"help": "folder of <table>.parquet inputs"},
 }
 
@@ -71,6 +77,20 @@ def import_tables(store, data):
     store.import_tables(data)
 
 
+def read_table(store, table):
+    """The rows of a stored table, to show or to export with --output."""
+    return getattr(store, table).read()
+
+
+def sync_to_database(store, table, url, database_table, mode="replace"):
+    """Replace a SQL table by a stored advert table, or append the adverts that it lacks."""
+    rows, database = read_table(store, table), Database(store.spark, url)
+    if mode == "replace":
+        database.replace(rows, database_table)
+    else:
+        database.append(rows, database_table, key="job_id")
+
+
 def screen_responses(responses, store):
     """Store the responses that cannot be parsed as rejects, and count the verdicts."""
     return landing.screen_responses(responses, store.rejects).groupBy("kind", "verdict").count()
@@ -165,15 +185,22 @@ def process_snapshots(spark, snapshots, dictionary_path, target, term_prefix="")
     snapshot_route.process_snapshots(spark, snapshots, dictionary_path, target, term_prefix)
 
 
-def skills_dashboard(store, role=ALL, location=ALL, industry=ALL, work_type=ALL, limit=10):
+def skills_dashboard(
+    store, table="processed", role=ALL, location=ALL, industry=ALL, work_type=ALL, limit=10
+):
     """The panels of the skills dashboard for a selection."""
     selection = Selection(role, location, industry, work_type)
-    return dashboards.skills_dashboard(store.processed.read(), selection, limit)
+    return dashboards.skills_dashboard(read_table(store, table), selection, limit)
 
 
-def salary_dashboard(store, dictionaries):
+def salary_dashboard(store, dictionaries, table="processed"):
     """The panels of the salary dashboard."""
-    return dashboards.salary_dashboard(store.processed.read(), dictionaries)
+    return dashboards.salary_dashboard(read_table(store, table), dictionaries)
+
+
+def salary_phrases(store, folder, search_url, table="processed"):
+    """Write the phrases given in place of a salary, and their word-cloud table, as CSV."""
+    publishing.publish_salary_phrases(read_table(store, table), folder, search_url)
 
 
 def stream_new_ids(store, landing_path, progress_path, interval=None):
@@ -210,6 +237,8 @@ def stream_skill_demand(store, dictionaries, landing_path, progress_path, interv
 COMMANDS = (
     query,
     import_tables,
+    read_table,
+    sync_to_database,
     screen_responses,
     archive_responses,
     ingest_api_jobs,
@@ -230,6 +259,7 @@ COMMANDS = (
     process_snapshots,
     skills_dashboard,
     salary_dashboard,
+    salary_phrases,
     stream_new_ids,
     stream_api_jobs,
     stream_trend_snapshots,

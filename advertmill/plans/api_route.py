@@ -14,26 +14,26 @@ from advertmill.operators.pages import parse_raw_descriptions
 from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import Dictionaries
 from advertmill.plans.processing import process_full
-from advertmill.plans.rejects import record_rejects
 from advertmill.scratch import cached
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.store import Store
 from advertmill.sources.tables import Table
 
 
-def _upsert_latest(job: str, parsed: DataFrame, target: Table, rejects: Table) -> DataFrame:
+def _upsert_latest(job: str, parsed: DataFrame, target: Table, rejects: Rejects) -> DataFrame:
     with cached(parsed) as items:
         usable = items.where("problem IS NULL")
         written = target.upsert(keep_last(usable, target.keys, ["seq", "pos"]))
-        record_rejects(rejects, job, items)
+        rejects.record(job, items)
     return written
 
 
-def ingest_api_jobs(responses: DataFrame, jobs: Table, rejects: Table) -> DataFrame:
+def ingest_api_jobs(responses: DataFrame, jobs: Table, rejects: Rejects) -> DataFrame:
     """Upsert the last landed version of each advert that search answers list; return these."""
     return _upsert_latest("ingest_api_jobs", parse_search_items(responses), jobs, rejects)
 
 
-def ingest_api_trends(responses: DataFrame, trends: Table, rejects: Table) -> DataFrame:
+def ingest_api_trends(responses: DataFrame, trends: Table, rejects: Rejects) -> DataFrame:
     """Upsert the last landed vacancy count per keyword, place and day; return these."""
     return _upsert_latest("ingest_api_trends", parse_related_items(responses), trends, rejects)
 

@@ -7,7 +7,6 @@ from advertmill.operators.columns import key_first
 from advertmill.operators.pages import parse_job_cards, parse_job_details
 from advertmill.operators.tagging import Dictionaries
 from advertmill.plans.page_route import update_seen_index
-from advertmill.plans.rejects import record_rejects
 from advertmill.scratch import cached, checkpoint
 from advertmill.sources.store import Store
 from advertmill.sources.tables import Table
@@ -22,7 +21,7 @@ def ingest_job_cards(responses: DataFrame, store: Store) -> DataFrame:
     with cached(parse_job_cards(responses)) as cards:
         seen = store.seen_index.read()
         unseen = checkpoint(collect_unseen_cards(cards, parse_job_details(responses), seen))
-        record_rejects(store.rejects, "ingest_job_cards", cards)
+        store.rejects.record("ingest_job_cards", cards)
     added = store.cards.insert_new(unseen)
     update_seen_index(unseen, store.seen_index, at="scraped_at")
     return key_first(added).fillna("")

@@ -7,19 +7,19 @@ from advertmill.functions.dates import day_first_date, leading_iso_date
 from advertmill.functions.text import digits_as_long, label_search_term
 from advertmill.operators.enrich import replace_description_by_tags
 from advertmill.operators.tagging import Dictionaries
-from advertmill.plans.rejects import record_rejects
 from advertmill.sources.exports import read_exports
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 
 
-def backfill_from_csv(root: str, target: Table, rejects: Table, prefix: str = "") -> DataFrame:
+def backfill_from_csv(root: str, target: Table, rejects: Rejects, prefix: str = "") -> DataFrame:
     """Replace `target` by the typed vacancy counts of trend exports, and return it.
 
     Repeated records all stay. A bad date or number becomes null; a record with too few or too
     many fields is rejected.
     """
     records = read_exports(target.spark, root, schemas.TRENDS.names, prefix)
-    record_rejects(rejects, "backfill_from_csv", records)
+    rejects.record("backfill_from_csv", records)
     counts = records.where("problem IS NULL").select(
         "keywords",
         "search_location",
@@ -31,11 +31,11 @@ def backfill_from_csv(root: str, target: Table, rejects: Table, prefix: str = ""
 
 
 def process_card_files(
-    root: str, dictionaries: Dictionaries, target: Table, rejects: Table, prefix: str = ""
+    root: str, dictionaries: Dictionaries, target: Table, rejects: Rejects, prefix: str = ""
 ) -> DataFrame:
     """Replace `target` by the tagged cards of card exports, id first, and return it."""
     records = read_exports(target.spark, root, schemas.CARDS.names, prefix)
-    record_rejects(rejects, "process_card_files", records)
+    rejects.record("process_card_files", records)
     cards = records.where("problem IS NULL").select(
         digits_as_long("job_id").alias("job_id"),
         label_search_term("search_term").alias("search_term"),

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.operators.responses import validate_responses
-from advertmill.plans.rejects import record_rejects
 from advertmill.scratch import checkpoint
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 
 
-def screen_responses(responses: DataFrame, rejects: Table) -> DataFrame:
+def screen_responses(responses: DataFrame, rejects: Rejects) -> DataFrame:
     """Give every response a verdict, store those that cannot be parsed, and return the verdicts."""
     verdicts = checkpoint(validate_responses(responses))
     problems = verdicts.withColumn("problem", F.expr("nullif(verdict, 'ok')"))
-    record_rejects(rejects, "screen_responses", problems)
+    rejects.record("screen_responses", problems)
     return verdicts
 
 
 def archive_responses(responses: DataFrame, archive: Table) -> DataFrame:
     """Keep every response once, byte for byte, to be parsed again later; return the new ones."""
-    return archive.insert_new(responses.dropDuplicates(["seq"]))
+    new = archive.lacking(responses.dropDuplicates(["seq"]))
+    # Every parser wants one kind, and can skip the row groups that hold only others.
+    return archive.append(new.sortWithinPartitions("kind", "seq"))

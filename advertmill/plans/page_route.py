@@ -15,8 +15,8 @@ from advertmill.operators.merge import keep_first
 from advertmill.operators.pages import parse_job_records, parse_result_counts, parse_search_hits
 from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import Dictionaries
-from advertmill.plans.rejects import record_rejects, reject_adverts_without_id
 from advertmill.scratch import cached, checkpoint
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.store import COUNT_KEY, Store
 from advertmill.sources.tables import Table
 
@@ -36,11 +36,11 @@ def append_trend_snapshots(counts: DataFrame, trend_counts: Table) -> DataFrame:
     return trend_counts.insert_new(first.withColumn("pk_hash", surrogate_key(*COUNT_KEY)))
 
 
-def ingest_result_counts(responses: DataFrame, trend_counts: Table, rejects: Table) -> DataFrame:
+def ingest_result_counts(responses: DataFrame, trend_counts: Table, rejects: Rejects) -> DataFrame:
     """Append the hit count that results pages show, once per search and day; return the new."""
     with cached(parse_result_counts(responses)) as counts:
         added = append_trend_snapshots(counts.where("problem IS NULL"), trend_counts)
-        record_rejects(rejects, "ingest_result_counts", counts)
+        rejects.record("ingest_result_counts", counts)
     return added
 
 
@@ -70,7 +70,7 @@ def ingest_html_jobs(responses: DataFrame, store: Store) -> DataFrame:
         saved = narrow_to_keys(store.raw_adverts.read().select("job_id"), adverts, ["job_id"])
         flagged = adverts.join(saved.distinct().withColumn("added", F.lit(False)), "job_id", "left")
         found = checkpoint(flagged.fillna(True, ["added"]))
-        record_rejects(store.rejects, "ingest_html_jobs", hits, pages)
+        store.rejects.record("ingest_html_jobs", hits, pages)
     split_job_tables(found.where("added"), store.page_adverts, store.page_descriptions)
     update_seen_index(found, store.seen_index)
     return found
@@ -79,7 +79,7 @@ def ingest_html_jobs(responses: DataFrame, store: Store) -> DataFrame:
 def process_stored_pages(store: Store, dictionaries: Dictionaries) -> DataFrame:
     """Enrich and append the saved and the extracted adverts that are not processed yet."""
     raw_adverts, processed = store.raw_adverts.read(), store.page_processed
-    reject_adverts_without_id(store.rejects, "process_page_adverts", raw_adverts)
+    store.rejects.record_adverts_without_id("process_page_adverts", raw_adverts)
     extracted = enrich.fetch_descriptions(
         processed.lacking(store.page_adverts.read()), store.page_descriptions.read()
     )

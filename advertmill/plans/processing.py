@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from advertmill.operators import enrich
 from advertmill.operators.salary import STANDARD, PayRules
 from advertmill.operators.tagging import Dictionaries
-from advertmill.plans.rejects import reject_adverts_without_id
 from advertmill.scratch import checkpoint
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 
 
@@ -48,11 +48,11 @@ def process_page_adverts(
     raw_adverts: DataFrame,
     dictionaries: Dictionaries,
     processed: Table,
-    rejects: Table,
+    rejects: Rejects,
     rules: PayRules = STANDARD,
 ) -> DataFrame:
     """Enrich and append the first saved row of each advert that is not processed yet."""
-    reject_adverts_without_id(rejects, "process_page_adverts", raw_adverts)
+    rejects.record_adverts_without_id("process_page_adverts", raw_adverts)
     pending = processed.lacking(enrich.first_sightings(raw_adverts))
     return processed.append(enrich.prepare_page_adverts(pending, dictionaries, rules))
 
@@ -64,7 +64,6 @@ def update_tags(descriptions: DataFrame, dictionaries: Dictionaries, tags: Table
     An advert or dictionary that the table did not know had no tags.
     """
     current = enrich.replace_description_by_tags(descriptions, dictionaries)
-    stored = tags.read() if tags.exists() else current.limit(0)
-    changed = checkpoint(enrich.changed_tags(stored, current))
+    changed = checkpoint(enrich.changed_tags(tags.read(), current))
     tags.upsert(changed.select(*current.columns))
     return enrich.list_tag_changes(changed, dictionaries)

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertmill.operators.enrich import prepare_snapshot_adverts
 from advertmill.operators.tagging import Dictionaries
-from advertmill.plans.rejects import reject_adverts_without_id
 from advertmill.sources.dictionaries import read_dictionary_folder
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.snapshots import compact_snapshots, read_snapshots, write_snapshots
-from advertmill.sources.store import Store
 from advertmill.sources.tables import Table
 
 
 def write_daily_snapshots(raw_adverts: DataFrame, root: str, file_format: str = "parquet") -> None:
     """Store adverts as one snapshot per term, place and day, replacing those that they cover.
 
-    Rows without an id go to the rejects table under the same root.
+    Rows without an id are kept under 'rejects' in the same root.
     """
     write_snapshots(raw_adverts.where("job_id IS NOT NULL"), root, file_format)
-    rejects = Store(raw_adverts.sparkSession, root).rejects
-    reject_adverts_without_id(rejects, "write_daily_snapshots", raw_adverts)
+    rejects = Rejects(raw_adverts.sparkSession, f"{root}/rejects")
+    rejects.record_adverts_without_id("write_daily_snapshots", raw_adverts)
 
 
 def process_snapshots(

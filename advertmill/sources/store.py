@@ -9,6 +9,7 @@ from advertmill import schemas
 from advertmill.functions.dates import DAY_FIRST_TIME_FORMAT
 from advertmill.sources.files import CSV, input_path
 from advertmill.sources.folders import Folder
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 
 TREND_KEY = ("keywords", "search_location", "search_date")
@@ -27,6 +28,11 @@ class Store:
         self.root = str(root).rstrip("/")
         self.base_dir = base_dir
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The attributes that are tables."""
+        return [name for name, member in vars(cls).items() if isinstance(member, property)]
+
     @property
     def jobs(self) -> Table:
         """Adverts from the search API, as last seen."""
@@ -45,7 +51,7 @@ class Store:
     @property
     def tags(self) -> Table:
         """The tag columns of each description."""
-        return self._by_job_id("jobs_tags")
+        return self._by_job_id("jobs_tags", schemas.TAGS, widens=True)
 
     @property
     def trends(self) -> Table:
@@ -105,9 +111,9 @@ class Store:
         return self._table("response_archive", ["seq"], schemas.RESPONSES, nullable_keys=False)
 
     @property
-    def rejects(self) -> Table:
+    def rejects(self) -> Rejects:
         """Input that a job could not use, with the reason."""
-        return self._table("rejects", ["job", "source", "seq", "pos"], schemas.REJECTS)
+        return Rejects(self.spark, f"{self.root}/rejects")
 
     def import_tables(self, data_dir: str) -> None:
         """Copy in those tables of a data folder that the store does not have yet."""
@@ -117,10 +123,10 @@ class Store:
             if source.base and not own.exists():
                 own.replace(source.read())
 
-    def _by_job_id(self, name: str, schema: StructType | None = None, **options) -> Table:
+    def _by_job_id(self, name: str, schema: StructType, **options) -> Table:
         return self._table(name, ["job_id"], schema, nullable_keys=False, **options)
 
-    def _table(self, name: str, keys: Sequence[str], schema: StructType | None, **options) -> Table:
+    def _table(self, name: str, keys: Sequence[str], schema: StructType, **options) -> Table:
         base = input_path(self.base_dir, name) if self.base_dir else None
         if base and not Folder(self.spark, base).exists():
             base = None

@@ -16,6 +16,7 @@ from advertmill.operators.tagging import SKILL, Dictionaries, explode_labels
 from advertmill.plans.api_route import ingest_api_jobs
 from advertmill.plans.processing import process_page_adverts
 from advertmill.scratch import checkpoint
+from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 from advertmill.streaming.feeds import Feed
 
@@ -35,14 +36,14 @@ def stream_new_ids(feed: Feed, seen_index: Table, new_ids: Table) -> StreamingQu
     return feed.follow(feed.read(schemas.RESPONSES), commit)
 
 
-def stream_api_jobs(feed: Feed, jobs: Table, rejects: Table) -> StreamingQuery:
+def stream_api_jobs(feed: Feed, jobs: Table, rejects: Rejects) -> StreamingQuery:
     """Run `ingest_api_jobs` on responses that arrive in the order in which they landed."""
     responses = feed.read(schemas.RESPONSES)
     return feed.follow(responses, lambda batch: ingest_api_jobs(batch, jobs, rejects))
 
 
 def stream_process_jobs(
-    feed: Feed, dictionaries: Dictionaries, processed: Table, rejects: Table
+    feed: Feed, dictionaries: Dictionaries, processed: Table, rejects: Rejects
 ) -> StreamingQuery:
     """Run `process_page_adverts` on raw adverts as they arrive; an id's first arrival counts."""
 

@@ -63,8 +63,8 @@ class BruteForce:
     def _sql(self, name: str, **replaced_tables: list[dict]) -> list[dict]:
         with duckdb_over(self._data_dir) as connection:
             for table, rows in replaced_tables.items():
-                content = arrow_table(schemas.INPUT_TABLES[table], rows)
-                connection.from_arrow(content).create_view(table)
+                connection.execute(f"DROP VIEW {table}")
+                connection.register(table, arrow_table(schemas.INPUT_TABLES[table], rows))
             result = connection.execute(f"SELECT * FROM ({sql_statements()[name]}) ORDER BY 1, 2")
             columns = [column[0] for column in result.description]
             return [dict(zip(columns, row)) for row in result.fetchall()]

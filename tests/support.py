@@ -33,7 +33,7 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in schemas.INPUT_TABLES:
-        connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        connection.execute(f"CREATE VIEW {name} AS FROM '{input_path(data_dir, name)}'")
     return connection
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from advertmill import schemas
 from advertmill.operators import sizing
 from advertmill.operators.enrich import prepare_api_jobs, replace_description_by_tags
 from advertmill.operators.tagging import Dictionaries
@@ -16,8 +17,6 @@ from advertmill.sources.tables import Table
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, files_under, frame, stop_before_write, stored_rows
 
-TABLES = [name for name, member in vars(Store).items() if isinstance(member, property)]
-
 
 @pytest.fixture
 def landed(spark, odd_folder):
@@ -30,9 +29,8 @@ def store(spark, tmp_path, odd_folder):
 
 
 def contents(store: Store) -> dict[str, list]:
-    tables = {name: getattr(store, name) for name in TABLES}
-    written = {name: table.read().collect() for name, table in tables.items() if table.exists()}
-    return {name: sorted(map(repr, rows)) for name, rows in written.items()}
+    tables = {name: getattr(store, name) for name in Store.table_names()}
+    return {name: sorted(map(repr, table.read().collect())) for name, table in tables.items()}
 
 
 def rejected(store: Store) -> set[tuple]:
@@ -136,6 +134,15 @@ def test_processing_in_pieces_equals_processing_at_once(store, dictionaries):
     assert_same_rows(store.processed.read(), prepare_api_jobs(jobs, descriptions, dictionaries))
 
 
+def test_page_adverts_can_be_processed_into_csv(spark, tmp_path, store, dictionaries):
+    schema = schemas.PROCESSED_PAGE_ADVERTS
+    as_csv = Table(spark, tmp_path / "csv", ["job_id"], schema, file_format=CSV)
+    for target in (as_csv, as_csv, store.page_processed):
+        raw_adverts = store.raw_adverts.read()
+        processing.process_page_adverts(raw_adverts, dictionaries, target, store.rejects)
+    assert_same_rows(as_csv.read().fillna(""), store.page_processed.read().fillna(""))
+
+
 def test_only_changed_tags_are_rewritten(store, dictionaries):
     descriptions = store.descriptions.read()
     fewer = Dictionaries(dictionaries.entries.where("token NOT IN ('tql', 'gridsheet')"))

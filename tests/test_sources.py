@@ -1,18 +1,21 @@
 """Round trips through files, snapshots, dictionary folders and a SQL database."""
 
 import csv
+import os
 import random
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from advertmill import schemas
+from advertmill.operators.pages import extract_raw_descriptions
 from advertmill.sources.database import Database
 from advertmill.sources.dictionaries import read_dictionary_folder, write_dictionary_folder
 from advertmill.sources.exports import read_exports
 from advertmill.sources.files import read_file, read_tree, write_file
+from advertmill.sources.saved_responses import read_saved_responses
 from advertmill.sources.snapshots import read_snapshots, write_snapshots
-from tests.support import NOON, assert_same_rows, files_under, frame
+from tests.support import NOON, assert_same_rows, detail_page, files_under, frame
 
 
 @pytest.mark.parametrize(
@@ -61,6 +64,17 @@ def test_tree_is_read_by_prefix_and_extension(spark, tmp_path):
         assert sorted(row.id for row in rows.collect()) == expected
 
 
+def test_saved_files_become_responses_in_saving_order(spark, tmp_path):
+    (tmp_path / "job").mkdir()
+    for saved_at, job_id in enumerate([30, 10, 20], start=1):
+        page = tmp_path / "job" / str(job_id)
+        page.write_text(detail_page(0, job_id, f"Café {job_id}")["body"], "utf-8")
+        os.utime(page, (saved_at, saved_at))
+    landed = read_saved_responses(spark, str(tmp_path), "job_page", first_seq=5)
+    expected = [(5, 30, "Café 30"), (6, 10, "Café 10"), (7, 20, "Café 20")]
+    assert_same_rows(extract_raw_descriptions(landed), expected)
+
+
 def raw_adverts(spark, *rows):
     return frame(spark, schemas.RAW_ADVERTS, rows)
 
