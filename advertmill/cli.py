@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -299,6 +300,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`. If it gives rows, write them to `--output` or show the first."""
     options = vars(build_parser().parse_args(argv))
     command, output = options.pop("command"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("advertmill").setLevel(logging.INFO)
     rows = _call(build_session(), command, options)
     if rows is not None and output:
         write_file(rows, output)

@@ -57,16 +57,17 @@ def _parse(raw: bytes | None) -> dict | list | None:
     return value if isinstance(value, dict | list) else None
 
 
-def _walk(document: dict | list, count_places: bool) -> Iterator[tuple[tuple, str | bool | None]]:
-    pending = [((), document)]
+def _walk(document: dict | list, count_places: bool) -> Iterator[tuple[str, str | bool | None]]:
+    """Each leaf with its dotted path."""
+    pending = [("", document)]
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):
-            pending += [((*path, key), child) for key, child in value.items()]
+            pending += [(f"{path}.{key}", child) for key, child in value.items()]
         elif not isinstance(value, list):
-            yield path, value
+            yield path[1:], value
         elif count_places:
-            pending += [((*path, str(place)), child) for place, child in enumerate(value)]
+            pending += [(f"{path}.{place}", child) for place, child in enumerate(value)]
         else:
             pending += [(path, child) for child in value]
 
@@ -80,11 +81,11 @@ def _utf8(value: str | bool | None) -> bytes | None:
 
 def _list_values(document: dict | list) -> list[tuple]:
     leaves = _walk(document, count_places=True)
-    return [(_utf8(".".join(path)), _utf8(value)) for path, value in leaves]
+    return [(_utf8(path), _utf8(value)) for path, value in leaves]
 
 
 def _count_fields(document: dict | list) -> list[tuple]:
     leaves = list(_walk(document, count_places=False))
     totals = Counter(path for path, _ in leaves)
     nulls = Counter(path for path, value in leaves if value is None)
-    return [(_utf8(".".join(path)), total, nulls[path]) for path, total in totals.items()]
+    return [(_utf8(path), total, nulls[path]) for path, total in totals.items()]

@@ -71,10 +71,9 @@ def _listed_items(responses: DataFrame, path: str, item_schema: str) -> DataFram
     )
     return (
         parsed.withColumns({"problem": problem, "item_count": F.array_size("_items")})
-        .select("*", F.posexplode_outer("_items").alias("_index", "item"))
+        .selectExpr("*", "posexplode_outer(if(problem IS NULL, _items, NULL)) AS (_index, item)")
         .where("_index IS NOT NULL OR problem IS NOT NULL")
-        .where("problem IS NULL OR coalesce(_index, 0) = 0")
-        .withColumn("pos", F.expr("if(problem IS NULL, _index + 1, NULL)"))
+        .withColumn("pos", F.expr("_index + 1"))
     )
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def keep_first(
@@ -42,6 +43,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
 
 
+def widen(rows: DataFrame, stored: StructType) -> DataFrame:
+    """`rows` with all stored columns in their stored types, followed by their own further ones.
+
+    Stored files could not be read in another type, so one that does not convert is refused.
+    """
+    further = [field for field in rows.schema if field.name not in stored.names]
+    return rows.to(StructType([*stored, *further]).toNullable())
+
+
 def absent_from(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable_keys: bool = True
 ) -> DataFrame:
@@ -72,4 +82,5 @@ def upsert(
 
     The result has the stored columns followed by those that only the batch has.
     """
-    return union_batches(absent_from(stored, batch, keys, nullable_keys), batch)
+    untouched = absent_from(stored, batch, keys, nullable_keys)
+    return union_batches(untouched, widen(batch, stored.schema))

@@ -57,10 +57,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Before joining a large table to a small batch, drop its other rows where they are read.
 
-    The join then shuffles as much as the batch and not the whole table. Where the table is not
-    large or the batch's keys are too many to broadcast, the table is returned as it is.
+    The join then shuffles as much as the batch and not the whole table. The batch's key ranges
+    reach the scan, which skips old files because ids and days grow over time; if the keys fit a
+    broadcast, they remove the rest. The result may keep other keys, so the join is still needed.
     """
     if estimated_bytes(table) < LARGE_TABLE_BYTES:
         return table
     wanted = checkpoint(batch.select(*keys))
+    ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, ranges):
+        table = table.where(F.isnull(key) | F.col(key).between(lowest, highest))
     return present_in(table, F.broadcast(wanted), keys) if fits_broadcast(wanted) else table

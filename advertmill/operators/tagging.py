@@ -94,7 +94,10 @@ def match_keyword_tokens(
 def explode_labels(
     rows: DataFrame, dictionaries: Dictionaries, dictionary: str, text: str = "job_description"
 ) -> DataFrame:
-    """One row per token of a dictionary in the text, with its `label`. Also works on streams."""
+    """One row per token of a dictionary in the text, with its `label`.
+
+    Unlike the tag columns, this needs no regrouping with a joined dictionary, so it suits streams.
+    """
     if dictionaries.inline_entries is None:
         entries = dictionaries.entries.where(F.col("dictionary") == dictionary).drop("dictionary")
         tokens = rows.withColumn("token", F.explode(_distinct_words(words(text))))

@@ -15,6 +15,7 @@ from advertmill.operators.merge import keep_first
 from advertmill.operators.pages import parse_job_records, parse_result_counts, parse_search_hits
 from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import Dictionaries
+from advertmill.plans.processing import unprocessed_jobs, unprocessed_raw_adverts
 from advertmill.scratch import cached, checkpoint
 from advertmill.sources.rejects import Rejects
 from advertmill.sources.store import COUNT_KEY, Store
@@ -80,10 +81,9 @@ def process_stored_pages(store: Store, dictionaries: Dictionaries) -> DataFrame:
     """Enrich and append the saved and the extracted adverts that are not processed yet."""
     raw_adverts, processed = store.raw_adverts.read(), store.page_processed
     store.rejects.record_adverts_without_id("process_page_adverts", raw_adverts)
-    extracted = enrich.fetch_descriptions(
-        processed.lacking(store.page_adverts.read()), store.page_descriptions.read()
-    )
-    saved = processed.lacking(store.page_adverts.lacking(enrich.first_sightings(raw_adverts)))
+    descriptions = store.page_descriptions.read()
+    extracted = unprocessed_jobs(store.page_adverts.read(), descriptions, processed)
+    saved = store.page_adverts.lacking(unprocessed_raw_adverts(raw_adverts, processed))
     return processed.append(enrich.prepare_page_adverts(saved.unionByName(extracted), dictionaries))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from advertmill.operators import enrich
 from advertmill.operators.salary import STANDARD, PayRules
+from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import Dictionaries
 from advertmill.scratch import checkpoint
 from advertmill.sources.rejects import Rejects
@@ -25,6 +26,12 @@ def process_full(
     return processed.upsert(enrich.prepare_api_jobs(jobs, descriptions, dictionaries, rules))
 
 
+def unprocessed_jobs(jobs: DataFrame, descriptions: DataFrame, processed: Table) -> DataFrame:
+    """The described adverts that the processed table lacks, with their descriptions."""
+    pending = processed.lacking(jobs)
+    return enrich.join_descriptions(pending, narrow_to_keys(descriptions, pending, ["job_id"]))
+
+
 def process_incremental(
     jobs: DataFrame,
     descriptions: DataFrame,
@@ -37,13 +44,20 @@ def process_incremental(
 
     With `load_run`, the rows record that number of the run that added them.
     """
-    pending = enrich.fetch_descriptions(processed.lacking(jobs), descriptions)
+    pending = unprocessed_jobs(jobs, descriptions, processed)
     prepared = enrich.prepare_jobs(pending, dictionaries, rules)
     if load_run is not None:
         prepared = prepared.withColumn("load_run", F.lit(load_run))
     return processed.append(prepared)
 
 
+def unprocessed_raw_adverts(raw_adverts: DataFrame, processed: Table) -> DataFrame:
+    """The first saved row of each advert that the processed table lacks."""
+    pending_ids = processed.lacking(raw_adverts.select("job_id").dropna().distinct())
+    candidates = narrow_to_keys(raw_adverts, pending_ids, ["job_id"])
+    return processed.lacking(enrich.first_sightings(candidates))
+
+
 def process_page_adverts(
     raw_adverts: DataFrame,
     dictionaries: Dictionaries,
@@ -53,7 +67,7 @@ def process_page_adverts(
 ) -> DataFrame:
     """Enrich and append the first saved row of each advert that is not processed yet."""
     rejects.record_adverts_without_id("process_page_adverts", raw_adverts)
-    pending = processed.lacking(enrich.first_sightings(raw_adverts))
+    pending = unprocessed_raw_adverts(raw_adverts, processed)
     return processed.append(enrich.prepare_page_adverts(pending, dictionaries, rules))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from advertmill import schemas
-from advertmill.operators.merge import keep_last, upsert
+from advertmill.operators.merge import keep_last, upsert, widen
 from advertmill.sources.files import no_rows
 
 
@@ -26,12 +26,13 @@ def replace_named_table(rows: DataFrame, name: str, location: str) -> DataFrame:
     An existing table gains the columns that are new, and has null in those that `rows` lack.
     """
     spark = rows.sparkSession
-    version = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    stored = read_named_table(spark, name, rows.schema).schema
+    rows, version = widen(rows, stored), f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     rows.write.parquet(version)
     schema = rows.schema.toNullable()
     if not spark.catalog.tableExists(name):
         return spark.catalog.createTable(name, path=version, source="parquet", schema=schema)
-    new_columns = schemas.without(schema, *spark.table(name).columns)
+    new_columns = schemas.without(schema, *stored.names)
     if new_columns:
         spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({new_columns.toDDL()})", [name])
     spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, version])

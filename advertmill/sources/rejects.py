@@ -24,7 +24,7 @@ class Rejects:
 
         A row is located by whichever it has of `url` or `file_path`, `seq`, `pos` and `record`.
         """
-        found = union_batches(no_rows(self.spark, schemas.REJECTS), *map(_as_rejects, parsed))
+        found = union_batches(*map(_as_rejects, parsed))
         self._table(job).insert_new(found.withColumn("job", F.lit(job)).distinct())
 
     def record_adverts_without_id(self, job: str, raw_adverts: DataFrame) -> None:
@@ -42,5 +42,4 @@ class Rejects:
 
 
 def _as_rejects(parsed: DataFrame) -> DataFrame:
-    rows = parsed.where("problem IS NOT NULL").withColumnsRenamed(_STORED_NAMES)
-    return rows.select([name for name in rows.columns if name in schemas.REJECTS.names])
+    return parsed.where("problem IS NOT NULL").withColumnsRenamed(_STORED_NAMES).to(schemas.REJECTS)

@@ -10,6 +10,7 @@ write goes to a new numbered subfolder, and counts only once Spark has marked it
 A write thus costs as much as its batch, not as the table. One job at a time may write to a table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ PATCH_SHARE_LIMIT = 0.5
 _FULL, _APPEND, _PATCH = "-full", "-append", "-patch"
 _NUMBER_WIDTH = 8
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """A table under `path` whose rows are told apart by `keys`.
@@ -108,6 +111,8 @@ class Table:
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge a batch that has one row per key, and return it as stored. Its rows win whole."""
+        if not self.keys:
+            raise ValueError(f"the table at {self.path} needs keys for an upsert")
         if not self.exists():
             return self.append(batch)
         written = self._write(self._widened(batch), _PATCH)
@@ -154,7 +159,7 @@ class Table:
         """`rows` with every column of the table, so that the newest write has the whole schema."""
         if not self.widens or not (paths := self._live_paths()):
             return rows
-        return merge.union_batches(no_rows(self.spark, self._schema_at(paths)), rows)
+        return merge.widen(rows, self._schema_at(paths))
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         if not self.widens:
@@ -165,7 +170,9 @@ class Table:
         written = self._scan([self._folder / name], rows.schema)
         if kind != _FULL and written.isEmpty():
             self._folder.discard(name)
+            _log.info("nothing to add to %s", self.path)
             return no_rows(self.spark, rows.schema)
+        _log.info("wrote %s", self._folder / name)
         return written
 
     def _patches_outgrown(self) -> bool:

@@ -77,7 +77,8 @@ def test_a_large_table_is_narrowed_before_the_shuffle(spark, odd_folder, explain
     assert narrowed.count() == 2 and not shuffled_columns(explain(narrowed))
 
     monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", 10)
-    assert sizing.narrow_to_keys(descriptions, batch, ["job_id"]) is descriptions
+    plan = explain(sizing.narrow_to_keys(descriptions, batch, ["job_id"]))
+    assert "Broadcast" not in plan and "GreaterThanOrEqual(job_id,10)" in plan
 
 
 def test_large_inputs_are_not_spread(spark):

@@ -1,6 +1,7 @@
 """Merges, keyed tables and named tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,13 @@ def test_upsert_widens_the_table(spark, table):
     assert_same_rows(table.read(), expected)
 
 
+def test_a_batch_cannot_change_the_type_of_a_stored_column(spark, table):
+    table.upsert(frame(spark, "id int, value int", [(1, 7)]))
+    with pytest.raises(AnalysisException, match="INVALID_COLUMN_OR_FIELD_DATA_TYPE"):
+        table.upsert(frame(spark, "id string", [("x",)]))
+    assert_same_rows(table.read(), [(1, "7"), *STORED[1:]])
+
+
 def test_small_upserts_write_only_their_rows_until_they_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PATCH_COUNT_LIMIT", 2)
     table = Table(spark, tmp_path, ["id"])
