@@ -85,11 +85,9 @@ def read_table(store, table):
 
 def sync_to_database(store, table, url, database_table, mode="replace"):
     """Replace a SQL table by a stored advert table, or append the adverts that it lacks."""
-    rows, database = read_table(store, table), Database(store.spark, url)
-    if mode == "replace":
-        database.replace(rows, database_table)
-    else:
-        database.append(rows, database_table, key="job_id")
+    database = Database(store.spark, url)
+    write = database.replace if mode == "replace" else database.append
+    write(read_table(store, table), database_table, key="job_id")
 
 
 def screen_responses(responses, store):

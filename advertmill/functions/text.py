@@ -18,6 +18,7 @@ SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _ASCII_WORD = string.ascii_letters + string.digits + "_"
 _NON_WORD = rf"[[^{_ASCII_WORD}]&&[^\p{{L}}\p{{N}}]]"
 _PUNCTUATION = rf"[[^{_ASCII_WORD} ]&&[^\p{{L}}\p{{N}}{SPACES}]]"
+_OTHER_SPACE = f"[[^ -~]&&[{SPACES}]]"
 
 
 def or_unknown(text: ColumnOrName) -> Column:
@@ -33,9 +34,11 @@ def normalize_text(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """Lower-case words once punctuation is deleted, so 'A/B' is the one word 'ab'.
 
-    Text that starts or ends with white space also gives an empty word.
+    There are empty words among them: Java splits fastest at one plain character, so each white
+    space character becomes a space and runs of them are not merged.
     """
-    return F.split(F.lower(F.regexp_replace(text, _PUNCTUATION, "")), f"[{SPACES}]+")
+    spaced = F.regexp_replace(F.regexp_replace(text, _PUNCTUATION, ""), _OTHER_SPACE, " ")
+    return F.split(F.lower(spaced), " ")
 
 
 def label_search_term(term: ColumnOrName) -> Column:

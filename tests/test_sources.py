@@ -166,9 +166,15 @@ def database(spark, tmp_path):
 def test_database_replace_append_and_read(spark, database):
     schema = "job_id long, title string, seen date"
     rows = [(2**40, "Été ", date(2024, 1, 31)), (1, "", None), (2, None, None)]
-    database.replace(frame(spark, "other int", [(1,)]), "adverts")
-    database.replace(frame(spark, schema, []), "adverts")
+    database.replace(frame(spark, "other int", [(1,)]), "adverts", key="other")
+    database.replace(frame(spark, schema, []), "adverts", key="job_id")
     for batch in (rows[:2], rows, rows):
         database.append(frame(spark, schema, batch), "adverts", key="job_id")
     assert_same_rows(database.read("adverts", key="job_id"), rows)
     assert database.query("SELECT COUNT(*) n FROM adverts").first()[0] == 3
+
+
+def test_rows_of_a_repeated_write_task_are_stored_once(spark, database):
+    rows = [(1, "once"), (2, "twice"), (2, "twice"), (3, "one way"), (3, "another way")]
+    database.replace(frame(spark, "job_id long, title string", rows), "adverts", key="job_id")
+    assert_same_rows(database.read("adverts", key="job_id"), set(rows))
