@@ -40,7 +40,7 @@ _STYLE_TEXT = r"(?:[^<]++|<(?!/(?i:style)[\s/>]))*+"
 _SKIPPED = "|".join(
     [
         r"!--(?:[^-]++|-(?!->))*+(?:-->)?",
-        r"[!?][^>]*+>?",
+        r"(?:[!?]|/(?![a-zA-Z]))[^>]*+>?",
         rf"(?i:script)(?=[\s/>]){_ATTRIBUTES}>?{_SCRIPT_TEXT}",
         rf"(?i:style)(?=[\s/>]){_ATTRIBUTES}>?{_STYLE_TEXT}",
     ]

@@ -13,7 +13,7 @@ SCRAPS = [
     *("<div>", "</div>", "</DIV >", "<p>", "</p>", "<b>", "</b>", "<span/>", "</span>", "</a>"),
     *('<div id="list">', "<P ID='item'>", "<div title='>' id=item>", '<div id="Item">'),
     *('<a id="name" href="/x?a=1&amp;b=2">', '<span id="name">', '<br id="name">'),
-    *('<!-- <p id="item"> </div> -->', "<style>p>b{}</style>", "<!DOCTYPE html>"),
+    *('<!-- <p id="item"> </div> -->', "<style>p>b{}</style>", "<!DOCTYPE html>", "</>", "</3 x>"),
     *('<script>"</div><p id=item>"</script>', '<SCRIPT type=x id="state">a<b</SCRIPT>'),
     *("<b title='<script id=\"state\">'>", "<script alt=' id=\"state\"'>no</script>"),
 ]
