@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from advertmill import schemas
 from advertmill.operators.salary import RULE_SETS
@@ -50,7 +50,7 @@ OPTIONS = {
     "rules": {"help": "how pay text is read", "choices": list(RULE_SETS)},
     "file_format": {"choices": list(FORMATS)},
     "term_prefix": {"help": "only the search terms that start with this"},
-    "name": {"help": "one of %(choices)s", "choices": list(named_queries()), "metavar": "NAME"},
+    "name": {"help": "see list-queries", "choices": list(named_queries()), "metavar": "NAME"},
     "table": {"help": "one of %(choices)s", "choices": Store.table_names(), "metavar": "TABLE"},
     "url": {"help": "JDBC address of the database"},
     "mode": {"choices": ["replace", "append"]},
@@ -68,6 +68,12 @@ OPENERS = {
 }
 
 
+def list_queries():
+    """Name the ready-made queries and say what each returns."""
+    for name, function in named_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def query(spark, name, data):
     """Run a ready-made query over a data folder."""
     return named_queries()[name](spark, data)
@@ -234,6 +240,7 @@ def stream_skill_demand(store, dictionaries, landing_path, progress_path, interv
 
 
 COMMANDS = (
+    list_queries,
     query,
     import_tables,
     read_table,
@@ -284,13 +291,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _call(spark: SparkSession, command: Callable, options: dict) -> DataFrame | None:
+def _call(command: Callable, options: dict) -> DataFrame | None:
     arguments = {
-        name: OPENERS[name](spark, value) if name in OPENERS and value is not None else value
+        name: OPENERS[name](build_session(), value) if name in OPENERS and value else value
         for name, value in options.items()
     }
     if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = spark
+        arguments["spark"] = build_session()
     return command(**arguments)
 
 
@@ -300,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, output = options.pop("command"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("advertmill").setLevel(logging.INFO)
-    rows = _call(build_session(), command, options)
+    rows = _call(command, options)
     if rows is not None and output:
         write_file(rows, output)
     elif rows is not None:

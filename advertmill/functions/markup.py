@@ -3,8 +3,9 @@
 Tag and attribute names ignore case. Comments, scripts and styles are neither text nor markup. An
 element ends at its own end tag, at the end tag of an enclosing element or with the document, and
 stray end tags are ignored. Spark's XPath functions refuse such pages, and matching end tags needs
-a stack, so `select_records` runs in Python on Arrow batches. Scripts cannot nest, so
-`script_texts` is a plain expression.
+a stack, so `select_records` runs in Python on Arrow batches. It splits a page with one pattern,
+which is several times faster than `html.parser`. Scripts cannot nest, so `script_texts` is a plain
+expression.
 """
 
 import re
@@ -52,15 +53,16 @@ _ATTRIBUTE = re.compile(
     r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""", re.ASCII
 )
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
 _REMEMBERED_TAGS = 50_000
 
 
 class Selector(NamedTuple):
-    """Elements with a tag, an exact attribute value, or both. Names are given in lower case."""
+    """Elements with a tag, an attribute of exactly a value, or both. Names are in lower case."""
 
     tag: str | None = None
     attribute: str | None = None
-    value: str | None = None
+    value: str = ""
 
     def matches(self, tag: str, attributes: str) -> bool:
         """Whether a start tag with this name and this unparsed attribute text is selected."""
@@ -129,9 +131,14 @@ def script_texts(html: ColumnOrName, attribute: str, value: str) -> Column:
     return F.regexp_extract_all(html, F.lit(rf"\G(?:{passed_over})*+<{opening}({_SCRIPT_TEXT})"))
 
 
+def _decode(text: str) -> str:
+    """Decode entities. A number too long for Python to read counts as an invalid character."""
+    return unescape(_OVERLONG_NUMBER.sub("&#0", text)) if "&" in text else text
+
+
 def _decode_entity(match: re.Match) -> str:
     """In an attribute, '&region=1' is part of an address and not the entity '&reg'."""
-    return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
+    return _decode(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
 def _attribute_value(source: str, wanted: str) -> str | None:
@@ -165,7 +172,7 @@ class _RecordReader:
         if slash or not source.endswith(">"):
             return name, False, source.endswith(">"), []
         matches = [selector for selector in self.selectors if selector.matches(name, source)]
-        self_closed = source.endswith("/>") and source[-3:-2] in " \t\r\n\"'"
+        self_closed = source == "/>" or source.endswith((" />", '"/>', "'/>"))
         return name, True, name in _VOID_TAGS or self_closed, matches
 
     def _scan(self, page: str) -> tuple[list[str], list[_Element]]:
@@ -202,5 +209,5 @@ def _field_value(field: Field, elements: list[_Element], pieces: list[str]) -> s
         if element.selector == field.selector:
             if field.read:
                 return _attribute_value(_TAG_PARTS.match(element.tag)[3], field.read)
-            return "".join(map(unescape, pieces[element.start : element.end]))
+            return "".join(map(_decode, pieces[element.start : element.end]))
     return None

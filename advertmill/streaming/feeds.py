@@ -14,7 +14,7 @@ _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that arrive at any depth under `path`, read oldest first.
+    """Parquet files that arrive in `path` or in its partition folders, read oldest first.
 
     A job saves its progress and state under `progress_path` and resumes from there, so each job
     needs its own. With an `interval` such as '5 minutes' it keeps running; without one it works
@@ -31,8 +31,8 @@ class Feed:
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows."""
-        options = {"maxBytesPerTrigger": self.batch_bytes, "recursiveFileLookup": "true"}
-        return self.spark.readStream.schema(schema).options(**options).parquet(self.path)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(self.path).select(*schema.names)
 
     def follow(
         self, rows: DataFrame, commit: Callable[[DataFrame], object], output_mode: str = "append"

@@ -8,7 +8,6 @@ from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,11 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(input_path(data_dir, table)).to_pylist()
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duckdb_over(data_dir: str):
+    """A DuckDB connection with a view of each table of a data folder."""
+    # Stream callbacks keep test modules alive until exit, where DuckDB would report itself leaked.
+    import duckdb
+
     connection = duckdb.connect()
     for name in schemas.INPUT_TABLES:
         connection.execute(f"CREATE VIEW {name} AS FROM '{input_path(data_dir, name)}'")

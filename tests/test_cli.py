@@ -1,34 +1,68 @@
 """The command line, from landed files to a dashboard."""
 
+import inspect
+
 import pytest
 
-from advertmill.cli import main
+from advertmill import cli
 from advertmill.queries import loads
 from advertmill.sources.dictionaries import write_dictionary_folder
 from advertmill.sources.files import input_path, read_file
 from tests.support import assert_same_rows
 
+TESTED_APART = (cli.query, cli.import_tables, cli.refresh_from_api, cli.sync_to_database)
+SINGLE_STEPS = [command for command in cli.COMMANDS if command not in TESTED_APART]
+
+
+@pytest.fixture(scope="module")
+def keywords(tmp_path_factory, dictionaries):
+    folder = str(tmp_path_factory.mktemp("keywords"))
+    write_dictionary_folder(dictionaries.entries, folder)
+    return folder
 
-def test_from_landed_responses_to_a_dashboard(spark, tmp_path, odd_folder, store, dictionaries):
-    keywords, output = str(tmp_path / "keywords"), str(tmp_path / "panels.parquet")
-    write_dictionary_folder(dictionaries.entries, keywords)
+
+def test_from_landed_responses_to_readers(spark, tmp_path, odd_folder, store, keywords, database):
+    output = str(tmp_path / "panels.parquet")
     inputs = ["--responses", input_path(odd_folder, "responses"), "--dictionaries", keywords]
 
-    main(["import-tables", "--store", store.root, "--data", odd_folder])
-    main(["refresh-from-api", "--store", store.root, *inputs])
-    main(["--output", output, "skills-dashboard", "--store", store.root, "--limit", "1"])
+    cli.main(["import-tables", "--store", store.root, "--data", odd_folder])
+    cli.main(["refresh-from-api", "--store", store.root, *inputs])
+    cli.main(["--output", output, "skills-dashboard", "--store", store.root, "--limit", "1"])
+    target = ["--url", database.url, "--database-table", "adverts"]
+    cli.main(["sync-to-database", "--store", store.root, "--table", "processed", *target])
 
     assert_same_rows(store.processed.read(), loads.refresh_from_api(spark, odd_folder))
+    assert_same_rows(database.read("adverts", key="job_id"), store.processed.read())
     panels = sorted(row.panel for row in read_file(spark, output).collect())
     assert panels == ["language", "qualification", "salary", "skill"]
 
 
+@pytest.mark.parametrize("command", SINGLE_STEPS, ids=lambda command: command.__name__)
+def test_command_runs(spark, tmp_path, odd_folder, keywords, command):
+    parameters = inspect.signature(command).parameters
+    streamed = "raw_adverts" if "dictionaries" in parameters else "responses"
+    values = {
+        "responses": input_path(odd_folder, "responses"),
+        "raw_adverts": input_path(odd_folder, "raw_adverts"),
+        "landing_path": f"{odd_folder}/{streamed}.*",
+        "dictionaries": keywords,
+        "dictionary_path": keywords,
+        "table": "rejects",
+    }
+    arguments = [
+        f"--{name.replace('_', '-')}={values.get(name, tmp_path / name)}"
+        for name, parameter in parameters.items()
+        if name != "spark" and parameter.default is parameter.empty
+    ]
+    cli.main([command.__name__.replace("_", "-"), *arguments])
+
+
 def test_a_query_is_shown_by_name(spark, odd_folder, capsys):
-    main(["query", "--name", "qualification_mix", "--data", odd_folder])
+    cli.main(["query", "--name", "qualification_mix", "--data", odd_folder])
     assert "Higher Degree" in capsys.readouterr().out
 
 
 def test_missing_options_are_named(capsys):
     with pytest.raises(SystemExit):
-        main(["process-full", "--store", "somewhere"])
+        cli.main(["process-full", "--store", "somewhere"])
     assert "--dictionaries" in capsys.readouterr().err

@@ -50,6 +50,12 @@ def test_query_parameters_in_links_are_not_entities(spark):
     assert records[0].link == "?a&region=1&copy=2&b=3"
 
 
+def test_an_absurd_entity_does_not_fail_the_page(spark):
+    pages = [f"<p>a&#{'9' * 5000};b"]
+    texts = evaluate(spark, lambda html: select_texts(html, {"p": Selector("p")})["p"], pages)
+    assert texts == ["a\N{REPLACEMENT CHARACTER}b"]
+
+
 def test_invalid_utf8_is_deleted(spark):
     page = spark.sql("SELECT concat('<p>a', string(X'FF'), 'é</p>') AS html")
     assert page.select(select_texts("html", {"p": Selector("p")})["p"]).first()[0] == "aé"

@@ -8,7 +8,8 @@ import pytest
 from advertmill.operators import enrich, sizing
 from advertmill.queries.registry import named_queries
 from advertmill.scratch import shared_folder
-from advertmill.sources.files import read_input
+from advertmill.sources.files import input_path, read_input
+from tests.support import assert_same_rows
 
 QUERIES = named_queries()
 
@@ -55,6 +56,14 @@ def test_bodies_are_parsed_once_where_they_are_read(explain, name, json_parses,
     assert shuffled_columns(plan) and "body" not in shuffled_columns(plan)
 
 
+def test_only_the_folder_of_the_wanted_kind_is_read(spark, odd_folder, tmp_path, explain):
+    landed = read_input(spark, odd_folder, "responses")
+    landed.write.partitionBy("kind").parquet(input_path(tmp_path, "responses"))
+    cards = QUERIES["extract_job_cards"](spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: .*kind#\d+ = search_page", explain(cards))
+    assert_same_rows(cards, QUERIES["extract_job_cards"](spark, odd_folder))
+
+
 def test_tags_are_shuffled_instead_of_descriptions(explain):
     shuffled = shuffled_columns(explain("skill_demand"))
     assert "skill" in shuffled and not shuffled & {"job_description", "programming"}

@@ -9,7 +9,6 @@ import pytest
 
 from advertmill import schemas
 from advertmill.operators.pages import extract_raw_descriptions
-from advertmill.sources.database import Database
 from advertmill.sources.dictionaries import read_dictionary_folder, write_dictionary_folder
 from advertmill.sources.exports import read_exports
 from advertmill.sources.files import read_file, read_tree, write_file
@@ -156,13 +155,6 @@ def test_exports_with_any_line_ends_agree_with_the_standard_library(spark, tmp_p
     assert_same_rows(accepted.select("a", "b", "c"), expected)
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """Spark's bundled Derby, embedded in the session's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
-
-
 def test_database_replace_append_and_read(spark, database):
     schema = "job_id long, title string, seen date"
     rows = [(2**40, "Été ", date(2024, 1, 31)), (1, "", None), (2, None, None)]
