@@ -7,12 +7,13 @@ functions give only the usable rows, each once.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from advertmill import schemas
 from advertmill.functions.dates import leading_iso_date
 from advertmill.functions.documents import read_as, scalar_text, whole_number
 from advertmill.functions.text import digits_as_long
-from advertmill.operators.columns import compute_once, leaf_columns
+from advertmill.operators.columns import compute_once, leaf_columns, with_text_leaves
 from advertmill.operators.responses import (
     CAMPAIGNS_API,
     IS_OK,
@@ -168,10 +169,12 @@ def flatten_records(responses: DataFrame, kind: str, path: str, record_schema: s
     """One row per record of the JSON array at `path`, with one column per leaf of its schema.
 
     `record_schema` is a struct type in DDL. Nested names are joined by underscores, and lists of
-    strings by ':'.
+    strings by ':'. A value that does not fit its type, such as 1.5 for an id, is null.
     """
-    records = _listed_items(ok_responses(responses, kind), path, record_schema)
-    leaves = leaf_columns(F.col("item"), records.schema["item"].dataType)
+    schema = StructType.fromDDL(record_schema)
+    as_text = f"struct<{with_text_leaves(schema).toDDL()}>"
+    records = _listed_items(ok_responses(responses, kind), path, as_text)
+    leaves = leaf_columns(F.col("item"), schema)
     return records.where("problem IS NULL").select("seq", "pos", *leaves).distinct()
 
 

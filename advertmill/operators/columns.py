@@ -4,7 +4,15 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from advertmill.functions.text import TAG_SEPARATOR, join_tags, split_tags
 
@@ -26,8 +34,22 @@ def key_first(rows: DataFrame, key: str = "job_id") -> DataFrame:
     return rows.select(key, *(name for name in rows.columns if name != key))
 
 
+def with_text_leaves(schema: StructType) -> StructType:
+    """A schema in which numbers and flags are text, to be converted strictly by `leaf_columns`."""
+
+    def converted(data_type: DataType) -> DataType:
+        if isinstance(data_type, StructType):
+            return with_text_leaves(data_type)
+        return StringType() if isinstance(data_type, NumericType | BooleanType) else data_type
+
+    return StructType([StructField(field.name, converted(field.dataType)) for field in schema])
+
+
 def leaf_columns(struct: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
-    """One column per leaf of a struct, named by its path with underscores; lists become text."""
+    """One column per leaf of a struct, named by its path with underscores.
+
+    Lists of strings become one text. Any other leaf takes its type in `schema`, or null.
+    """
     for field in schema:
         name, value = prefix + field.name, struct.getField(field.name)
         if isinstance(field.dataType, StructType):
@@ -35,7 +57,7 @@ def leaf_columns(struct: Column, schema: StructType, prefix: str = "") -> Iterat
         elif field.dataType == ArrayType(StringType()):
             yield F.array_join(value, TAG_SEPARATOR).alias(name)
         else:
-            yield value.alias(name)
+            yield value.try_cast(field.dataType).alias(name)
 
 
 def coerce_dates(rows: DataFrame, formats: Mapping[str, str | None]) -> DataFrame:

@@ -7,11 +7,12 @@ from advertmill.functions.text import slug
 from advertmill.operators.api import parse_page_metadata
 from advertmill.operators.merge import keep_last
 from advertmill.operators.pages import parse_search_hits
-from advertmill.operators.skew import running_total
+from advertmill.operators.skew import lookup_join, running_total
+from advertmill.scratch import checkpoint
 
 SEARCH = ("search_keywords", "search_location", "search_date")
 
-_PLACE_BLOCKS = 16
+_TITLE_BLOCKS = 256
 
 
 def first_hits(responses: DataFrame) -> DataFrame:
@@ -58,21 +59,24 @@ def cap_worklist(responses: DataFrame, seen: DataFrame, budget: int = 100) -> Da
     A search gets at most `budget` adverts, and no more than the fewest hits its pages announced.
     """
     hits = parse_search_hits(responses).where("problem IS NULL")
-    # Next to its ids each search gets one row without an id, which carries its fewest hits, is
-    # never in the index and sorts first. One pass over the pages thus serves both purposes.
-    found = (
+    # In a struct, a null term or place joins with another null.
+    search = F.struct(*SEARCH).alias("search")
+    found = checkpoint(
         hits.withColumn("search_date", F.to_date("fetched_at"))
-        .groupingSets([[*SEARCH, "job_id"], SEARCH], *SEARCH, "job_id")
+        .groupBy(search, "job_id")
         .agg(F.min(F.struct("seq", "pos")).alias("found_at"), F.min("total_hits").alias("hits"))
     )
-    discovery = Window.partitionBy(*SEARCH).orderBy(F.isnotnull("job_id"), "found_at")
+    fewest_hits = found.groupBy("search").agg(F.min("hits").alias("fewest_hits"))
+    unseen = unseen_ids(found.select("job_id").distinct(), seen).withColumn("unseen", F.lit(True))
+    discovery = Window.partitionBy("search").orderBy("found_at")
     return (
-        unseen_ids(found, seen)
-        .withColumn("place", F.row_number().over(discovery))
-        .where(f"place <= {budget + 1:d}")
-        .withColumn("fewest_hits", F.first("hits").over(discovery))
-        .where("job_id IS NOT NULL AND (fewest_hits IS NULL OR place - 1 <= fewest_hits)")
-        .selectExpr(*SEARCH, "job_id", "place - 1 AS fetch_no")
+        lookup_join(found, unseen, "job_id", spread_by=["search"])
+        .where("unseen")
+        .withColumn("fetch_no", F.row_number().over(discovery))
+        .where(f"fetch_no <= {budget:d}")
+        .join(fewest_hits, "search")
+        .where("fewest_hits IS NULL OR fetch_no <= fewest_hits")
+        .select("search.*", "job_id", "fetch_no")
     )
 
 
@@ -85,10 +89,10 @@ def search_worklist(
     """
     # Every title is searched in every place. Joining block by block spreads that over the cluster
     # without assuming that either list is small enough to broadcast.
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(_PLACE_BLOCKS - 1)))
-    own_block = F.pmod(F.hash("place"), F.lit(_PLACE_BLOCKS))
-    searches = titles.withColumn("block", every_block).join(
-        places.withColumn("block", own_block), "block"
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(_TITLE_BLOCKS - 1)))
+    own_block = F.pmod(F.hash("family", "title"), F.lit(_TITLE_BLOCKS))
+    searches = titles.withColumn("block", own_block).join(
+        places.withColumn("block", every_block), "block"
     )
     announced = (
         parse_page_metadata(responses)

@@ -9,6 +9,7 @@ from advertmill.functions.documents import opening_character, url_parameter
 from advertmill.functions.leaves import leaf_counts, leaf_values
 from advertmill.operators.columns import compute_once
 from advertmill.operators.responses import IS_API, IS_OK
+from advertmill.operators.sizing import broadcast_if_small
 from advertmill.scratch import checkpoint
 
 
@@ -31,7 +32,7 @@ def profile_payload_fields(responses: DataFrame) -> DataFrame:
         )
     )
     totals = counts.where("field_path IS NULL").selectExpr("kind", "bodies AS kind_bodies")
-    return counts.where("field_path IS NOT NULL").join(totals, "kind")
+    return counts.where("field_path IS NOT NULL").join(broadcast_if_small(totals), "kind")
 
 
 def decode_url_parameters(

@@ -7,7 +7,9 @@ WITH lists AS (
         len(edges)::INTEGER AS review_count
     FROM lists
 )
-SELECT seq, pos, entry ->> '$.node.text.full' AS review_text,
+SELECT seq, pos,
+    if(json_type(entry, '$.node.text.full') IN ('OBJECT', 'ARRAY'), NULL,
+       entry ->> '$.node.text.full') AS review_text,
     try_cast(regexp_extract(entry -> '$.node.rating', '^-?[0-9]+$') AS INTEGER) AS rating,
     review_count
 FROM entries

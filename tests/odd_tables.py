@@ -127,10 +127,11 @@ def _api_responses() -> list[dict]:
     ]
     paging = {"totalPages": 3, "totalCount": "61", "solMetadata": {"pageNumber": 1}}
     related = [{"keywords": "a", "totalJobs": 1}, {"keywords": "a", "totalJobs": "2"}, "text", None]
-    related += [{"totalJobs": 4.5}, {"keywords": "B", "totalJobs": 2**40}]
+    related += [{"totalJobs": 4.5}, {"keywords": ["a"]}, {"keywords": "B", "totalJobs": 2**40}]
     edges = [{"node": {"text": {"full": "Fine.\n"}, "rating": 5}}, {"node": {"rating": "5"}}, None]
     campaigns = [{"id": 1, "disciplines": [], "employer": {"office": None}, "remote": True}, None]
     campaigns += [{"title": "Été", "disciplines": ["b", "a"], "dates": {"opens": "soon"}, "x": 1}]
+    campaigns += [{"id": 1.5, "remote": 7}, {"id": "2"}]
     variables = quote('{"a":[1.50,{"b":"K++ é"},[]],"c":null,"d":true,"e":1E3,"f":{}}', safe="+")
     broken = (None, "", "<html>", '{"data":[{"id":2}', '{"data":[{"id":2}]} x', "{'data':[]}", "7")
     return [

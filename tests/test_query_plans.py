@@ -43,7 +43,7 @@ def test_enrichment_needs_neither_a_shuffle_nor_python(spark, odd_folder, dictio
     [
         ("flatten_search_results", 1, 0),
         ("extract_embedded_state", 1, 0),
-        ("cap_worklist", 2, 0),
+        ("extract_search_ids", 2, 0),
         ("extract_job_cards", 0, 1),
         ("extract_raw_descriptions", 0, 1),
         ("extract_job_records", 1, 1),
