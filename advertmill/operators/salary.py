@@ -209,21 +209,17 @@ def extract_salary_bounds(adverts: DataFrame, rules: PayRules = STANDARD) -> Dat
     is taken for a grade or a percentage. With more hyphens, the range is the last amount above 20
     that is followed by one between its half and its double.
     """
-
-    def first_amount(text: str, pattern: str) -> str:
-        return f"coalesce(try_cast(regexp_extract({text}, r'{pattern}', 1) AS double), 0)"
-
-    left = first_amount("substring_index(salary_formatted, '-', 1)", _DOLLAR_AMOUNT)
-    right = first_amount("substring_index(salary_formatted, '-', -1)", _ANY_AMOUNT)
+    only = _first_amount("salary_formatted", rules.amount_pattern)
+    left = _first_amount("substring_index(salary_formatted, '-', 1)", _DOLLAR_AMOUNT)
+    right = _first_amount("substring_index(salary_formatted, '-', -1)", _ANY_AMOUNT)
     every = f"regexp_extract_all(salary_formatted, r'{rules.amount_pattern}', 1)"
-    amounts = f"""CASE _hyphens
-        WHEN 0 THEN array_repeat({first_amount("salary_formatted", rules.amount_pattern)}, 2)
-        WHEN 1 THEN transform(array({left}, {right}), a -> if(a < 20, 0, a))
-        ELSE filter(cast({every} AS array<double>), a -> a > 20) END"""
-    later = "slice(_amounts, i + 2, size(_amounts))"
-    partner = f"get(filter({later}, b -> a < 2 * b AND b < 2 * a), 0)"
-    pairs = f"filter(transform(_amounts, (a, i) -> array(a, {partner})), p -> p[1] IS NOT NULL)"
-    bounds = f"if(_hyphens < 2, _amounts, coalesce(try_element_at({pairs}, -1), array(0D, 0D)))"
+    amounts = f"""
+        CASE _hyphens
+            WHEN 0 THEN array_repeat({only}, 2)
+            WHEN 1 THEN transform(array({left}, {right}), amount -> if(amount < 20, 0, amount))
+            ELSE filter(cast({every} AS array<double>), amount -> amount > 20)
+        END"""
+    bounds = f"if(_hyphens < 2, _amounts, coalesce({_last_close_pair('_amounts')}, array(0D, 0D)))"
     return (
         adverts.withColumn("_hyphens", F.expr("size(split(salary_formatted, '-', 3)) - 1"))
         .withColumn("_amounts", F.expr(amounts))
@@ -233,6 +229,18 @@ def extract_salary_bounds(adverts: DataFrame, rules: PayRules = STANDARD) -> Dat
     )
 
 
+def _first_amount(text: str, pattern: str) -> str:
+    return f"coalesce(try_cast(regexp_extract({text}, r'{pattern}', 1) AS double), 0)"
+
+
+def _last_close_pair(amounts: str) -> str:
+    """The last amount that has a later one within a factor of two, and the first such partner."""
+    later = f"slice({amounts}, place + 2, size({amounts}))"
+    partner = f"get(filter({later}, other -> amount < 2 * other AND other < 2 * amount), 0)"
+    pairs = f"transform({amounts}, (amount, place) -> array(amount, {partner}))"
+    return f"try_element_at(filter({pairs}, pair -> pair[1] IS NOT NULL), -1)"
+
+
 def infer_pay_period(adverts: DataFrame, rules: PayRules = STANDARD) -> DataFrame:
     """Add the `pay_period` of the bounds and the `multiplier` that makes them annual."""
     return _with_period(adverts, rules).drop("_typical")

@@ -12,10 +12,10 @@ BROADCAST_BYTE_LIMIT = 64 * 2**20
 LARGE_TABLE_BYTES = 2**30
 
 _FILE_BYTES = 256 * 2**20
-
-# Spark gives a task at least this much of a file, which is seconds of work once it is decompressed
-# and parsed; a sixteenth of it is still worth a task of its own.
+_ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+# This much compressed text takes long enough to parse to be worth a task of its own.
 _PARSING_TASK_BYTES = 2**18
 
 
@@ -25,15 +25,21 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Before costly work on each row, share out an input that is too small to occupy all cores.
+    """Before costly work on each row, share out an input that would leave most cores idle.
 
-    Any larger input is left where it is read.
+    A task reads whole row groups, so this happens to inputs that have few. Any input with enough
+    bytes for a row group per core is left where it is read.
     """
     if rows.isStreaming:
         return rows
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSING_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = 1 + size // _SMALLEST_SPLIT_BYTES
+    if busy_tasks > tasks / 2:
+        busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if busy_tasks <= tasks / 2 else rows
 
 
 def writing_tasks(rows: DataFrame) -> int:

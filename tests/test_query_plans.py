@@ -90,9 +90,14 @@ def test_a_large_table_is_narrowed_before_the_shuffle(spark, odd_folder, explain
     assert "Broadcast" not in plan and "GreaterThanOrEqual(job_id,10)" in plan
 
 
-def test_large_inputs_are_not_spread(spark):
-    large = spark.range(10**12)
-    assert sizing.spread_if_small(large) is large
+@pytest.mark.parametrize(
+    ("size", "partitions", "spread"),
+    [(100, 1, False), (2**17, 1, True), (2**24, 1, True), (2**24, 512, False), (2**40, 1, False)],
+)
+def test_only_inputs_that_leave_cores_idle_are_spread(spark, size, partitions, spread):
+    rows = spark.range(size, numPartitions=partitions)
+    several_cores = spark.sparkContext.defaultParallelism > 1
+    assert (sizing.spread_if_small(rows) is not rows) == (spread and several_cores)
 
 
 def test_a_cluster_must_name_its_shared_folder():
