@@ -63,7 +63,7 @@ def slug(text: ColumnOrName) -> Column:
 
 def digits_as_long(text: ColumnOrName) -> Column:
     """The number that a text of 1 to 18 digits spells; null for any other text."""
-    return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
+    return F.regexp_substr(text, F.lit(r"\A[0-9]{1,18}\z")).cast("bigint")
 
 
 def displayed_count(text: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from advertmill.functions.documents import opening_character, url_parameter
 from advertmill.functions.leaves import leaf_counts, leaf_values
 from advertmill.operators.columns import compute_once
 from advertmill.operators.responses import IS_API, IS_OK
-from advertmill.operators.sizing import broadcast_if_small
+from advertmill.operators.sizing import broadcast_if_small, spread_if_small
 from advertmill.scratch import checkpoint
 
 
@@ -19,7 +19,8 @@ def profile_payload_fields(responses: DataFrame) -> DataFrame:
     `leaves` counts a field's values, `null_leaves` its nulls and `bodies` the answers that have
     it, out of the `kind_bodies` readable answers of that kind.
     """
-    answers = compute_once(responses.where(f"{IS_API} AND {IS_OK}"), fields=leaf_counts("body"))
+    answers = spread_if_small(responses.where(f"{IS_API} AND {IS_OK}"))
+    answers = compute_once(answers, fields=leaf_counts("body"))
     readable = answers.where("fields IS NOT NULL").select("seq", "kind", "fields").distinct()
     # The appended null becomes a row without a path, which counts the answer itself.
     counts = checkpoint(

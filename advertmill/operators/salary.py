@@ -230,7 +230,8 @@ def extract_salary_bounds(adverts: DataFrame, rules: PayRules = STANDARD) -> Dat
 
 
 def _first_amount(text: str, pattern: str) -> str:
-    return f"coalesce(try_cast(regexp_extract({text}, r'{pattern}', 1) AS double), 0)"
+    """A leading zero makes no match read as 0; a cast that fails would cost far more."""
+    return f"double(concat('0', regexp_extract({text}, r'{pattern}', 1)))"
 
 
 def _last_close_pair(amounts: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from advertmill.operators import enrich
 from advertmill.operators.salary import STANDARD, PayRules
-from advertmill.operators.sizing import narrow_to_keys
+from advertmill.operators.sizing import narrow_to_keys, spread_if_small
 from advertmill.operators.tagging import Dictionaries
 from advertmill.scratch import checkpoint
 from advertmill.sources.rejects import Rejects
@@ -29,7 +29,8 @@ def process_full(
 def unprocessed_jobs(jobs: DataFrame, descriptions: DataFrame, processed: Table) -> DataFrame:
     """The described adverts that the processed table lacks, with their descriptions."""
     pending = processed.lacking(jobs)
-    return enrich.join_descriptions(pending, narrow_to_keys(descriptions, pending, ["job_id"]))
+    texts = narrow_to_keys(descriptions, pending, ["job_id"])
+    return enrich.join_descriptions(pending, spread_if_small(texts))
 
 
 def process_incremental(

@@ -11,7 +11,7 @@ from advertmill.sources.files import read_input
 
 
 def _pay_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "jobs").select("job_id", "job_salary")
+    return spread_if_small(read_input(spark, data_dir, "jobs")).select("job_id", "job_salary")
 
 
 def _pay_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertmill.operators import enrich
 from advertmill.operators.salary import normalize_salaries
+from advertmill.operators.sizing import spread_if_small
 from advertmill.operators.tagging import STANDARD_COLUMNS, Dictionaries
 from advertmill.scratch import new_work_folder
 from advertmill.sources.files import read_input
@@ -31,7 +32,7 @@ def new_store(spark: SparkSession, data_dir: str) -> Store:
 def described_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the processed table without its tags and pay."""
     described = read_input(spark, data_dir, "jobs_descriptions").select("job_id")
-    jobs = read_input(spark, data_dir, "jobs")
+    jobs = spread_if_small(read_input(spark, data_dir, "jobs"))
     return enrich.clean_labels(enrich.join_descriptions(jobs, described))
 
 
