@@ -44,6 +44,8 @@ OPTIONS = {
     "landing_path": {"help": "folder in which Parquet files arrive"},
     "progress_path": {"help": "folder in which this stream saves its progress"},
     "interval": {"help": "keep running with this pause, such as '5 minutes'"},
+    "lateness": {"help": "ignore responses that are later than this, such as '14 days'"},
+    "open_weeks": {"help": "ignore adverts for weeks before this many newest ones", "type": int},
     "batch_size": {"help": "work on a sample of this many adverts", "type": int},
     "seed": {"help": "seed of that sample", "type": int},
     "limit": {"help": "rows per panel", "type": int},
@@ -220,10 +222,10 @@ def stream_api_jobs(store, landing_path, progress_path, interval=None):
     streams.stream_api_jobs(feed, store.jobs, store.rejects).awaitTermination()
 
 
-def stream_trend_snapshots(store, landing_path, progress_path, interval=None):
+def stream_trend_snapshots(store, landing_path, progress_path, interval=None, lateness=None):
     """Keep the trend table current as related-search answers arrive."""
     feed = Feed(store.spark, landing_path, progress_path, interval)
-    streams.stream_trend_snapshots(feed, store.trends).awaitTermination()
+    streams.stream_trend_snapshots(feed, store.trends, lateness).awaitTermination()
 
 
 def stream_process_jobs(store, dictionaries, landing_path, progress_path, interval=None):
@@ -233,10 +235,13 @@ def stream_process_jobs(store, dictionaries, landing_path, progress_path, interv
     running.awaitTermination()
 
 
-def stream_skill_demand(store, dictionaries, landing_path, progress_path, interval=None):
+def stream_skill_demand(
+    store, dictionaries, landing_path, progress_path, interval=None, open_weeks=None
+):
     """Keep weekly skill counts current as raw adverts arrive."""
     feed = Feed(store.spark, landing_path, progress_path, interval)
-    streams.stream_skill_demand(feed, dictionaries, store.weekly_demand).awaitTermination()
+    running = streams.stream_skill_demand(feed, dictionaries, store.weekly_demand, open_weeks)
+    running.awaitTermination()
 
 
 COMMANDS = (

@@ -62,28 +62,43 @@ def stream_trend_snapshots(
     bounds that state at the price of ignoring responses that are later still.
     """
     items = parse_related_items(feed.read(schemas.RESPONSES)).where("problem IS NULL")
-    # Midnight UTC stands for the wall-clock day, whatever the session's time zone.
-    items = items.withColumn("day", F.expr("timestamp_seconds(86400L * unix_date(search_date))"))
-    if allowed_lateness:
-        items = items.withWatermark("day", allowed_lateness)
+    items = _with_event_day(items, "search_date", allowed_lateness)
     latest = items.groupBy(F.window("day", "1 day"), *trends.keys).agg(
         F.max_by("total_jobs", F.struct("seq", "pos")).alias("total_jobs")
     )
     return feed.follow(latest, trends.upsert, output_mode="update")
 
 
-def stream_skill_demand(feed: Feed, dictionaries: Dictionaries, weekly: Table) -> StreamingQuery:
-    """Keep the exact number of different adverts per week and skill, in any order of arrival."""
+def stream_skill_demand(
+    feed: Feed, dictionaries: Dictionaries, weekly: Table, open_weeks: int | None = None
+) -> StreamingQuery:
+    """Keep the exact number of different adverts per week and skill, in any order of arrival.
+
+    The state remembers every counted advert. `open_weeks` bounds it to that many newest weeks, at
+    the price of ignoring rows that arrive later for an older one.
+    """
     adverts = feed.read(schemas.RAW_ADVERTS).where("job_id IS NOT NULL")
-    mention = ["week_start", "label", "job_id"]
     mentions = explode_labels(adverts, dictionaries, SKILL).select(
         week_start("search_date").alias("week_start"),
         "label",
         "job_id",
         F.pmod(F.xxhash64("seq"), F.lit(_SALT_VALUES)).alias("salt"),
     )
+    lateness = f"{7 * open_weeks - 1} days" if open_weeks else None
+    group = ["day", "week_start", "label"]
     # Streaming de-duplication has no map-side step, so a salted one first thins out an advert
     # that was saved very many times.
-    different = mentions.dropDuplicates([*mention, "salt"]).dropDuplicates(mention)
-    counts = different.groupBy("week_start", "label").agg(F.count("*").alias("adverts"))
+    counts = (
+        _with_event_day(mentions, "week_start", lateness)
+        .dropDuplicates([*group, "job_id", "salt"])
+        .dropDuplicates([*group, "job_id"])
+        .groupBy(*group)
+        .agg(F.count("*").alias("adverts"))
+    )
     return feed.follow(counts, weekly.upsert, output_mode="update")
+
+
+def _with_event_day(rows: DataFrame, date: str, allowed_lateness: str | None) -> DataFrame:
+    """Add `day`, midnight UTC of a date in any session time zone, with a watermark if asked."""
+    rows = rows.withColumn("day", F.expr(f"timestamp_seconds(86400L * unix_date({date}))"))
+    return rows.withWatermark("day", allowed_lateness) if allowed_lateness else rows

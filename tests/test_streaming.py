@@ -106,17 +106,28 @@ def test_allowed_lateness_ignores_only_what_is_later(spark, feed, store):
     assert_same_rows(totals, [(30,), (25,)])
 
 
-def test_weekly_demand_counts_each_advert_once_a_week(spark, feed, store, dictionaries):
-    def adverts(*rows):
-        return frame(
-            spark,
-            schemas.RAW_ADVERTS,
-            (
-                {"seq": s, "job_id": i, "search_date": NOON + timedelta(d), "job_description": text}
-                for s, i, d, text in rows
-            ),
-        )
+@pytest.fixture
+def adverts(spark):
+    """Builds raw adverts from (seq, job_id, days after Monday noon, description)."""
+    columns = ("seq", "job_id", "search_date", "job_description")
+
+    def build(*rows):
+        dated = ((seq, job_id, NOON + timedelta(days), text) for seq, job_id, days, text in rows)
+        return frame(spark, schemas.RAW_ADVERTS, (dict(zip(columns, row)) for row in dated))
+
+    return build
+
+
+def test_only_the_open_weeks_take_late_adverts(feed, store, dictionaries, adverts):
+    for seq, days in enumerate([14, 7, 0]):
+        land(feed, adverts((seq, seq, days, "gridwise")))
+        running = jobs.stream_skill_demand(feed, dictionaries, store.weekly_demand, open_weeks=2)
+        running.awaitTermination()
+    weeks = store.weekly_demand.read().select("week_start")
+    assert_same_rows(weeks, [(NOON.date() + timedelta(days),) for days in (7, 14)])
+
 
+def test_weekly_demand_counts_each_advert_once_a_week(feed, store, dictionaries, adverts):
     run_with_mishaps(
         feed,
         lambda: jobs.stream_skill_demand(feed, dictionaries, store.weekly_demand),
