@@ -1,29 +1,29 @@
 """Strict reading of JSON documents whose fields cannot be trusted to keep their types.
 
-Documents are parsed as variants rather than with `from_json`, which accepts text that is not JSON
-and gives up a whole array when one of its items has an unexpected shape.
+`from_json` alone accepts text that is not JSON, and gives up a whole array when one item has an
+unexpected shape. So a document is validated first, and its arrays are read as lists of JSON texts
+that are then parsed one by one. Text is never read through a variant: Spark decodes those in the
+JVM's default charset, which garbles accents on a machine without a UTF-8 locale.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from advertmill.functions import ColumnOrName
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the parsed document"
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """The variant of a text that is exactly one valid JSON value; null for any other text."""
+def is_document(text: ColumnOrName, openers: str = "{[") -> Column:
+    """Whether a text is exactly one valid JSON value that starts with one of `openers`."""
     # Spark ignores whatever follows the first value, so the text is parsed as the first of two
     # items of an array: anything after the value then breaks the array or lengthens it.
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    items = read_as(F.try_parse_json(wrapped), "array<variant>")
-    return F.get(F.transform(F.array(items), _item_before_end_mark), 0)
-
-
-def _item_before_end_mark(items: Column) -> Column:
-    intact = (F.array_size(items) == 2) & (read_as(F.get(items, 1), "string") == _END_MARK)
-    return F.when(intact, F.get(items, 0))
+    after_first = F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2)
+    return opening_character(text).isin(*openers) & after_first.eqNullSafe(F.lit([_END_MARK]))
 
 
 def opening_character(text: ColumnOrName) -> Column:
@@ -31,19 +31,24 @@ def opening_character(text: ColumnOrName) -> Column:
     return F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
 
 
-def read_as(document: ColumnOrName, schema: str, path: str = "$") -> Column:
-    """The part of a document at `path` in a declared schema; each field that misfits is null."""
-    return F.try_variant_get(document, path, schema)
-
+def read_as(document: ColumnOrName, schema: str, path: str = "") -> Column:
+    """The part of a valid document at a dotted `path`, which may start with an array index.
 
-def scalar_text(value: ColumnOrName) -> Column:
-    """A variant's value as text; null for an object or an array."""
-    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), read_as(value, "string"))
-
-
-def whole_number(value: ColumnOrName, data_type: str = "bigint") -> Column:
-    """A variant's value if it is a whole JSON number; null for strings, fractions and the rest."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", read_as(value, data_type))
+    Each field that does not fit the declared schema is null. Anything fits a string, as its text;
+    only a whole JSON number fits an integer.
+    """
+    keys = path.split(".") if path else []
+    while keys and keys[0].isdigit():
+        document = F.get(F.from_json(document, "array<string>"), int(keys.pop(0)))
+    for key in reversed(keys):
+        schema = f"struct<`{key}`: {schema}>"
+    return reduce(lambda value, key: value[key], keys, F.from_json(document, schema))
+
+
+def scalar_text(document: ColumnOrName, path: str) -> Column:
+    """The value at a path as text; null for an object or an array."""
+    shape = F.schema_of_variant(read_as(document, "variant", path))
+    return F.when(~shape.rlike("^(OBJECT|ARRAY)"), read_as(document, "string", path))
 
 
 def url_parameter(url: ColumnOrName, name: str) -> Column:

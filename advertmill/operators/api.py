@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from advertmill import schemas
 from advertmill.functions.dates import leading_iso_date
-from advertmill.functions.documents import read_as, scalar_text, whole_number
+from advertmill.functions.documents import read_as, scalar_text
 from advertmill.functions.text import digits_as_long
 from advertmill.operators.columns import compute_once, leaf_columns, with_text_leaves
 from advertmill.operators.responses import (
@@ -33,10 +33,10 @@ SEARCH_ITEM = """struct<
     advertiser: struct<description: string>, classification: struct<description: string>,
     subClassification: struct<description: string>, jobLocation: struct<countryCode: string>>"""
 SEARCH_METADATA = """struct<
-    totalCount: variant, totalPages: variant, data: array<struct<id: string>>,
-    solMetadata: struct<pageNumber: variant, totalJobCount: variant>>"""
-RELATED_ITEM = "struct<keywords: variant, totalJobs: variant>"
-REVIEW = "struct<node: struct<text: struct<full: variant>, rating: variant>>"
+    totalCount: bigint, totalPages: bigint, data: array<string>,
+    solMetadata: struct<pageNumber: bigint, totalJobCount: bigint>>"""
+RELATED_ITEM = "struct<keywords: string, totalJobs: bigint>"
+REVIEW = "struct<node: struct<text: struct<full: string>, rating: int>>"
 CAMPAIGN = """struct<
     id: bigint, title: string, employer: struct<name: string, office: struct<city: string>>,
     dates: struct<opens: string, closes: string>, disciplines: array<string>, remote: boolean>"""
@@ -59,28 +59,29 @@ SEARCH_ITEM_PATHS = {
 
 
 def _listed_items(responses: DataFrame, path: str, item_schema: str) -> DataFrame:
-    """One row per `item` of the array at `path`, with its `pos` and the array's `item_count`.
+    """One row per `item` of the array at `path`, with its `item_json`, `pos` and `item_count`.
 
     A response without such an array gives one row that has a `problem` and no `pos`.
     """
     parsed = with_documents(responses, _document="body")
-    parsed = compute_once(parsed, _items=read_as("_document", f"array<{item_schema}>", path))
+    parsed = compute_once(parsed, _items=read_as("_document", "array<string>", path))
     problem = F.coalesce(
         fetch_problem(),
         problem_if_null("_document", "bad_json"),
         problem_if_null("_items", "other_shape"),
     )
-    return (
+    usable_items = F.when(F.isnull("problem"), F.col("_items"))
+    items = (
         parsed.withColumns({"problem": problem, "item_count": F.array_size("_items")})
-        .selectExpr("*", "posexplode_outer(if(problem IS NULL, _items, NULL)) AS (_index, item)")
+        .select("*", F.posexplode_outer(usable_items).alias("_index", "item_json"))
         .where("_index IS NOT NULL OR problem IS NOT NULL")
-        .withColumn("pos", F.expr("_index + 1"))
     )
+    return compute_once(items, item=read_as("item_json", item_schema), pos=F.expr("_index + 1"))
 
 
 def parse_search_items(responses: DataFrame) -> DataFrame:
     """The adverts that search answers list, with `seq`, `pos`, `url` and `problem`."""
-    items = _listed_items(of_kind(responses, SEARCH_API), "$.data", SEARCH_ITEM)
+    items = _listed_items(of_kind(responses, SEARCH_API), "data", SEARCH_ITEM)
     adverts = items.withColumns(
         {
             **{name: F.expr(f"item.{path}") for name, path in SEARCH_ITEM_PATHS.items()},
@@ -106,15 +107,15 @@ def advert_sightings(responses: DataFrame, *columns: str) -> DataFrame:
 
 def parse_related_items(responses: DataFrame) -> DataFrame:
     """The vacancy counts that related-search answers list, with the `searched` term."""
-    items = _listed_items(of_kind(responses, RELATED_API), "$.relatedSearches", RELATED_ITEM)
-    return items.where("item IS NOT NULL OR problem IS NOT NULL").select(
+    items = _listed_items(of_kind(responses, RELATED_API), "relatedSearches", RELATED_ITEM)
+    return items.where("startswith(item_json, '{') OR problem IS NOT NULL").select(
         "seq",
         "pos",
         F.col("search_keywords").alias("searched"),
-        scalar_text("item.keywords").alias("keywords"),
+        scalar_text("item_json", "keywords").alias("keywords"),
         "search_location",
         F.to_date("fetched_at").alias("search_date"),
-        whole_number("item.totalJobs").alias("total_jobs"),
+        F.col("item.totalJobs").alias("total_jobs"),
         "url",
         "problem",
     )
@@ -127,17 +128,17 @@ def flatten_related_searches(responses: DataFrame) -> DataFrame:
 
 def parse_page_metadata(responses: DataFrame) -> DataFrame:
     """The paging figures of every search request; they are null where it is not `readable`."""
-    answer = F.expr(f"if({IS_OK}, body, NULL)")
-    parsed = with_documents(of_kind(responses, SEARCH_API), "{", _document=answer)
-    return parsed.withColumn("_page", read_as("_document", SEARCH_METADATA)).select(
+    answers = of_kind(responses, SEARCH_API).withColumn("body", F.expr(f"if({IS_OK}, body, NULL)"))
+    parsed = with_documents(answers, "{", _document="body")
+    return compute_once(parsed, _page=read_as("_document", SEARCH_METADATA)).select(
         "seq",
         "search_keywords",
         "search_location",
         F.to_date("fetched_at").alias("search_date"),
-        whole_number("_page.solMetadata.pageNumber").alias("page_number"),
-        whole_number("_page.totalPages").alias("total_pages"),
-        whole_number("_page.totalCount").alias("total_count"),
-        whole_number("_page.solMetadata.totalJobCount").alias("total_job_count"),
+        F.col("_page.solMetadata.pageNumber").alias("page_number"),
+        F.col("_page.totalPages").alias("total_pages"),
+        F.col("_page.totalCount").alias("total_count"),
+        F.col("_page.solMetadata.totalJobCount").alias("total_job_count"),
         F.array_size("_page.data").alias("listed"),
         F.isnotnull("_document").alias("readable"),
     )
@@ -150,15 +151,15 @@ def flatten_page_metadata(responses: DataFrame) -> DataFrame:
 
 def flatten_reviews(responses: DataFrame) -> DataFrame:
     """One row per business review, with the number of reviews in its answer."""
-    path = "$[0].data.business.reviews.edges"
+    path = "0.data.business.reviews.edges"
     reviews = _listed_items(ok_responses(responses, REVIEWS_API), path, REVIEW)
     return (
         reviews.where("problem IS NULL")
         .select(
             "seq",
             "pos",
-            scalar_text("item.node.text.full").alias("review_text"),
-            whole_number("item.node.rating", "int").alias("rating"),
+            scalar_text("item_json", "node.text.full").alias("review_text"),
+            "item.node.rating",
             F.col("item_count").alias("review_count"),
         )
         .distinct()
@@ -168,8 +169,8 @@ def flatten_reviews(responses: DataFrame) -> DataFrame:
 def flatten_records(responses: DataFrame, kind: str, path: str, record_schema: str) -> DataFrame:
     """One row per record of the JSON array at `path`, with one column per leaf of its schema.
 
-    `record_schema` is a struct type in DDL. Nested names are joined by underscores, and lists of
-    strings by ':'. A value that does not fit its type, such as 1.5 for an id, is null.
+    `path` is dotted, as in '0.campaigns', and `record_schema` is in DDL. Nested names are joined by
+    underscores, and lists of strings by ':'. A value that does not fit its type is null.
     """
     schema = StructType.fromDDL(record_schema)
     as_text = f"struct<{with_text_leaves(schema).toDDL()}>"
@@ -180,4 +181,4 @@ def flatten_records(responses: DataFrame, kind: str, path: str, record_schema: s
 
 def flatten_campaigns(responses: DataFrame) -> DataFrame:
     """One row per graduate campaign."""
-    return flatten_records(responses, CAMPAIGNS_API, "$[0].campaigns", CAMPAIGN)
+    return flatten_records(responses, CAMPAIGNS_API, "0.campaigns", CAMPAIGN)

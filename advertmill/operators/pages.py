@@ -74,6 +74,7 @@ STATE_ATTRIBUTES = {
     "job_sub_classification": "jobSubClassification",
     "job_salary": "jobSalary",
 }
+HIT_COUNT_KEYS = ("jobsCount", "searchTotalCount")
 
 _SEARCH = ("search_keywords", "search_location", "fetched_at")
 
@@ -100,12 +101,12 @@ def extract_embedded_state(responses: DataFrame) -> DataFrame:
         .select("seq", markers, "kind", "_lines")
         .withColumn("state_json", state_json("_lines", F.col("marker")))
     )
-    parsed = with_documents(states, "{", _state="state_json")
-    return parsed.where("_state IS NOT NULL").drop("_lines", "_state").distinct()
+    valid = with_documents(states, "{", state_json="state_json")
+    return valid.where("state_json IS NOT NULL").drop("_lines").distinct()
 
 
 def _with_states(pages: DataFrame, **markers: str) -> DataFrame:
-    """Add the state that each marker names, as a variant; null if it is missing or broken."""
+    """Add the state that each marker names, as JSON; null if it is missing or broken."""
     texts = {name: state_json("_lines", marker) for name, marker in markers.items()}
     pages = pages.withColumn("_lines", state_lines()).withColumns(texts)
     return with_documents(pages, "{", **{name: name for name in markers})
@@ -157,11 +158,9 @@ def extract_job_links(responses: DataFrame, site_url: str) -> DataFrame:
 def parse_search_hits(responses: DataFrame) -> DataFrame:
     """The ids in the state of results pages; a failed page gives one row without an id."""
     pages = _with_states(of_kind(responses, SEARCH_PAGE), _page=PAGE_STATE, _results=RESULTS_STATE)
-    total = F.coalesce(
-        read_as("_page", "string", "$.jobsCount"), read_as("_page", "string", "$.searchTotalCount")
-    )
+    total = F.coalesce(*(read_as("_page", "string", key) for key in HIT_COUNT_KEYS))
     problem = F.coalesce(fetch_problem(), problem_if_null("_results", "no_state"))
-    ids = F.when(F.isnull("problem"), read_as("_results", "array<string>", "$.results.jobIds"))
+    ids = F.when(F.isnull("problem"), read_as("_results", "array<string>", "results.jobIds"))
     return (
         pages.withColumns({"total_hits": digits_as_long(total), "problem": problem})
         .select("*", F.posexplode_outer(ids).alias("_index", "_id"))
@@ -227,11 +226,15 @@ def extract_raw_descriptions(responses: DataFrame) -> DataFrame:
 
 def parse_job_records(responses: DataFrame) -> DataFrame:
     """The full advert on every detail page, in the columns of the raw advert table."""
-    pages = _with_states(of_kind(responses, JOB_PAGE), _page=PAGE_STATE).withColumns(
-        {"_state": read_as("_page", "map<string, string>"), "problem": fetch_problem()}
+    schema = ", ".join(f"{key} string" for key in ("jobId", *STATE_ATTRIBUTES.values()))
+    pages = compute_once(
+        _with_states(of_kind(responses, JOB_PAGE), _page=PAGE_STATE),
+        _state=read_as("_page", schema),
+        _keys=F.json_object_keys("_page"),
+        problem=fetch_problem(),
     )
     attributes = {
-        name: F.expr(f"if(map_contains_key(_state, '{key}'), _state['{key}'], '{UNKNOWN}')")
+        name: F.expr(f"if(array_contains(_keys, '{key}'), _state.{key}, '{UNKNOWN}')")
         for name, key in STATE_ATTRIBUTES.items()
     }
     records = (

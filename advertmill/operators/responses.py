@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.functions import ColumnOrName
-from advertmill.functions.documents import opening_character, parse_document
+from advertmill.functions.documents import is_document
 from advertmill.functions.markup import script_texts
 from advertmill.operators.columns import compute_once
 from advertmill.operators.sizing import spread_if_small
@@ -59,17 +59,10 @@ def problem_if_null(value: ColumnOrName, problem: str) -> Column:
     return F.when(F.isnull(value), problem)
 
 
-def with_documents(rows: DataFrame, openers: str = "{[", **texts: ColumnOrName) -> DataFrame:
-    """Add each text as a variant; null unless it is valid JSON that starts with one of `openers`.
-
-    This lets the session read objects that repeat a key, which JSON allows; the last value counts.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    documents = {
-        name: F.when(opening_character(text).isin(*openers), parse_document(text))
-        for name, text in texts.items()
-    }
-    return compute_once(rows, **documents)
+def with_documents(rows: DataFrame, openers: str = "{[", **texts: str) -> DataFrame:
+    """Add each text column where it is valid JSON that starts with one of `openers`, else null."""
+    valid = {name: F.when(is_document(text, openers), F.col(text)) for name, text in texts.items()}
+    return compute_once(rows, **valid)
 
 
 def state_lines(body: ColumnOrName = "body") -> Column:
@@ -90,11 +83,12 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     The verdict is the first that fits of 'no_answer', 'bad_status', 'empty_body', 'bad_json' (API
     answers), 'no_state' (pages) and 'ok'.
     """
-    landed = spread_if_small(responses).withColumn("_lines", F.when(F.expr(IS_PAGE), state_lines()))
-    landed = landed.withColumn("_state_json", state_json("_lines", PAGE_STATE))
-    landed = with_documents(landed, "{", _state="_state_json")
-    landed = with_documents(landed, _document=F.expr(f"if({IS_API}, body, NULL)"))
-    content = f"""CASE WHEN {IS_API} AND _document IS NULL THEN 'bad_json'
-                       WHEN {IS_PAGE} AND _state IS NULL THEN 'no_state' ELSE 'ok' END"""
-    verdict = F.coalesce(fetch_problem(), F.expr(content)).alias("verdict")
+    state = F.when(F.expr(IS_PAGE), state_json(state_lines(), PAGE_STATE))
+    landed = spread_if_small(responses).withColumn("_state", state)
+    content = (
+        F.when(F.expr(IS_API) & ~is_document("body"), "bad_json")
+        .when(F.expr(IS_PAGE) & ~is_document("_state", "{"), "no_state")
+        .otherwise("ok")
+    )
+    verdict = F.coalesce(fetch_problem(), content).alias("verdict")
     return landed.groupBy("seq", "kind", "url", verdict).agg(F.count("*").alias("copies"))

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Many cluster machines have no UTF-8 locale, and results must not depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     return build_session("advertmill-tests", "local[*]", settings)
 

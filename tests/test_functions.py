@@ -1,6 +1,5 @@
 """Text, date and JSON expressions."""
 
-import json
 import re
 from datetime import date, datetime
 
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from advertmill.functions import dates, documents, text
 from advertmill.functions.leaves import leaf_counts, leaf_values
 from advertmill.operators.columns import coerce_dates, tags_to_arrays, tags_to_strings
-from advertmill.operators.responses import with_documents
 from tests.support import evaluate, frame
 
 
@@ -80,9 +78,18 @@ def test_only_complete_valid_json_is_a_document(spark):
     # Made-up damaged payloads.
     invalid = ["", "7", '{"a":1', '{"a":1} x', "{},{}", "{},1] x", "{'a':1}", '{"a":NaN}', "[1,]"]
     rows = frame(spark, "body string", [(body,) for body in [*valid, *invalid, None]])
-    parsed = with_documents(rows, document="body").where("document IS NOT NULL")
-    found = parsed.select("body", F.to_json("document")).collect()
-    assert {body: json.loads(value) for body, value in found} == {b: json.loads(b) for b in valid}
+    checked = rows.select("body", documents.is_document("body"))
+    assert dict(checked.collect()) == {body: body in valid for body in [*valid, *invalid, None]}
+
+
+def test_a_misfitting_field_spoils_no_other(spark):
+    schema = "a struct<b: string>, n bigint, list array<string>, z string"
+    cases = {
+        '{"a": "text", "n": "7", "list": {"x": [1]}, "z": "é"}': (None, None, None, "é"),
+        '{"a": [{"b": 1}], "n": 7.0, "list": [{"x": 1}], "z": 1}': (None, None, ['{"x":1}'], "1"),
+        '{"a": {"b": true}, "n": 1, "n": 7, "list": ""}': (("true",), 7, None, None),
+    }
+    assert evaluate(spark, lambda c: documents.read_as(c, schema), cases) == list(cases.values())
 
 
 def test_url_parameters_are_decoded_once(spark):
