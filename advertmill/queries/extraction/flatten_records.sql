@@ -5,7 +5,7 @@ WITH records AS (
     FROM json_answers WHERE kind = 'campaigns_api'
 )
 SELECT seq, pos,
-    try_cast(item ->> '$.id' AS BIGINT) AS id,
+    try_cast(regexp_extract(item ->> '$.id', '^-?[0-9]+$') AS BIGINT) AS id,
     item ->> '$.title' AS title,
     item ->> '$.employer.name' AS employer_name,
     item ->> '$.employer.office.city' AS employer_office_city,
