@@ -47,8 +47,9 @@ def catch_up_descriptions(
 ) -> DataFrame:
     """Give adverts without a description that of their last landed page; return the added rows.
 
-    `batch_size` limits the run to a sample of the backlog, drawn by `seed`. With `reprocess_with`,
-    the processed table is brought up to date if anything was found.
+    `batch_size` limits the run to a sample of the backlog. Change `seed` from run to run, or ids
+    without a page are drawn every time. With `reprocess_with`, the processed table is brought up to
+    date if anything was found; should the run stop during that, finish it with `process_store`.
     """
     backlog = description_backlog(store.jobs.read(), store.descriptions.read())
     if batch_size is not None:
