@@ -85,15 +85,15 @@ def search_worklist(
 ) -> DataFrame:
     """One request address per planned title, place and result page.
 
-    A search has as many pages as its latest API answer announced, and at least one.
+    A search has as many pages as its latest API answer announced, and at least one. A title is
+    listed once under each of its families, however often the plan repeats it.
     """
     # Every title is searched in every place. Joining block by block spreads that over the cluster
     # without assuming that either list is small enough to broadcast.
     every_block = F.explode(F.sequence(F.lit(0), F.lit(_TITLE_BLOCKS - 1)))
     own_block = F.pmod(F.hash("family", "title"), F.lit(_TITLE_BLOCKS))
-    searches = titles.withColumn("block", own_block).join(
-        places.withColumn("block", every_block), "block"
-    )
+    planned = titles.select("family", "title").distinct().withColumn("block", own_block)
+    searches = planned.join(places.withColumn("block", every_block), "block")
     announced = (
         parse_page_metadata(responses)
         .where("total_pages IS NOT NULL")

@@ -249,7 +249,7 @@ def write_odd_tables(folder) -> str:
         "responses": landed,
         "csv_files": _exports(),
         "dictionaries": DICTIONARY_ENTRIES,
-        "search_titles": [("Data", "Data Engineer"), ("Other", "Data Engineer"), ("Other", "A/B ")],
+        "search_titles": [*((family, "Data Engineer") for family in "AAB"), ("B", "A/B ")],
         "search_places": [("Saint Ébrine",), ("Tollmere",)],
         "pages": [(page_id, None, html) for page_id, html in enumerate(web_pages)],
     }
