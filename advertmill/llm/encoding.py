@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from advertmill.llm.arrays import Ragged
 from advertmill.llm.batches import whole_text, with_results
-from advertmill.llm.vocabulary import TOKENIZER_SLICE_SIZE, Vocabulary, load_vocabulary
+from advertmill.llm.vocabulary import (
+    LONG_WORD_BYTES,
+    TOKENIZER_SLICE_SIZE,
+    Vocabulary,
+    load_vocabulary,
+)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -97,9 +102,15 @@ class SpeculativeEncoder:
         return Ragged(choice[pretokens.values], pretokens.offsets).substitute(either)
 
     def propose(self, words: Ragged) -> Ragged:
-        """Cover each word from the left with the longest tokens that match."""
+        """Cover each word from the left with the longest tokens that match.
+
+        A very long word is covered in stretches, side by side; verifying also tests their seams.
+        """
         tokens = np.full(len(words.values), -1, np.int32)
-        starts, ends = words.offsets[:-1], words.offsets[1:]
+        seams = np.arange(0, len(tokens), LONG_WORD_BYTES)
+        seams = seams[words.lengths[words.owners[seams]] > LONG_WORD_BYTES]
+        bounds = np.sort(np.append(words.offsets, seams))
+        starts, ends = bounds[:-1], bounds[1:]
         while (unfinished := starts < ends).any():
             starts, ends = starts[unfinished], ends[unfinished]
             tokens[starts], lengths = self._longest_matches(words.values, starts, ends)

@@ -7,7 +7,6 @@ evaluated as array operations over a whole batch instead of as a regular express
 import re
 import sys
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +138,6 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-@cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode tables of the tokenizers library itself."""
     points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), np.s_[0xD800:0xE000])

@@ -18,11 +18,12 @@ from advertmill.llm.pretokens import PreTokenizer
 TOKENIZER_SLICE_SIZE = 2**23
 
 # Words are merged side by side, one merge per pass, unless they would need very many passes.
-_LONG_WORD_BYTES = 128
+LONG_WORD_BYTES = 128
 
 # Tokenizer files spell these bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), start=0x100))
+_STAND_INS = {byte: letter for letter, byte in _UNPRINTABLE.items()}
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
@@ -108,7 +109,7 @@ class Vocabulary:
 
     def merge(self, words: Ragged) -> Ragged:
         """The tokens of each word: merge its lowest-ranked, leftmost pair until none is left."""
-        symbols, long = words.values.copy(), words.lengths > _LONG_WORD_BYTES
+        symbols, long = words.values.copy(), words.lengths > LONG_WORD_BYTES
         for row in np.flatnonzero(long):
             symbols[words.offsets[row] : words.offsets[row + 1]] = self._merge_long(words[row])
         places = np.flatnonzero(~long[words.owners])
@@ -160,5 +161,10 @@ class Vocabulary:
         return Ragged(symbols, raw.offsets)
 
 
+def name_of(word: bytes) -> str:
+    """Bytes in the alphabet in which a tokenizer file names its tokens."""
+    return word.decode("latin-1").translate(_STAND_INS)
+
+
 def _bytes_of(name: str) -> bytes:
     return name.translate(_UNPRINTABLE).encode("latin-1")
