@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from advertmill.llm.arrays import changes
+
 SLICE_SIZE = 2**21
 
 
@@ -54,3 +56,28 @@ def with_results(
     holder = f"results_{uuid.uuid4().hex}"
     results = {name: F.col(holder)[name] for name in result_type.names}
     return rows.withColumn(holder, function(source)).withColumns(results).drop(holder)
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply `compute` to the sorted rows of each value of an integer `key`, which must be few.
+
+    Unlike `applyInArrow`, this moves many small groups to Python and back in one batch.
+    """
+
+    def compute_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            starts = np.flatnonzero(changes(batch[key].to_numpy())).tolist()
+            if len(starts) > 1:
+                yield pa.concat_batches([compute(batch[a:b]) for a, b in pairwise(starts)])
+            unfinished = [batch[starts[-1] :]]
+        yield from map(compute, unfinished)
+
+    return rows.repartition(key).sortWithinPartitions(key, order).mapInArrow(compute_groups, schema)
