@@ -93,8 +93,8 @@ def cut(texts: Ragged, starts: np.ndarray, kept: np.ndarray | None = None) -> Pi
     pieces, begins = Ragged(texts.values, bounds).to_strings(), bounds[:-1]
     if kept is not None:
         pieces, begins = pieces.filter(kept[begins]), begins[kept[begins]]
-    encoded = pieces.dictionary_encode()
-    return Pieces(encoded.indices.to_numpy(), begins.searchsorted(texts.offsets), encoded.dictionary)
+    encoded, offsets = pieces.dictionary_encode(), begins.searchsorted(texts.offsets)
+    return Pieces(encoded.indices.to_numpy(), offsets, encoded.dictionary)
 
 
 def changes(values: np.ndarray) -> np.ndarray:

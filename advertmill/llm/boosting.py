@@ -5,6 +5,7 @@ histogram of gradients. Every tree is complete and stored in heap order, so a fo
 arrays, and all rows descend all trees together, one array step per level.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,11 +63,12 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     for tree in range(boosting.trees):
         predicted = _sigmoid(log_odds)
         gradients, hessians = labels - predicted, predicted * (1 - predicted)
-        offered = random.permutation(len(edges))[: max(1, round(boosting.feature_share * len(edges)))]
+        offered = random.permutation(len(edges))[: math.ceil(boosting.feature_share * len(edges))]
         nodes = np.zeros(len(rows), np.int64)
         for level in range(boosting.depth):
             width = 2**level
-            choice, last_bin = _best_splits(binned[offered], nodes, width, gradients, hessians, boosting)
+            cells = nodes * boosting.bins + binned[offered]
+            choice, last_bin = _best_splits(cells, width, gradients, hessians, boosting)
             feature, places = offered[choice], slice(width - 1, 2 * width - 1)
             forest.features[tree, places] = feature
             forest.thresholds[tree, places] = edges[feature, last_bin]
@@ -85,15 +87,13 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray,
-    nodes: np.ndarray,
-    width: int,
-    gradients: np.ndarray,
-    hessians: np.ndarray,
-    boosting: Boosting,
+    cells: np.ndarray, width: int, gradients: np.ndarray, hessians: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the best feature and the last bin that goes to the left."""
-    cells, size = nodes * boosting.bins + binned, width * boosting.bins
+    """For each of a level's `width` nodes, the best feature and the last bin that goes left.
+
+    `cells` holds, per feature and row, the row's node and bin as one number.
+    """
+    size = width * boosting.bins
 
     def left_and_right(weights: np.ndarray | None) -> np.ndarray:
         histogram = np.array([np.bincount(feature, weights, size) for feature in cells])

@@ -9,6 +9,7 @@ repeated until the chance of finding a pair reaches the target.
 """
 
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, count
@@ -47,8 +48,7 @@ class ChosenPaths:
     @property
     def least_agreement(self) -> int:
         """Pairs that agree on fewer places are dismissed; that costs 1% of the allowed misses."""
-        below = accumulate(self._agreement_chances())
-        return next(places for places, chance in enumerate(below) if chance > (1 - self.recall) / 100)
+        return bisect_right(list(accumulate(self._agreement_chances())), (1 - self.recall) / 100)
 
     @property
     def runs(self) -> int:
@@ -62,13 +62,14 @@ class ChosenPaths:
         return next(runs for runs, chance in enumerate(found) if chance >= self.recall)
 
     def buckets(self, sets: DataFrame) -> DataFrame:
-        """For sets (`doc_id`, `size`, `signature`), a row per final bucket of two or more they are in.
+        """For sets (`doc_id`, `size`, `signature`), a row per final bucket that they share.
 
         A bucket has `members` sets with `volume` shingles in all. `bucket` is a hash of who they
         are, so the many paths that gather the same sets name one bucket.
         """
-        roots = F.expr(f"explode(transform(sequence(1, {self.runs}), n -> xxhash64({self.seed}, n)))")
-        growing, final = sets.select("doc_id", "size", "signature", roots.alias("path")), []
+        roots = F.expr(f"transform(sequence(1, {self.runs}), run -> xxhash64({self.seed}, run))")
+        sets = sets.select("doc_id", "size", "signature")
+        growing, final = sets.withColumn("path", F.explode(roots)), []
         for passes_left in reversed(range(self.passes)):
             for _ in range(_SPLITS_PER_PASS):
                 growing = self._split(growing)
@@ -76,7 +77,7 @@ class ChosenPaths:
             crowded = shared.where(F.col("members") > self.small_bucket).select("doc_id", "path")
             if not passes_left or crowded.isEmpty():
                 break
-            signed = crowded.join(sets.select("doc_id", "size", "signature"), "doc_id")
+            signed = crowded.join(sets, "doc_id")
             loose = self._loose_paths(signed)
             if loose.isEmpty():
                 break
@@ -128,7 +129,7 @@ def _token(place: int | str) -> str:
 
 
 def _shared_paths(paths: DataFrame) -> DataFrame:
-    """The (`doc_id`, `path`) rows of the paths that several sets are on, with those paths' sizes."""
+    """The (`doc_id`, `path`) rows of the paths that several sets are on, with their sizes."""
     sizes = paths.groupBy("path").agg(
         F.count("*").alias("members"),
         F.sum("size").alias("volume"),

@@ -62,7 +62,8 @@ class Fingerprinter:
             shifted = (F.shiftrightunsigned(one.bitwiseXOR(other), by) for by in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_word = F.zip_with(left, right, differing_bins)
+        differing = F.aggregate(per_word, F.lit(0), lambda total, count: total + count)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return F.when(F.isnotnull(left) & F.isnotnull(right), F.greatest(estimate, F.lit(0.0)))
 
@@ -86,7 +87,7 @@ class Fingerprinter:
         end_marks = _constant(list(range(step - 1 - 2**63, 2**63, step)), "array<bigint>")
 
         def firsts(ordered: Column) -> Column:
-            return F.filter(ordered, lambda _, place: (place == 0) | _is_odd(F.get(ordered, place - 1)))
+            return F.filter(ordered, lambda _, at: (at == 0) | _is_odd(F.get(ordered, at - 1)))
 
         minima = _let(F.sort_array(F.concat(hashes, end_marks)), firsts)
         return F.transform(minima, lambda minimum: F.when(~_is_odd(minimum), minimum))

@@ -160,10 +160,11 @@ def _declared_roles(blocks: list[Block], elements: list[Element]) -> tuple[list[
 
     named = [element for element in elements if _is_furniture(element) and not is_wrapper(element)]
     in_aside = _covered([element for element in named if not _is_header(element)], len(blocks))
+    in_named = _covered(named, len(blocks))
     # An article's own header is furniture except for its headline.
     furniture = [
         aside or (covered and not (inside and block.tag == "h1"))
-        for block, covered, aside, inside in zip(blocks, _covered(named, len(blocks)), in_aside, headed)
+        for block, covered, aside, inside in zip(blocks, in_named, in_aside, headed)
     ]
     free_share = _shares([0 if bad else amount for amount, bad in zip(prose, furniture)])
     for candidates in articles, filter(_is_main, elements):

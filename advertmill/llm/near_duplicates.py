@@ -43,9 +43,8 @@ def jaccard_join(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketches = _sketch(texts, shingle_words)
-    members = checkpoint_as_table(
-        sketches.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.count("*").alias("n_rows"))
-    )
+    per_id = F.min("digest").alias("digest"), F.count("*").alias("n_rows")
+    members = checkpoint_as_table(sketches.groupBy("doc_id").agg(*per_id))
     originals = checkpoint_as_table(
         members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
@@ -55,14 +54,16 @@ def jaccard_join(
     plausible = checkpoint_as_table(screen(tiles, search.least_agreement))
     wanted = checkpoint_as_table(plausible.select("doc_id").distinct())
     shingles = _shingles(with_ids(texts, wanted).distinct(), shingle_words)
-    links = checkpoint_as_table(verify(plausible.join(shingles, ["doc_id", "digest"]), search.threshold))
+    candidates = plausible.join(shingles, ["doc_id", "digest"])
+    links = checkpoint_as_table(verify(candidates, search.threshold))
 
     classes = connected_components(links.selectExpr("doc_id AS source", "centre AS target"))
     partners = links.groupBy("doc_id").agg(F.sum("linked").alias("linked"))
     duplicated = checkpoint_as_table(
         originals.join(classes.toDF("doc_id", "root").join(partners, "doc_id"), "doc_id", "left")
-        .selectExpr("digest", "nvl(root, doc_id) AS class_id", "copies - 1 + nvl(linked, 0) AS n_links")
+        .withColumn("n_links", F.expr("copies - 1 + nvl(linked, 0)"))
         .where("n_links > 0")
+        .selectExpr("digest", "nvl(root, doc_id) AS class_id", "n_links")
     )
     return attach(members, duplicated, "digest").selectExpr(
         "doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(n_links, 0) AS n_links", "n_rows"

@@ -63,7 +63,8 @@ def pack_documents(
     shards = math.ceil(total / shard_pieces)
     pieces = (
         sizes.withColumn("first", F.expr(f"explode(sequence(1, count, {shard_pieces}))"))
-        .withColumn("copy", F.expr(f"explode(sequence(first, least(count, first + {shard_pieces} - 1)))"))
+        .withColumn("last", F.expr(f"least(count, first + {shard_pieces - 1})"))
+        .withColumn("copy", F.explode(F.sequence("first", "last")))
         .withColumn("token_start", F.expr(f"explode(sequence(0, n_tokens - 1, {longest}))"))
         .selectExpr(
             "doc_id",
@@ -105,4 +106,5 @@ def best_fit(
         loads[number] += size
         if free > size:
             insort(room, (free - size, number))
-    return numbers, offsets, [next(length for length in by_cost if length >= load) for load in loads]
+    downsized = [next(length for length in by_cost if length >= load) for load in loads]
+    return numbers, offsets, downsized

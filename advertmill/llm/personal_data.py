@@ -37,6 +37,10 @@ def _passes_luhn(match: str) -> bool:
     return 14 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
 
 
+def _has_phone_length(match: str) -> bool:
+    return 10 <= len(_digits(match)) <= 15
+
+
 # Each kind's pattern, and the test that a match must pass. The first two patterns also consume a
 # run that leads nowhere, which their test then drops; retrying inside it would take quadratic time.
 _PATTERNS = {
@@ -46,7 +50,7 @@ _PATTERNS = {
     ),
     "ip": (re.compile(r"[0-9]++(?:\.[0-9]++\.[0-9]++\.[0-9]++)?"), _is_address),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _passes_luhn),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match)) <= 15),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _has_phone_length),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 

@@ -12,8 +12,8 @@ from random import Random
 from advertmill.llm.span_features import CAPITALISED_WORDS, PART_WORDS, STREET_ENDINGS, Span
 from advertmill.llm.stop_words import STOP_WORDS
 
-# In a template, <kind:...> marks an entity, {name} is one of `_CHOICES` and {x3} is three characters
-# of one of `_ALPHABETS`.
+# In a template, <kind:...> marks an entity, {name} is one of `_CHOICES` and {x3} is three
+# characters of one of `_ALPHABETS`.
 _ENTITIES = [
     "{title}{stop} <name:{Word}>",
     "{title}{stop} <name:{person}>",
@@ -92,11 +92,16 @@ _CHOICES = {
     "introduction": ["My name is", "Name:", "Dear", "Signed,", "Attn:", "Ich heiße", "Me llamo"],
     "house": ["{n1}", "{n1}{d1}", "{n1}{d2}", "{n1}{d3}"],
     "calling": ["Phone:", "phone", "Tel.", "call", "Call me at", "Fax:", "mobile", "Telefon"],
-    "dialled": ["({d3}) {d3}-{d4}", "{d3}-{d3}-{d4}", "{d3}.{d3}.{d4}", "0{d1} {d2} {d2} {d2} {d2}"],
+    "dialled": ["({d3}) {d3}-{d4}", "{d3}-{d3}-{d4}", "{d3}.{d3}.{d4}", "0{d1} {digit_pairs}"],
+    "digit_pairs": ["{d2} {d2} {d2} {d2}"],
     "digit_groups": ["{d3}-{d4}", "{d10}", "0{d2} {d4} {d4}", "0{d3} {d6}", "{d3} {d3} {d4}"],
     "spelt_at": ["at", "[at]", "(at)", "AT"],
     "spelt_dot": ["dot", "[dot]", "(dot)", "DOT"],
-    "account": ["{A2}{d20}", "{A2}{d2} {d4} {d4} {d4} {d4} {d2}", "{A2}{d2} {A4} {d4} {d4} {d4} {d2}"],
+    "account": [
+        "{A2}{d20}",
+        "{A2}{d2} {d4} {d4} {d4} {d4} {d2}",
+        "{A2}{d2} {A4} {d4} {d4} {d4} {d2}",
+    ],
     "birth": ["born", "born on", "Date of birth:", "DOB:", "DOB", "geboren am", "née le"],
     "year": ["19{d2}", "20{d2}"],
     "day": ["{n1}", "1{d1}"],
@@ -127,7 +132,8 @@ _CHOICES = {
         "{d16}",
         "{d1}.{d2}.{d1}",
     ],
-    "code": ["{A3}-{d4}", "v{d1}.{d1}", "{x7}", "{x40}", "{A20}", "{word}{d1}", "978-{d1}-{d4}-{d4}-{d1}"],
+    "code": ["{A3}-{d4}", "v{d1}.{d1}", "{x7}", "{x40}", "{A20}", "{word}{d1}", "{isbn}"],
+    "isbn": ["978-{d1}-{d4}-{d4}-{d1}"],
     "matched": ["{word}.{d2}@{word}.example", "10.{day}.{day}.1{d2}", "+1 ({d3}) 555-{d4}"],
 }
 _FIELD = re.compile(r"\{(?:(\w)(\d+)|(\w+))\}")

@@ -27,7 +27,7 @@ class SpanModel:
     def find(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
         """The best labelling of each text that leaves its `taken` spans alone."""
         lattice, found = Lattice(texts, taken), [[] for _ in texts]
-        # Dropping a segment loses at most two transitions, so lower scores are in no best labelling.
+        # Dropping a segment loses at most two transitions, so no best labelling has a lower one.
         floor, segments = -2 * self.transitions.max(initial=0), []
         for length, heads, buckets in lattice.candidates():
             scores = self.scores(buckets)
@@ -137,7 +137,7 @@ def _log_product(logs: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def _batches(lattice: Lattice, entities: Sequence[Sequence[Span]], kinds: tuple[str, ...]) -> list:
-    """Per group of passages: candidates' buckets, their cells, their kinds, and the kinds' pairs."""
+    """Per group of passages: candidates' buckets, cells and kinds, and the kinds' pairs."""
     lengths, heads, buckets = zip(*lattice.candidates())
     extents = np.repeat(lengths, [len(some) for some in heads]) - 1
     heads, buckets = np.concatenate(heads), np.concatenate(buckets, axis=1)

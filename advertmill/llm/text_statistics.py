@@ -89,7 +89,8 @@ class TextStatistics:
         }
         per_line = {"line_length": self.n_words, "dup_lines": self.n_dup_lines}
         features = {"n_chars": n_chars, "n_words": self.n_words}
-        for counts, total in (per_character, n_chars), (per_word, self.n_words), (per_line, n_lines):
+        totals = n_chars, self.n_words, n_lines
+        for counts, total in zip((per_character, per_word, per_line), totals):
             features |= {name: count / np.maximum(total, 1) for name, count in counts.items()}
         return features
 
@@ -108,8 +109,9 @@ class TextStatistics:
         """Per text, a number for each line with a word; equal lines have equal numbers."""
         lines = pc.split_pattern(self.texts, "\n")
         flat = lines.flatten()
-        numbers = Ragged.of_lengths(flat.dictionary_encode().indices.to_numpy(), lines.value_lengths())
-        return numbers.where(np.asarray(pc.not_equal(pc.ascii_ltrim_whitespace(flat), "")))
+        numbers = flat.dictionary_encode().indices.to_numpy()
+        has_word = np.asarray(pc.not_equal(pc.ascii_ltrim_whitespace(flat), ""))
+        return Ragged.of_lengths(numbers, lines.value_lengths()).where(has_word)
 
     def _count_characters(self, characters: str) -> np.ndarray:
         wanted = bytes(chr(byte) in characters for byte in range(256))

@@ -23,10 +23,10 @@ _PAIRS_AT_ONCE = 2**14
 def deal_into_tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """A row per set and `tile`, with the columns of `sets`, its `earlier` buckets and its `side`.
 
-    Side 0 is a block that is compared with itself; -1 and 1 are two blocks compared with each other.
+    Side 0 is a block that is compared with itself, and -1 and 1 are two different blocks.
     Larger buckets come earlier, so that the first few settle nearly all pairs of a cluster.
     """
-    blocks = f"greatest(ceil(members / {BLOCK_SETS}), least(members, ceil(volume / {BLOCK_SHINGLES})))"
+    blocks = f"least(members, ceil(greatest(members / {BLOCK_SETS}, volume / {BLOCK_SHINGLES})))"
     entry = F.expr(f"struct(-members AS rank, bucket, {blocks} AS blocks)")
     return (
         buckets.groupBy("doc_id")
@@ -45,7 +45,7 @@ def deal_into_tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def screen(tiles: DataFrame, least_agreement: int) -> DataFrame:
-    """Keep the rows whose `signature` is close to a partner's in their tile, and drop that column."""
+    """Keep the rows whose `signature` is close to a partner's in their tile; drop that column."""
 
     def plausible(tile: pa.RecordBatch) -> pa.RecordBatch:
         left, right, own = _own_pairs(tile)
@@ -76,9 +76,9 @@ def verify(tiles: DataFrame, threshold: float) -> DataFrame:
         copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         partners[left] += linked @ copies[right]
         partners[right] += copies[left] @ linked
-        ids, kept = tile["doc_id"].to_numpy(), partners > 0
-        centres = _centres(ids, linked, left, right)
-        return pa.record_batch({"doc_id": ids[kept], "centre": centres[kept], "linked": partners[kept]})
+        centres = _centres(tile["doc_id"].to_numpy(), linked, left, right)
+        rows = pa.record_batch({"doc_id": tile["doc_id"], "centre": centres, "linked": partners})
+        return rows.filter(partners > 0)
 
     return map_groups(tiles, "tile", "side", links, "doc_id long, centre long, linked long")
 
