@@ -21,7 +21,7 @@ from advertmill.scratch import checkpoint_as_table
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are short (null and empty ones too), repetitive or unlike trusted text."""
+    """Drop documents that are null, empty, short, repetitive or unlike trusted text."""
     weights = learn_log_ratios(spark, data_dir)
     return _keep(docs, lambda texts: apply_quality_rules(texts, weights).where("kept"))
 
