@@ -1,46 +1,73 @@
-"""Suggesting a role for adverts that the board did not file under one."""
+"""Suggesting a role for adverts that the board did not file under one.
+
+The model is a table, so it grows with the data like any other: for each term, the roles that it
+points to and how strongly. Nothing about roles or terms is gathered in one place.
+"""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.models.features import data_split, hash_features, namespaced, text_words, word_pairs
+from advertmill.models.features import data_split, namespaced, text_words, word_pairs
+from advertmill.operators.ranking import top_per_group
+from advertmill.operators.skew import lookup_join
 from advertmill.scratch import checkpoint
 
-# The model holds one weight per role and bucket, so these two bound its size at 32 MB.
-ROLE_LIMIT = 2_048
-WEIGHT_LIMIT = 2**22
-FEATURE_BUCKETS = 2**14
+# A term votes for the roles that it occurs with most. One that is spread over more says little
+# about any of them, and would make scoring cost as much as adverts times roles.
+VOTES_PER_TERM = 3
+TITLE_WEIGHT = 10
+
+# Weights are whole numbers, so that a sum does not depend on the order of its terms.
+_WEIGHT_SCALE = 1_000_000
 
 
 def predict_search_term(described: DataFrame) -> DataFrame:
     """Every described advert's `known_term`, if it has one, and a `predicted_term`.
 
-    The model learns from the words of the description and the words and word pairs of the title in
-    the 'train' rows; the 'test' rows are held out to measure it. A few roles hold most adverts and
-    would swamp plain naive Bayes, so it is the complement form (Rennie et al., 2003). It chooses
-    among the `ROLE_LIMIT` commonest roles. Without 'train' rows the predictions are null.
+    An advert's terms are its title, the title's words and word pairs, and the description's words.
+    The model learns from the 'train' rows; the 'test' rows are held out to measure it. The role
+    with the most votes wins, the larger name in a tie, and the commonest role if no term is known.
+    Without 'train' rows the predictions are null.
     """
-    title_terms = F.concat("title_words", word_pairs("title_words"))
+    whole_title = F.array(F.concat(F.lit("="), F.array_join("title_words", " ")))
+    title_terms = F.concat(whole_title, "title_words", word_pairs("title_words"))
     terms = F.concat(namespaced("title", title_terms), text_words("job_description"))
-    described = described.withColumn("title_words", text_words("job_title"))
-    labelled = described.withColumn("known_term", F.lower("search_keywords")).select(
-        "job_id",
-        data_split("known_term", "unlabelled").alias("data_split"),
-        "known_term",
-        terms.alias("terms"),
+    adverts = checkpoint(
+        described.withColumn("title_words", text_words("job_title"))
+        .withColumn("known_term", F.lower("search_keywords"))
+        .select(
+            "job_id",
+            data_split("known_term", "unlabelled").alias("data_split"),
+            "known_term",
+            F.array_distinct(terms).alias("terms"),
+        )
     )
-    results = ("job_id", "data_split", "known_term")
-    is_train = "data_split = 'train'"
-    counts = labelled.where(is_train).groupBy("known_term").count()
-    commonest = counts.orderBy(F.desc("count"), "known_term").take(ROLE_LIMIT)
-    if not commonest:
-        return labelled.selectExpr(*results, "string(NULL) AS predicted_term")
-    roles = F.lit([row.known_term for row in commonest])
-    buckets = min(FEATURE_BUCKETS, WEIGHT_LIMIT // len(commonest))
-    examples = checkpoint(hash_features(labelled, buckets))
-    label = F.array_position(roles, F.col("known_term")) - 1
-    train = examples.where(is_train).withColumn("label", label).where("label >= 0")
-    model = NaiveBayes(modelType="complement", smoothing=0.1).fit(train)
-    predicted = F.get(roles, F.col("prediction").cast("int")).alias("predicted_term")
-    return model.transform(examples).select(*results, predicted)
+    train = adverts.where("data_split = 'train'").selectExpr("known_term AS role", "terms")
+    mentions = adverts.select("job_id", F.explode("terms").alias("term"))
+    winners = (
+        lookup_join(mentions, learn_votes(train), "term", spread_by=["job_id"])
+        .select("job_id", F.inline("votes"))
+        .groupBy("job_id", "role")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("job_id")
+        .agg(F.max_by("role", F.struct("score", "role")).alias("role"))
+    )
+    commonest = train.groupBy("role").count().agg(F.max_by("role", F.struct("count", "role")))
+    predicted = F.coalesce("role", commonest.scalar()).alias("predicted_term")
+    labelled = adverts.drop("terms")
+    return labelled.join(winners, "job_id", "left").select(*labelled.columns, predicted)
+
+
+def learn_votes(train: DataFrame) -> DataFrame:
+    """From adverts with a `role` and `terms`, each `term` with its `votes` (role, weight).
+
+    A weight is the squared share of the term's adverts that have the role, so a term that belongs
+    to one role outweighs many that go with all. One more advert in the total tempers rare terms.
+    """
+    mentions = train.select("role", F.explode("terms").alias("term"))
+    counts = checkpoint(mentions.groupBy("role", "term").count())
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    scale = f"{_WEIGHT_SCALE} * if(startswith(term, 'title='), {TITLE_WEIGHT}, 1)"
+    vote = F.expr(f"struct(role, ceil({scale} * pow(count / (total + 1), 2)) AS weight)")
+    leading = top_per_group(counts, ["term"], "count", "role", VOTES_PER_TERM)
+    return leading.join(totals, "term").groupBy("term").agg(F.collect_list(vote).alias("votes"))

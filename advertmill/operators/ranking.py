@@ -31,11 +31,12 @@ def top_ascending(rows: DataFrame, measure: str, label: str, limit: int) -> Data
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], measure: str, label: str, limit: int
+    rows: DataFrame, group: Sequence[str], measure: str, label: str, limit: int | None
 ) -> DataFrame:
     """The rows of `top_rows` for each group. Spark applies the limit before the shuffle too."""
     ranking = Window.partitionBy(*group).orderBy(F.desc(measure), F.asc(label))
-    return rows.withColumn("rank_no", F.row_number().over(ranking)).where(f"rank_no <= {limit:d}")
+    ranked = rows.withColumn("rank_no", F.row_number().over(ranking))
+    return ranked if limit is None else ranked.where(f"rank_no <= {limit:d}")
 
 
 def share_of_total(counts: DataFrame, measure: str, digits: int) -> DataFrame:

@@ -51,3 +51,14 @@ def test_role_model_with_at_most_one_example(spark, only_term, prediction):
     rows = [(1, only_term, None, None), (5, "held-out", "Title", "Text"), (6, None, "", "Été")]
     predictions = predict_search_term(frame(spark, schema, rows)).collect()
     assert [row.predicted_term for row in predictions] == [prediction] * 3
+
+
+def test_every_one_of_thousands_of_roles_can_be_predicted(spark):
+    adverts = spark.range(17_500).selectExpr(
+        "id AS job_id",
+        "concat('role-', id div 5) AS search_keywords",
+        "concat(if(id % 2 = 0, 'Senior', 'Junior'), ' craft', id div 5, ' worker') AS job_title",
+        "'Join our friendly team' AS job_description",
+    )
+    predictions = predict_search_term(adverts)
+    assert predictions.where("predicted_term = known_term").count() == 17_500
