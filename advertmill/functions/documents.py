@@ -15,6 +15,7 @@ from advertmill.functions import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the parsed document"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def is_document(text: ColumnOrName, openers: str = "{[") -> Column:
@@ -45,6 +46,32 @@ def read_as(document: ColumnOrName, schema: str, path: str = "") -> Column:
     return reduce(lambda value, key: value[key], keys, F.from_json(document, schema))
 
 
+def read_items(document: ColumnOrName, path: str) -> Column:
+    """The items of the array at `path` as JSON texts, with every string that could pass for an
+    object as '""'.
+
+    Read as text, the string "{}" and the object {} look alike. The rare document that may have such
+    an item is read once more with its string values blanked, which tells them apart.
+    """
+    key_or_value = rf'(")(?:({_STRING_CONTENT}"\s*+:)|{_STRING_CONTENT}("))'
+    blanked = read_as(F.regexp_replace(document, key_or_value, "$1$2$3"), "array<string>", path)
+    is_doubtful = F.regexp_like(document, F.lit(r'[\[,]\s*+"[ \\{]'))
+    return F.zip_with(
+        read_as(document, "array<string>", path),
+        F.when(is_doubtful, blanked).otherwise(F.array()),
+        lambda item, blank: F.when(blank == "", '""').otherwise(item),
+    )
+
+
+def quote_fractions(document: ColumnOrName) -> Column:
+    """A valid document with its fractional numbers as strings, so that they read as written.
+
+    Otherwise 120000.50 would be parsed, and come back as the text '120000.5'.
+    """
+    passed_over = rf'[^"0-9-]++|"{_STRING_CONTENT}"|(?!-0)-?[0-9]++(?![.eE])'
+    return F.regexp_replace(document, rf"\G((?:{passed_over})*+)([-+.0-9eE]++)", '$1"$2"')
+
+
 def scalar_text(document: ColumnOrName, path: str) -> Column:
     """The value at a path as text; null for an object or an array."""
     shape = F.schema_of_variant(read_as(document, "variant", path))

@@ -5,6 +5,7 @@ batches. Both give null for text that is not one valid JSON object or array.
 """
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -21,6 +22,8 @@ from advertmill.functions import ColumnOrName
 # Executors receive this module with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])')
+
 
 def leaf_values(text: ColumnOrName) -> Column:
     """One (path, value) per leaf; paths count array places and numbers stay as written."""
@@ -44,19 +47,39 @@ def _per_document(text: ColumnOrName, summarize: Callable, schema: str) -> Colum
     return F.arrow_udf(json_leaves, result_type)(text)
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _parse(raw: bytes | None) -> dict | list | None:
     text = (raw or b"").decode(errors="replace")
     try:
-        value = json.loads(text, parse_int=str, parse_float=str, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            value = _load(text, [])
+        except RecursionError:
+            value = _load_inside_out(text)
+    except (ValueError, IndexError):
         return None
     return value if isinstance(value, dict | list) else None
 
 
+def _load(text: str, inner: list) -> object:
+    """Parse JSON in which each NaN stands for the next `inner` value; any other NaN is an error."""
+    pending = inner[::-1]
+    return json.loads(text, parse_int=str, parse_float=str, parse_constant=lambda _: pending.pop())
+
+
+def _load_inside_out(text: str) -> object:
+    """Parse a document of any depth, each array or object on its own when it ends."""
+    levels = [([], [])]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in ("]", "}"):
+            pieces, inner = levels.pop()
+            levels[-1][0].append("NaN")
+            levels[-1][1].append(_load("".join(pieces), inner))
+    ((pieces, inner),) = levels
+    return _load("".join(pieces), inner)
+
+
 def _walk(document: dict | list, count_places: bool) -> Iterator[tuple[str, str | bool | None]]:
     """Each leaf with its dotted path."""
     pending = [("", document)]

@@ -2,15 +2,17 @@
 
 Tag and attribute names ignore case. Comments, scripts and styles are neither text nor markup. An
 element ends at its own end tag, at the end tag of an enclosing element or with the document, and
-stray end tags are ignored. Spark's XPath functions refuse such pages, and matching end tags needs
-a stack, so `select_records` runs in Python on Arrow batches. It splits a page with one pattern,
-which is several times faster than `html.parser`. Scripts cannot nest, so `script_texts` is a plain
-expression.
+stray end tags are ignored. As in browsers, '/>' closes nothing but a void tag.
+
+Spark's XPath functions refuse such pages, and matching end tags needs a stack, so `select_records`
+runs in Python on Arrow batches. It splits a page with one pattern, which is several times faster
+than `html.parser`. Scripts cannot nest, so `script_texts` is a plain expression.
 """
 
 import re
 import sys
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
@@ -172,14 +174,13 @@ class _RecordReader:
         if slash or not source.endswith(">"):
             return name, False, source.endswith(">"), []
         matches = [selector for selector in self.selectors if selector.matches(name, source)]
-        self_closed = source == "/>" or source.endswith((" />", '"/>', "'/>"))
-        return name, True, name in _VOID_TAGS or self_closed, matches
+        return name, True, name in _VOID_TAGS, matches
 
     def _scan(self, page: str) -> tuple[list[str], list[_Element]]:
         """The pieces of text between a page's tags, and its matching elements in page order."""
         parts = _TAG.split(page)
         pieces, found = parts[::2], []
-        open_names, open_matches = [], []
+        open_names, open_matches, open_counts = [], [], defaultdict(int)
         for place, tag in enumerate(parts[1::2], start=1):
             if tag is None:
                 continue
@@ -189,10 +190,12 @@ class _RecordReader:
                 found += matches
                 open_names.append(name)
                 open_matches.append(matches)
-            while closes and name in open_names:
+                open_counts[name] += 1
+            while closes and open_counts[name]:
                 for element in open_matches.pop():
                     element.end = place
-                closes = open_names.pop() != name
+                open_counts[closed := open_names.pop()] -= 1
+                closes = closed != name
         return pieces, found
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from advertmill import schemas
 from advertmill.functions.dates import leading_iso_date
-from advertmill.functions.documents import read_as, scalar_text
+from advertmill.functions.documents import read_as, read_items, scalar_text
 from advertmill.functions.text import digits_as_long
 from advertmill.operators.columns import compute_once, leaf_columns, with_text_leaves
 from advertmill.operators.responses import (
@@ -64,7 +64,7 @@ def _listed_items(responses: DataFrame, path: str, item_schema: str) -> DataFram
     A response without such an array gives one row that has a `problem` and no `pos`.
     """
     parsed = with_documents(responses, _document="body")
-    parsed = compute_once(parsed, _items=read_as("_document", "array<string>", path))
+    parsed = compute_once(parsed, _items=read_items("_document", path))
     problem = F.coalesce(
         fetch_problem(),
         problem_if_null("_document", "bad_json"),

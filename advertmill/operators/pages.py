@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmill import schemas
-from advertmill.functions.documents import read_as
+from advertmill.functions.documents import quote_fractions, read_as
 from advertmill.functions.markup import Field, Selector, select_records, select_texts
 from advertmill.functions.text import (
     UNKNOWN,
@@ -229,7 +229,7 @@ def parse_job_records(responses: DataFrame) -> DataFrame:
     schema = ", ".join(f"{key} string" for key in ("jobId", *STATE_ATTRIBUTES.values()))
     pages = compute_once(
         _with_states(of_kind(responses, JOB_PAGE), _page=PAGE_STATE),
-        _state=read_as("_page", schema),
+        _state=read_as(quote_fractions("_page"), schema),
         _keys=F.json_object_keys("_page"),
         problem=fetch_problem(),
     )

@@ -43,6 +43,9 @@ class _TreeBuilder(HTMLParser):
         if tag not in VOID_TAGS:
             self.path.append(node)
 
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
     def handle_endtag(self, tag):
         depths = [depth for depth, node in enumerate(self.path) if node.tag == tag]
         if depths:

@@ -1,8 +1,11 @@
 """The HTML scanner, against examples and against the standard library's parser."""
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from advertmill.functions import markup
 from advertmill.functions.markup import Field, Selector, script_texts, select_records, select_texts
 from tests.html_tree import parse_html
 from tests.support import evaluate
@@ -67,3 +70,16 @@ def test_large_and_cut_off_pages_are_read_whole(spark):
     headings = evaluate(spark, lambda html: select_texts(html, {"h": Selector("h1")})["h"], pages)
     assert headings == ["word " * 100_000 + "end", "cut"]
     assert evaluate(spark, lambda html: script_texts(html, "id", "state"), pages) == [["last"], []]
+
+
+def test_a_slash_closes_only_void_tags(spark):
+    pages = ['<div id="item"/>buy</div>no', '<p id="item">a<br/>b<i />c</p>d', '<br id="item"/>x']
+    texts = evaluate(spark, lambda html: select_texts(html, {"item": ITEM})["item"], pages)
+    assert texts == ["buy", "abc", ""]
+
+
+def test_stray_end_tags_take_linear_time():
+    page = '<p id="item">' + "<i>x" * 50_000 + "</b>" * 50_000
+    start = time.process_time()
+    assert markup._RecordReader([Field(ITEM)], None, None).read(page) == [("x" * 50_000,)]
+    assert time.process_time() - start < 1
