@@ -23,7 +23,9 @@ def process_full(
 
     Use this after adverts, dictionaries or pay rules have changed.
     """
-    return processed.upsert(enrich.prepare_api_jobs(jobs, descriptions, dictionaries, rules))
+    described = enrich.join_descriptions(jobs.select("job_id"), descriptions.select("job_id"))
+    enriched = enrich.prepare_api_jobs(jobs, descriptions, dictionaries, rules)
+    return processed.upsert_most(enriched, described)
 
 
 def unprocessed_jobs(jobs: DataFrame, descriptions: DataFrame, processed: Table) -> DataFrame:

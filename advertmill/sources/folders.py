@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -10,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._java = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,6 +38,19 @@ class Folder:
         markers = self._glob(f"*/{SUCCESS_MARKER}")
         return sorted(status.getPath().getParent().getName() for status in markers)
 
+    def files(self, suffix: str, prefix: str = "") -> Iterator[str]:
+        """The relative paths at any depth with this suffix and prefix, hidden ones too."""
+        pending = [""]
+        while pending:
+            parent = pending.pop()
+            entries = self._files.listStatus(self._new_path(self / parent))
+            for place, name in enumerate(self._names_of(entries)):
+                path = parent + name
+                if path.startswith(prefix) and path.endswith(suffix):
+                    yield path
+                elif path.startswith(prefix[: len(path)]) and entries[place].isDirectory():
+                    pending.append(f"{path}/")
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._new_path(self.path)).getLength()
@@ -41,6 +59,22 @@ class Folder:
         """Create an empty file, with any missing parents. It must not exist yet."""
         self._files.create(self._new_path(self / name), False).close()
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of exactly this name. Nothing is listed to find out."""
+        return self._files.exists(self._new_path(self / name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._new_path(self / name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._new_path(self / draft), False)) as stream:
+            stream.write(text.encode())
+        self.rename(draft, name)
+
     def rename(self, old_name: str, new_name: str) -> None:
         """Move an entry within this folder, never over an existing one."""
         old, new = self._new_path(self / old_name), self._new_path(self / new_name)
@@ -55,3 +89,12 @@ class Folder:
 
     def _glob(self, pattern: str) -> list:
         return list(self._files.globStatus(self._new_path(self / pattern)) or [])
+
+    def _names_of(self, entries) -> list[str]:
+        """The names of one folder's entries, fetched from the JVM together and not one by one."""
+        if not len(entries):
+            return []
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return f",{listed[1:-1]}".split(f",{parent}/")[1:]

@@ -1,17 +1,22 @@
 """Keyed tables on plain files, which a stopped run leaves whole.
 
 Plain Parquet has no MERGE, and overwriting a folder that a job is reading destroys it. So every
-write goes to a new numbered subfolder, and counts only once Spark has marked it as complete:
+write goes to a new numbered subfolder, and counts only once a new version names it:
 
     jobs/00000001-full/      the whole table
     jobs/00000002-append/    rows with new keys
     jobs/00000003-patch/     rows that replace those with their key
+    jobs/_versions/3         the folders that make up the table, with their sizes
 
-A write thus costs as much as its batch, not as the table. One job at a time may write to a table.
+A write thus costs as much as its batch, not as the table or its history. When small folders pile
+up, they are merged with each other. One job at a time may write to a table.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +27,9 @@ from advertmill.operators.sizing import narrow_to_keys
 from advertmill.sources.files import PARQUET, FileFormat, no_rows
 from advertmill.sources.folders import Folder
 
-# Readers must apply patches, so the table is rewritten once they exceed either limit.
-PATCH_COUNT_LIMIT = 32
+# Beyond this many folders the newest small ones are merged.
+FOLDER_LIMIT = 32
+# Readers must apply patches, so the table is rewritten once they outgrow this share of the rest.
 PATCH_SHARE_LIMIT = 0.5
 
 _FULL, _APPEND, _PATCH = "-full", "-append", "-patch"
@@ -64,6 +70,7 @@ class Table:
         self.file_format = file_format
         self.base = base
         self._folder = Folder(spark, path)
+        self._versions = Folder(spark, self._folder / "_versions")
 
     def exists(self) -> bool:
         """Whether the table has a base or a completed write."""
@@ -71,17 +78,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        paths = self._live_paths()
-        schema = self._schema_at(paths)
-        rows = self._scan([path for path in paths if not path.endswith(_PATCH)], schema)
-        patches = [path for path in paths if path.endswith(_PATCH)]
-        if not patches:
-            return rows
-        changes = self._scan(patches, schema)
-        if len(patches) > 1:
-            ordered = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = merge.keep_last(ordered, self.keys, ["_file"]).drop("_file")
-        return merge.upsert(rows, changes, self.keys, self.nullable_keys)
+        return self._read(self._live_paths())
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold. Their keys may be computed twice."""
@@ -100,7 +97,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows that are known to have new keys, and return them as stored."""
-        return self._write(self._widened(rows), _APPEND)
+        return self._add(rows, _APPEND)
 
     def insert_new(self, batch: DataFrame) -> DataFrame:
         """Add the rows with new keys of a batch that has one row per key; return them as stored.
@@ -113,12 +110,19 @@ class Table:
         """Merge a batch that has one row per key, and return it as stored. Its rows win whole."""
         if not self.keys:
             raise ValueError(f"the table at {self.path} needs keys for an upsert")
+        return self._add(batch, _PATCH if self.exists() else _APPEND)
+
+    def upsert_most(self, batch: DataFrame, batch_keys: DataFrame) -> DataFrame:
+        """`upsert` for a batch about as large as the table: merge first, and write only once.
+
+        `batch_keys` are the keys of the batch, from a plan that is cheaper than the batch's own.
+        """
         if not self.exists():
             return self.append(batch)
-        written = self._write(self._widened(batch), _PATCH)
-        if self._patches_outgrown():
-            self.compact()
-        return written
+        stored = self.read()
+        untouched = merge.absent_from(stored, batch_keys, self.keys, self.nullable_keys)
+        written = self.replace(merge.union_batches(untouched, merge.widen(batch, stored.schema)))
+        return merge.present_in(written, batch_keys, self.keys)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which any reader of the format can then use as it is."""
@@ -126,22 +130,53 @@ class Table:
 
     def stale_paths(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job; nothing here deletes them."""
-        live = set(self._live_paths())
-        last_completed = max(self._folder.completed_names(), default="")
-        earlier = (self._folder / name for name in self._numbered() if name < last_completed)
-        return [path for path in earlier if path not in live]
+        live = self._live_sizes()
+        numbered = self._folder.names("[0-9]" * _NUMBER_WIDTH + "-*")
+        earlier = (name for name in numbered if name < max(live, default=""))
+        return [self._folder / name for name in earlier if name not in live]
 
-    def _numbered(self) -> list[str]:
-        return self._folder.names("[0-9]" * _NUMBER_WIDTH + "-*")
+    def _version(self) -> int:
+        """The newest version, or 0. They have no gaps, so a binary search saves listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._versions.has(str(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _live_sizes(self) -> dict[str, int]:
+        """The bytes of each folder in use, oldest first.
+
+        A table without versions consists of its completed folders from the last whole one on.
+        """
+        if version := self._version():
+            return json.loads(self._versions.read_text(str(version)))
+        names = self._folder.completed_names()
+        first = max((name for name in names if name.endswith(_FULL)), default="")
+        return {name: self._size(self._folder / name) for name in names if name >= first}
 
     def _live_paths(self) -> list[str]:
         """The newest whole version, or the base, followed by all later writes."""
-        paths = [self.base] if self.base else []
-        for name in self._folder.completed_names():
-            if name.endswith(_FULL):
-                paths.clear()
-            paths.append(self._folder / name)
-        return paths
+        names = self._live_sizes()
+        return [*self._base_under(names), *(self._folder / name for name in names)]
+
+    def _base_under(self, names: Collection[str]) -> list[str]:
+        return [self.base] if self.base and not any(name.endswith(_FULL) for name in names) else []
+
+    def _size(self, path: str) -> int:
+        return Folder(self.spark, path).size()
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = self._schema_at(paths)
+        rows = self._scan([path for path in paths if not path.endswith(_PATCH)], schema)
+        patches = [path for path in paths if path.endswith(_PATCH)]
+        if not patches:
+            return rows
+        changes = self._scan(patches, schema)
+        if len(patches) > 1:
+            ordered = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = merge.keep_last(ordered, self.keys, ["_file"]).drop("_file")
+        return merge.upsert(rows, changes, self.keys, self.nullable_keys)
 
     def _schema_at(self, paths: list[str]) -> StructType:
         if self.widens and paths:
@@ -161,22 +196,47 @@ class Table:
             return rows
         return merge.widen(rows, self._schema_at(paths))
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _add(self, rows: DataFrame, kind: str) -> DataFrame:
+        written = self._write(self._widened(rows), kind)
+        sizes = self._live_sizes()
+        if kind == _PATCH and self._patches_outgrown(sizes):
+            self.compact()
+        elif len(sizes) > FOLDER_LIMIT:
+            self._merge_newest(sizes)
+        return written
+
+    def _patches_outgrown(self, sizes: dict[str, int]) -> bool:
+        patches = sum(size for name, size in sizes.items() if name.endswith(_PATCH))
+        base = sum(map(self._size, self._base_under(sizes)))
+        return patches > PATCH_SHARE_LIMIT * (base + sum(sizes.values()) - patches)
+
+    def _merge_newest(self, sizes: dict[str, int]) -> None:
+        """Merge the folders from the first that is no larger than all later ones together.
+
+        Its rows at least double their company, so a row is copied only a few times in its life.
+        """
+        names, amounts = list(sizes), list(sizes.values())
+        small = (place for place, size in enumerate(amounts) if size <= sum(amounts[place + 1 :]))
+        merged = names[next(small, -2) :]
+        kind = _PATCH if any(name.endswith(_PATCH) for name in merged) else _APPEND
+        rows = self._read([self._folder / name for name in merged])
+        self._write(rows, _FULL if merged[0].endswith(_FULL) else kind, merged)
+
+    def _write(self, rows: DataFrame, kind: str, in_place_of: Collection[str] = ()) -> DataFrame:
         if not self.widens:
             rows = rows.select(*self.schema.names).to(self.schema)
-        last_number = max((int(name[:_NUMBER_WIDTH]) for name in self._numbered()), default=0)
-        name = f"{last_number + 1:0{_NUMBER_WIDTH}d}{kind}"
+        version, sizes = self._version(), self._live_sizes()
+        last_number = int(max(sizes, default="0")[:_NUMBER_WIDTH])
+        names = (f"{number:0{_NUMBER_WIDTH}d}{kind}" for number in count(last_number + 1))
+        name = next(name for name in names if not self._folder.has(name))
         self.file_format.writer(rows).mode("errorifexists").save(self._folder / name)
         written = self._scan([self._folder / name], rows.schema)
         if kind != _FULL and written.isEmpty():
             self._folder.discard(name)
             _log.info("nothing to add to %s", self.path)
             return no_rows(self.spark, rows.schema)
+        live = {old: sizes[old] for old in sizes if kind != _FULL and old not in in_place_of}
+        live[name] = self._size(self._folder / name)
+        self._versions.write_text(str(version + 1), json.dumps(live))
         _log.info("wrote %s", self._folder / name)
         return written
-
-    def _patches_outgrown(self) -> bool:
-        sizes = {path: Folder(self.spark, path).size() for path in self._live_paths()}
-        patches = [size for path, size in sizes.items() if path.endswith(_PATCH)]
-        too_large = sum(patches) > PATCH_SHARE_LIMIT * (sum(sizes.values()) - sum(patches))
-        return too_large or len(patches) > PATCH_COUNT_LIMIT

@@ -67,11 +67,11 @@ def stop_before_write():
     """A context in which the first write to each table raises, as if the job had been stopped."""
     write, tried = Table._write, set()
 
-    def write_or_stop(table, rows, kind):
+    def write_or_stop(table, *arguments):
         if table.path not in tried:
             tried.add(table.path)
             raise InterruptedError(f"stopped before writing {table.path}")
-        return write(table, rows, kind)
+        return write(table, *arguments)
 
     return mock.patch.object(Table, "_write", write_or_stop)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from advertmill.operators.merge import keep_first, keep_last
 from advertmill.sources import tables
 from advertmill.sources.catalog import read_named_table, replace_named_table, upsert_named_table
+from advertmill.sources.folders import Folder
 from advertmill.sources.tables import Table
 from tests.support import assert_same_rows, files_under, frame
 
@@ -60,16 +61,58 @@ def test_a_batch_cannot_change_the_type_of_a_stored_column(spark, table):
     assert_same_rows(table.read(), [(1, "7"), *STORED[1:]])
 
 
-def test_small_upserts_write_only_their_rows_until_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "PATCH_COUNT_LIMIT", 2)
-    table = Table(spark, tmp_path, ["id"])
+@pytest.fixture
+def large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDER_LIMIT", 4)
+    table = Table(spark, tmp_path, ["id"], StructType.fromDDL(SCHEMA))
     table.replace(spark.range(20_000).selectExpr("id", "sha1(string(id)) AS value"))
-    for value in "xyz":
-        assert table.stale_paths() == []
-        table.upsert(frame(spark, SCHEMA, [(5, value)]))
-        assert_same_rows(table.read().where("id = 5"), [(5, value)])
-    assert len(table.stale_paths()) == 4
-    assert spark.read.parquet(str(tmp_path / "00000005-full")).count() == 20_000
+    return table
+
+
+def live_folders(table: Table) -> set[str]:
+    return {path.split("/")[-2] for path in table.read().inputFiles()}
+
+
+def test_tiny_upserts_never_rewrite_the_base(spark, large_table):
+    for number in range(100):
+        large_table.upsert(spark.sql(f"SELECT {number % 10} AS id, '{number}' AS value"))
+    assert len(live_folders(large_table)) <= 4 and "00000001-full" in live_folders(large_table)
+    assert_same_rows(large_table.read().where("id < 10"), [(n, str(90 + n)) for n in range(10)])
+    assert large_table.read().count() == 20_000
+    stale = {path.split("/")[-1] for path in large_table.stale_paths()}
+    assert len(stale) > 100 and not stale & live_folders(large_table)
+
+
+def test_large_patches_are_folded_into_the_base(spark, large_table):
+    large_table.upsert(spark.range(15_000).selectExpr("id", "sha1(string(-id)) AS value"))
+    assert live_folders(large_table) == {"00000003-full"}
+    assert len(large_table.stale_paths()) == 2 and large_table.read().count() == 20_000
+
+
+def test_small_writes_leave_few_folders_and_list_none(spark, large_table, monkeypatch):
+    monkeypatch.delattr(Folder, "_glob")
+    for number in range(1, 13):
+        large_table.insert_new(frame(spark, SCHEMA, [(-number, "new")]))
+        if number % 5 == 0:
+            large_table.upsert(frame(spark, SCHEMA, [(1 - number, "changed")]))
+        assert len(live_folders(large_table)) <= 4
+    expected = [(-number, "changed" if number in (4, 9) else "new") for number in range(1, 13)]
+    assert_same_rows(large_table.read().where("id < 0"), expected)
+
+
+def test_upserting_most_rows_writes_the_table_once(spark, table):
+    batch = frame(spark, "id long, extra int", [(2, 7), (None, 8)])
+    assert_same_rows(table.upsert_most(batch, batch), [(2, None, 7), (None, None, 8)])
+    assert_same_rows(table.read(), [(1, "a", None), (2, None, 7), (None, None, 8)])
+    assert live_folders(table) == {"00000002-full"}
+
+
+def test_a_table_without_versions_is_its_completed_folders(spark, tmp_path):
+    for name, rows in {"00000001-full": STORED, "00000002-patch": [(1, "z")]}.items():
+        frame(spark, SCHEMA, rows).write.parquet(str(tmp_path / name))
+    table = Table(spark, tmp_path, ["id"])
+    table.insert_new(frame(spark, SCHEMA, [(3, "c")]))
+    assert_same_rows(table.read(), [(1, "z"), *STORED[1:], (3, "c")])
 
 
 def test_a_stopped_write_leaves_the_table_whole(spark, table, failing_batch, tmp_path):
