@@ -124,6 +124,7 @@ DESCRIPTIONS = _schema(job_id=_LONG, job_description=_TEXT)
 SEEN_INDEX = _schema(job_id=_LONG, scrape_date=_TIME)
 TAGS = _schema(job_id=_LONG, skill=_TEXT, programming=_TEXT, qualification=_TEXT)
 NEW_IDS = _schema(job_id=_LONG, seq=_LONG)
+ORIGINS = _schema(job_id=_LONG, seq=_LONG, pos=_INT)
 TRENDS = _schema(keywords=_TEXT, search_location=_TEXT, search_date=_DATE, total_jobs=_LONG)
 WEEKLY_DEMAND = _schema(week_start=_DATE, label=_TEXT, adverts=_LONG)
 REJECTS = _schema(job=_TEXT, source=_TEXT, seq=_LONG, pos=_INT, reason=_TEXT, record=_TEXT)

@@ -18,7 +18,9 @@ class Feed:
 
     A job saves its progress and state under `progress_path` and resumes from there, so each job
     needs its own. With an `interval` such as '5 minutes' it keeps running; without one it works
-    off what has landed and stops. A batch holds at most `batch_bytes`, however large the backlog.
+    off what has landed and stops. A batch holds at most `batch_bytes`, however large the backlog;
+    no job's final table depends on where batches are cut.
+
     The first start fixes the number of `state_partitions`, by default the session's shuffle width.
     """
 

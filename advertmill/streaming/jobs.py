@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from advertmill import schemas
 from advertmill.functions.dates import week_start
-from advertmill.operators.api import parse_related_items
+from advertmill.operators.api import parse_related_items, parse_search_items
 from advertmill.operators.crawl import first_hits
+from advertmill.operators.enrich import prepare_page_adverts
+from advertmill.operators.merge import keep_first, keep_last
+from advertmill.operators.sizing import narrow_to_keys
 from advertmill.operators.tagging import SKILL, Dictionaries, explode_labels
-from advertmill.plans.api_route import ingest_api_jobs
-from advertmill.plans.processing import process_page_adverts
-from advertmill.scratch import checkpoint
+from advertmill.scratch import cached, checkpoint
 from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 from advertmill.streaming.feeds import Feed
@@ -37,18 +38,42 @@ def stream_new_ids(feed: Feed, seen_index: Table, new_ids: Table) -> StreamingQu
 
 
 def stream_api_jobs(feed: Feed, jobs: Table, rejects: Rejects) -> StreamingQuery:
-    """Run `ingest_api_jobs` on responses that arrive in the order in which they landed."""
-    responses = feed.read(schemas.RESPONSES)
-    return feed.follow(responses, lambda batch: ingest_api_jobs(batch, jobs, rejects))
+    """Keep each advert as its last landed search answer lists it, in any order of arrival."""
+    origins = _origins_of(jobs)
+
+    def commit(responses: DataFrame) -> None:
+        with cached(parse_search_items(responses)) as items:
+            latest = keep_last(items.where("problem IS NULL"), ["job_id"], ["seq", "pos"])
+            is_current = "origin IS NULL OR struct(seq, pos) >= origin"
+            winners = checkpoint(_with_origin(latest, origins).where(is_current))
+            rejects.record("ingest_api_jobs", items)
+        origins.upsert(winners)
+        jobs.upsert(winners)
+
+    return feed.follow(feed.read(schemas.RESPONSES), commit)
 
 
 def stream_process_jobs(
     feed: Feed, dictionaries: Dictionaries, processed: Table, rejects: Rejects
 ) -> StreamingQuery:
-    """Run `process_page_adverts` on raw adverts as they arrive; an id's first arrival counts."""
+    """Enrich and store each advert as it was first saved, in any order of arrival.
+
+    An advert is stored as soon as it arrives. It changes only if an earlier saved row of it comes
+    later, as when a large backlog is cut into batches. What other jobs have stored stays.
+    """
+    origins = _origins_of(processed)
 
     def commit(raw_adverts: DataFrame) -> None:
-        process_page_adverts(raw_adverts, dictionaries, processed, rejects)
+        rejects.record_adverts_without_id("process_page_adverts", raw_adverts)
+        first = keep_first(raw_adverts.where("job_id IS NOT NULL"), ["job_id"], ["seq"])
+        arrived = _with_origin(first.withColumn("pos", F.lit(0)), origins)
+        new = processed.lacking(arrived.where("origin IS NULL"))
+        winners = checkpoint(new.union(arrived.where("seq <= origin.seq")))
+        origins.upsert(winners)
+        for write, condition in (processed.append, "IS NULL"), (processed.upsert, "IS NOT NULL"):
+            adverts = winners.where(f"origin {condition}").drop("seq", "pos", "origin")
+            if not adverts.isEmpty():
+                write(prepare_page_adverts(adverts, dictionaries))
 
     return feed.follow(feed.read(schemas.RAW_ADVERTS), commit)
 
@@ -98,6 +123,21 @@ def stream_skill_demand(
     return feed.follow(counts, weekly.upsert, output_mode="update")
 
 
+def _origins_of(adverts: Table) -> Table:
+    """The table beside `adverts` that says from which (seq, pos) a stream took each of its rows.
+
+    It is written first, and a row still wins against its own origin, so a batch that was stopped
+    between the two writes is completed when it is delivered again.
+    """
+    path = f"{adverts.path.rstrip('/')}_origins"
+    return Table(adverts.spark, path, ["job_id"], schemas.ORIGINS, nullable_keys=False)
+
+
+def _with_origin(batch: DataFrame, origins: Table) -> DataFrame:
+    known = narrow_to_keys(origins.read(), batch, ["job_id"])
+    return batch.join(known.selectExpr("job_id", "struct(seq, pos) AS origin"), "job_id", "left")
+
+
 def _with_event_day(rows: DataFrame, date: str, allowed_lateness: str | None) -> DataFrame:
     """Add `day`, midnight UTC of a date in any session time zone, with a watermark if asked."""
     rows = rows.withColumn("day", F.expr(f"timestamp_seconds(86400L * unix_date({date}))"))

@@ -1,10 +1,13 @@
 """Streams end with the table of their batch twin, across restarts, failures and replays."""
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from advertmill import schemas
 from advertmill.queries import crawl, loads
@@ -35,10 +38,14 @@ def land(feed, rows):
 
 
 def run_with_mishaps(feed, start_job, first_wave, second_wave):
-    """The first commit fails and is retried; the second succeeds but is delivered again."""
+    """The first commit stops before each of its tables; the second is delivered twice."""
     land(feed, first_wave)
-    with stop_before_write(), pytest.raises(StreamingQueryException, match="stopped before"):
-        start_job().awaitTermination()
+    with stop_before_write():
+        with pytest.raises(StreamingQueryException, match="stopped before"):
+            start_job().awaitTermination()
+        for _ in range(2):
+            with suppress(StreamingQueryException):
+                start_job().awaitTermination()
     start_job().awaitTermination()
     land(feed, second_wave)
     start_job().awaitTermination()
@@ -81,6 +88,24 @@ def test_processing(spark, odd_folder, feed, store, dictionaries):
     assert_same_rows(store.page_processed.read(), loads.process_page_adverts(spark, odd_folder))
 
 
+def test_api_jobs_do_not_depend_on_batches_or_their_order(spark, odd_folder, feed, store, landed):
+    feed = replace(feed, batch_bytes=1)
+    for wave in ("seq >= 7", "seq = 6", "seq < 6", "seq = 1"):
+        land(feed, landed.where(wave))
+    jobs.stream_api_jobs(feed, store.jobs, store.rejects).awaitTermination()
+    assert_same_rows(store.jobs.read(), loads.ingest_api_jobs(spark, odd_folder))
+
+
+def test_processing_does_not_depend_on_batches(spark, odd_folder, feed, store, dictionaries):
+    feed, raw_adverts = replace(feed, batch_bytes=1), store.raw_adverts.read()
+    later = {"seq": F.expr("seq + 1000"), "job_title": F.lit("Saved later")}
+    for rows in (raw_adverts.withColumns(later), raw_adverts, raw_adverts.withColumns(later)):
+        land(feed, rows)
+    processed = store.page_processed
+    jobs.stream_process_jobs(feed, dictionaries, processed, store.rejects).awaitTermination()
+    assert_same_rows(processed.read(), loads.process_page_adverts(spark, odd_folder))
+
+
 def related(spark, seq, total, days_later=0):
     body = {"relatedSearches": [{"keywords": "new", "totalJobs": total}]}
     fetched_at = NOON + timedelta(days_later)
