@@ -7,7 +7,7 @@ from advertmill.functions.text import slug
 from advertmill.operators.api import parse_page_metadata
 from advertmill.operators.merge import keep_last
 from advertmill.operators.pages import parse_search_hits
-from advertmill.operators.skew import lookup_join, running_total
+from advertmill.operators.skew import explode_range, lookup_join, running_total
 from advertmill.scratch import checkpoint
 
 SEARCH = ("search_keywords", "search_location", "search_date")
@@ -86,25 +86,26 @@ def search_worklist(
     """One request address per planned title, place and result page.
 
     A search has as many pages as its latest API answer announced, and at least one. A title is
-    listed once under each of its families, however often the plan repeats it.
+    listed once under each of its families, however often the plan repeats it or a place.
     """
     # Every title is searched in every place. Joining block by block spreads that over the cluster
     # without assuming that either list is small enough to broadcast.
     every_block = F.explode(F.sequence(F.lit(0), F.lit(_TITLE_BLOCKS - 1)))
     own_block = F.pmod(F.hash("family", "title"), F.lit(_TITLE_BLOCKS))
     planned = titles.select("family", "title").distinct().withColumn("block", own_block)
-    searches = planned.join(places.withColumn("block", every_block), "block")
+    searches = planned.join(places.distinct().withColumn("block", every_block), "block")
     announced = (
         parse_page_metadata(responses)
         .where("total_pages IS NOT NULL")
         .selectExpr("search_keywords AS title", "search_location AS place", "seq", "total_pages")
     )
-    pages = F.explode(F.expr("sequence(1L, greatest(total_pages, 1L))")).alias("page_number")
+    latest = keep_last(announced, ["title", "place"], ["seq"])
+    counted = searches.join(latest, ["title", "place"], "left")
     query = F.expr("if(page_number > 1, concat('?page=', page_number), '')")
     path = F.format_string("/%s-jobs/in-%s", slug("title"), slug("place"))
     return (
-        searches.join(keep_last(announced, ["title", "place"], ["seq"]), ["title", "place"], "left")
-        .select("family", "title", "place", pages)
+        explode_range(counted, F.lit(1), F.expr("greatest(total_pages, 1)"), "page_number")
+        .select("family", "title", "place", "page_number")
         .withColumn("request_url", F.concat(F.lit(site_url), path, query))
     )
 

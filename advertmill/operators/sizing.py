@@ -11,6 +11,7 @@ from advertmill.scratch import checkpoint
 BROADCAST_BYTE_LIMIT = 64 * 2**20
 LARGE_TABLE_BYTES = 2**30
 
+_BITMAP_ROW_BYTES = 32
 _FILE_BYTES = 256 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -28,7 +29,8 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly work on each row, share out an input that would leave most cores idle.
 
     A task reads whole row groups, so this happens to inputs that have few. Any input with enough
-    bytes for a row group per core is left where it is read.
+    bytes for a row group per core is left where it is read. Only a plain scan is probed for its
+    number of busy tasks, as probing anything else would repeat the work that leads to it.
     """
     if rows.isStreaming:
         return rows
@@ -37,11 +39,18 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
         return rows
     busy_tasks = 1 + size // _SMALLEST_SPLIT_BYTES
-    if busy_tasks > tasks / 2:
+    if busy_tasks > tasks / 2 and _is_plain_scan(rows):
         busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
     return rows.repartition(tasks) if busy_tasks <= tasks / 2 else rows
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def writing_tasks(rows: DataFrame) -> int:
     """How many tasks should write a table: one per core, or more to keep files moderate."""
     spark = rows.sparkSession
@@ -64,8 +73,9 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     """Before joining a large table to a small batch, drop its other rows where they are read.
 
     The join then shuffles as much as the batch and not the whole table. The batch's key ranges
-    reach the scan, which skips old files because ids and days grow over time; if the keys fit a
-    broadcast, they remove the rest. The result may keep other keys, so the join is still needed.
+    reach the scan, which skips old files because ids and days grow over time. If the keys fit a
+    broadcast, they remove the rest; if not, a bitmap of their hashes removes most of it. The result
+    may keep other keys, so the join is still needed.
     """
     if estimated_bytes(table) < LARGE_TABLE_BYTES:
         return table
@@ -73,4 +83,19 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
     for key, (lowest, highest) in zip(keys, ranges):
         table = table.where(F.isnull(key) | F.col(key).between(lowest, highest))
-    return present_in(table, F.broadcast(wanted), keys) if fits_broadcast(wanted) else table
+    if fits_broadcast(wanted):
+        return present_in(table, F.broadcast(wanted), keys)
+    return _possibly_in(table, wanted.to(table.select(*keys).schema.toNullable()), keys)
+
+
+def _possibly_in(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filter by a bitmap of key hashes that has a fixed size, however many keys are wanted."""
+    words = BROADCAST_BYTE_LIMIT // _BITMAP_ROW_BYTES
+    if not words:
+        return table
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 6), {words})")
+    bit = F.expr(f"shiftleft(1L, int({digest} & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -1,6 +1,7 @@
-"""Joins and running totals that stay spread out when one key holds much of the table."""
+"""Joins, running totals and ranges that stay spread out when one key holds much of the table."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ HOT_KEY_LIMIT = 10_000
 # A slice holds at most 2^12 rows.
 SLICE_BITS = 12
 
+# One row expands into at most this many before they are dealt out again.
+FAN_OUT = 4_096
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
@@ -70,3 +74,23 @@ def running_total(
     return sliced.join(offsets, [*within, "_slice"]).select(
         *rows.columns, (F.col("_offset") + so_far).alias("running_total"), "group_total"
     )
+
+
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every whole number `name` from `first` through `last`, however many.
+
+    A long range is cut into blocks, and those into smaller ones, with a shuffle after each cut. No
+    task then builds a large array or expands a long range alone. Short ranges need no shuffle.
+    """
+    bounds = {"_first": first.cast("long"), "_last": last.cast("long")}
+    ranges = checkpoint(rows.withColumns(bounds).where("_first <= _last"))
+    longest = ranges.agg(F.expr("max(_last - _first)")).first()[0] or 0
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = takewhile(lambda step: step <= longest, (FAN_OUT**level for level in count(1)))
+    for step in reversed(list(steps)):
+        ranges = (
+            ranges.withColumn("_first", F.expr(f"explode(sequence(_first, _last, {step}L))"))
+            .withColumn("_last", F.expr(f"_first + least(_last - _first, {step - 1}L)"))
+            .repartition(tasks)
+        )
+    return ranges.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(name))

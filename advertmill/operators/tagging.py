@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from advertmill.functions import ColumnOrName
 from advertmill.functions.text import TAG_SEPARATOR, join_tags, words
+from advertmill.operators.sizing import fits_broadcast
 from advertmill.operators.skew import lookup_join
 from advertmill.scratch import checkpoint
 
@@ -21,6 +22,8 @@ STANDARD_COLUMNS = {SKILL: "skill", PROGRAMMING: "programming", QUALIFICATION: "
 INLINE_ENTRY_LIMIT = 5_000
 DICTIONARY_LIMIT = 1_000
 
+_WORD_SALTS = 64
+
 
 class Dictionaries:
     """A table of (dictionary, token, label) rows, in which tokens are lower-case words.
@@ -97,11 +100,17 @@ def explode_labels(
     """One row per token of a dictionary in the text, with its `label`.
 
     Unlike the tag columns, this needs no regrouping with a joined dictionary, so it suits streams.
+    A stream cannot count its words in advance, so if the dictionary is too large to broadcast, all
+    words are salted and no common one fills a task.
     """
     if dictionaries.inline_entries is None:
         entries = dictionaries.entries.where(F.col("dictionary") == dictionary).drop("dictionary")
-        tokens = rows.withColumn("token", F.explode(_distinct_words(words(text))))
-        return tokens.join(entries, "token").drop("token")
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_WORD_SALTS)))
+        tokens = salted.withColumn("token", F.explode(_distinct_words(words(text))))
+        if fits_broadcast(entries):
+            return tokens.join(F.broadcast(entries), "token").drop("token", "_salt")
+        copies = entries.withColumn("_salt", F.expr(f"explode(sequence(0, {_WORD_SALTS - 1}))"))
+        return tokens.join(copies, ["token", "_salt"]).drop("token", "_salt")
     lookup = _lookup(dictionaries.inline_entries, [dictionary], "label")
     return rows.withColumn("label", F.explode(_translate(_known(words(text), lookup), lookup)))
 

@@ -9,9 +9,16 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from advertmill.operators.crawl import cap_worklist, missing_descriptions, sample_backlog
+from advertmill.operators import sizing, skew
+from advertmill.operators.crawl import (
+    cap_worklist,
+    missing_descriptions,
+    sample_backlog,
+    search_worklist,
+)
 from advertmill.operators.graph import connected_components
-from advertmill.operators.skew import lookup_join, running_total
+from advertmill.operators.skew import explode_range, lookup_join, running_total
+from advertmill.operators.tagging import SKILL, Dictionaries, explode_labels
 from advertmill.reports.advertisers import advertiser_profiles
 from advertmill.reports.history import advert_pay_history, approx_distinct_adverts
 from tests.support import NOON, assert_same_rows, frame, response, responses, results_page
@@ -29,6 +36,39 @@ def test_lookup_join_spreads_a_hot_key(spark):
     assert max(row.n for row in per_task.collect()) < rows.count() / 6
 
 
+def rows_per_task(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_joined_dictionary_spreads_a_common_word(spark, dictionaries, monkeypatch):
+    adverts = spark.range(8_000).withColumn("job_description", F.lit("Gridwise"))
+    joined = Dictionaries(dictionaries.entries, inline_limit=0)
+    expected = explode_labels(adverts, dictionaries, SKILL).collect()
+    assert_same_rows(explode_labels(adverts, joined, SKILL), expected)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", 0)
+    assert_same_rows(salted := explode_labels(adverts, joined, SKILL), expected)
+    assert max(rows_per_task(salted)) < 8_000 / 3
+
+
+def test_ranges_are_whole_at_every_depth(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FAN_OUT", 3)
+    bounds = [(0, 0), (5, 4), (None, 3), (-40, 41), (1, 27), (2**63 - 11, 2**63 - 1)]
+    rows = explode_range(frame(spark, "a long, b long", bounds), F.col("a"), F.col("b"), "n")
+    assert_same_rows(rows, [(a, b, n) for a, b in bounds if a is not None for n in range(a, b + 1)])
+
+
+def test_the_pages_of_one_search_are_spread(spark):
+    def worklist(pages: int):
+        search = {"search_keywords": "t", "search_location": "p"}
+        answers = responses(spark, response(1, "search_api", {"totalPages": pages}, **search))
+        titles = frame(spark, "family string, title string", [("f", "t")])
+        return search_worklist(titles, frame(spark, "place string", [("p",)] * 2), answers, "")
+
+    sizes = rows_per_task(worklist(200_000))
+    assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 4
+    assert len(worklist(3_000_000_000).take(3)) == 3
+
+
 def test_running_total_continues_across_slices(spark):
     groups = {"a": list(range(5)), "hot": list(range(900)), "z": [7]}
     rows = frame(spark, "g string, n long", [(g, n) for g in groups for n in groups[g]])
