@@ -1,46 +1,108 @@
 """Headed CSV exports that other tools wrote, with their malformed records."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from advertmill.operators.merge import union_batches
 from advertmill.operators.sizing import broadcast_if_small
 from advertmill.scratch import checkpoint
-from advertmill.sources.files import CSV, read_tree
+from advertmill.sources.files import CSV, existing_folder, read_tree
 
 # Left to guess the line end, the reader would also rewrite those inside quoted values. It is told
 # LF instead, so the CR of a CRLF file, its empty lines and then its header are removed afterwards.
-_EVERY_LINE = CSV.with_options(header="false", columnNameOfCorruptRecord="record")
+_EVERY_LINE = CSV.with_options(header="false", columnNameOfCorruptRecord="_text")
+# Hadoop's checksums for local files cannot handle a ':' in a name.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# The names that Spark passes over without a word.
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*+(?:/|$))")
+_FIELD = '(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 
 
 def read_exports(
-    spark: SparkSession, root: str, columns: Sequence[str], prefix: str = ""
+    spark: SparkSession,
+    root: str,
+    columns: Sequence[str],
+    prefix: str = "",
+    *,
+    header_names: Mapping[str, Sequence[str]] | None = None,
+    required: bool = False,
 ) -> DataFrame:
     """The records of every '.csv' file whose path below `root` starts with `prefix`.
 
-    The declared `columns` are untrimmed text, null when empty. Each row also has its `file_path`
-    and its place `pos` there. One without exactly one field per column has a `problem`, and its
-    text as `record`. The files are read once, however often the result is used.
+    The declared `columns` are untrimmed text, null when empty. They are taken in order or, with
+    `header_names`, from where each file's header has one of their names, whatever its case and
+    underscores. Each row also has its `file_path` and its place `pos` there.
+
+    A row has a `problem`, and its text as `record`, if it lacks exactly one field per column or its
+    header lacks a name. A file that Spark cannot open, because its path has a part that starts with
+    '_' or '.', gives one row with a problem. If files are `required`, finding none is an error. The
+    files are read once, however often the result is used.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*columns, "record")])
-    lines = read_tree(spark, root, schema, prefix, _EVERY_LINE)
-    first, last = F.col(columns[0]), F.col(columns[-1])
-    records = checkpoint(
-        lines.where(F.isnull("record") | ~first.eqNullSafe("\r"))
-        .withColumn(columns[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
-        .withColumn("_number", F.monotonically_increasing_id())
-    )
-    headers = records.groupBy("file_path").agg(F.min("_number").alias("_header"))
-    return (
+    paths = list(existing_folder(spark, root).files(".csv", prefix))
+    hidden = [(path, "hidden_file") for path in paths if _HIDDEN.search(path)]
+    if required and len(paths) == len(hidden):
+        raise FileNotFoundError(f"no readable '.csv' file starts with {root}/{prefix}")
+    options = _WITHOUT_CHECKSUMS if any(":" in path for path in paths) else {}
+    records = checkpoint(_records(spark, root, len(columns), prefix, options))
+
+    in_file = [F.min("_number").alias("_first")]
+    places = {name: F.lit(place) for place, name in enumerate(columns)}
+    if header_names:
+        in_file.append(F.min_by("_fields", "_number").alias("_header"))
+        places = {name: _place_in_header(header_names[name]) for name in columns}
+    headers = records.groupBy("file_path").agg(*in_file)
+    headers = headers.select("file_path", "_first", F.array(*places.values()).alias("_places"))
+    problem = """CASE WHEN exists(_places, place -> place < 0) THEN 'other_header'
+                      WHEN _malformed IS NOT NULL THEN 'wrong_field_count' END"""
+    rows = (
         records.join(broadcast_if_small(headers), "file_path")
-        .where("_number > _header")
+        .where("_number > _first")
+        .withColumn("problem", F.expr(problem))
         .selectExpr(
-            *columns,
+            *(f"get(_fields, _places[{place}]) AS `{name}`" for place, name in enumerate(columns)),
             "file_path",
-            "int(_number - _header) AS pos",
-            "record",
-            "if(record IS NULL, NULL, 'wrong_field_count') AS problem",
+            "int(_number - _first) AS pos",
+            "nvl2(problem, nvl(_malformed, to_json(_fields)), NULL) AS record",
+            "problem",
         )
     )
+    if not hidden:
+        return rows
+    return union_batches(rows, spark.createDataFrame(hidden, "file_path string, problem string"))
+
+
+def _records(spark: SparkSession, root: str, width: int, prefix: str, options: dict) -> DataFrame:
+    """Every record, numbered in its file, as `_fields` and, unless it has `width`, `_malformed`.
+
+    One column too many is declared. The reader then also hands over the text of each good record,
+    which shows whether a CR at the end of the last field was inside its quotes or ended the line.
+    """
+    names = [f"_field_{place}" for place in range(width + 1)]
+    schema = StructType([StructField(name, StringType()) for name in (*names, "_text")])
+    lines = read_tree(spark, root, schema, prefix, _EVERY_LINE.with_options(**options))
+    text, last = F.col("_text"), F.col(names[-2])
+    unended = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    fields = F.array(*names[:-2], F.when(text.endswith('\r"'), last).otherwise(unended))
+    malformed = F.when(text.isNull(), F.to_csv(F.struct(*names), CSV.options)).when(
+        ~text.rlike(rf"\A\n*+{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z"), text
+    )
+    return lines.where(text.isNull() | text.rlike(r"[^\r\n]")).select(
+        fields.alias("_fields"),
+        malformed.alias("_malformed"),
+        "file_path",
+        F.monotonically_increasing_id().alias("_number"),
+    )
+
+
+def _place_in_header(names: Sequence[str]) -> Column:
+    """The place of the field with one of these names, or -1."""
+    found = F.transform("_header", lambda name: F.lower(F.regexp_replace(name, r"[\W_]", "")))
+    places = (F.array_position(found, name.replace("_", "").lower()) for name in names)
+    return F.greatest(F.lit(0), *places).cast("int") - 1

@@ -99,9 +99,10 @@ def read_tree(
 ) -> DataFrame:
     """Read every file of a format whose path below `root` starts with `prefix`, at any depth.
 
-    `file_path` is that path. Files with other extensions are skipped; no match gives no rows.
+    `file_path` is that path. Files with other extensions are skipped, and no match gives no rows.
+    A missing root is refused, as it is more likely a typing error than an empty data set.
     """
-    folder = Folder(spark, root)
+    folder = existing_folder(spark, root)
     start = folder / f"{prefix}*" if prefix and not prefix.endswith("/") else folder / prefix
     if not Folder(spark, start).exists():
         return no_rows(spark, schema).withColumn("file_path", F.lit(""))
@@ -113,6 +114,14 @@ def read_tree(
     )
 
 
+def existing_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder at a path that must exist."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is nothing at {path}")
+    return folder
+
+
 def source_file() -> Column:
     """The full address of the file that a row was read from, without percent escapes."""
     return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")

@@ -15,6 +15,8 @@ _STORED_NAMES = {"url": "source", "file_path": "source", "problem": "reason"}
 class Rejects:
     """The rejects under `path`. Each job has its own table, so jobs can run side by side."""
 
+    keys = ("job", "source", "seq", "pos")
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -38,7 +40,7 @@ class Rejects:
         return union_batches(no_rows(self.spark, schemas.REJECTS), *per_job)
 
     def _table(self, job: str) -> Table:
-        return Table(self.spark, self._folder / job, ["source", "seq", "pos"], schemas.REJECTS)
+        return Table(self.spark, self._folder / job, self.keys, schemas.REJECTS)
 
 
 def _as_rejects(parsed: DataFrame) -> DataFrame:

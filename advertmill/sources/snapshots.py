@@ -8,16 +8,18 @@ snapshots it holds, all at once when it finishes, and no run deletes the files o
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from advertmill import schemas
 from advertmill.functions.text import slug
-from advertmill.operators.merge import keep_first
+from advertmill.operators.merge import keep_first, union_batches
 from advertmill.operators.sizing import broadcast_if_small, writing_tasks
 from advertmill.scratch import checkpoint
-from advertmill.sources.files import FileFormat, format_named, read_tree
+from advertmill.sources.files import FORMATS, FileFormat, format_named, no_rows
 from advertmill.sources.folders import Folder
 
 SNAPSHOT_KEY = ("term_slug", "place_slug", "snapshot_day")
@@ -46,6 +48,11 @@ def _folder_name(slug_column: str) -> Column:
     return F.when(plain, readable).otherwise(F.concat_ws("_", readable, digest))
 
 
+def _with_folders(keyed: DataFrame) -> DataFrame:
+    term, place = _folder_name("term_slug"), _folder_name("place_slug")
+    return keyed.withColumns({"term": term, "place": place, "day": F.col("snapshot_day")})
+
+
 def _snapshot_ids(adverts: DataFrame) -> DataFrame:
     return slugify_searches(adverts).select(*SNAPSHOT_KEY, "job_id").distinct()
 
@@ -60,44 +67,58 @@ def write_snapshots(adverts: DataFrame, root: str, file_format: str = "parquet")
 
     kept = keep_first(slugify_searches(adverts), [*SNAPSHOT_KEY, "job_id"], ["seq"])
     # Ranges keep a small snapshot in one file and spread a large one over many tasks.
-    placed = kept.repartitionByRange(writing_tasks(adverts), *SNAPSHOT_KEY, "job_id").select(
-        *schemas.RAW_ADVERTS.names,
-        _folder_name("term_slug").alias("term"),
-        _folder_name("place_slug").alias("place"),
-        F.col("snapshot_day").alias("day"),
-        F.lit(run).alias("run"),
-    )
+    ranges = kept.repartitionByRange(writing_tasks(adverts), *SNAPSHOT_KEY, "job_id")
+    placed = _with_folders(ranges).withColumn("run", F.lit(run))
+    placed = placed.select(*schemas.RAW_ADVERTS.names, *_FOLDER_LEVELS)
     writer_of(placed).mode("append").partitionBy(*_FOLDER_LEVELS).save(f"{root}/adverts")
     writer_of(_snapshot_ids(adverts)).mode("append").save(index / f"run={run}")
 
 
-def read_snapshots(
-    spark: SparkSession, root: str, term_prefix: str = "", file_format: str = "parquet"
-) -> DataFrame:
-    """The adverts of all snapshots whose term starts with `term_prefix`, with `SNAPSHOT_KEY`."""
+def read_snapshots(spark: SparkSession, root: str, term_prefix: str = "") -> DataFrame:
+    """The adverts of all snapshots whose term starts with `term_prefix`, with `SNAPSHOT_KEY`.
+
+    Each run is read in the format that it was written in. The index says which folders are current,
+    and no file of another term, or of a replaced or unfinished run, is opened. A root to which no
+    run has finished writing is refused.
+    """
+    index = Folder(spark, f"{root}/index")
+    finished = index.completed_names()
+    if not finished:
+        raise FileNotFoundError(f"there are no snapshots at {root}")
     slug_prefix = term_prefix.lower().replace(" ", "-")
-    readable = re.sub(_UNSAFE_IN_PATH, "_", slug_prefix[:_READABLE_LENGTH])
-    folder_prefix = f"term={readable}" if readable else ""
-    stored_as = format_named(file_format)
-    files = read_tree(spark, f"{root}/adverts", schemas.RAW_ADVERTS, folder_prefix, stored_as)
+    wanted_term = F.startswith("term_slug", F.lit(slug_prefix))
+    unfinished = sorted(set(index.names("run=*")) - set(finished))
+    has_finished = ~F.col("run").isin([name.removeprefix("run=") for name in unfinished])
+    formats = [f for f in FORMATS.values() if Folder(spark, index / f"run=*/*.{f.name}").exists()]
+
+    files = _read_folders(spark, f"{root}/adverts", schemas.RAW_ADVERTS, _FOLDER_LEVELS, formats)
+    readable_prefix = re.sub(_UNSAFE_IN_PATH, "_", slug_prefix[:_READABLE_LENGTH])
+    files = files.where(has_finished & F.col("term").startswith(readable_prefix))
+    if len(finished) > 1:
+        ids = _read_folders(spark, index.path, _snapshot_ids(files).schema, ["run"], formats)
+        runs = ids.where(has_finished).fillna("").groupBy(*SNAPSHOT_KEY)
+        # A join on partition columns with a filtered side makes Spark prune folders at run time.
+        newest = checkpoint(runs.agg(F.max("run").alias("run"))).where(wanted_term)
+        folder = F.concat_ws("/", *_FOLDER_LEVELS)
+        current = broadcast_if_small(_with_folders(newest).select(folder.alias("current")))
+        files = files.join(current, folder == F.col("current"), "left_semi")
     # CSV reads an empty term or place as null.
     rows = slugify_searches(files.fillna("", ["search_keywords", "search_location"]))
-    rows = rows.where(F.startswith("term_slug", F.lit(slug_prefix)))
-    current = _of_newest_runs(rows, Folder(spark, f"{root}/index"), stored_as)
-    return current.select(*schemas.RAW_ADVERTS.names, *SNAPSHOT_KEY)
+    return rows.where(wanted_term).select(*schemas.RAW_ADVERTS.names, *SNAPSHOT_KEY)
 
 
-def _of_newest_runs(rows: DataFrame, index: Folder, stored_as: FileFormat) -> DataFrame:
-    """Leave out what unfinished runs wrote, and what a later run has replaced."""
-    run_folder = F.expr("substring_index(substring_index(file_path, '/', -2), '/', 1)")
-    finished = index.completed_names()
-    has_finished = ~run_folder.isin(sorted(set(index.names("run=*")) - set(finished)))
-    if len(finished) <= 1:
-        return rows.where(has_finished)
-    ids = read_tree(rows.sparkSession, index.path, _snapshot_ids(rows).schema, "", stored_as)
-    newest = ids.where(has_finished).groupBy(*SNAPSHOT_KEY).agg(F.max(run_folder).alias("run"))
-    newest = broadcast_if_small(checkpoint(newest.fillna("")))
-    return rows.withColumn("run", run_folder).join(newest, [*SNAPSHOT_KEY, "run"], "left_semi")
+def _read_folders(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    levels: Sequence[str],
+    formats: Sequence[FileFormat],
+) -> DataFrame:
+    """The files of these formats below a path, with its folder `levels` as partition columns."""
+    schema = StructType([*schema, *(StructField(level, StringType()) for level in levels)])
+    readers = (f.reader(spark, schema).option("pathGlobFilter", f"*.{f.name}") for f in formats)
+    parts = [reader.load(path) for reader in readers] if Folder(spark, path).exists() else []
+    return union_batches(no_rows(spark, schema), *parts)
 
 
 def describe_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -123,11 +123,12 @@ def _api_responses() -> list[dict]:
         {"id": "1", "salary": None, "advertiser": "plain text", "listingDate": "2024-02-29"},
         {"id": "0900", "title": 7, "teaser": True, "jobLocation": {"countryCode": ""}},
         *({"id": junk} for junk in (None, "", "ad-slot", -5, "1" * 19, "12\n", " 12", 1.5)),
-        *(None, "text", 3, [], {}),
+        *(None, "text", 3, [], {}, '{"id":9}', '\n {"id":9}'),
     ]
     paging = {"totalPages": 3, "totalCount": "61", "solMetadata": {"pageNumber": 1}}
     related = [{"keywords": "a", "totalJobs": 1}, {"keywords": "a", "totalJobs": "2"}, "text", None]
     related += [{"totalJobs": 4.5}, {"keywords": ["a"]}, {"keywords": "B", "totalJobs": 2**40}]
+    related += ["{oops", '{"keywords":"in a string"}']
     edges = [{"node": {"text": {"full": "Fine.\n"}, "rating": 5}}, {"node": {"rating": "5"}}, None]
     campaigns = [{"id": 1, "disciplines": [], "employer": {"office": None}, "remote": True}, None]
     campaigns += [{"title": "Été", "disciplines": ["b", "a"], "dates": {"opens": "soon"}, "x": 1}]
@@ -143,7 +144,7 @@ def _api_responses() -> list[dict]:
         response(6, "search_api", ' {"data": [{"id": 1, "salary": "$90k"}]}\n'),
         response(7, "search_api", {"data": [{"id": 1}]}, fetched_at=NOON - timedelta(days=2)),
         response(8, "related_api", {"relatedSearches": related}, search_location="Tollmere"),
-        response(9, "related_api", {"relatedSearches": related[-1:]}, search_keywords="b"),
+        response(9, "related_api", {"relatedSearches": related[-3:]}, search_keywords="b"),
         response(10, "related_api", {"relatedSearches": related[:1]}, search_keywords="É"),
         response(11, "related_api", {"relatedSearches": related}, status=None),
         response(12, "reviews_api", [{"data": {"business": {"reviews": {"edges": edges}}}}, {}]),
@@ -209,18 +210,22 @@ def _exports() -> list[tuple]:
         '"two\r\nlines",back\\,2024-02-30,-1\n#tag,"",2024-1-2, 7\n,,,\nshort,row\n'
         'a,b,c,d,e\n \nsix" pipe,"x\\",2024-01-01,"8"\r\nsame,x,2024-01-01,1\nsame,x,2024-01-01,1'
     )
+    returns = 'keywords,location,searchDate,totalJobs\na,b,,"12\r"\na,b,,"12\r"\r\na,b,,13\r\n'
     cards = (
         "Search Term,Job ID,Job Title,Company,Location,Job Classification,Job Description,"
         "Work Type,Scrape Date\n"
         'KPI-Officer,12,"Lead\r\n""K""", Co ,,X,"Adder, TQL",,03/04/2024 10:00:00\n'
         ",1x,T\\,C,L,X,,Casual,31/04/2024 10:00:00\na,1,T,C,L,X,k,W,3/4/2024 10:00:00\n"
         "a,1,T,C,L,X,k,W,03/04/2024 24:00:00\na,1,T,C,L,X,k,W\n"
+        "a,77,,B,L,X,k,W,01/01/2024 10:00:00\na,77,Z,,L,X,k,W,01/01/2024 09:00:00\n"
+        "a,77,A,A,L,X,k,W,\n"
     )
     return [
         ("trends/2024-01/a b.csv", trends),
         ("trends/2024-01/old.csv.bak", trends),
         ("trends/header_only.csv", "keywords,location,searchDate,totalJobs\n"),
         ("trends/empty.csv", ""),
+        *((f"trends/{name}.csv", returns) for name in ("_old", "_2023/x", ".a", "1:2", "%5F+*")),
         ("cards/2024-04/a.csv", cards),
     ]
 

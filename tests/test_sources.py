@@ -4,6 +4,8 @@ import csv
 import os
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -94,7 +96,7 @@ def test_a_rerun_replaces_only_its_snapshots(spark, tmp_path, file_format):
     write_snapshots(rerun, root, file_format)
 
     def stored(prefix=""):
-        return sorted(row.seq for row in read_snapshots(spark, root, prefix, file_format).collect())
+        return sorted(row.seq for row in read_snapshots(spark, root, prefix).collect())
 
     assert stored() == [1, 4, 5, 6]
     assert (stored("Data E"), stored("é"), stored("è")) == ([1, 4, 6], [5], [])
@@ -113,6 +115,25 @@ def test_an_unfinished_run_replaces_nothing(spark, tmp_path):
     assert {row.seq for row in read_snapshots(spark, str(tmp_path)).collect()} == {1, 3}
 
 
+def test_files_of_replaced_runs_and_other_terms_are_not_opened(spark, tmp_path):
+    tomorrow = NOON + timedelta(days=1)
+    first = [(1, 1, "term", "a", NOON), (2, 2, "term", "a", tomorrow), (3, 3, "other", "a", NOON)]
+    write_snapshots(raw_adverts(spark, *first), str(tmp_path))
+    write_snapshots(raw_adverts(spark, (4, 4, "term", "a", NOON)), str(tmp_path))
+    for unwanted in ("term=term/*/day=2024-06-03/run=00000001", "term=other/*/*/*"):
+        (file,) = tmp_path.glob(f"adverts/{unwanted}/*.parquet")
+        file.write_text("spoilt for the test, so that reading it would fail")
+    assert {row.seq for row in read_snapshots(spark, str(tmp_path), "te").collect()} == {2, 4}
+
+
+def test_runs_may_differ_in_format_or_be_empty(spark, tmp_path):
+    write_snapshots(raw_adverts(spark), str(tmp_path))
+    assert read_snapshots(spark, str(tmp_path)).isEmpty()
+    write_snapshots(raw_adverts(spark, (1, 1, "a", "", NOON), (2, 2, "b", "", NOON)), str(tmp_path))
+    write_snapshots(raw_adverts(spark, (3, 3, "a", "", NOON)), str(tmp_path), "csv")
+    assert {row.seq for row in read_snapshots(spark, str(tmp_path)).collect()} == {2, 3}
+
+
 def test_dictionary_files(spark, tmp_path):
     entries = [("Soft skill", "a.b/é", "Z"), ("SOFT SKILL", "a.b/é", "Y"), ("K++", 'q"', "Ø")]
     write_dictionary_folder(frame(spark, schemas.DICTIONARIES, entries), str(tmp_path))
@@ -139,11 +160,30 @@ def test_exports_are_read_from_a_folder(spark, tmp_path):
     assert read_exports(spark, str(tmp_path), ["a", "b"], prefix="2025/").isEmpty()
 
 
+def test_exports_that_cannot_be_opened_are_reported(spark, tmp_path):
+    for name in ("_old.csv", "_2023/x.csv", "in/.draft.csv", "10:30/a:b.csv", "_notes.txt"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("a,b\n1,2\n")
+    records = read_exports(spark, str(tmp_path), ["a", "b"]).select("file_path", "a", "problem")
+    hidden = [(name, None, "hidden_file") for name in ("_old.csv", "_2023/x.csv", "in/.draft.csv")]
+    assert_same_rows(records, [("10:30/a:b.csv", "1", None), *hidden])
+
+
+def test_export_columns_can_be_found_by_their_headers(spark, tmp_path):
+    headers = {"plain": "job_id,title", "swapped": "\ufeffName,jobId", "other": "job_id,place"}
+    for name, header in headers.items():
+        (tmp_path / f"{name}.csv").write_text(f"{header}\r\n1,2\r\n", "utf-8")
+    names = {"job_id": ["job_id"], "title": ["title", "name"]}
+    records = read_exports(spark, str(tmp_path), list(names), header_names=names)
+    expected = [("1", "2", None), ("2", "1", None), ("1", None, "other_header")]
+    assert_same_rows(records.select(*names, "problem"), expected)
+
+
 def test_exports_with_any_line_ends_agree_with_the_standard_library(spark, tmp_path):
     pick, expected = random.Random(1), []
 
     def value():
-        return "".join(pick.choices([*'a ,"\\#é\t\n', "\r\n"], k=pick.randint(0, 4)))
+        return "".join(pick.choices([*'a ,"\\#é\t\r\n', "\r\n"], k=pick.randint(0, 4)))
 
     for number in range(20):
         records = [[value() for _ in range(pick.choice([0, 2, 3, 3, 4]))] for _ in range(50)]
@@ -158,8 +198,8 @@ def test_exports_with_any_line_ends_agree_with_the_standard_library(spark, tmp_p
 def test_database_replace_append_and_read(spark, database):
     schema = "job_id long, title string, seen date"
     rows = [(2**40, "Été ", date(2024, 1, 31)), (1, "", None), (2, None, None)]
-    database.replace(frame(spark, "other int", [(1,)]), "adverts", key="other")
-    database.replace(frame(spark, schema, []), "adverts", key="job_id")
+    database.replace(frame(spark, "other int", [(1,)]), "adverts")
+    database.replace(frame(spark, schema, []), "adverts")
     for batch in (rows[:2], rows, rows):
         database.append(frame(spark, schema, batch), "adverts", key="job_id")
     assert_same_rows(database.read("adverts", key="job_id"), rows)
@@ -168,5 +208,26 @@ def test_database_replace_append_and_read(spark, database):
 
 def test_rows_of_a_repeated_write_task_are_stored_once(spark, database):
     rows = [(1, "once"), (2, "twice"), (2, "twice"), (3, "one way"), (3, "another way")]
-    database.replace(frame(spark, "job_id long, title string", rows), "adverts", key="job_id")
+    database.replace(frame(spark, "job_id long, title string", rows), "adverts")
     assert_same_rows(database.read("adverts", key="job_id"), set(rows))
+
+
+def test_a_stopped_database_write_loses_no_row(spark, database):
+    schema, stored = "job_id long, title string", [(1, "kept")]
+    database.replace(frame(spark, schema, stored), "adverts")
+    title = "if(id = 9, raise_error('stop'), 'x') AS title"
+    with pytest.raises(Exception, match="stop"):
+        database.replace(spark.range(10).selectExpr("id AS job_id", title), "adverts")
+
+    commit = database._transaction
+
+    def stop_before_commit(*statements):
+        commit(*statements, *["stop here"] * statements[-1].startswith("INSERT"))
+
+    with mock.patch.object(database, "_transaction", stop_before_commit):
+        for write in (database.replace, partial(database.append, key="job_id")):
+            with pytest.raises(Exception, match="stop"):
+                write(frame(spark, schema, [(2, "new"), (2, "new")]), "adverts")
+    assert_same_rows(database.read("adverts", key="job_id"), stored)
+    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_same_rows(tables, [("ADVERTS",)])
