@@ -24,6 +24,7 @@ from advertmill.queries.registry import named_queries
 from advertmill.reports import dashboards
 from advertmill.reports.selection import ALL, Selection
 from advertmill.session import build_session
+from advertmill.sources import saved_responses
 from advertmill.sources.database import Database
 from advertmill.sources.dictionaries import read_dictionary_folder
 from advertmill.sources.files import CSV, FORMATS, PARQUET, write_file
@@ -48,7 +49,10 @@ OPTIONS = {
     "open_weeks": {"help": "ignore adverts for weeks before this many newest ones", "type": int},
     "batch_size": {"help": "work on a sample of this many adverts", "type": int},
     "seed": {"help": "seed of that sample", "type": int},
-    "limit": {"help": "rows per panel", "type": int},
+    "limit": {"help": "rows per panel, or All", "type": lambda n: None if n == ALL else int(n)},
+    "titles_by": {"help": "how titles are ranked", "choices": list(dashboards.TITLE_RANKINGS)},
+    "kind": {"help": "kind of the responses, such as job_page"},
+    "first_seq": {"help": "seq of the first of them", "type": int},
     "rules": {"help": "how pay text is read", "choices": list(RULE_SETS)},
     "file_format": {"choices": list(FORMATS)},
     "term_prefix": {"help": "only the search terms that start with this"},
@@ -92,10 +96,22 @@ def read_table(store, table):
 
 
 def sync_to_database(store, table, url, database_table, mode="replace"):
-    """Replace a SQL table by a stored advert table, or append the adverts that it lacks."""
-    database = Database(store.spark, url)
-    write = database.replace if mode == "replace" else database.append
-    write(read_table(store, table), database_table, key="job_id")
+    """Replace a SQL table by a stored table, or append the rows whose key it lacks."""
+    database, stored = Database(store.spark, url), getattr(store, table)
+    if mode == "replace":
+        database.replace(stored.read(), database_table)
+    else:
+        database.append(stored.read(), database_table, stored.keys)
+
+
+def read_saved_responses(spark, folder, kind, first_seq=1):
+    """Turn a folder of saved bodies of one kind into landed responses, to write with --output."""
+    return saved_responses.read_saved_responses(spark, folder, kind, first_seq)
+
+
+def load_saved_responses(spark, folder):
+    """List the adverts in a folder of saved search answers and results pages."""
+    return landing.load_saved_responses(spark, folder)
 
 
 def screen_responses(responses, store):
@@ -182,6 +198,23 @@ def process_card_files(spark, exports, dictionaries, target, store):
     export_route.process_card_files(exports, dictionaries, table, store.rejects)
 
 
+def process_advert_files(spark, exports, dictionaries, target, store):
+    """Enrich exports of page-collected adverts and write them as CSV."""
+    table = Table(spark, target, file_format=CSV)
+    export_route.process_advert_files(exports, dictionaries, table, store.rejects)
+
+
+def backfill_processed_adverts(exports, store, table="page_processed"):
+    """Replace a processed table by an export of processed adverts."""
+    export_route.backfill_processed_adverts(exports, getattr(store, table), store.rejects)
+
+
+def consolidate_advert_history(spark, exports, target, store):
+    """Merge the API adverts, the page collector's and old card exports into one history."""
+    adverts, table = (store.jobs.read(), store.raw_adverts.read()), Table(spark, target)
+    export_route.consolidate_advert_history(*adverts, exports, table, store.rejects)
+
+
 def write_daily_snapshots(raw_adverts, snapshots, file_format="parquet"):
     """Store raw adverts as one snapshot per term, place and day."""
     snapshot_route.write_daily_snapshots(raw_adverts, snapshots, file_format)
@@ -193,11 +226,23 @@ def process_snapshots(spark, snapshots, dictionary_path, target, term_prefix="")
 
 
 def skills_dashboard(
-    store, table="processed", role=ALL, location=ALL, industry=ALL, work_type=ALL, limit=10
+    store,
+    table="processed",
+    role=ALL,
+    location=ALL,
+    industry=ALL,
+    work_type=ALL,
+    limit=10,
+    titles_by="pay",
 ):
     """The panels of the skills dashboard for a selection."""
     selection = Selection(role, location, industry, work_type)
-    return dashboards.skills_dashboard(read_table(store, table), selection, limit)
+    return dashboards.skills_dashboard(read_table(store, table), selection, limit, titles_by)
+
+
+def publish_dashboard_tables(store, target, table="processed", limit=None):
+    """Store the panels of the skills dashboard for every selection."""
+    publishing.publish_dashboard_tables(read_table(store, table), Table(store.spark, target), limit)
 
 
 def salary_dashboard(store, dictionaries, table="processed"):
@@ -250,6 +295,8 @@ COMMANDS = (
     import_tables,
     read_table,
     sync_to_database,
+    read_saved_responses,
+    load_saved_responses,
     screen_responses,
     archive_responses,
     ingest_api_jobs,
@@ -266,9 +313,13 @@ COMMANDS = (
     tag_job_cards,
     backfill_from_csv,
     process_card_files,
+    process_advert_files,
+    backfill_processed_adverts,
+    consolidate_advert_history,
     write_daily_snapshots,
     process_snapshots,
     skills_dashboard,
+    publish_dashboard_tables,
     salary_dashboard,
     salary_phrases,
     stream_new_ids,

@@ -41,6 +41,11 @@ def words(text: ColumnOrName) -> Column:
     return F.split(F.lower(spaced), " ")
 
 
+def has_non_word_character(text: ColumnOrName) -> Column:
+    """Whether a text holds anything but letters, numbers and underscores, as no word does."""
+    return F.regexp_like(text, F.lit(_NON_WORD))
+
+
 def label_search_term(term: ColumnOrName) -> Column:
     """A search term for display: 'KPI-Officer' gives 'Kpi officer', null gives 'Unknown'."""
     return capitalize(F.replace(or_unknown(term), F.lit("-"), F.lit(" ")))
@@ -77,11 +82,16 @@ def job_id_in_link(link: ColumnOrName) -> Column:
     return digits_as_long(F.regexp_extract(link, r"/job/([^?]*)", 1))
 
 
-def split_tags(tags: ColumnOrName, separator: str = TAG_SEPARATOR) -> Column:
-    """The distinct labels of a tag string, trimmed and without empty ones. Null holds none."""
+def tag_list(tags: ColumnOrName, separator: str = TAG_SEPARATOR) -> Column:
+    """The pieces of a tag string in order, trimmed and without empty ones. Null holds none."""
     mark = rf"\x{{{ord(separator):x}}}"
     label = rf"[^{mark}{SPACES}](?:[^{mark}]*[^{mark}{SPACES}])?"
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(tags, F.lit("")), F.lit(label), 0))
+    return F.regexp_extract_all(F.coalesce(tags, F.lit("")), F.lit(label), 0)
+
+
+def split_tags(tags: ColumnOrName, separator: str = TAG_SEPARATOR) -> Column:
+    """The distinct labels of a tag string."""
+    return F.array_distinct(tag_list(tags, separator))
 
 
 def join_tags(labels: ColumnOrName, separator: str = TAG_SEPARATOR) -> Column:

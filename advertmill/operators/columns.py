@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from advertmill.functions.text import TAG_SEPARATOR, join_tags, split_tags
+from advertmill.functions.text import TAG_SEPARATOR, tag_list
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -66,10 +66,23 @@ def coerce_dates(rows: DataFrame, formats: Mapping[str, str | None]) -> DataFram
 
 
 def tags_to_arrays(rows: DataFrame, *columns: str, separator: str = TAG_SEPARATOR) -> DataFrame:
-    """Turn delimited tag strings into arrays of trimmed, distinct labels."""
-    return rows.withColumns({name: split_tags(name, separator) for name in columns})
+    """Turn delimited tag strings into arrays of trimmed labels, keeping their order and repeats."""
+    return rows.withColumns({name: tag_list(name, separator) for name in columns})
 
 
 def tags_to_strings(rows: DataFrame, *columns: str, separator: str = TAG_SEPARATOR) -> DataFrame:
-    """Turn arrays of labels into sorted, delimited strings, which CSV and SQL tables can hold."""
-    return rows.withColumns({name: join_tags(name, separator) for name in columns})
+    """Turn arrays of labels back into delimited strings, which CSV and SQL tables can hold."""
+    return rows.withColumns({name: F.concat_ws(separator, name) for name in columns})
+
+
+def list_tags(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row per key, `tag_column` and `label`, numbered from 1 as `tag_no`.
+
+    Each also has its list's `tag_count`, and the tidied list as `tags`. An empty list gives one row
+    with number 0 and no label.
+    """
+    lists = tags_to_arrays(rows.unpivot(key, list(columns), "tag_column", "tags"), "tags")
+    numbered = lists.select("*", F.posexplode_outer("tags").alias("_i", "label")).selectExpr(
+        key, "tag_column", "nvl(_i + 1, 0) AS tag_no", "label", "size(tags) AS tag_count", "tags"
+    )
+    return tags_to_strings(numbered, "tags")

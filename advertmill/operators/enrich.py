@@ -8,7 +8,7 @@ from advertmill.functions.text import label_search_term, normalize_work_type, or
 from advertmill.operators.columns import coerce_dates, key_first
 from advertmill.operators.merge import keep_first, union_batches
 from advertmill.operators.salary import BASIC, PAY_COLUMNS, STANDARD, PayRules, normalize_salaries
-from advertmill.operators.sizing import spread_if_small
+from advertmill.operators.sizing import fits_broadcast, narrow_to_keys, spread_if_small
 from advertmill.operators.tagging import Dictionaries, tag_all_dictionaries
 
 
@@ -38,6 +38,16 @@ def replace_description_by_tags(rows: DataFrame, dictionaries: Dictionaries) ->
     return tag_all_dictionaries(spread_if_small(rows), dictionaries).drop("job_description")
 
 
+def tags_of(adverts: DataFrame, descriptions: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """The tags of some chosen adverts. Other descriptions are dropped before they are split."""
+    ids = adverts.select("job_id")
+    if fits_broadcast(ids):
+        wanted = descriptions.join(F.broadcast(ids), "job_id", "left_semi")
+        return replace_description_by_tags(wanted, dictionaries)
+    tags = replace_description_by_tags(narrow_to_keys(descriptions, ids, ["job_id"]), dictionaries)
+    return tags.join(ids, "job_id", "left_semi")
+
+
 def resolve_posted_dates(adverts: DataFrame, anchor: str = "search_date") -> DataFrame:
     """Add `posted_date`, the day that a text such as '3d ago' means when read at `anchor`."""
     return adverts.withColumn("posted_date", posted_date("job_posted_time", anchor))

@@ -1,16 +1,31 @@
-"""Jobs that load the CSV exports of older collectors: the '.csv' files below a root and prefix."""
+"""Jobs that load the CSV exports of older collectors: the '.csv' files below a root and prefix.
+
+Each replaces its target. If the target exists and no export is found, the job stops instead.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from advertmill import schemas
 from advertmill.functions.dates import day_first_date, leading_iso_date
 from advertmill.functions.text import digits_as_long, label_search_term
-from advertmill.operators.enrich import replace_description_by_tags
-from advertmill.operators.tagging import Dictionaries
+from advertmill.operators.enrich import prepare_page_adverts, replace_description_by_tags
+from advertmill.operators.merge import keep_last
+from advertmill.operators.responses import problem_if_null
+from advertmill.operators.sightings import advert_history
+from advertmill.operators.tagging import STANDARD_COLUMNS, Dictionaries
+from advertmill.scratch import checkpoint
 from advertmill.sources.exports import read_exports
 from advertmill.sources.rejects import Rejects
 from advertmill.sources.tables import Table
 
+RAW_EXPORT = schemas.without(schemas.RAW_ADVERTS, "seq")
+
+# What older exports of processed adverts call three of the pay columns.
+_OLDER_NAMES = {"pay_min": "min", "pay_max": "max", "salary_formatted": "jobSal_formatted"}
+_LOCATION = ("file_path", "pos", "record", "problem")
+
 
 def backfill_from_csv(root: str, target: Table, rejects: Rejects, prefix: str = "") -> DataFrame:
     """Replace `target` by the typed vacancy counts of trend exports, and return it.
@@ -18,7 +33,7 @@ def backfill_from_csv(root: str, target: Table, rejects: Rejects, prefix: str =
     Repeated records all stay. A bad date or number becomes null; a record with too few or too
     many fields is rejected.
     """
-    records = read_exports(target.spark, root, schemas.TRENDS.names, prefix)
+    records = _read_for(target, root, schemas.TRENDS, prefix)
     rejects.record("backfill_from_csv", records)
     counts = records.where("problem IS NULL").select(
         "keywords",
@@ -34,9 +49,74 @@ def process_card_files(
     root: str, dictionaries: Dictionaries, target: Table, rejects: Rejects, prefix: str = ""
 ) -> DataFrame:
     """Replace `target` by the tagged cards of card exports, id first, and return it."""
-    records = read_exports(target.spark, root, schemas.CARDS.names, prefix)
+    records = _read_for(target, root, schemas.CARDS, prefix)
     rejects.record("process_card_files", records)
-    cards = records.where("problem IS NULL").select(
+    cards = _typed_cards(records).where("problem IS NULL").drop(*_LOCATION)
+    processed = target.replace(replace_description_by_tags(cards, dictionaries))
+    return processed.fillna("", list(dictionaries.columns.values()))
+
+
+def process_advert_files(
+    root: str, dictionaries: Dictionaries, target: Table, rejects: Rejects, prefix: str = ""
+) -> DataFrame:
+    """Replace `target` by the enriched records of raw advert exports, id first, and return them.
+
+    Columns are found by their headers, such as 'jobId'. Every record is enriched on its own, so
+    repeats and records without an id stay. An empty field is null.
+    """
+    records = _read_for(target, root, RAW_EXPORT, prefix, by_header=True)
+    rejects.record("process_advert_files", records)
+    adverts = _typed(records, RAW_EXPORT).where("problem IS NULL").drop(*_LOCATION)
+    # These rows are returned, and not those read back, as CSV cannot tell '' from null.
+    processed = checkpoint(prepare_page_adverts(adverts, dictionaries))
+    target.replace(processed)
+    return processed
+
+
+def backfill_processed_adverts(
+    root: str, target: Table, rejects: Rejects, prefix: str = ""
+) -> DataFrame:
+    """Replace `target` by exported processed adverts with typed dates and numbers, and return it.
+
+    Nothing is tagged or priced anew. An empty field is '' in a tag column and null elsewhere. A
+    record without an id is rejected, and of several with one id the last counts.
+    """
+    schema = schemas.PROCESSED_PAGE_ADVERTS
+    records = _need_id(_typed(_read_for(target, root, schema, prefix, by_header=True), schema))
+    rejects.record("backfill_processed_adverts", records)
+    adverts = keep_last(records.where("problem IS NULL"), ["job_id"], ["file_path", "pos"])
+    return target.replace(adverts.drop(*_LOCATION).fillna("", list(STANDARD_COLUMNS.values())))
+
+
+def consolidate_advert_history(
+    jobs: DataFrame,
+    raw_adverts: DataFrame,
+    root: str,
+    target: Table,
+    rejects: Rejects,
+    prefix: str = "",
+) -> DataFrame:
+    """Replace `target` by one row per advert that the API, the pages or a card export has shown."""
+    cards = _need_id(_typed_cards(_read_for(target, root, schemas.CARDS, prefix)))
+    rejects.record("consolidate_advert_history", cards)
+    rejects.record_adverts_without_id("consolidate_advert_history", raw_adverts)
+    return target.replace(advert_history(jobs, raw_adverts, cards.where("problem IS NULL")))
+
+
+def _read_for(
+    target: Table, root: str, schema: StructType, prefix: str, by_header: bool = False
+) -> DataFrame:
+    names = {name: (name, _OLDER_NAMES.get(name, name)) for name in schema.names if by_header}
+    options = {"header_names": names, "required": target.exists()}
+    return read_exports(target.spark, root, schema.names, prefix, **options)
+
+
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    return records.withColumns({c.name: F.col(c.name).try_cast(c.dataType) for c in schema})
+
+
+def _typed_cards(records: DataFrame) -> DataFrame:
+    return records.select(
         digits_as_long("job_id").alias("job_id"),
         label_search_term("search_term").alias("search_term"),
         "job_title",
@@ -46,6 +126,9 @@ def process_card_files(
         "work_type",
         day_first_date("scraped_at").alias("scrape_date"),
         "job_description",
+        *_LOCATION,
     )
-    processed = target.replace(replace_description_by_tags(cards, dictionaries))
-    return processed.fillna("", list(dictionaries.columns.values()))
+
+
+def _need_id(records: DataFrame) -> DataFrame:
+    return records.withColumn("problem", F.coalesce("problem", problem_if_null("job_id", "no_id")))

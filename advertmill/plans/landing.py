@@ -1,11 +1,15 @@
 """Jobs over landed responses of every kind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertmill.operators.responses import validate_responses
+from advertmill.operators.api import parse_search_items
+from advertmill.operators.pages import extract_job_links
+from advertmill.operators.responses import SEARCH_API, SEARCH_PAGE, validate_responses
+from advertmill.operators.sizing import fits_broadcast
 from advertmill.scratch import checkpoint
 from advertmill.sources.rejects import Rejects
+from advertmill.sources.saved_responses import SavedFiles
 from advertmill.sources.tables import Table
 
 
@@ -18,7 +22,34 @@ def screen_responses(responses: DataFrame, rejects: Rejects) -> DataFrame:
 
 
 def archive_responses(responses: DataFrame, archive: Table) -> DataFrame:
-    """Keep every response once, byte for byte, to be parsed again later; return the new ones."""
-    new = archive.lacking(responses.dropDuplicates(["seq"]))
+    """Keep every response once, byte for byte, to be parsed again later; return the new ones.
+
+    Copies and archived responses are found from `seq` alone. While there are few enough of them to
+    broadcast, only the copies' bodies are shuffled, and all others go straight to the archive.
+    """
+    landed = responses.groupBy("seq").count()
+    wanted = checkpoint(archive.lacking(landed))
+    unusual = checkpoint(landed.join(wanted.where("count = 1"), "seq", "left_anti").select("seq"))
+    if fits_broadcast(unusual):
+        single = responses.join(F.broadcast(unusual), "seq", "left_anti")
+        repeated = responses.join(F.broadcast(wanted.where("count > 1")), "seq", "left_semi")
+        new = single.union(repeated.dropDuplicates(["seq"]))
+    else:
+        new = responses.dropDuplicates(["seq"]).join(wanted, "seq", "left_semi")
     # Every parser wants one kind, and can skip the row groups that hold only others.
     return archive.append(new.sortWithinPartitions("kind", "seq"))
+
+
+def load_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The adverts that the saved search answers ('.json') and results pages ('.html') list.
+
+    Each row has the file's name and size, and an advert's place `pos`, id and title. A file that
+    lists nothing, an empty or broken one too, gives one row with place 0.
+    """
+    saved = SavedFiles(spark, folder, "*.{json,html}")
+    listed = ("seq AS file_name", "pos", "job_id")
+    items = parse_search_items(saved.as_responses(SEARCH_API, ".json")).where("pos IS NOT NULL")
+    links = extract_job_links(saved.as_responses(SEARCH_PAGE, ".html"), site_url="")
+    adverts = items.selectExpr(*listed, "job_title").union(links.selectExpr(*listed, "link_text"))
+    files = saved.sizes().join(adverts, "file_name", "left").fillna(0, ["pos"])
+    return files.select(*adverts.columns, "file_bytes")

@@ -55,7 +55,8 @@ def unseen_adverts(hits: DataFrame, pages: DataFrame, seen_index: Table) -> Data
     """The first usable detail page of each listed, unseen id, under the search that found it."""
     usable_hits = hits.where("problem IS NULL").select("job_id", "seq", *_SEARCH)
     candidates = seen_index.lacking(keep_first(usable_hits, ["job_id"], ["seq"])).drop("seq")
-    records = keep_first(pages.where("problem IS NULL").drop(*_SEARCH), ["job_id"], ["seq"])
+    usable_pages = pages.where("problem IS NULL").drop(*_SEARCH)
+    records = keep_first(narrow_to_keys(usable_pages, candidates, ["job_id"]), ["job_id"], ["seq"])
     return candidates.join(records, "job_id").select(*schemas.PAGE_ADVERTS.names, "job_description")
 
 

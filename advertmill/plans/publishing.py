@@ -2,9 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from advertmill.reports.dashboards import skills_dashboard_by_selection
 from advertmill.reports.pay import phrase_cloud_table, undisclosed_salary_phrases
 from advertmill.scratch import checkpoint
 from advertmill.sources.files import write_file
+from advertmill.sources.tables import Table
+
+
+def publish_dashboard_tables(
+    processed: DataFrame, panels: Table, limit: int | None = None
+) -> DataFrame:
+    """Replace `panels` by the skills dashboard of every selection, and return it.
+
+    A dashboard then only looks its selection up. Without a limit, lists have the length 'All'.
+    """
+    return panels.replace(skills_dashboard_by_selection(processed, limit))
 
 
 def publish_salary_phrases(processed: DataFrame, folder: str, search_url: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from advertmill.functions import text
-from advertmill.operators import enrich, salary, tagging
+from advertmill.operators import columns, enrich, salary, tagging
 from advertmill.operators.cards import TOKEN_COLUMNS
 from advertmill.operators.sizing import spread_if_small
 from advertmill.queries.inputs import read_dictionaries
+from advertmill.reports import vocabulary
 from advertmill.sources.files import read_input
 
 
@@ -31,6 +32,18 @@ def tag_all_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.replace_description_by_tags(descriptions, read_dictionaries(spark, data_dir))
 
 
+def convert_tag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags of each description as one row per label, for tools that cannot split texts."""
+    tags = tag_all_dictionaries(spark, data_dir)
+    return columns.list_tags(tags, "job_id", *tagging.STANDARD_COLUMNS.values())
+
+
+def audit_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word and token with its adverts, to find unused tokens and words worth adding."""
+    descriptions = spread_if_small(read_input(spark, data_dir, "jobs_descriptions"))
+    return vocabulary.audit_dictionaries(descriptions, read_input(spark, data_dir, "dictionaries"))
+
+
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of each description once it is normalised, which also finds those in 'A/B'."""
     texts, dictionaries = normalize_text(spark, data_dir), read_dictionaries(spark, data_dir)

@@ -5,8 +5,9 @@ They enrich the adverts as they go, and only as far as each report needs.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from advertmill.operators import enrich
+from advertmill.plans import publishing
 from advertmill.plans.api_route import process_store
-from advertmill.plans.publishing import publish_salary_phrases
 from advertmill.queries.inputs import (
     described_adverts,
     new_store,
@@ -29,6 +30,7 @@ from advertmill.reports import (
 from advertmill.reports.selection import Selection
 from advertmill.scratch import new_work_folder
 from advertmill.sources.files import read_input
+from advertmill.sources.tables import Table
 
 ROLE = "Data engineer"
 SUBURB = "Port Averly Central"
@@ -48,8 +50,13 @@ def language_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills that data engineering adverts ask for most, and in what share of them."""
-    adverts = selection.filter_facets(tagged_adverts(spark, data_dir), Selection(ROLE))
-    return demand.skill_demand(adverts, limit=10)
+    jobs = enrich.clean_labels(read_input(spark, data_dir, "jobs"))
+    tags = enrich.tags_of(
+        selection.filter_facets(jobs, Selection(ROLE)),
+        read_input(spark, data_dir, "jobs_descriptions"),
+        read_dictionaries(spark, data_dir),
+    )
+    return demand.skill_demand(tags, limit=10)
 
 
 def qualification_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def undisclosed_salary_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases most often given in place of a salary, also written as CSV for a word cloud."""
     adverts = priced_adverts(spark, data_dir)
-    return publish_salary_phrases(adverts, new_work_folder(spark), WEB_SEARCH_URL)
+    return publishing.publish_salary_phrases(adverts, new_work_folder(spark), WEB_SEARCH_URL)
 
 
 def advertiser_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +213,14 @@ def skills_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.skills_dashboard(processed, Selection(ROLE), limit=10)
 
 
+def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panels of the skills dashboard for every selection, at full length."""
+    store = new_store(spark, data_dir)
+    process_store(store, read_dictionaries(spark, data_dir))
+    panels = Table(spark, new_work_folder(spark))
+    return publishing.publish_dashboard_tables(store.processed.read(), panels)
+
+
 def salary_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four panels of the salary dashboard, from the stored table."""
     dictionaries = read_dictionaries(spark, data_dir)
@@ -218,6 +233,11 @@ def vacancy_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vacancy_trend_changes(read_input(spark, data_dir, "jobs_trends"))
 
 
+def open_adverts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored adverts that were open on each day, for each role and city."""
+    return history.open_adverts_by_day(read_input(spark, data_dir, "jobs"))
+
+
 def advert_pay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes in each advert's pay text, which the advert table overwrites."""
     return history.advert_pay_history(read_responses(spark, data_dir))

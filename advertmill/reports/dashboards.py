@@ -8,11 +8,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.operators.ranking import top_rows
+from advertmill.functions.text import split_tags
+from advertmill.operators.merge import union_batches
+from advertmill.operators.ranking import percent, top_per_group, top_rows
 from advertmill.operators.tagging import Dictionaries
 from advertmill.reports import demand, pay
-from advertmill.reports.qualifications import qualification_mix
-from advertmill.reports.selection import SANE_PAY, Selection, filter_facets, filter_salary_band
+from advertmill.reports.qualifications import classify_qualification, qualification_mix
+from advertmill.reports.selection import (
+    FACETS,
+    SANE_PAY,
+    Selection,
+    filter_facets,
+    filter_salary_band,
+    sum_by_selection,
+)
+from advertmill.scratch import checkpoint_as_table
+
+# Titles have no bound of their own, so the list length 'All' means this many.
+ALL_TITLES = 100
+TITLE_RANKINGS = {"pay": "mean_per_annum", "count": "adverts"}
 
 
 def _stack_panels(panels: dict[str, DataFrame], *columns: str) -> DataFrame:
@@ -20,11 +34,14 @@ def _stack_panels(panels: dict[str, DataFrame], *columns: str) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
-def skills_dashboard(processed: DataFrame, selection: Selection, limit: int = 10) -> DataFrame:
-    """The top skills, languages, qualifications and best-paid titles of a selection.
+def skills_dashboard(
+    processed: DataFrame, selection: Selection, limit: int | None = 10, titles_by: str = "pay"
+) -> DataFrame:
+    """The top skills, languages, qualifications and titles of a selection.
 
-    `measure` is the share of adverts or, for 'salary', the mean annual pay. `based_on` is the
-    number of adverts behind the panel.
+    `measure` is the share of adverts or, for the titles of 'salary', the mean annual pay; these are
+    ranked by 'pay' or by 'count'. `based_on` is the number of adverts behind the panel. Without a
+    limit, the first three panels list everything and the last one `ALL_TITLES`.
     """
     adverts = filter_facets(processed, selection)
     classes = qualification_mix(adverts).withColumnRenamed("qualification_class", "label")
@@ -33,7 +50,7 @@ def skills_dashboard(processed: DataFrame, selection: Selection, limit: int = 10
         "skill": demand.skill_demand(adverts, limit),
         "language": demand.language_demand(adverts, limit),
         "qualification": top_rows(classes, "adverts", "label", limit),
-        "salary": top_rows(titles, "mean_per_annum", "label", limit),
+        "salary": top_rows(titles, TITLE_RANKINGS[titles_by], "label", limit or ALL_TITLES),
     }
     measures = {"share_pct": "measure", "mean_per_annum": "measure"}
     panels = {name: rows.withColumnsRenamed(measures) for name, rows in panels.items()}
@@ -43,6 +60,58 @@ def skills_dashboard(processed: DataFrame, selection: Selection, limit: int = 10
     return rows.withColumn("based_on", based_on)
 
 
+def skills_dashboard_by_selection(processed: DataFrame, limit: int | None = None) -> DataFrame:
+    """`skills_dashboard` for every selection that holds an advert; a null facet stands for 'All'.
+
+    Titles are ranked by pay in 'salary' and by count in 'title_count'. Adverts are read once and
+    counted per facet combination, and each task cuts the title lists before they are shuffled.
+    """
+    entries = _panel_entries(processed).groupBy(*FACETS, "panel", "label")
+    counts = entries.agg(F.count("*").alias("adverts"), F.sum("pay").alias("pay"))
+    cube = checkpoint_as_table(
+        sum_by_selection(counts, ["panel", "label"], ["adverts", "pay"]).select(
+            # In a struct, an open facet joins with another open one.
+            F.struct(*FACETS).alias("selection"),
+            *("panel", "label", "adverts"),
+            F.expr("pay / adverts AS mean_per_annum"),
+        )
+    )
+    group, listed = ["selection", "panel"], cube.where("label IS NOT NULL")
+    tags, titles = listed.where("panel != 'salary'"), listed.where("panel = 'salary'")
+    by_count = top_per_group(titles, group, "adverts", "label", limit or ALL_TITLES)
+    ranked = union_batches(
+        top_per_group(tags, group, "adverts", "label", limit),
+        top_per_group(titles, group, "mean_per_annum", "label", limit or ALL_TITLES),
+        by_count.withColumn("renamed", F.lit("title_count")),
+    )
+    totals = cube.where("label IS NULL").selectExpr(*group, "adverts AS based_on")
+    return ranked.join(totals, group).select(
+        "selection.*",
+        F.coalesce("renamed", "panel").alias("panel"),
+        *("rank_no", "label", "adverts"),
+        F.coalesce("mean_per_annum", percent("adverts", "based_on", 2)).alias("measure"),
+        "based_on",
+    )
+
+
+def _panel_entries(processed: DataFrame) -> DataFrame:
+    """A row per advert, `panel` and `label`, and one without a label for each panel's total."""
+    title = F.array_compact(F.array(F.substring("job_title", 1, pay.TITLE_LENGTH)))
+    labels = {
+        "skill": split_tags("skill"),
+        "language": split_tags("programming"),
+        "qualification": F.array("qualification_class"),
+        "salary": F.when(SANE_PAY.holds(), title),
+    }
+    lists = F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
+    return (
+        classify_qualification(processed)
+        .select(*FACETS, "per_annum", F.explode(lists).alias("panel", "labels"))
+        .withColumn("pay", F.expr("if(panel = 'salary', per_annum, NULL)"))
+        .withColumn("label", F.explode(F.array_append("labels", F.lit(None))))
+    )
+
+
 def salary_dashboard(processed: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """The best-paid common titles, rare titles, skills and languages, each from its lowest up.
 

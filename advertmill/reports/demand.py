@@ -6,7 +6,6 @@ the dictionary bounds, and never over adverts.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from advertmill.functions.dates import month_key
 from advertmill.functions.text import split_tags
 from advertmill.operators.ranking import percent, top_per_group, top_rows
-from advertmill.reports.selection import FACETS, SANE_PAY, VALID_PAY
+from advertmill.reports.selection import FACETS, SANE_PAY, VALID_PAY, sum_by_selection
 from advertmill.scratch import checkpoint
 
 
@@ -80,17 +79,8 @@ def demand_by_all_facets(adverts: DataFrame, tags: str = "skill") -> DataFrame:
 
     The cube is built from counts per facet combination, so adverts are not copied sixteen times.
     """
-    # An advert with a null facet belongs only to the selections that leave this facet open.
-    selectable = " AND ".join(f"(grouping({facet}) = 1 OR {facet} IS NOT NULL)" for facet in FACETS)
-    facet_subsets = [subset for n in range(len(FACETS) + 1) for subset in combinations(FACETS, n)]
-    cube = (
-        _label_counts(adverts, tags, FACETS)
-        .groupingSets([[*subset, "label"] for subset in facet_subsets], *FACETS, "label")
-        .agg(F.sum("adverts").alias("adverts"), F.expr(selectable).alias("selectable"))
-    )
-    return _with_shares(cube.where("selectable").drop("selectable"), FACETS).withColumnRenamed(
-        "based_on", "selection_adverts"
-    )
+    cube = sum_by_selection(_label_counts(adverts, tags, FACETS), ["label"], ["adverts"])
+    return _with_shares(cube, FACETS).withColumnRenamed("based_on", "selection_adverts")
 
 
 def top_skills_by_market(adverts: DataFrame, limit: int = 5) -> DataFrame:

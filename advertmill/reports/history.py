@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertmill.functions.dates import week_start
+from advertmill.functions.text import label_search_term
 from advertmill.operators.api import advert_sightings
-from advertmill.operators.skew import ordered_slices
+from advertmill.operators.skew import explode_range, ordered_slices
 
 # A sketch keeps 2^14 hashes: counts are exact up to that, and err by about 0.8% beyond it.
 SKETCH_LOG_SIZE = 14
@@ -26,6 +27,35 @@ def vacancy_trend_changes(trends: DataFrame) -> DataFrame:
     )
 
 
+def open_adverts_by_day(jobs: DataFrame) -> DataFrame:
+    """Per role, city and day: the adverts that were open, that opened and that were last seen.
+
+    An advert is open from its posting through its last sighting, or on that day alone if its
+    posting date is missing or later. Adverts are first reduced to counts of openings and closings,
+    so the calendar bounds every window and no advert is copied for each of its days.
+    """
+    market = ("search_keywords", "search_location")
+    first_day = "unix_date(least(job_posted_time, search_date))"
+    ends = f"stack(2, {first_day}, 1, 0, unix_date(search_date), 0, 1) AS (day, opens, closes)"
+    changes = (
+        jobs.withColumn("search_keywords", label_search_term("search_keywords"))
+        .selectExpr(*market, ends)
+        .groupBy(*market, "day")
+        .agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
+    )
+    by_day = Window.partitionBy(*market).orderBy("day")
+    staying = F.sum(F.col("opens") - F.col("closes")).over(by_day)
+    steps = changes.withColumns({"staying": staying, "next_change": F.lead("day").over(by_day)})
+    last_day = F.expr("if(staying > 0, next_change - 1, day)")
+    return explode_range(steps, F.col("day"), last_day, "open_day").selectExpr(
+        *market,
+        "date_from_unix_date(open_day) AS open_date",
+        "staying + if(open_day = day, closes, 0) AS open_adverts",
+        "if(open_day = day, opens, 0) AS first_day_adverts",
+        "if(open_day = day, closes, 0) AS last_day_adverts",
+    )
+
+
 def advert_pay_history(responses: DataFrame) -> DataFrame:
     """The versions of each advert's pay text: runs of consecutive sightings with the same text.
 

@@ -20,11 +20,12 @@ from advertmill.reports.selection import (
 )
 
 CHART_LENGTH = 30
+TITLE_LENGTH = 35
 CLOUD_COLOR = "#ff7f0e"
 
 
 def salary_by_title(
-    adverts: DataFrame, title_length: int = 35, band: PayBand = SANE_PAY
+    adverts: DataFrame, title_length: int = TITLE_LENGTH, band: PayBand = SANE_PAY
 ) -> DataFrame:
     """Mean annual, hourly and daily pay per title; titles that start alike fall together."""
     titled = filter_salary_band(adverts, band).where("job_title IS NOT NULL")

@@ -1,6 +1,8 @@
 """Choosing adverts by facet, pay band and title."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +93,13 @@ def facet_values(adverts: DataFrame, selection: Selection) -> DataFrame:
         for facet in FACETS
     )
     return adverts.select(F.inline(F.array(*choices))).where("offered").drop("offered").distinct()
+
+
+def sum_by_selection(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum the measures of rows with facets per `keys` and selection; a null facet is then 'All'."""
+    # A row with a null facet belongs only to the selections that leave this facet open.
+    selectable = " AND ".join(f"(grouping({facet}) = 1 OR {facet} IS NOT NULL)" for facet in FACETS)
+    subsets = [subset for n in range(len(FACETS) + 1) for subset in combinations(FACETS, n)]
+    sums = (F.sum(measure).alias(measure) for measure in measures)
+    cube = counts.groupingSets([[*subset, *keys] for subset in subsets], *FACETS, *keys)
+    return cube.agg(*sums, F.expr(f"{selectable} AS offered")).where("offered").drop("offered")

@@ -1,11 +1,39 @@
 """Responses that were saved as loose files, one body per file."""
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmill import schemas
 from advertmill.operators.sizing import broadcast_if_small
 from advertmill.operators.skew import running_total
+from advertmill.sources.files import existing_folder, source_file
+
+
+class SavedFiles:
+    """The files at any depth of a folder whose names match a glob. Each is read whole."""
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*"):
+        self._root = existing_folder(spark, folder).address()
+        below_root = F.substr(source_file(), F.lit(len(self._root) + 2))
+        self._files = _whole_files(spark, folder, pattern).withColumn("file_name", below_root)
+
+    def sizes(self) -> DataFrame:
+        """Each file's `file_name`, its path below the folder, and its `file_bytes`."""
+        filled = self._files.selectExpr("file_name", "length AS file_bytes")
+        # Spark gives no row for an empty file, so those are known only from its listing.
+        root_path = urlsplit(self._root).path
+        paths = (unquote(urlsplit(address).path) for address in self._files.inputFiles())
+        names = pa.array([path[len(root_path) + 1 :] for path in paths], pa.string())
+        listed = self._files.sparkSession.createDataFrame(pa.table({"file_name": names}))
+        return listed.join(filled, "file_name", "left").fillna(0)
+
+    def as_responses(self, kind: str, suffix: str = "") -> DataFrame:
+        """The files with a suffix as answered responses of a kind, with their name as `seq`."""
+        files = self._files.where(F.col("_metadata.file_name").endswith(suffix))
+        return _as_responses(files.withColumnRenamed("file_name", "seq"), kind)
 
 
 def read_saved_responses(
@@ -15,11 +43,19 @@ def read_saved_responses(
 
     They count as landed in the order in which they were saved, numbered from `first_seq`.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    order = ["modificationTime", "path"]
+    files, order = _whole_files(spark, path, "*"), ["modificationTime", "path"]
     numbers = running_total(files.select(*order), F.lit(1), order).selectExpr(
         "path", f"running_total + {first_seq - 1:d} AS seq"
     )
+    return _as_responses(files.join(broadcast_if_small(numbers), "path"), kind)
+
+
+def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=pattern)
+    return reader.format("binaryFile").load(str(path))
+
+
+def _as_responses(files: DataFrame, kind: str) -> DataFrame:
     fields = {
         "kind": F.lit(kind),
         "url": F.col("path"),
@@ -29,5 +65,4 @@ def read_saved_responses(
         "search_location": F.lit(None).cast("string"),
         "body": F.col("content").cast("string"),
     }
-    numbered = files.join(broadcast_if_small(numbers), "path")
-    return numbered.withColumns(fields).select(*schemas.RESPONSES.names)
+    return files.withColumns(fields).select(*schemas.RESPONSES.names)

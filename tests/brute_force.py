@@ -263,6 +263,54 @@ class BruteForce:
                 **{name.lower(): ":".join(self._matches(words, name, "label")) for name in NAMES},
             }
 
+    def process_advert_files(self):
+        adverts = self._rows("raw_adverts")
+        exported = [
+            {name: None if row[name] == "" else row[name] for name in row} | {"job_id": place}
+            for place, row in enumerate(adverts)
+        ]
+        for row in self._sql("process_page_adverts", raw_adverts=exported):
+            yield row | {"job_id": adverts[row["job_id"]]["job_id"]}
+
+    def load_saved_responses(self):
+        listed = defaultdict(list)
+        for row in [*self._sql("flatten_search_results"), *self.extract_job_links()]:
+            title = row.get("link_text", row.get("job_title"))
+            listed[row["seq"]] += [{"pos": row["pos"], "job_id": row["job_id"], "job_title": title}]
+        for seq, row in self._landed:
+            suffix = {"search_api": "json", "search_page": "html"}.get(row["kind"])
+            if suffix and row["status"] == 200 and row["body"] is not None:
+                size = len(row["body"].encode())
+                for advert in listed[seq] or [{"pos": 0, "job_id": None, "job_title": None}]:
+                    yield {"file_name": f"{seq}.{suffix}", **advert, "file_bytes": size}
+
+    def consolidate_advert_history(self):
+        details = ("job_title", "advertiser_name", "job_classification", "job_salary")
+        cards = [
+            card | {"advertiser_name": card["company"], "job_salary": None}
+            for card in self.process_card_files()
+        ]
+        cards.sort(key=lambda card: [(card[name] is None, card[name]) for name in details])
+        pages = sorted(self._rows("raw_adverts"), key=lambda row: -row["seq"])
+        best_first = [("api", row["search_date"], row) for row in self._rows("jobs")]
+        best_first += [("page", row["search_date"].date(), row) for row in pages]
+        best_first += [("card", row["scrape_date"], row) for row in cards]
+        by_id = defaultdict(list)
+        for sighting in best_first:
+            by_id[sighting[2]["job_id"]].append(sighting)
+        by_id.pop(None, None)
+        for job_id, sightings in by_id.items():
+            source, last_day, latest = max(sightings, key=lambda sighting: sighting[1] or date.min)
+            yield {
+                "job_id": job_id,
+                **{name: latest[name] for name in details},
+                "latest_source": source,
+                "sources": ":".join(sorted({source for source, _, _ in sightings})),
+                "sightings": len(sightings),
+                "first_seen": min((day for _, day, _ in sightings if day), default=None),
+                "last_seen": last_day,
+            }
+
     def ingest_job_cards(self):
         landed = dict(self._landed)
         for job_id, card in first_per("job_id", list(self.attach_details())).items():

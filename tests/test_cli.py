@@ -7,7 +7,7 @@ import pytest
 from advertmill import cli
 from advertmill.queries import loads
 from advertmill.sources.dictionaries import write_dictionary_folder
-from advertmill.sources.files import input_path, read_file
+from advertmill.sources.files import input_path, read_file, read_input
 from tests.support import assert_same_rows
 
 TESTED_APART = (cli.query, cli.import_tables, cli.refresh_from_api, cli.sync_to_database)
@@ -49,6 +49,11 @@ def test_command_runs(spark, tmp_path, odd_folder, keywords, command):
         "dictionary_path": keywords,
         "table": "rejects",
     }
+    for name in ("exports", "folder"):
+        (tmp_path / name).mkdir()
+    if command is cli.process_snapshots:
+        raw_adverts = read_input(spark, odd_folder, "raw_adverts")
+        cli.write_daily_snapshots(raw_adverts, tmp_path / "snapshots")
     arguments = [
         f"--{name.replace('_', '-')}={values.get(name, tmp_path / name)}"
         for name, parameter in parameters.items()
@@ -57,6 +62,16 @@ def test_command_runs(spark, tmp_path, odd_folder, keywords, command):
     cli.main([command.__name__.replace("_", "-"), *arguments])
 
 
+def test_a_trend_table_syncs_by_its_own_key(odd_folder, store, database):
+    store.import_tables(odd_folder)
+    trends = store.trends.read()
+    target = ["--url", database.url, "--database-table", "trends", "--table", "trends"]
+    for mode, rows in {"replace": trends.where("total_jobs > 5"), "append": trends}.items():
+        store.trends.replace(rows)
+        cli.main(["sync-to-database", "--store", store.root, "--mode", mode, *target])
+    assert_same_rows(database.read("trends", store.trends.keys), trends)
+
+
 def test_a_query_is_shown_by_name(spark, odd_folder, capsys):
     cli.main(["query", "--name", "qualification_mix", "--data", odd_folder])
     assert "Higher Degree" in capsys.readouterr().out

@@ -63,8 +63,8 @@ def test_dates_are_coerced_by_their_own_format(spark):
 
 def test_tag_columns_convert_both_ways(spark):
     arrays = tags_to_arrays(frame(spark, "tags string", [("b| a||b",)]), "tags", separator="|")
-    assert arrays.first().tags == ["b", "a"]
-    assert tags_to_strings(arrays, "tags").first().tags == "a:b"
+    assert arrays.first().tags == ["b", "a", "b"]
+    assert tags_to_strings(arrays, "tags").first().tags == "b:a:b"
 
 
 def test_surrogate_keys_tell_lookalike_keys_apart(spark):

@@ -2,14 +2,16 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from advertmill.operators import enrich, sizing
+from advertmill.plans.landing import archive_responses
 from advertmill.queries.registry import named_queries
 from advertmill.scratch import shared_folder
 from advertmill.sources.files import input_path, read_input
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, response, responses
 
 QUERIES = named_queries()
 
@@ -41,7 +43,7 @@ def test_enrichment_needs_neither_a_shuffle_nor_python(spark, odd_folder, dictio
 @pytest.mark.parametrize(
     ("name", "json_parses", "python_steps"),
     [
-        ("flatten_search_results", 3, 0),
+        ("flatten_search_results", 4, 0),
         ("extract_embedded_state", 1, 0),
         ("extract_search_ids", 5, 0),
         ("extract_job_cards", 0, 1),
@@ -50,7 +52,10 @@ def test_enrichment_needs_neither_a_shuffle_nor_python(spark, odd_folder, dictio
     ],
 )
 def test_filters_do_not_repeat_the_parsing_of_bodies(explain, name, json_parses, python_steps):
-    """JSON is parsed once to validate it, and once for each list, item or value read from it."""
+    """JSON is parsed once to validate it, and once for each list, item or value read from it.
+
+    A list of items has a second parse, which runs only if a string in it may look like an object.
+    """
     plan = explain(name)
     assert plan.count("from_json(") == json_parses
     assert plan.count(") ArrowEvalPython") == python_steps
@@ -92,6 +97,39 @@ def test_a_large_table_is_narrowed_before_the_shuffle(spark, odd_folder, explain
     assert "Broadcast" not in plan and "GreaterThanOrEqual(job_id,10)" in plan
 
 
+def test_keys_beyond_the_broadcast_limit_still_narrow_a_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", 8_000)
+    table, batch = spark.range(100_000), spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    narrowed = sizing.narrow_to_keys(table, batch, ["id"])
+    assert not sizing.fits_broadcast(batch) and narrowed.count() < 10_000
+    assert narrowed.join(batch, "id").count() == 1_000
+
+
+def test_only_one_roles_descriptions_are_split(explain):
+    steps = explain("top_tags").split("\n\n")
+    narrowing = next(n for n, step in enumerate(steps) if "Join type: LeftSemi" in step)
+    assert narrowing < next(n for n, step in enumerate(steps) if "split(" in step)
+    assert "job_description" not in shuffled_columns("\n\n".join(steps))
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [(2**20, {3}), (0, {2, 3, 4})])
+def test_only_repeated_bodies_are_shuffled(spark, store, monkeypatch, broadcast_limit, shuffled):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", broadcast_limit)
+    landed = responses(spark, *(response(seq, "other", f"body {seq}") for seq in (1, 2, 3, 3, 4)))
+    archive_responses(landed.where("seq = 1"), store.archive)
+    watching = {"autospec": True, "side_effect": type(landed).dropDuplicates}
+    with mock.patch.object(type(landed), "dropDuplicates", **watching) as spy:
+        added = archive_responses(landed, store.archive)
+    assert {row.seq for row in spy.call_args.args[0].collect()} - {1} == shuffled
+    assert_same_rows(added.select("seq", "body"), [(seq, f"body {seq}") for seq in (2, 3, 4)])
+
+
+def test_spreading_does_not_run_the_work_before_it(spark):
+    stops = spark.range(2**22).selectExpr("if(id >= 0, raise_error('ran'), id) AS id").distinct()
+    sizing.spread_if_small(stops)
+
+
 @pytest.mark.parametrize(
     ("size", "partitions", "spread"),
     [(100, 1, False), (2**17, 1, True), (2**24, 1, True), (2**24, 512, False), (2**40, 1, False)],
