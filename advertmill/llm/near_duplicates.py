@@ -5,6 +5,7 @@
 2. `chosen_paths` sorts the signatures into buckets.
 3. `tiles` compares the signatures within each bucket. Only the documents that have a plausible
    partner are read again, and their shingles decide exactly, so no reported link is false.
+   `cliques` spares a very large group of close copies those comparisons.
 4. Links become classes by distributed connected components.
 
 Intermediate tables go to the shared checkpoint folder, so a lost executor only repeats its tasks.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from advertmill.llm.arrays import Ragged
 from advertmill.llm.batches import whole_text, with_results
 from advertmill.llm.chosen_paths import ChosenPaths
+from advertmill.llm.cliques import clique_links, find_cliques
 from advertmill.llm.joins import attach, with_ids, without_ids
 from advertmill.llm.shingles import shingle_sets, signatures
 from advertmill.llm.tiles import deal_into_tiles, screen, verify
@@ -50,12 +52,17 @@ def jaccard_join(
     )
     sets = checkpoint_as_table(originals.join(sketches.distinct(), ["doc_id", "digest"]))
 
-    tiles = deal_into_tiles(search.buckets(sets), sets.drop("size"))
+    def read_shingles(rows: DataFrame) -> DataFrame:
+        wanted = checkpoint_as_table(rows.select("doc_id").distinct())
+        shingles = _shingles(with_ids(texts, wanted).distinct(), shingle_words)
+        return rows.join(sets.drop("signature"), "doc_id").join(shingles, ["doc_id", "digest"])
+
+    buckets = search.buckets(sets)
+    cliques = find_cliques(buckets, read_shingles, search.threshold)
+    tiles = deal_into_tiles(buckets, sets.select("doc_id", "signature"), cliques)
     plausible = checkpoint_as_table(screen(tiles, search.least_agreement))
-    wanted = checkpoint_as_table(plausible.select("doc_id").distinct())
-    shingles = _shingles(with_ids(texts, wanted).distinct(), shingle_words)
-    candidates = plausible.join(shingles, ["doc_id", "digest"])
-    links = checkpoint_as_table(verify(candidates, search.threshold))
+    verified = verify(read_shingles(plausible), search.threshold)
+    links = checkpoint_as_table(verified.union(clique_links(cliques)))
 
     classes = connected_components(links.selectExpr("doc_id AS source", "centre AS target"))
     partners = links.groupBy("doc_id").agg(F.sum("linked").alias("linked"))

@@ -7,12 +7,14 @@ the pairs that share one of those. Pairs never leave a task: a tile gives at mos
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmill.llm.arrays import Ragged
 from advertmill.llm.batches import map_groups
+from advertmill.llm.joins import attach
 from advertmill.llm.shingles import SIGNATURE_SIZE, SIGNATURE_TYPE, overlaps
+from advertmill.operators.merge import keep_last
 
 BLOCK_SETS = 2_048
 BLOCK_SHINGLES = 2**20
@@ -20,25 +22,28 @@ BLOCK_SHINGLES = 2**20
 _PAIRS_AT_ONCE = 2**14
 
 
-def deal_into_tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+def deal_into_tiles(buckets: DataFrame, sets: DataFrame, cliques: DataFrame) -> DataFrame:
     """A row per set and `tile`, with the columns of `sets`, its `earlier` buckets and its `side`.
 
-    Side 0 is a block that is compared with itself, and -1 and 1 are two different blocks.
-    Larger buckets come earlier, so that the first few settle nearly all pairs of a cluster.
+    Side 0 is a block that is compared with itself, and -1 and 1 are two different blocks. Larger
+    buckets come earlier, so that the first few settle nearly all pairs of a cluster, and a set's
+    clique comes before them all.
     """
-    blocks = f"least(members, ceil(greatest(members / {BLOCK_SETS}, volume / {BLOCK_SHINGLES})))"
-    entry = F.expr(f"struct(-members AS rank, bucket, {blocks} AS blocks)")
+    entry = F.expr("struct(-members AS rank, bucket, block, opponents)")
+    clique = "if(clique IS NULL, array(), array(xxhash64('clique', clique)))"
     return (
-        buckets.groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+        _with_blocks(buckets, cliques)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set(entry)).alias("entries"), F.min("clique").alias("clique"))
         .join(sets, "doc_id")
         .select("*", F.posexplode("entries").alias("place", "entry"))
-        .withColumn("block", F.expr("pmod(xxhash64(entry.bucket, doc_id), entry.blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, entry.blocks - 1))"))
+        .select("*", "entry.*")
+        .where("opponents > 0")
+        .withColumn("other", F.expr("explode(sequence(0, opponents - 1))"))
         .selectExpr(
-            "xxhash64(entry.bucket, least(block, other), greatest(block, other)) AS tile",
+            "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
             "tinyint(sign(block - other)) AS side",
-            "slice(entries.bucket, 1, place) AS earlier",
+            f"concat({clique}, slice(entries.bucket, 1, place)) AS earlier",
             *sets.columns,
         )
     )
@@ -83,6 +88,36 @@ def verify(tiles: DataFrame, threshold: float) -> DataFrame:
     return map_groups(tiles, "tile", "side", links, "doc_id long, centre long, linked long")
 
 
+def _with_blocks(buckets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Give each member of a bucket its `block`, which meets the first `opponents` blocks.
+
+    The bucket's largest clique is its core. Its blocks come last, and do not meet each other.
+    """
+
+    def blocks(members: str, volume: str) -> Column:
+        needed = f"ceil(greatest(({members}) / {BLOCK_SETS}, ({volume}) / {BLOCK_SHINGLES}))"
+        return F.expr(f"least({members}, {needed})")
+
+    marked = buckets.join(cliques, "doc_id", "left")
+    in_cliques = buckets.select("bucket", "doc_id").join(cliques, "doc_id").distinct()
+    parts = in_cliques.groupBy("bucket", F.col("clique").alias("core")).agg(
+        F.count("*").alias("core_members"), F.sum("size").alias("core_volume")
+    )
+    cores = keep_last(parts, ["bucket"], ["core_members", "core"])
+    dealt = "xxhash64(bucket, doc_id)"
+    return (
+        attach(marked, cores, "bucket")
+        .fillna(0, ["core_members", "core_volume"])
+        .withColumn("inner", blocks("core_members", "core_volume"))
+        .withColumn("outer", blocks("members - core_members", "volume - core_volume"))
+        .selectExpr(
+            "*",
+            f"if(clique = core, outer + pmod({dealt}, inner), pmod({dealt}, outer)) AS block",
+            "if(clique = core, outer, outer + inner) AS opponents",
+        )
+    )
+
+
 def _own_pairs(tile: pa.RecordBatch) -> tuple[slice, slice, np.ndarray]:
     """The rows of a tile's two sides, and which of their pairs no earlier bucket has."""
     sides = tile["side"].to_numpy()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from advertmill.llm import queries, tiles
+from advertmill.llm import cliques, near_duplicates, queries, tiles
 from advertmill.llm.arrays import Ragged
 from advertmill.llm.chosen_paths import ChosenPaths
 from advertmill.llm.near_duplicates import drop_near_duplicates, jaccard_join
@@ -46,13 +46,30 @@ def test_clusters_chains_and_odd_texts(spark, threshold):
     assert by_id(result, "class_id", "n_links") == classes_and_links(TEXTS, threshold)
 
 
-def test_splitting_tiling_and_salting_change_nothing(spark, monkeypatch, as_on_large_data):
+def test_ways_for_large_data_change_nothing(spark, monkeypatch, as_on_large_data):
     monkeypatch.setattr(tiles, "BLOCK_SETS", 16)
+    monkeypatch.setattr(cliques, "HUGE_BUCKET", 3)
     monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", -1)
     result = jaccard_join(documents(spark, TEXTS), ChosenPaths(recall=0.99999, small_bucket=4))
     assert by_id(result, "class_id", "n_links") == classes_and_links(TEXTS)
 
 
+def test_work_on_a_huge_group_of_near_copies_is_linear(spark, monkeypatch):
+    template, size, screened = prose(1, 120), 3_000, []
+
+    def watched(rows, least_agreement):
+        screened.append(rows.count())
+        return tiles.screen(rows, least_agreement)
+
+    monkeypatch.setattr(cliques, "HUGE_BUCKET", 400)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 100)
+    monkeypatch.setattr(near_duplicates, "screen", watched)
+    copies = spark.range(1, size + 1).selectExpr("id AS doc_id", f"'{template} ' || id AS text")
+    result = jaccard_join(copies.union(documents(spark, [edited(template, 2, 0)])))
+    assert_same_rows(result.groupBy("class_id", "n_links").count(), [(0, size, size + 1)])
+    assert screened[0] < 2 * ChosenPaths().runs * size
+
+
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     def pair(name: str, shared_shingles: int) -> list[str]:
         return [numbered_words(name, 0, 104), numbered_words(name, 0, shared_shingles + 4)]
@@ -63,15 +80,17 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
 
 
 def test_loose_buckets_are_split_and_dense_ones_are_not(spark):
-    def largest_bucket(texts: list[str], passes: int) -> int:
-        rows = signatures(shingle_sets(pa.array(texts), 5))
-        sets = [(number, 1, row.tobytes()) for number, row in enumerate(rows)]
-        search = ChosenPaths(small_bucket=10, passes=passes)
-        buckets = search.buckets(frame(spark, "doc_id long, size long, signature binary", sets))
-        return buckets.agg(F.max("members")).first()[0]
-
-    assert largest_bucket(SHARING_A_PASSAGE, 3) < largest_bucket(SHARING_A_PASSAGE, 1) / 2
-    assert largest_bucket(CLUSTER, 3) == largest_bucket(CLUSTER, 1) > 100
+    def bucket_sizes(texts: list[str], summary) -> list[float]:
+        rows = enumerate(signatures(shingle_sets(pa.array(texts), 5)))
+        signed = [(number, 1, row.tobytes()) for number, row in rows]
+        sets = frame(spark, "doc_id long, size long, signature binary", signed)
+        searches = (ChosenPaths(small_bucket=10, passes=passes) for passes in (1, 3))
+        return [search.buckets(sets).agg(summary("members")).first()[0] for search in searches]
+
+    before, after = bucket_sizes(SHARING_A_PASSAGE, F.avg)
+    assert after < before / 2
+    before, after = bucket_sizes(CLUSTER, F.max)
+    assert after == before > 100
 
 
 def test_a_higher_recall_takes_more_runs():
