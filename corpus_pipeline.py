@@ -4,8 +4,11 @@ Each stage takes (spark, docs, data_dir) and works on all that the stage before
 last return the columns that they were given, whatever their names. Rows with null, empty or very
 long texts, repeated rows and empty tables are treated as each stage's operator describes. The two
 filters learn from the data folder's labelled documents, which still include the junk.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,8 @@ from advertmill.llm.quality_classifier import score_quality
 from advertmill.llm.quality_rules import apply_quality_rules
 from advertmill.llm.queries import learn_log_ratios, learn_quality, pack_texts, read_table
 from advertmill.operators.sizing import spread_if_small
-from advertmill.scratch import checkpoint_as_table
+from advertmill.scratch import new_work_folder
+from advertmill.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,14 +62,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, data_dir)
-    for _, stage in STAGES:
-        docs = checkpoint_as_table(stage(spark, docs, data_dir))
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, and return the result of the last.
+
+    Each result is written as Parquet under its stage's name, in `output_dir` or else in a new work
+    folder, and read again for the next stage.
+    """
+    docs, folder = read_table(spark, data_dir), output_dir or new_work_folder(spark)
+    for name, stage in STAGES:
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
 def _keep(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows whose text `select` keeps, untouched by any column that it adds on the way."""
     return select(spread_if_small(docs).selectExpr("text", "struct(*) AS whole")).select("whole.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    run(build_session("corpus-pipeline"), **vars(parser.parse_args()))
+
+
+if __name__ == "__main__":
+    main()
