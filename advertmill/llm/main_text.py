@@ -6,7 +6,7 @@ decided neighbours, so that a short paragraph stays with its article and a capti
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, compress, groupby
@@ -27,6 +27,10 @@ _FURNITURE_WORDS = frozenset(
     related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?",
+    re.IGNORECASE,
+)
 _FAIR_SHARE = 0.25
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PUNCTUATION = ".,;:!?\"'()«»“”„¿¡"
@@ -144,22 +148,27 @@ def inherit_labels(blocks: list[Block], labels: list[Label], in_article: bool) -
 def _declared_roles(blocks: list[Block], elements: list[Element]) -> tuple[list[bool], list[bool]]:
     """For each block, whether markup declares it furniture, and whether part of the article.
 
-    Neither is taken on trust. An element named like furniture that holds the headline and most of
-    the text is only a wrapper ('has-sidebar', a page-wide form), and an article without the
-    headline or a fair share of the text is only a teaser.
+    Neither is taken on trust. An element named like furniture that holds the main content, or the
+    headline and most of the text, is only a wrapper ('has-sidebar', a page-wide form). An article
+    without the headline or a fair share of the text is only a teaser.
     """
     prose = [len(block.text) * (1 - block.link_density) for block in blocks]
     text_share, headline_share = _shares(prose), _shares([block.tag == "h1" for block in blocks])
     articles = [element for element in elements if _is_article(element)]
     headed = _covered([article for article in articles if headline_share(article)], len(blocks))
-    headed_share = _shares(headed)
+    mains = [element for element in elements if _is_main(element)]
+    headed_share, main_share = _shares(headed), _shares(_covered(mains, len(blocks)))
+    lacks_headline = not any(block.tag == "h1" for block in blocks)
 
     def is_wrapper(element: Element) -> bool:
-        holds_most = text_share(element) > 0.5 or headed_share(element) == 1
-        return element.tag in ("html", "body") or (holds_most and headline_share(element) > 0)
+        if element.tag in ("html", "body") or 1 in (headed_share(element), main_share(element)):
+            return True
+        is_likely = headline_share(element) > 0 or (lacks_headline and _is_article(element))
+        return is_likely and text_share(element) > 0.5
 
     named = [element for element in elements if _is_furniture(element) and not is_wrapper(element)]
-    in_aside = _covered([element for element in named if not _is_header(element)], len(blocks))
+    asides = [element for element in named if not _is_header(element)]
+    in_aside = _covered([*asides, *_comment_threads(blocks)], len(blocks))
     in_named = _covered(named, len(blocks))
     # An article's own header is furniture except for its headline.
     furniture = [
@@ -167,7 +176,7 @@ def _declared_roles(blocks: list[Block], elements: list[Element]) -> tuple[list[
         for block, covered, aside, inside in zip(blocks, in_named, in_aside, headed)
     ]
     free_share = _shares([0 if bad else amount for amount, bad in zip(prose, furniture)])
-    for candidates in articles, filter(_is_main, elements):
+    for candidates in articles, mains:
         trusted = [
             element
             for element in candidates
@@ -179,6 +188,16 @@ def _declared_roles(blocks: list[Block], elements: list[Element]) -> tuple[list[
     return furniture, []
 
 
+def _comment_threads(blocks: list[Block]) -> Iterator[Element]:
+    """The stretches from a heading such as '3 comments' to the end of the element around it."""
+    end = 0
+    for start, block in enumerate(blocks[:-1]):
+        if start >= end and block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            depth, later = blocks[start + 1].shared_depth, range(start + 1, len(blocks))
+            end = next((at for at in later if blocks[at].shared_depth < depth), len(blocks))
+            yield Element("section", {}, start, end)
+
+
 def _shares(amounts: list[float]) -> Callable[[Element], float]:
     """A function that gives an element's share of amounts that are listed per block."""
     running = [0, *accumulate(amounts)]

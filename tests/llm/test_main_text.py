@@ -45,6 +45,10 @@ def test_first_pass(text, link_density, label):
         f"<article><p>Teaser</p></article><nav>{LINKS}</nav><div>{STORY}</div><footer>{OTHER}",
         f"<article>{STORY}<h3>Read on</h3><ul><li>{LINKS}<li>{LINKS}</ul></article>",
         "<article>" + STORY.replace("<p>", '<div class="ad">Buy it</div><p>') + "<form>Name</form>",
+        f"<div>{STORY}<div><h3>2 Comments</h3><div><p>{OTHER}</div><div><p>{OTHER}</div></div>",
+        f'<div>{STORY}</div><article class="comment">{OTHER * 5}</article>',
+        f'<article class="post tag-social">{STORY.replace("h1>", "h2>")}</article><p>{OTHER}',
+        f'<div class="with-menu"><main>{STORY.replace("h1>", "h2>")}</main><p>{OTHER}</div>',
         "<article><header>" + STORY.replace("</h1>", "</h1><p>Filed today</p></header>"),
         f"<head><title>T</title><style>p{{}}</style><body><!-- <p>no -->{STORY}<button>Go</button>"
         f'<script>"</p>{OTHER}"</script><p hidden>{OTHER}<p style="display: none">{OTHER}',
