@@ -69,15 +69,14 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per bucket, the log of its probability in all `trusted` texts over that in all `raw` texts.
 
-    The ratio is the trusted count over the count that the raw corpus predicts, with `prior_count`
-    added to both, so that rare n-grams say little either way. If either table is empty, all weights
-    are 0. Tasks add up their own counts first, and only the 2^18 totals reach the session.
+    Both counts are scaled to the smaller corpus and `prior_count` is added to them, so that rare
+    n-grams say little either way. If either table is empty, all weights are 0. Tasks add up their
+    own counts first, and only the 2^18 totals reach the session.
     """
     trusted_counts, raw_counts = _count_buckets(trusted, text), _count_buckets(raw, text)
-    if not raw_counts.any():
-        return np.zeros(len(raw_counts))
-    expected = raw_counts * (trusted_counts.sum() / raw_counts.sum())
-    return np.log((trusted_counts + prior_count) / (expected + prior_count))
+    size = min(trusted_counts.sum(), raw_counts.sum())
+    observed, expected = (c * size / max(c.sum(), 1) for c in (trusted_counts, raw_counts))
+    return np.log((observed + prior_count) / (expected + prior_count))
 
 
 def mean_log_ratio(texts: pa.Array, weights: np.ndarray) -> np.ndarray:

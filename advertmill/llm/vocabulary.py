@@ -3,7 +3,7 @@
 import heapq
 import json
 import os
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -131,6 +131,11 @@ class Vocabulary:
             places, ranks, lengths = places[kept], ranks[kept], lengths[unfinished] - 1
         return Ragged(symbols, words.offsets).where(symbols >= 0)
 
+    @cached_property
+    def _rank_of(self) -> dict[tuple[int, int], int]:
+        pairs = zip(self.left.tolist(), self.right.tolist())
+        return {pair: rank for rank, pair in enumerate(pairs)}
+
     def _merge_long(self, word: np.ndarray) -> list[int]:
         """Merge one word in n log n steps. Symbols that were merged away become -1."""
         symbols, end = word.tolist(), len(word)
@@ -140,8 +145,8 @@ class Vocabulary:
         def offer(left: int, right: int) -> None:
             if left >= 0 and right < end:
                 pair = symbols[left], symbols[right]
-                if (key := pair[0] * self.size + pair[1]) in self._pairs:
-                    heapq.heappush(queue, (self._pairs.get_loc(key), left, right, pair))
+                if pair in self._rank_of:
+                    heapq.heappush(queue, (self._rank_of[pair], left, right, pair))
 
         for place in range(end):
             offer(place, place + 1)
