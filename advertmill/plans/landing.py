@@ -46,7 +46,7 @@ def load_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
     Each row has the file's name and size, and an advert's place `pos`, id and title. A file that
     lists nothing, an empty or broken one too, gives one row with place 0.
     """
-    saved = SavedFiles(spark, folder, "*.{json,html}")
+    saved = SavedFiles(spark, folder, (".json", ".html"))
     listed = ("seq AS file_name", "pos", "job_id")
     items = parse_search_items(saved.as_responses(SEARCH_API, ".json")).where("pos IS NOT NULL")
     links = extract_job_links(saved.as_responses(SEARCH_PAGE, ".html"), site_url="")

@@ -1,6 +1,5 @@
 """Headed CSV exports that other tools wrote, with their malformed records."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from advertmill.operators.merge import union_batches
 from advertmill.operators.sizing import broadcast_if_small
 from advertmill.scratch import checkpoint
-from advertmill.sources.files import CSV, existing_folder, read_tree
+from advertmill.sources.files import CSV, existing_folder, is_hidden, read_tree
 
 # Left to guess the line end, the reader would also rewrite those inside quoted values. It is told
 # LF instead, so the CR of a CRLF file, its empty lines and then its header are removed afterwards.
@@ -20,8 +19,6 @@ _WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# The names that Spark passes over without a word.
-_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*+(?:/|$))")
 _FIELD = '(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 
 
@@ -46,7 +43,7 @@ def read_exports(
     files are read once, however often the result is used.
     """
     paths = list(existing_folder(spark, root).files(".csv", prefix))
-    hidden = [(path, "hidden_file") for path in paths if _HIDDEN.search(path)]
+    hidden = [(path, "hidden_file") for path in paths if is_hidden(path)]
     if required and len(paths) == len(hidden):
         raise FileNotFoundError(f"no readable '.csv' file starts with {root}/{prefix}")
     options = _WITHOUT_CHECKSUMS if any(":" in path for path in paths) else {}

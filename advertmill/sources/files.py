@@ -122,6 +122,11 @@ def existing_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark passes over a relative path without a word, as it takes it for bookkeeping."""
+    return any(part[0] == "." or (part[0] == "_" and "=" not in part) for part in path.split("/"))
+
+
 def source_file() -> Column:
     """The full address of the file that a row was read from, without percent escapes."""
     return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")

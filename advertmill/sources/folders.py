@@ -38,7 +38,7 @@ class Folder:
         markers = self._glob(f"*/{SUCCESS_MARKER}")
         return sorted(status.getPath().getParent().getName() for status in markers)
 
-    def files(self, suffix: str, prefix: str = "") -> Iterator[str]:
+    def files(self, suffix: str | tuple[str, ...], prefix: str = "") -> Iterator[str]:
         """The relative paths at any depth with this suffix and prefix, hidden ones too."""
         pending = [""]
         while pending:

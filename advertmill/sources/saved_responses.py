@@ -1,7 +1,5 @@
 """Responses that were saved as loose files, one body per file."""
 
-from urllib.parse import unquote, urlsplit
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +7,30 @@ from pyspark.sql import functions as F
 from advertmill import schemas
 from advertmill.operators.sizing import broadcast_if_small
 from advertmill.operators.skew import running_total
-from advertmill.sources.files import existing_folder, source_file
+from advertmill.sources.files import existing_folder, is_hidden, source_file
 
 
 class SavedFiles:
-    """The files at any depth of a folder whose names match a glob. Each is read whole."""
+    """The files at any depth of a folder that have one of some suffixes. Each is read whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*"):
-        self._root = existing_folder(spark, folder).address()
-        below_root = F.substr(source_file(), F.lit(len(self._root) + 2))
-        self._files = _whole_files(spark, folder, pattern).withColumn("file_name", below_root)
+    def __init__(self, spark: SparkSession, folder: str, suffixes: tuple[str, ...]):
+        self._folder, self._suffixes = existing_folder(spark, folder), suffixes
+        below_root = F.substr(source_file(), F.lit(len(self._folder.address()) + 2))
+        files = _whole_files(spark, folder, f"*{{{','.join(suffixes)}}}")
+        self._files = files.withColumn("file_name", below_root)
 
     def sizes(self) -> DataFrame:
-        """Each file's `file_name`, its path below the folder, and its `file_bytes`."""
-        filled = self._files.selectExpr("file_name", "length AS file_bytes")
-        # Spark gives no row for an empty file, so those are known only from its listing.
-        root_path = urlsplit(self._root).path
-        paths = (unquote(urlsplit(address).path) for address in self._files.inputFiles())
-        names = pa.array([path[len(root_path) + 1 :] for path in paths], pa.string())
-        listed = self._files.sparkSession.createDataFrame(pa.table({"file_name": names}))
-        return listed.join(filled, "file_name", "left").fillna(0)
+        """Each file's `file_name`, its path below the folder, and its `file_bytes`.
+
+        Spark gives no row for an empty file or one with a hidden name, so the names come from a
+        listing of the folder. The size of a hidden file is null.
+        """
+        names = list(self._folder.files(self._suffixes))
+        unread_bytes = pa.array([None if is_hidden(name) else 0 for name in names], pa.int64())
+        listing = pa.table({"file_name": pa.array(names, pa.string()), "unread": unread_bytes})
+        listed = self._files.sparkSession.createDataFrame(listing)
+        files = listed.join(self._files.select("file_name", "length"), "file_name", "full")
+        return files.selectExpr("file_name", "nvl(length, unread) AS file_bytes")
 
     def as_responses(self, kind: str, suffix: str = "") -> DataFrame:
         """The files with a suffix as answered responses of a kind, with their name as `seq`."""

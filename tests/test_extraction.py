@@ -51,6 +51,7 @@ def test_every_saved_file_is_listed(spark, tmp_path):
         "june/a b+%.html": results_page(0, [7])["body"],
         "empty.json": "",
         "cut.json": '{"data": [{"id": 5}',
+        "_hidden.json": "{}",
         "notes.txt": "not a response",
     }
     folder = tmp_path / "saved here"
@@ -65,6 +66,7 @@ def test_every_saved_file_is_listed(spark, tmp_path):
         ("cut.json", 0, None, None),
     ]
     expected = [(*row, len(files[row[0]].encode())) for row in listed]
+    expected.append(("_hidden.json", 0, None, None, None))
     assert_same_rows(load_saved_responses(spark, str(folder)), expected)
     with pytest.raises(FileNotFoundError):
         load_saved_responses(spark, str(tmp_path / "mistyped"))
