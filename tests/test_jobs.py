@@ -71,7 +71,7 @@ def test_a_route_stopped_before_each_table_ends_with_the_same_tables(
 def test_api_jobs_keep_their_rejects(landed, store):
     api_route.ingest_api_jobs(landed, store.jobs, store.rejects)
     assert rejected(store) == {
-        *((1, pos, "no_id") for pos in range(4, 17)),
+        *((1, pos, "no_id") for pos in range(4, 19)),
         (3, None, "bad_status"),
         *((seq, None, "other_shape") for seq in (4, 5)),
         *((seq, None, "empty_body") for seq in (20, 21)),
@@ -175,9 +175,11 @@ def test_backfill_replaces_its_target_and_keeps_malformed_records(spark, tmp_pat
     target = Table(spark, tmp_path / "target")
     for _ in range(2):
         export_route.backfill_from_csv(str(tmp_path / "exports"), target, store.rejects, "trends/")
-    loaded = BruteForce(store.base_dir).backfill_from_csv()
-    assert_same_rows(target.read(), map(dict.values, loaded))
+    hidden = ("trends/_old.csv", "trends/_2023/x.csv", "trends/.a.csv")
+    records = BruteForce(store.base_dir).backfill_from_csv()
+    assert_same_rows(target.read(), (r.values() for r in records if r["file_path"] not in hidden))
     expected = [("trends/2024-01/a b.csv", record) for record in ("short,row", "a,b,c,d,e", " ")]
+    expected += [(path, None) for path in hidden]
     assert_same_rows(store.rejects.read().select("source", "record"), expected)
 
 
