@@ -17,7 +17,7 @@ from itertools import accumulate, count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.llm.joins import attach
+from advertmill.llm.joins import attach, with_ids
 from advertmill.llm.shingles import SIGNATURE_SIZE, SIGNATURE_TYPE
 from advertmill.scratch import checkpoint_as_table
 
@@ -77,7 +77,7 @@ class ChosenPaths:
             crowded = shared.where(F.col("members") > self.small_bucket).select("doc_id", "path")
             if not passes_left or crowded.isEmpty():
                 break
-            signed = crowded.join(sets, "doc_id")
+            signed = crowded.join(with_ids(sets, crowded), "doc_id")
             loose = self._loose_paths(signed)
             if loose.isEmpty():
                 break

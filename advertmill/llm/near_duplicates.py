@@ -50,16 +50,15 @@ def jaccard_join(
     originals = checkpoint_as_table(
         members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    sets = checkpoint_as_table(originals.join(sketches.distinct(), ["doc_id", "digest"]))
+    sets = checkpoint_as_table(_join_once(originals, sketches))
 
     def read_shingles(rows: DataFrame) -> DataFrame:
-        wanted = checkpoint_as_table(rows.select("doc_id").distinct())
-        shingles = _shingles(with_ids(texts, wanted).distinct(), shingle_words)
-        return rows.join(sets.drop("signature"), "doc_id").join(shingles, ["doc_id", "digest"])
+        shingles = _shingles(with_ids(texts, rows), shingle_words)
+        return _join_once(rows.join(sets.drop("signature"), "doc_id"), shingles)
 
     buckets = search.buckets(sets)
     cliques = find_cliques(buckets, read_shingles, search.threshold)
-    tiles = deal_into_tiles(buckets, sets.select("doc_id", "signature"), cliques)
+    tiles = deal_into_tiles(buckets, with_ids(sets.select("doc_id", "signature"), buckets), cliques)
     plausible = checkpoint_as_table(screen(tiles, search.least_agreement))
     verified = verify(read_shingles(plausible), search.threshold)
     links = checkpoint_as_table(verified.union(clique_links(cliques)))
@@ -94,6 +93,12 @@ def drop_near_duplicates(
     return kept.unionByName(keep_first(ranked, ["doc_id"], ["text", "tie_break"]).select("whole.*"))
 
 
+def _join_once(rows: DataFrame, per_text: DataFrame) -> DataFrame:
+    """Join what was computed for each input row. One shuffle also drops the repeated rows."""
+    keys = ["doc_id", "digest"]
+    return rows.join(per_text.dropDuplicates(keys), keys)
+
+
 def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(values: pa.Array) -> tuple:
         sets = shingle_sets(values, shingle_words)
