@@ -125,7 +125,7 @@ def fit_personal_data_model(labelled: DataFrame, max_examples: int = 20_000) ->
 
 
 @cache
-def default_span_model(examples: int = 4_000) -> SpanModel:
+def default_span_model(examples: int = 5_000) -> SpanModel:
     """The model trained on that many generated sentences. It is the same for every corpus."""
     return _fit(*generate_examples(examples))
 

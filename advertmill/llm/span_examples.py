@@ -53,10 +53,18 @@ _LOOK_ALIKES = [
     "{number} {word}",
     "{number} {Word} {word}",
     "{Word} {number}",
+    "{number} {word} {Word}: {Word} {Word} {word}",
+    "{number}, {Word} {Word}. {Word} {Word}",
     "{date}",
     "on {date}",
     "{code}",
     "{word} {code}",
+    '{number} "{identifier}"',
+    "'{identifier}' {number}",
+    '"{code}"',
+    "{word}{assigned}{identifier} {number}",
+    '{word}{assigned}"{code}"',
+    "{word}({identifier}, {word}='{identifier}')",
     "{calling} {word} {house}",
     "{secret} {word}",
     "{secret} is {word} {word}",
@@ -113,7 +121,7 @@ _CHOICES = {
         "{month} {day}, {year}",
     ],
     "ipv6": ["2001:db8:{x4}:{x4}:{x4}:{x4}:{x4}:{x4}", "2001:db8::{x4}:{x3}", "fe80::{x4}:{x4}"],
-    "secret": ["password", "Password", "pwd", "token", "secret", "api_key", "API_KEY", "Passwort"],
+    "secret": ["password", "Password", "pwd", "token", "secret", "api_key", "TOKEN", "Passwort"],
     "assigned": ["=", "=", " = ", ": ", " is "],
     "credential": ["{x16}", "{x18}", "{x32}", "{x40}", "{w9}{d1}", "{w24}", "{word}{d2}", "{key}"],
     "key": ["AKIA{K16}", "AKIA{K16}", "AKIA{A16}", "ghp_{w36}", "sk-{w32}", "xoxb-{d12}-{w24}"],
@@ -133,6 +141,17 @@ _CHOICES = {
         "{d1}.{d2}.{d1}",
     ],
     "code": ["{A3}-{d4}", "v{d1}.{d1}", "{x7}", "{x40}", "{A20}", "{word}{d1}", "{isbn}"],
+    "identifier": [
+        "{A1}{d1}",
+        "{A4}{d1}.{A4}{d1}",
+        "{A4}_{A6}_{Word}",
+        "{Word}{Word}{Word}",
+        "{word}.{Word}{Word}{Word}",
+        "{word}-{d1}",
+        "{word}_{word}{d1}",
+        "{d2}e{d2}",
+        "0x{x2}",
+    ],
     "isbn": ["978-{d1}-{d4}-{d4}-{d1}"],
     "matched": ["{word}.{d2}@{word}.example", "10.{day}.{day}.1{d2}", "+1 ({d3}) 555-{d4}"],
 }

@@ -126,6 +126,7 @@ def test_masking(spark):
         "Licensed under the Example License, Version 2.0.",
         "In 1999 the firm sold 1,200 units for $45.50 each, up 12% since 3 May 1998.",
         "The secret is out: a token gesture, and the name of the game at 10:30.",
+        'Match "P1" with attr=P2, read it as "utf-8" or raise "UnboundLocalError" in 3 cases.',
         "9" * 200_000,
         "a" * 200_000 + "@",
     ]
