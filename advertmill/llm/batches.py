@@ -23,11 +23,18 @@ def whole_text(column: str = "text") -> Column:
 
 
 def bounded_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts or lists, each of about `size` bytes or items."""
+    """Consecutive runs of whole texts or lists, each of about `size` bytes or items.
+
+    Python workers outlive their tasks, so the memory that the work on a slice has freed is handed
+    back to the system before the next one.
+    """
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     lengths = measure(values).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // size, prepend=-1))
-    return (values[start:end] for start, end in pairwise([*cuts, len(values)]))
+    for start, end in pairwise([*cuts, len(values)]):
+        yield values[start:end]
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def with_results(

@@ -61,8 +61,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
         ids = encoder.encode(texts)
         return ids.to_lists(), _decode(encoder.vocabulary, ids)
 
-    schema, slice_size = "ids array<int>, decoded string", TOKENIZER_SLICE_SIZE // 2
-    return with_results(docs, whole_text(text), encode_and_decode, schema, slice_size)
+    schema = "ids array<int>, decoded string"
+    return with_results(docs, whole_text(text), encode_and_decode, schema, TOKENIZER_SLICE_SIZE)
 
 
 class SpeculativeEncoder:

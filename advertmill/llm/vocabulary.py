@@ -15,7 +15,7 @@ from advertmill.llm.arrays import Ragged, changes
 from advertmill.llm.pretokens import PreTokenizer
 
 # Larger slices than usual, because each distinct word of a slice is encoded only once.
-TOKENIZER_SLICE_SIZE = 2**23
+TOKENIZER_SLICE_SIZE = 2**22
 
 # Words are merged side by side, one merge per pass, unless they would need very many passes.
 LONG_WORD_BYTES = 128
