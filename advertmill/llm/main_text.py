@@ -6,10 +6,10 @@ decided neighbours, so that a short paragraph stays with its article and a capti
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, compress, groupby
+from itertools import accumulate, compress, filterfalse, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -99,12 +99,12 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
     blocks, elements = split_blocks(html)
-    furniture, article = _declared_roles(blocks, elements)
-    in_article = any(article)
+    furniture = _declared_furniture(blocks, elements)
+    article = _declared_article(blocks, elements, furniture)
+    in_article = bool(article)
     if in_article:
         # Furniture that interrupts an article, such as an advert, says nothing of its neighbours.
-        blocks = list(compress(blocks, article))
-        furniture = [False] * len(blocks)
+        blocks, furniture = article, [False] * len(article)
     marked = zip(blocks, furniture)
     labels = [Label.BAD if bad else rules.classify(block, in_article) for block, bad in marked]
     good = inherit_labels(blocks, labels, in_article)
@@ -145,47 +145,57 @@ def inherit_labels(blocks: list[Block], labels: list[Label], in_article: bool) -
     return good
 
 
-def _declared_roles(blocks: list[Block], elements: list[Element]) -> tuple[list[bool], list[bool]]:
-    """For each block, whether markup declares it furniture, and whether part of the article.
+def _declared_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
+    """For each block, whether the markup around it says that it is no part of an article.
 
-    Neither is taken on trust. An element named like furniture that holds the main content, or the
-    headline and most of the text, is only a wrapper ('has-sidebar', a page-wide form). An article
-    without the headline or a fair share of the text is only a teaser.
+    An element named like furniture that holds the main content, or the headline and most of the
+    text, is only a wrapper, such as 'has-sidebar' or a page-wide form.
     """
-    prose = [len(block.text) * (1 - block.link_density) for block in blocks]
-    text_share, headline_share = _shares(prose), _shares([block.tag == "h1" for block in blocks])
-    articles = [element for element in elements if _is_article(element)]
-    headed = _covered([article for article in articles if headline_share(article)], len(blocks))
-    mains = [element for element in elements if _is_main(element)]
-    headed_share, main_share = _shares(headed), _shares(_covered(mains, len(blocks)))
-    lacks_headline = not any(block.tag == "h1" for block in blocks)
+    size, headlines = len(blocks), [block.tag == "h1" for block in blocks]
+    text_share, headline_share = _shares(list(map(_unlinked_length, blocks))), _shares(headlines)
+    headed = _covered([e for e in elements if _is_article(e) and headline_share(e)], size)
+    content_shares = _shares(headed), _shares(_covered(filter(_is_main, elements), size))
+    lacks_headline = not any(headlines)
 
     def is_wrapper(element: Element) -> bool:
-        if element.tag in ("html", "body") or 1 in (headed_share(element), main_share(element)):
+        if element.tag in ("html", "body") or any(share(element) == 1 for share in content_shares):
             return True
         is_likely = headline_share(element) > 0 or (lacks_headline and _is_article(element))
         return is_likely and text_share(element) > 0.5
 
     named = [element for element in elements if _is_furniture(element) and not is_wrapper(element)]
-    asides = [element for element in named if not _is_header(element)]
-    in_aside = _covered([*asides, *_comment_threads(blocks)], len(blocks))
-    in_named = _covered(named, len(blocks))
+    in_header = _covered(filter(_is_header, named), size)
+    in_other = _covered([*filterfalse(_is_header, named), *_comment_threads(blocks)], size)
     # An article's own header is furniture except for its headline.
-    furniture = [
-        aside or (covered and not (inside and block.tag == "h1"))
-        for block, covered, aside, inside in zip(blocks, in_named, in_aside, headed)
+    return [
+        other or (header and not (inside and headline))
+        for other, header, inside, headline in zip(in_other, in_header, headed, headlines)
     ]
-    free_share = _shares([0 if bad else amount for amount, bad in zip(prose, furniture)])
-    for candidates in articles, mains:
+
+
+def _declared_article(
+    blocks: list[Block], elements: list[Element], furniture: list[bool]
+) -> list[Block]:
+    """The blocks of the page's article or main elements, without furniture; there may be none.
+
+    Such an element with neither the headline nor a fair share of the text is only a teaser.
+    """
+    text_share = _shares([0 if bad else _unlinked_length(b) for b, bad in zip(blocks, furniture)])
+    headline_share = _shares([block.tag == "h1" for block in blocks])
+    for declares in (_is_article, _is_main):
         trusted = [
             element
-            for element in candidates
-            if free_share(element) > (0 if headline_share(element) else _FAIR_SHARE)
+            for element in filter(declares, elements)
+            if text_share(element) > (0 if headline_share(element) else _FAIR_SHARE)
         ]
         if trusted:
-            inside = zip(_covered(trusted, len(blocks)), furniture)
-            return furniture, [covered and not bad for covered, bad in inside]
-    return furniture, []
+            marked = zip(blocks, _covered(trusted, len(blocks)), furniture)
+            return [block for block, inside, bad in marked if inside and not bad]
+    return []
+
+
+def _unlinked_length(block: Block) -> float:
+    return len(block.text) * (1 - block.link_density)
 
 
 def _comment_threads(blocks: list[Block]) -> Iterator[Element]:
@@ -204,7 +214,7 @@ def _shares(amounts: list[float]) -> Callable[[Element], float]:
     return lambda element: (running[element.end] - running[element.start]) / (running[-1] or 1)
 
 
-def _covered(elements: list[Element], size: int) -> list[bool]:
+def _covered(elements: Iterable[Element], size: int) -> list[bool]:
     """For each of `size` blocks, whether any of the elements holds it."""
     steps = [0] * (size + 1)
     for element in elements:
