@@ -8,11 +8,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from advertmill.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_transient_folders: ContextVar[list[str] | None] = ContextVar("transient_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a single-process session may leave it unset."""
@@ -36,16 +41,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+def checkpoint_as_table(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Cut lineage through Parquet, which also gives the planner the true size of `rows`.
 
     Loops need this: size estimates carried across plain checkpoints multiply with every join.
+    Inside `transient_tables`, only a `lasting` table can still be read after the block.
     """
     folder = new_work_folder(rows.sparkSession)
+    if not lasting and (transient := _transient_folders.get()) is not None:
+        transient.append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `checkpoint_as_table` made inside it."""
+    made = []
+    outer = _transient_folders.set(made)
+    try:
+        yield
+    finally:
+        _transient_folders.reset(outer)
+        for parent, _, name in (folder.rpartition("/") for folder in made):
+            Folder(spark, parent).discard(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block; lost blocks are recomputed from lineage."""

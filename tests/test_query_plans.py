@@ -9,8 +9,9 @@ import pytest
 from advertmill.operators import enrich, sizing
 from advertmill.plans.landing import archive_responses
 from advertmill.queries.registry import named_queries
-from advertmill.scratch import shared_folder
+from advertmill.scratch import checkpoint_as_table, shared_folder, transient_tables
 from advertmill.sources.files import input_path, read_input
+from advertmill.sources.folders import Folder
 from tests.support import assert_same_rows, response, responses
 
 QUERIES = named_queries()
@@ -140,6 +141,15 @@ def test_only_inputs_that_leave_cores_idle_are_spread(spark, size, partitions, s
     assert (sizing.spread_if_small(rows) is not rows) == (spread and several_cores)
 
 
+def test_only_the_transient_tables_of_a_block_are_removed(spark):
+    earlier, shared = checkpoint_as_table(spark.range(3)), Folder(spark, shared_folder(spark))
+    before = set(shared.names("work-*"))
+    with transient_tables(spark):
+        result = checkpoint_as_table(checkpoint_as_table(earlier), lasting=True)
+    assert len(set(shared.names("work-*")) ^ before) == 1
+    assert_same_rows(result, earlier)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
