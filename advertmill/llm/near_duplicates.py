@@ -9,6 +9,7 @@
 4. Links become classes by distributed connected components.
 
 Intermediate tables go to the shared checkpoint folder, so a lost executor only repeats its tasks.
+All but the two that the result reads are removed at the end.
 """
 
 from hashlib import blake2b
@@ -26,7 +27,7 @@ from advertmill.llm.shingles import shingle_sets, signatures
 from advertmill.llm.tiles import deal_into_tiles, screen, verify
 from advertmill.operators.graph import connected_components
 from advertmill.operators.merge import keep_first
-from advertmill.scratch import checkpoint_as_table
+from advertmill.scratch import checkpoint_as_table, transient_tables
 
 # The 128 passes over a slice's shingles are fastest while it fits the processor's cache.
 _SLICE_SIZE = 2**19
@@ -44,33 +45,15 @@ def jaccard_join(
     smallest digest. Rows without an id are left out, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    sketches = _sketch(texts, shingle_words)
     per_id = F.min("digest").alias("digest"), F.count("*").alias("n_rows")
-    members = checkpoint_as_table(sketches.groupBy("doc_id").agg(*per_id))
-    originals = checkpoint_as_table(
-        members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    sets = checkpoint_as_table(_join_once(originals, sketches))
-
-    def read_shingles(rows: DataFrame) -> DataFrame:
-        shingles = _shingles(with_ids(texts, rows), shingle_words)
-        return _join_once(rows.join(sets.drop("signature"), "doc_id"), shingles)
-
-    buckets = search.buckets(sets)
-    cliques = find_cliques(buckets, read_shingles, search.threshold)
-    tiles = deal_into_tiles(buckets, with_ids(sets.select("doc_id", "signature"), buckets), cliques)
-    plausible = checkpoint_as_table(screen(tiles, search.least_agreement))
-    verified = verify(read_shingles(plausible), search.threshold)
-    links = checkpoint_as_table(verified.union(clique_links(cliques)))
-
-    classes = connected_components(links.selectExpr("doc_id AS source", "centre AS target"))
-    partners = links.groupBy("doc_id").agg(F.sum("linked").alias("linked"))
-    duplicated = checkpoint_as_table(
-        originals.join(classes.toDF("doc_id", "root").join(partners, "doc_id"), "doc_id", "left")
-        .withColumn("n_links", F.expr("copies - 1 + nvl(linked, 0)"))
-        .where("n_links > 0")
-        .selectExpr("digest", "nvl(root, doc_id) AS class_id", "n_links")
-    )
+    per_digest = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    with transient_tables(docs.sparkSession):
+        sketches = _sketch(texts, shingle_words)
+        members = checkpoint_as_table(sketches.groupBy("doc_id").agg(*per_id), lasting=True)
+        originals = checkpoint_as_table(members.groupBy("digest").agg(*per_digest))
+        sets = checkpoint_as_table(_join_once(originals, sketches))
+        links = _find_links(sets, texts, search, shingle_words)
+        duplicated = checkpoint_as_table(_classes(originals, links), lasting=True)
     return attach(members, duplicated, "digest").selectExpr(
         "doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(n_links, 0) AS n_links", "n_rows"
     )
@@ -93,6 +76,35 @@ def drop_near_duplicates(
     return kept.unionByName(keep_first(ranked, ["doc_id"], ["text", "tie_break"]).select("whole.*"))
 
 
+def _find_links(
+    sets: DataFrame, texts: DataFrame, search: ChosenPaths, shingle_words: int
+) -> DataFrame:
+    """The links between different sets, in the form that `tiles.verify` gives."""
+
+    def read_shingles(rows: DataFrame) -> DataFrame:
+        shingles = _shingles(with_ids(texts, rows), shingle_words)
+        return _join_once(rows.join(sets.drop("signature"), "doc_id"), shingles)
+
+    buckets = search.buckets(sets)
+    cliques = find_cliques(buckets, read_shingles, search.threshold)
+    tiles = deal_into_tiles(buckets, with_ids(sets.select("doc_id", "signature"), buckets), cliques)
+    plausible = checkpoint_as_table(screen(tiles, search.least_agreement))
+    verified = verify(read_shingles(plausible), search.threshold)
+    return checkpoint_as_table(verified.union(clique_links(cliques)))
+
+
+def _classes(originals: DataFrame, links: DataFrame) -> DataFrame:
+    """The `class_id` and `n_links` of each `digest` that has a copy or a link."""
+    roots = connected_components(links.selectExpr("doc_id AS source", "centre AS target"))
+    partners = links.groupBy("doc_id").agg(F.sum("linked").alias("linked"))
+    return (
+        originals.join(roots.toDF("doc_id", "root").join(partners, "doc_id"), "doc_id", "left")
+        .withColumn("n_links", F.expr("copies - 1 + nvl(linked, 0)"))
+        .where("n_links > 0")
+        .selectExpr("digest", "nvl(root, doc_id) AS class_id", "n_links")
+    )
+
+
 def _join_once(rows: DataFrame, per_text: DataFrame) -> DataFrame:
     """Join what was computed for each input row. One shuffle also drops the repeated rows."""
     keys = ["doc_id", "digest"]

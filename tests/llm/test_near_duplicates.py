@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from advertmill.llm import cliques, near_duplicates, queries, tiles
 from advertmill.llm.arrays import Ragged
@@ -80,17 +79,16 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
 
 
 def test_loose_buckets_are_split_and_dense_ones_are_not(spark):
-    def bucket_sizes(texts: list[str], summary) -> list[float]:
+    def large_buckets(texts: list[str], passes: int) -> set:
         rows = enumerate(signatures(shingle_sets(pa.array(texts), 5)))
         signed = [(number, 1, row.tobytes()) for number, row in rows]
         sets = frame(spark, "doc_id long, size long, signature binary", signed)
-        searches = (ChosenPaths(small_bucket=10, passes=passes) for passes in (1, 3))
-        return [search.buckets(sets).agg(summary("members")).first()[0] for search in searches]
+        buckets = ChosenPaths(small_bucket=30, passes=passes).buckets(sets)
+        return set(buckets.where("members > 30").select("bucket").collect())
 
-    before, after = bucket_sizes(SHARING_A_PASSAGE, F.avg)
-    assert after < before / 2
-    before, after = bucket_sizes(CLUSTER, F.max)
-    assert after == before > 100
+    loose, dense = large_buckets(SHARING_A_PASSAGE, 1), large_buckets(CLUSTER, 1)
+    assert loose and loose.isdisjoint(large_buckets(SHARING_A_PASSAGE, 3))
+    assert dense and dense <= large_buckets(CLUSTER, 3)
 
 
 def test_a_higher_recall_takes_more_runs():
