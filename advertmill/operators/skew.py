@@ -15,6 +15,8 @@ HOT_KEY_LIMIT = 10_000
 
 # A slice holds at most 2^12 rows.
 SLICE_BITS = 12
+# `monotonically_increasing_id` counts rows in this many bits, and partitions in those above.
+_ROW_BITS = 33
 
 # One row expands into at most this many before they are dealt out again.
 FAN_OUT = 4_096
@@ -60,22 +62,32 @@ def running_total(
     """Add `running_total`, the sum of `amount` up to each row of its group, and `group_total`.
 
     `order` must have no ties, and the group columns no nulls. A plain window would sort a whole
-    group in one task. Here every slice is summed on its own and offset by the slices before it.
+    group in one task. Here every slice is summed on its own, and offset by the slices before it in
+    its sorted partition and by the partitions before that. The one step that sees a whole group
+    thus gets a row per partition, however large the group is.
     """
     sliced = ordered_slices(rows, [*within, *order])
-    slices = Window.partitionBy(*within)
-    offsets = (
-        sliced.groupBy(*within, "_slice")
-        .agg(F.sum(amount).alias("_sum"))
-        .withColumn("_offset", F.sum("_sum").over(slices.orderBy("_slice")) - F.col("_sum"))
-        .withColumn("group_total", F.sum("_sum").over(slices))
+    partition = F.shiftright("_slice", _ROW_BITS - SLICE_BITS).alias("_partition")
+    slices = sliced.groupBy(*within, partition, "_slice").agg(F.sum(amount).alias("_sum"))
+    partitions = slices.groupBy(*within, "_partition").agg(F.sum("_sum").alias("_sum"))
+    starts = partitions.select(
+        *within,
+        "_partition",
+        _sum_before(within, "_partition").alias("_start"),
+        F.sum("_sum").over(Window.partitionBy(*within)).alias("group_total"),
     )
+    offset = F.col("_start") + _sum_before([*within, "_partition"], "_slice")
+    offsets = slices.join(starts, [*within, "_partition"]).withColumn("_offset", offset)
     so_far = F.sum(amount).over(Window.partitionBy(*within, "_slice").orderBy(*order))
     return sliced.join(offsets, [*within, "_slice"]).select(
         *rows.columns, (F.col("_offset") + so_far).alias("running_total"), "group_total"
     )
 
 
+def _sum_before(group: Sequence[str], order: str) -> Column:
+    return F.sum("_sum").over(Window.partitionBy(*group).orderBy(order)) - F.col("_sum")
+
+
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every whole number `name` from `first` through `last`, however many.
 

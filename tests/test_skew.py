@@ -69,7 +69,9 @@ def test_the_pages_of_one_search_are_spread(spark):
     assert len(worklist(3_000_000_000).take(3)) == 3
 
 
-def test_running_total_continues_across_slices(spark):
+@pytest.mark.parametrize("slice_bits", [2, skew.SLICE_BITS])
+def test_running_total_continues_across_slices(spark, monkeypatch, slice_bits):
+    monkeypatch.setattr(skew, "SLICE_BITS", slice_bits)
     groups = {"a": list(range(5)), "hot": list(range(900)), "z": [7]}
     rows = frame(spark, "g string, n long", [(g, n) for g in groups for n in groups[g]])
     expected = [
