@@ -85,17 +85,24 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
         table = table.where(F.isnull(key) | F.col(key).between(lowest, highest))
     if fits_broadcast(wanted):
         return present_in(table, F.broadcast(wanted), keys)
-    return _possibly_in(table, wanted.to(table.select(*keys).schema.toNullable()), keys)
+    possible, _ = split_by_bitmap(table, wanted.to(table.select(*keys).schema.toNullable()), keys)
+    return possible
 
 
-def _possibly_in(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Filter by a bitmap of key hashes that has a fixed size, however many keys are wanted."""
+def split_by_bitmap(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among `wanted`, and those whose keys surely are not.
+
+    A bitmap of key hashes decides where the rows are read. Its size is fixed, however many keys are
+    wanted. `keys` are SQL expressions, which must have the same types on both sides.
+    """
     words = BROADCAST_BYTE_LIMIT // _BITMAP_ROW_BYTES
-    if not words:
-        return table
+    if words < 1:
+        return table, table.limit(0)
     digest = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod(shiftright({digest}, 6), {words})")
     bit = F.expr(f"shiftleft(1L, int({digest} & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == bitmap["_word"]) & (bit.bitwiseAND(bitmap["_bits"]) != 0)
+    return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")
