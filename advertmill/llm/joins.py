@@ -3,18 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmill.operators.sizing import broadcast_if_small, fits_broadcast
+from advertmill.operators.sizing import fits_broadcast, split_by_bitmap
 from advertmill.operators.skew import lookup_join
 
+# As text, equal ids have equal hashes whatever their integer types.
+_HASHED_ID = ["string(doc_id)"]
+
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is among `ids`, which are broadcast if they measure small enough."""
-    return _match_ids(docs, ids, "left_semi")
+    """The rows whose `doc_id` is among `ids`.
+
+    The ids are broadcast if they measure small enough. Beyond that a bitmap of them is, and only
+    the rows that it cannot rule out are shuffled.
+    """
+    listed = ids.select("doc_id")
+    if fits_broadcast(listed):
+        return _match_ids(docs, F.broadcast(listed), "left_semi")
+    possible, _ = split_by_bitmap(docs, listed, _HASHED_ID)
+    return _match_ids(possible, listed, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows that `with_ids` leaves out."""
-    return _match_ids(docs, ids, "left_anti")
+    """The rows that `with_ids` leaves out, with as few shuffled. `docs` may be read twice."""
+    listed = ids.select("doc_id")
+    if fits_broadcast(listed):
+        return _match_ids(docs, F.broadcast(listed), "left_anti")
+    possible, unlisted = split_by_bitmap(docs, listed, _HASHED_ID)
+    return unlisted.union(_match_ids(possible, listed, "left_anti"))
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -25,5 +40,5 @@ def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 
 
 def _match_ids(docs: DataFrame, ids: DataFrame, join_type: str) -> DataFrame:
-    listed = broadcast_if_small(ids.select(F.col("doc_id").alias("listed_id")))
+    listed = ids.toDF("listed_id")
     return docs.join(listed, docs["doc_id"] == listed["listed_id"], join_type)
