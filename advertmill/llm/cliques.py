@@ -1,13 +1,15 @@
 """Linking a very large group of near copies without comparing its pairs.
 
-Jaccard distance is a metric. Sets that are within half the allowed distance of one pivot are
-therefore all linked to each other, which one exact comparison per set proves. Tiles then compare
-such a clique only with the other members of its buckets.
+Take any set as a template. Two sets share at least the template less what either lacks, and their
+union is at most the template plus what either adds. Sets that each use up less than half of the
+difference that the threshold allows are therefore all linked to each other, which one exact
+comparison per set proves. Tiles then compare such a clique only with the other members of its
+buckets. The choice of template decides how much work is saved, and never a link.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertmill.llm.joins import attach, with_ids
@@ -18,6 +20,8 @@ from advertmill.scratch import checkpoint_as_table
 # Up to this size, comparing all pairs of a bucket costs less than looking for cliques first.
 HUGE_BUCKET = 8_192
 
+_PANEL_SEATS = 32
+
 
 def find_cliques(
     buckets: DataFrame, read_shingles: Callable[[DataFrame], DataFrame], threshold: float
@@ -29,13 +33,12 @@ def find_cliques(
     huge = buckets.where(F.col("members") > HUGE_BUCKET)
     if huge.isEmpty():
         return huge.selectExpr("doc_id", "0L AS clique", "0L AS size", "0L AS copies").limit(0)
-    sets = checkpoint_as_table(read_shingles(_choose_pivots(huge.select("doc_id", "bucket"))))
-    pivots = with_ids(sets, sets.selectExpr("clique AS doc_id").distinct())
-    pivots = pivots.selectExpr("doc_id AS clique", "shingles AS pivot")
+    sets = checkpoint_as_table(read_shingles(_choose_leaders(huge.select("doc_id", "bucket"))))
+    lacked, added = F.size("template") - F.col("common"), F.col("size") - F.col("common")
     return checkpoint_as_table(
-        lookup_join(sets, pivots, "clique", spread_by=["doc_id"])
-        .withColumn("common", F.size(F.array_intersect("shingles", "pivot")))
-        .where(F.expr("common / (size + size(pivot) - common)") > (1 + threshold) / 2)
+        lookup_join(sets, _vote_on_templates(sets, threshold), "clique", spread_by=["doc_id"])
+        .withColumn("common", F.size(F.array_intersect("shingles", "template")))
+        .where(lacked + threshold * added < (1 - threshold) / 2 * F.size("template"))
         .select("doc_id", "clique", "size", "copies")
     )
 
@@ -49,12 +52,36 @@ def clique_links(cliques: DataFrame) -> DataFrame:
     return links.selectExpr("doc_id", "centre", "total - copies AS linked")
 
 
-def _choose_pivots(huge: DataFrame) -> DataFrame:
+def _choose_leaders(huge: DataFrame) -> DataFrame:
     """For each set, as `clique`, the most typical set that it shares a huge bucket with.
 
-    The more huge buckets a set is in, the more typical it is, so one group agrees on one pivot.
+    The more huge buckets a set is in, the more typical it is, so one group agrees on one leader.
     """
     counted = huge.join(huge.groupBy("doc_id").count(), "doc_id")
     leaders = checkpoint_as_table(keep_last(counted, ["bucket"], ["count", "doc_id"]))
     offers = attach(huge, leaders.withColumnRenamed("doc_id", "clique"), "bucket")
     return checkpoint_as_table(keep_last(offers, ["doc_id"], ["count", "clique"]))
+
+
+def _vote_on_templates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Per `clique`, as `template`, the shingles that most of a small panel of its sets have.
+
+    That recovers the text from which they were edited, which lies half as far from each of them as
+    they lie from each other. The panel is the leader and some sets that are linked to it.
+    """
+    leaders = with_ids(sets, sets.selectExpr("clique AS doc_id").distinct())
+    leaders = leaders.selectExpr("doc_id AS clique", "shingles AS leader")
+    seat = F.pmod(F.xxhash64("doc_id"), _PANEL_SEATS)
+    seated = with_ids(sets, sets.groupBy("clique", seat).agg(F.min("doc_id").alias("doc_id")))
+    common = F.size(F.array_intersect("shingles", "leader"))
+    panel = (
+        seated.join(leaders, "clique")
+        .where(common / (F.col("size") + F.size("leader") - common) >= threshold)
+        .select("clique", "shingles")
+        .union(leaders)
+        .withColumn("voters", F.count("*").over(Window.partitionBy("clique")))
+    )
+    votes = panel.select("clique", "voters", F.explode("shingles").alias("shingle"))
+    elected = votes.groupBy(*votes.columns).count().where("2 * count > voters")
+    templates = elected.groupBy("clique").agg(F.collect_list("shingle").alias("template"))
+    return checkpoint_as_table(templates)

@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     sample_folder,
     sample_texts,
 )
-from tests.llm.exact import classes_and_links
+from tests.llm.exact import classes_and_links, jaccard, shingles
 from tests.support import assert_same_rows, frame
 
 
@@ -53,16 +53,32 @@ def test_ways_for_large_data_change_nothing(spark, monkeypatch, as_on_large_data
     assert by_id(result, "class_id", "n_links") == classes_and_links(TEXTS)
 
 
-def test_work_on_a_huge_group_of_near_copies_is_linear(spark, monkeypatch):
-    template, size, screened = prose(1, 120), 3_000, []
+@pytest.fixture
+def screened(monkeypatch):
+    """Lower the limits of buckets and tiles, and record how many rows each join deals out."""
+    counts = []
 
     def watched(rows, least_agreement):
-        screened.append(rows.count())
+        counts.append(rows.count())
         return tiles.screen(rows, least_agreement)
 
     monkeypatch.setattr(cliques, "HUGE_BUCKET", 400)
     monkeypatch.setattr(tiles, "BLOCK_SETS", 100)
     monkeypatch.setattr(near_duplicates, "screen", watched)
+    return counts
+
+
+def test_barely_linked_edits_of_an_absent_text_need_no_pairs(spark, screened):
+    template, size = prose(1), 2_000
+    texts = [edited(template, 2, seed) for seed in range(size)]
+    assert 0.8 < jaccard(shingles(texts[0]), shingles(texts[1])) < 0.85
+    result = jaccard_join(documents(spark, texts))
+    assert_same_rows(result.groupBy("class_id", "n_links").count(), [(0, size - 1, size)])
+    assert screened == [0]
+
+
+def test_work_on_a_huge_group_of_near_copies_is_linear(spark, screened):
+    template, size = prose(1, 120), 3_000
     copies = spark.range(1, size + 1).selectExpr("id AS doc_id", f"'{template} ' || id AS text")
     result = jaccard_join(copies.union(documents(spark, [edited(template, 2, 0)])))
     assert_same_rows(result.groupBy("class_id", "n_links").count(), [(0, size, size + 1)])
