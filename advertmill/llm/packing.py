@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advertmill.operators.skew import lookup_join
 from advertmill.scratch import checkpoint_as_table
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 _PLACEMENTS = (
     "doc_id long, token_start long, n_tokens long, "
-    "sequence_id long, sequence_offset long, sequence_length long"
+    "sequence_id long, sequence_offset long, sequence_length long, doc_tokens long"
 )
 
 
@@ -43,9 +44,10 @@ def pack_documents(
     """Place every token of `docs` (`doc_id`, `n_tokens`), given the cost of each permitted length.
 
     The result has one row per piece: `n_tokens` tokens of `doc_id` from `token_start` on lie at
-    `sequence_offset` in the sequence `sequence_id` of `sequence_length`. A document whose count is
-    null or not positive has no piece. Repeated rows and rows without an id are placed like any
-    other, pieces of equal length go in the order of their ids, and other columns are ignored.
+    `sequence_offset` in the sequence `sequence_id` of `sequence_length`; `doc_tokens` is the whole
+    document's count. A document whose count is null or not positive has no piece. Repeated rows and
+    rows without an id are placed like any other, pieces of equal length go in the order of their
+    ids, and other columns are ignored.
     """
     costs = dict(training_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
@@ -70,23 +72,60 @@ def pack_documents(
             "doc_id",
             "token_start",
             f"least(n_tokens - token_start, {longest}) AS n_tokens",
+            "n_tokens AS doc_tokens",
             f"pmod(xxhash64(doc_id, n_tokens, copy, token_start), {shards}) AS shard",
         )
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
-        first_id, placed = shard["shard"][0].as_py() << 32, shard.sort_by(order).drop(["shard"])
+        ties = [(name, "ascending") for name in ("doc_id", "token_start", "doc_tokens")]
+        placed = shard.sort_by([("n_tokens", "descending"), *ties])
+        first_id = shard["shard"][0].as_py() << 32
         numbers, offsets, lengths = best_fit(placed["n_tokens"].to_pylist(), costs)
         return (
-            placed.append_column("sequence_id", [[first_id + number for number in numbers]])
+            placed.select(["doc_id", "token_start", "n_tokens"])
+            .append_column("sequence_id", [[first_id + number for number in numbers]])
             .append_column("sequence_offset", [offsets])
             .append_column("sequence_length", [[lengths[number] for number in numbers]])
+            .append_column("doc_tokens", placed["doc_tokens"])
         )
 
     return pieces.groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)
 
 
+def fill_sequences(placements: DataFrame, docs: DataFrame, pad_id: int) -> DataFrame:
+    """Build the sequences that `pack_documents` planned from `docs` (`doc_id`, `ids`).
+
+    Each `sequence_id` gets its `ids`, padded to its length, and its `pieces` in order: the
+    `sequence_offset`, `n_tokens` and `doc_id` from which a loader makes its attention mask. Of rows
+    that share an id and a length, all places get the smallest `ids`; a null id is an id like any
+    other. Documents without a place, such as null and empty ones, and other columns are ignored. A
+    piece that no document has the tokens for stays padding, so nothing else moves.
+    """
+    tokens = (
+        docs.where("size(ids) > 0")
+        .groupBy(F.col("doc_id").cast("long").alias("owner"), F.size("ids").alias("size"))
+        .agg(F.min("ids").alias("ids"))
+    )
+    piece = F.slice("ids", F.expr("int(token_start + 1)"), F.expr("int(n_tokens)"))
+    missing = F.array_repeat(F.lit(pad_id), F.expr("int(n_tokens)"))
+    key = F.expr("struct(doc_id AS owner, int(doc_tokens) AS size)")
+    keyed = checkpoint_as_table(placements).withColumn("key", key)
+    lookup = tokens.selectExpr("struct(owner, size) AS key", "ids")
+    sequences = (
+        lookup_join(keyed, lookup, "key", spread_by=["sequence_id"])
+        .withColumn("ids", F.coalesce(piece, missing))
+        .withColumn("place", F.struct("sequence_offset", "n_tokens", "doc_id"))
+        .groupBy("sequence_id", "sequence_length")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("pieces"))
+        .withColumn("ids", F.flatten("pieces.ids"))
+    )
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(sequence_length - size(ids))"))
+    return sequences.select(
+        "sequence_id", F.concat("ids", padding).alias("ids"), F.col("pieces.place").alias("pieces")
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:

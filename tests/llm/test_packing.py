@@ -6,7 +6,13 @@ from collections import defaultdict
 import pytest
 
 from advertmill.llm import queries
-from advertmill.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents, training_costs
+from advertmill.llm.packing import (
+    SEQUENCE_LENGTHS,
+    best_fit,
+    fill_sequences,
+    pack_documents,
+    training_costs,
+)
 from tests.llm.corpus import by_id, sample_folder
 from tests.support import assert_same_rows, frame
 
@@ -59,7 +65,7 @@ def test_sharding_wastes_hardly_more_than_one_packing_of_everything(spark):
 def test_odd_rows(spark):
     rows = [(1, None, 0), (2, 0, 0), (3, -5, 0), (None, 6, 0), (4, 3, 0), (4, 3, 0)]
     docs = frame(spark, f"{SIZES}, sequence_id long", rows)
-    expected = [(None, 0, 6, 0, 0, 10), (4, 0, 3, 0, 6, 10), (4, 0, 3, 1, 0, 4)]
+    expected = [(None, 0, 6, 0, 0, 10, 6), (4, 0, 3, 0, 6, 10, 3), (4, 0, 3, 1, 0, 4, 3)]
     assert_same_rows(pack_documents(docs, {4: 5, 10: 10}), expected)
     assert pack_documents(docs.limit(0)).isEmpty()
     with pytest.raises(ValueError):
@@ -77,3 +83,24 @@ def test_packing_query_places_every_token_and_end_mark(spark):
     counts = by_id(queries.token_counts(spark, sample_folder()), "n_tokens")
     pieces = queries.packed_sequences(spark, sample_folder()).collect()
     assert filled_share(pieces, [count + 1 for count in counts]) > 0.99
+
+
+def test_filled_sequences_hold_every_piece_at_its_place(spark):
+    rows = [(n, list(range(100 * n + 1, 100 * n + 1 + n))) for n in range(40)]
+    rows += [rows[5], (5, [7, 7]), (None, [8, 9, 8]), (50, None)]
+    docs = frame(spark, "doc_id long, ids array<int>", rows).selectExpr("*", "'x' AS pieces")
+    plan = pack_documents(docs.selectExpr("doc_id", "size(ids) AS n_tokens"), {8: 9.0, 16: 17.0})
+    found = []
+    for _, ids, pieces in fill_sequences(plan, docs, pad_id=0).collect():
+        used = sum(piece.n_tokens for piece in pieces)
+        assert len(ids) == (8 if used <= 8 else 16) and not any(ids[used:])
+        found += [(doc_id, ids[offset : offset + size]) for offset, size, doc_id in pieces]
+    cut = [(key, ids[at : at + 16]) for key, ids in rows for at in range(0, len(ids or []), 16)]
+    assert sorted(found, key=str) == sorted(cut, key=str)
+
+
+def test_a_piece_without_tokens_stays_padding(spark):
+    plan = pack_documents(frame(spark, "doc_id long, n_tokens long", [(1, 3), (2, 2)]), {6: 1.0})
+    docs = frame(spark, "doc_id long, ids array<int>", [(2, [4, 5])])
+    assert fill_sequences(plan, docs, pad_id=9).first().ids == [9, 9, 9, 4, 5, 9]
+    assert fill_sequences(plan.limit(0), docs, pad_id=9).isEmpty()
