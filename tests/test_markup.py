@@ -129,3 +129,12 @@ def test_several_selections_can_share_a_projection(spark):
     heading, body = (select_texts("html", {tag: Selector(tag)})[tag] for tag in ("h1", "p"))
     inner = select_texts(body, {"b": Selector("b")})["b"]
     assert tuple(page.select(heading, body, inner).first()) == ("a", "<b>c</b>", "c")
+
+
+def test_long_texts_are_read_whole_and_in_order_in_little_memory(read_watched):
+    articles = [f"café {number} " * 6_000 for number in range(160)]
+    articles[80] = "long " * 250_000
+    pages = [page for text in articles for page in (f"<article>{text}</article>", None, "")]
+    texts, peak_bytes = read_watched(pages, Selector("article"))
+    assert texts == [[found] for text in articles for found in (text, None, None)]
+    assert peak_bytes < 8 * 2**20
