@@ -138,3 +138,12 @@ def test_long_texts_are_read_whole_and_in_order_in_little_memory(read_watched):
     texts, peak_bytes = read_watched(pages, Selector("article"))
     assert texts == [[found] for text in articles for found in (text, None, None)]
     assert peak_bytes < 8 * 2**20
+
+
+def test_tags_that_never_repeat_do_not_pile_up_in_python(read_watched):
+    # The inline images are made up for the test.
+    images = (f'<img src="data:{number}{"A" * 10_000}">' for number in range(1_200))
+    pages = [f'{image}<div id="item">{number}</div>' for number, image in enumerate(images)]
+    texts, peak_bytes = read_watched(pages, ITEM)
+    assert texts == [[str(number)] for number in range(1_200)]
+    assert peak_bytes < 8 * 2**20
