@@ -38,7 +38,7 @@ from advertmill.operators.responses import (
     state_lines,
     with_documents,
 )
-from advertmill.operators.sizing import spread_if_small
+from advertmill.operators.sizing import limit_python_batches, spread_if_small
 
 
 def _named(name: str, tag: str | None = None) -> Selector:
@@ -87,6 +87,7 @@ def extract_elements(
     pages: DataFrame, selectors: Mapping[str, Selector], html: str = "html"
 ) -> DataFrame:
     """Replace the `html` column by the text of each selector's first match, or 'Unknown'."""
+    limit_python_batches(pages.sparkSession)
     found = compute_once(pages, _found=select_texts(html, selectors))
     texts = {name: or_unknown(f"_found.{name}") for name in selectors}
     return found.drop(html).withColumns(texts).drop("_found")
@@ -114,6 +115,7 @@ def _with_states(pages: DataFrame, **markers: str) -> DataFrame:
 
 def parse_job_cards(responses: DataFrame) -> DataFrame:
     """The ordinary cards of results pages; a failed page gives one row without `pos`."""
+    limit_python_batches(responses.sparkSession)
     cards = select_records(F.expr(f"if({IS_OK}, body, NULL)"), CARD_FIELDS, CARD, within=RESULTS)
     listed = (
         of_kind(responses, SEARCH_PAGE)
@@ -136,6 +138,7 @@ def extract_job_cards(responses: DataFrame) -> DataFrame:
 
 def extract_job_links(responses: DataFrame, site_url: str) -> DataFrame:
     """Every advert link of each results page, promoted ones too, made absolute by `site_url`."""
+    limit_python_batches(responses.sparkSession)
     fields = {"text": Field(TITLE_LINK), "href": Field(TITLE_LINK, read="href")}
     anchors = select_records("body", fields, TITLE_LINK)
     links = F.filter(anchors, lambda anchor: anchor["href"].isNotNull())
@@ -177,6 +180,7 @@ def extract_search_ids(responses: DataFrame) -> DataFrame:
 
 def parse_result_counts(responses: DataFrame) -> DataFrame:
     """The hit count that every results page displays."""
+    limit_python_batches(responses.sparkSession)
     shown = select_texts("body", {"text": HIT_COUNT})["text"]
     return compute_once(of_kind(responses, SEARCH_PAGE), jobs_count=displayed_count(shown)).select(
         "seq",
@@ -213,6 +217,7 @@ def extract_job_details(responses: DataFrame) -> DataFrame:
 
 def parse_raw_descriptions(responses: DataFrame) -> DataFrame:
     """The untouched description of every detail page that has an id and one, at any status."""
+    limit_python_batches(responses.sparkSession)
     pages = of_kind(responses, JOB_PAGE).withColumn("job_id", job_id_in_link("url"))
     text = select_texts("body", {"text": DESCRIPTION_BLOCK})["text"]
     found = compute_once(pages.where("job_id IS NOT NULL"), job_description=text)
