@@ -9,10 +9,11 @@ import pytest
 
 from advertmill import schemas
 from advertmill.functions import markup
-from advertmill.operators import pages
+from advertmill.operators import pages, sizing
+from advertmill.plans.api_route import catch_up_descriptions
 from advertmill.queries import extraction
 from advertmill.sources.files import input_path, read_input
-from tests.support import arrow_table, assert_same_rows, detail_page, results_page
+from tests.support import arrow_table, assert_same_rows, detail_page, frame, responses, results_page
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -75,3 +76,17 @@ def test_a_chosen_batch_size_is_kept(session):
     page = session.sql("SELECT '<p>a</p>' AS html")
     assert pages.extract_elements(page, {"p": markup.Selector("p")}).first().p == "a"
     assert session.conf.get(BATCH_SETTING) == "32m"
+
+
+@pytest.mark.parametrize(("broadcast_limit", "most_pages"), [(2**20, 101), (640, 200)])
+def test_only_pages_of_undescribed_adverts_reach_python(
+    spark, store, received, monkeypatch, broadcast_limit, most_pages
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTE_LIMIT", broadcast_limit)
+    store.jobs.append(frame(spark, schemas.JOBS, ({"job_id": n} for n in range(500))))
+    described = [(n, "Stored.") for n in range(500) if n % 5]
+    store.descriptions.append(frame(spark, store.descriptions.schema, described))
+    landed = [*(detail_page(n, n, f"Work {n}.") for n in range(600)), detail_page(600, 0, "Last.")]
+    added = catch_up_descriptions(responses(spark, *landed), store)
+    assert_same_rows(added, [(0, "Last."), *((n, f"Work {n}.") for n in range(5, 500, 5))])
+    assert sum(count for count, _ in received()) <= most_pages
