Count most facet demand where its adverts are sent

Symptom: demand_by_all_facets wrote and read 196 MB of shuffle for 24 MB of input.
Evidence: Label counts were copied to sixteen selections before a shuffle (2.2 million rows, 99 MB), and the sums were shuffled again to find each selection's total (66 MB).
Fix: Store the facets and tags once, then send the adverts of each small pair of role and place to one task, which counts its selections and their totals; only the few large pairs are still shuffled as counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 483 -> 595 s, shuffle 1.80 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 377 -> 104 MB; at 6 GB of input CPU 2659 -> 1592 s, shuffle 8.86 -> 1.44 GB, spill 2.72 -> 0.00 GB, read 1.21 -> 1.46 GB, longest task 73 -> 26 s, peak JVM execution memory of a task 1409 -> 268 MB; with hot keys, at 1 GB of input CPU 527 -> 620 s, shuffle 1.80 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 377 -> 104 MB.

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from advertmill.functions.dates import month_key
 from advertmill.functions.text import split_tags
+from advertmill.operators.merge import union_batches
 from advertmill.operators.ranking import percent, top_per_group, top_rows
-from advertmill.reports.selection import FACETS, SANE_PAY, VALID_PAY, sum_by_selection
-from advertmill.scratch import checkpoint
+from advertmill.reports.selection import (
+    FACETS,
+    SANE_PAY,
+    VALID_PAY,
+    WITHIN_MARKET,
+    split_markets,
+    sum_by_selection,
+)
+from advertmill.scratch import checkpoint, checkpoint_as_table
 
 
 def labels_and_total(tags: str) -> Column:
@@ -77,10 +85,18 @@ def report_totals(adverts: DataFrame) -> DataFrame:
 def demand_by_all_facets(adverts: DataFrame, tags: str = "skill") -> DataFrame:
     """Demand under every selection that the dashboard offers; a null facet stands for 'All'.
 
-    The cube is built from counts per facet combination, so adverts are not copied sixteen times.
+    The labels of a small market are counted in the task that receives its adverts. Large markets
+    are counted per facet combination first, and only these counts are shuffled.
     """
-    cube = sum_by_selection(_label_counts(adverts, tags, FACETS), ["label"], ["adverts"])
-    return _with_shares(cube, FACETS).withColumnRenamed("based_on", "selection_adverts")
+    # The split reads these columns several times, and `adverts` may be costly to compute.
+    small, large = split_markets(checkpoint_as_table(adverts.select(*FACETS, tags)))
+    parts = (
+        small.select(*FACETS, labels_and_total(tags), F.lit(1).alias("adverts")),
+        _label_counts(large, tags, FACETS),
+    )
+    cubes = (sum_by_selection(part, ["label"], ["adverts"], WITHIN_MARKET) for part in parts)
+    shares = union_batches(*(_with_shares(cube, FACETS) for cube in cubes))
+    return shares.withColumnRenamed("based_on", "selection_adverts")
 
 
 def top_skills_by_market(adverts: DataFrame, limit: int = 5) -> DataFrame:

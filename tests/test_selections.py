@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from advertmill.reports.dashboards import ALL_TITLES, skills_dashboard_by_selection
+from advertmill.reports.demand import demand_by_all_facets
 from advertmill.reports.selection import FACETS, MARKET, split_markets, sum_by_selection
 from advertmill.session import temporary_settings
 from tests.support import assert_same_rows, frame
@@ -101,6 +102,12 @@ def expected_panels(adverts, limit: int | None):
                 yield *selection, panel, rank, title, counts[title], means[title], len(paid)
 
 
+def expected_demand(adverts, tags: str):
+    for selection, held in by_selection(adverts).items():
+        for label, count in label_counts(held, tags).items():
+            yield *selection, label, count, len(held), 100 * count / len(held)
+
+
 def shuffled_rows(collected) -> int:
     """The rows that all shuffles of a collected DataFrame have written."""
 
@@ -131,6 +138,22 @@ def test_panels_shuffle_fewer_rows_than_they_list(many_adverts):
     assert 0 < shuffled_rows(panels) < len(rows) / 2
 
 
+@pytest.mark.parametrize("tags", ["skill", "programming"])
+def test_demand_of_odd_adverts(odd_adverts, tags):
+    assert_same_rows(demand_by_all_facets(odd_adverts, tags), expected_demand(odd_adverts, tags))
+
+
+def test_no_adverts_have_no_demand(spark):
+    assert demand_by_all_facets(frame(spark, SCHEMA, [])).collect() == []
+
+
+def test_demand_shuffles_fewer_rows_than_it_lists(many_adverts):
+    demand = demand_by_all_facets(many_adverts)
+    rows = demand.collect()
+    assert_same_rows(rows, expected_demand(many_adverts, "skill"))
+    assert 0 < shuffled_rows(demand) < len(rows) / 2
+
+
 def test_a_hot_market_is_not_sent_to_one_task(many_adverts):
     small, large = split_markets(many_adverts)
     hot = [("hot", "hot", 1_000), ("hot", None, 1_000), (None, "hot", 1_000), (None, None, 5_000)]
